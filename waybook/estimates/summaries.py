@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from waybook.functions.money import HIGH_COST, Amount, is_high_cost
 from waybook.functions.times import utc_month
 from waybook.operators.frames import stack
-from waybook.operators.joins import broadcast_if_small, skew_join
+from waybook.operators.joins import broadcast_if_small, salted_join, splittable_join
 from waybook.operators.sampling import sample_per_group
 from waybook.plans.listing import (
     GEO_LISTING_INPUTS,
@@ -41,7 +41,7 @@ def approx_customers_by_province(
     """
     tables = open_tables(spark, source, *GEO_LISTING_INPUTS, "shipments.shipped_at")
     buyers = listed_orders(tables).groupBy("order_id", "customer_id").agg(F.expr("sum(weight) weight"))
-    served = skew_join(shipments(tables).where("shipped_at IS NOT NULL"), buyers, "order_id")
+    served = salted_join(shipments(tables).where("shipped_at IS NOT NULL"), buyers, "order_id")
     sketches = StoredTable(spark, f"{output_folder(spark, output, 'sketch')}/customer_sketches")
     sketches.replace(
         with_geography(served, tables)
@@ -93,7 +93,7 @@ def approx_cost_percentiles(
         inexact = broadcast_if_small(inexact, tables.provinces, times=len(percentiles))
         huge_costs = costs.withColumn("rounded", rounded).where(~exact)
         looked_up = (
-            skew_join(huge_costs, inexact, ["province_id", "rounded"])
+            splittable_join(huge_costs, inexact, ["province_id", "rounded"])
             .groupBy(estimates.columns)
             .agg(F.min("cost").alias("cost_estimate"))
         )
@@ -114,7 +114,7 @@ def approx_dominant_keys(spark: SparkSession, source: Source, percent: float = 1
         "weight",
     )
     located = shipments(tables).where("locality_id IS NOT NULL")
-    by_locality = skew_join(located, order_weights(tables), "order_id").selectExpr(
+    by_locality = salted_join(located, order_weights(tables), "order_id").selectExpr(
         "'locality_id' AS key_name", "locality_id AS key_value", "weight"
     )
     counts = (

@@ -17,15 +17,23 @@ ROAD_TYPES = {
 }
 
 # Combining marks of Spanish, the letters that take each, and those letters as single characters.
-ACCENTS = (("́", "aeiouAEIOU", "áéíóúÁÉÍÓÚ"), ("̃", "nN", "ñÑ"), ("̈", "uU", "üÜ"))
+ACCENTS = (
+    ("\N{COMBINING ACUTE ACCENT}", "aeiouAEIOU", "áéíóúÁÉÍÓÚ"),
+    ("\N{COMBINING TILDE}", "nN", "ñÑ"),
+    ("\N{COMBINING DIAERESIS}", "uU", "üÜ"),
+)
 
 NOTES_MARK = " - "
 
+# More characters than this before the house number are prose, not the name of a street.
+LONGEST_STREET = 100
+
 # A space or comma typed one place off, or left out, and how to put it back.
 SEPARATOR_SLIPS = (
     (r"(?<=\p{L}{2})(\d) (\d++)", " $1$2"),  # Mayor1 25
     (r"(?<=\p{L}) (\p{L})(\d)", "$1 $2"),  # Mayo r125
-    (r"(?<=\d|º ),(\w) ", "$1, "),  # Mayor 12,5 CP 1234
+    (r"(?<=\d),(\d) ", "$1, "),  # Mayor 12,5 CP 1234
+    (r"º ,(\p{L}) ", "º $1, "),  # piso 3º ,B CP 1234
     (r",(\p{L}) (\p{L})", ", $1$2"),  # Mayor 125,C P 1234
     (r"^(\p{L}++) (\p{Ll})(\p{Lu})", "$1$2 $3"),  # Call eMayor
     (rf"^({'|'.join(ROAD_TYPES)})(\p{{Lu}}) ?(?=\p{{Ll}})", "$1 $2"),  # CalleMayor, CalleM ayor
@@ -102,10 +110,11 @@ def _grammar() -> str:
     )
     return (
         rf"(?iu)^(?:(?:{road_type})(?:[./] ?| ))?"
-        r"(?<street>[^,]+?)(?:,? (?:n[º°] ?)?|(?<=\p{L}))(?<number>\d++|s/n)"
+        rf"(?<street>[^,]{{1,{LONGEST_STREET}}}?)"
+        r"(?:,? (?:n[º°] ?)?|(?<=\p{L}))(?<number>\d++|s/n)"
         rf"(?:[ ,]*+(?:{_mistyped('piso')}) ?(?<floor>\d++) ?[º°]? ?(?<door>\p{{L}}(?!\p{{L}}))?)?"
         r"(?: ?, ?(?<other>.*?))??"
-        r"(?:[ ,]*+(?:c\.?p\.?|pc|c|p) ?(?<code>\d++))?\z"
+        r"(?:[ ,]*+(?:c\.?p\.?|pc|c|p) ?(?<code>\d{1,10}))?\z"
     )
 
 

@@ -16,7 +16,10 @@ FINALS = ["", *(chr(0x11A8 + offset) for offset in range(27))]
 
 def match_key(text: str | Column) -> Column:
     """Lower case with single inner spaces and no outer ones; null if nothing is left."""
-    return F.nullif(F.lower(F.regexp_replace(F.trim(text), "  +", " ")), F.lit(""))
+    trimmed = F.trim(text)
+    # Few texts need the regular expression, which costs several times more than the rest.
+    spaced = F.when(trimmed.contains("  "), F.regexp_replace(trimmed, " +", " ")).otherwise(trimmed)
+    return F.when(trimmed != "", F.lower(spaced))
 
 
 def fold(text: Column) -> Column:
@@ -27,7 +30,8 @@ def fold(text: Column) -> Column:
     bare = F.regexp_replace(F.translate(text, *_base_letters()), r"\p{M}", "")
     has_syllables = text.rlike(f"[{chr(FIRST_SYLLABLE)}-{chr(LAST_SYLLABLE)}]")
     spelled_out = F.array_join(F.transform(F.split(bare, ""), _spell_syllable), "")
-    return F.lower(F.when(has_syllables, spelled_out).otherwise(bare))
+    is_ascii = F.octet_length(text) == F.length(text)
+    return F.lower(F.when(is_ascii, text).when(has_syllables, spelled_out).otherwise(bare))
 
 
 @functools.cache

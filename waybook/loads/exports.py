@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from waybook.functions.money import HIGH_COST, Amount, is_high_cost
 from waybook.functions.times import utc_day
+from waybook.operators.joins import broadcast_if_small
 from waybook.plans.listing import (
     GEO_LISTING_COLUMNS,
     GEO_LISTING_INPUTS,
@@ -24,6 +25,7 @@ _CSV_DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
@@ -50,7 +52,7 @@ class ProvinceExport:
         """Export every province, or replace the folder of one and leave the others as they are."""
         if province_id is not None:
             its_localities = tables.localities.where(F.col("province_id") == province_id)
-            its_ids = its_localities.selectExpr("id AS locality_id")
+            its_ids = broadcast_if_small(its_localities.selectExpr("id AS locality_id"))
             its_shipments = tables.shipments.join(its_ids, "locality_id", "semi")
             tables = tables.using(localities=its_localities, shipments=its_shipments)
         rows = geo_listing(tables).select("province_id", *GEO_LISTING_COLUMNS)
@@ -59,7 +61,7 @@ class ProvinceExport:
         self.stored.replace_partitions(rows, "province_id", only=self._partition(province_id))
 
     def read(self, province_id: int | None = None) -> DataFrame:
-        return self.stored.read(self._partition(province_id))
+        return self.stored.read(self.stored.folders(self._partition(province_id)))
 
     def province_ids(self) -> list[int]:
         return sorted(int(name.partition("=")[2]) for name in self.stored.partitions)

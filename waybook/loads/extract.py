@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybook.operators.frames import stack
-from waybook.sources.scratch import Output, output_folder
+from waybook.sources.scratch import Output, checkpoint, output_folder
 from waybook.sources.stored import StoredTable
 from waybook.sources.tables import Source, open_tables
 
@@ -25,7 +25,7 @@ def shipment_extract_load(spark: SparkSession, source: Source, output: Output =
     everything loaded so far.
     """
     needed = [f"shipment_extract.{column}" for column in (*LINE_KEY, "raw_line")]
-    parsed = parse_lines(open_tables(spark, source, *needed).shipment_extract)
+    parsed = checkpoint(parse_lines(open_tables(spark, source, *needed).shipment_extract))
     folder = output_folder(spark, output, "extract")
     typed = StoredTable(spark, f"{folder}/extract_shipments")
     quarantine = StoredTable(spark, f"{folder}/extract_quarantine")
@@ -37,32 +37,26 @@ def shipment_extract_load(spark: SparkSession, source: Source, output: Output =
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Drop empty lines and headers, and add `status` and, where that is "ok", the typed fields."""
-    text = F.regexp_replace("raw_line", r"\r\z", "")
-    split = lines.where(~text.isin("", HEADER)).withColumn("fields", F.split(text, r"\|"))
-    field = {name: F.nullif(F.get("fields", n), F.lit("")) for n, name in enumerate(FIELDS)}
+    split = lines.where(~F.col("raw_line").isin("", "\r", HEADER, HEADER + "\r"))
+    split = split.withColumn("fields", F.split(F.regexp_replace("raw_line", r"\r\z", ""), r"\|"))
+    texts = {name: F.nullif(F.get("fields", n), F.lit("")) for n, name in enumerate(FIELDS)}
+    order_id, locality_id, address, shipped_at = map(F.col, FIELDS)
     # The cast is lenient about the form, which the pattern checks, but not about the calendar.
-    time = F.when(
-        field["shipped_at"].rlike(TIME_PATTERN),
-        F.concat(field["shipped_at"], F.lit("Z")).try_cast("timestamp"),
-    )
-    bad_id = ~field["order_id"].rlike(ID_PATTERN) | ~field["locality_id"].rlike(ID_PATTERN)
+    time = F.concat(shipped_at, F.lit("Z")).try_cast("timestamp")
     status = (
         F.when(F.size("fields") != len(FIELDS), "field_count")
-        .when(bad_id, "bad_id")
-        .when(field["shipped_at"].isNotNull() & time.isNull(), "bad_time")
+        .when(~order_id.rlike(ID_PATTERN) | ~locality_id.rlike(ID_PATTERN), "bad_id")
+        .when(shipped_at.isNotNull() & F.isnull("time"), "bad_time")
         .otherwise("ok")
     )
-    typed = {
-        "order_id": field["order_id"].try_cast("bigint"),
-        "locality_id": field["locality_id"].try_cast("bigint"),
-        "address": field["address"],
-        "shipped_at": time,
-    }
+    typed = (order_id.try_cast("bigint"), locality_id.try_cast("bigint"), address, F.col("time"))
     valid = F.col("status") == "ok"
     return (
-        split.withColumn("status", status)
-        .withColumns({name: F.when(valid, value) for name, value in typed.items()})
-        .drop("fields")
+        split.withColumns(texts)
+        .withColumn("time", F.when(shipped_at.rlike(TIME_PATTERN), time))
+        .withColumn("status", status)
+        .withColumns({name: F.when(valid, value) for name, value in zip(FIELDS, typed)})
+        .drop("fields", "time")
     )
 
 

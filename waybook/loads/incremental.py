@@ -8,15 +8,9 @@ from pyspark.sql import functions as F
 from waybook.errors import StorageError
 from waybook.functions.times import utc_midnight, utc_month
 from waybook.operators.frames import stack
-from waybook.operators.joins import broadcast_if_small, skew_join
+from waybook.operators.joins import salted_join
 from waybook.plans.changes import CHANGE_INPUTS, deciding_changes, revised_listing, surviving_orders
-from waybook.plans.listing import (
-    LISTING_COLUMNS,
-    LISTING_INPUTS,
-    ORDER_INPUTS,
-    listing,
-    partial_listing,
-)
+from waybook.plans.listing import LISTING_COLUMNS, LISTING_INPUTS, ORDER_INPUTS, listing
 from waybook.sources.revised import RevisedTable
 from waybook.sources.scratch import Output, checkpoint, output_folder
 from waybook.sources.stored import StoredTable
@@ -51,7 +45,7 @@ def listing_incremental_load(
 
     for index in range(len(done), len(ends)):
         recorded = _recorded_between(ends[index - 1] if index else None, ends[index])
-        rows = partial_listing(tables.using(shipments=tables.shipments.where(recorded))).select(
+        rows = listing(tables.using(shipments=tables.shipments.where(recorded))).select(
             F.lit(index + 1).alias("batch_no"),
             utc_month("shipped_at").alias("ship_month"),
             *LISTING_COLUMNS,
@@ -98,7 +92,7 @@ def listing_refresh_from_changes(
     stored.start_with(listing(tables).select(columns))
 
     pending = pending_changes(stored, tables.order_changes)
-    old_rows = skew_join(stored.read(), pending, "order_id", "semi")
+    old_rows = salted_join(stored.read(), pending.select("order_id"), "order_id", "semi")
     new_rows = checkpoint(revised_listing(tables, surviving_orders(pending)))
     if not pending.isEmpty():
         stored.revise(pending, new_rows)
@@ -113,4 +107,4 @@ def listing_refresh_from_changes(
 def pending_changes(table: RevisedTable, changes: DataFrame) -> DataFrame:
     """The deciding change of each order, under the table's key, unless the table is past it."""
     deciding = deciding_changes(changes).withColumnRenamed("order_id", table.key)
-    return broadcast_if_small(checkpoint(table.unseen(deciding)), no_larger_than=changes)
+    return checkpoint(table.unseen(deciding))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from waybook.functions.money import HIGH_COST, Amount, is_high_cost
 from waybook.functions.times import utc_midnight
-from waybook.operators.joins import skew_join
+from waybook.operators.joins import salted_join
 from waybook.plans.listing import ORDER_INPUTS
 from waybook.sources.scratch import checkpoint
 from waybook.sources.tables import Source, open_tables
@@ -58,7 +58,7 @@ def high_cost_probability(
         is_high_cost(threshold).alias("high_cost"),
     )
     probability = 1 / (1 + F.exp(-NORMAL_AS_LOGISTIC * usual / spread))
-    return skew_join(scored, habits, "customer_id", "left").select(
+    return salted_join(scored, habits, "customer_id", "left").select(
         *scored.columns, probability.alias("probability")
     )
 

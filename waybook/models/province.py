@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from waybook.functions.text import fold
 from waybook.functions.times import utc_midnight
-from waybook.operators.joins import skew_join
+from waybook.operators.joins import salted_join, splittable_join
 from waybook.plans.listing import (
     GEOGRAPHY_INPUTS,
     SHIPMENT_INPUTS,
@@ -36,7 +36,7 @@ def missing_province_prediction(
     """
     tables = open_tables(spark, source, *SHIPMENT_INPUTS, *GEOGRAPHY_INPUTS)
     addressed = shipments(tables).where("address IS NOT NULL")
-    rows = skew_join(addressed, _single_provinces(tables), "locality_id", "left")
+    rows = splittable_join(addressed, _single_provinces(tables), "locality_id", "left")
     training = F.col("province_id").isNotNull() & (F.col("shipped_at") < utc_midnight(train_before))
 
     examples = rows.where(training)
@@ -54,14 +54,14 @@ def missing_province_prediction(
     asked = rows.where(~training.eqNullSafe(True))
     # Votes are whole numbers so that their sum, and with it a tie, does not depend on row order.
     predictions = (
-        skew_join(_with_clues(asked.select("address").distinct()), model, ["kind", "clue"])
+        splittable_join(_with_clues(asked.select("address").distinct()), model, ["kind", "clue"])
         .selectExpr("address", "total", "inline(places)")
         .groupBy("address", "province_id")
         .agg(F.expr("sum(floor(1e6 * seen / (total + 1))) AS votes"))
         .groupBy("address")
         .agg(F.expr("min(struct(-votes, province_id)).province_id AS elected"))
     )
-    return skew_join(asked, predictions, "address", "left").select(
+    return salted_join(asked, predictions, "address", "left", measured_on=addressed).select(
         "order_id",
         "address",
         "shipped_at",

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waybook.operators.joins import skew_join
+from waybook.operators.joins import splittable_join
 from waybook.sources.scratch import checkpoint
 
 # How many links a task merges at a time. This bounds its memory at a few hundred megabytes.
@@ -42,14 +42,14 @@ def _is_settled(links: DataFrame) -> bool:
 def _large_star(links: DataFrame) -> DataFrame:
     """Move the children of each node to that node's smallest parent, if it has one."""
     above = links.groupBy(F.col("node").alias("parent")).agg(F.min("parent").alias("smallest"))
-    moved = skew_join(links, above, "parent", "left")
+    moved = splittable_join(links, above, "parent", "left")
     return moved.selectExpr("node", "coalesce(smallest, parent) AS parent")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Leave each node only its smallest parent, and hang its other parents under that one."""
     smallest = links.groupBy("node").agg(F.min("parent").alias("smallest"))
-    compared = skew_join(links, smallest, "node")
+    compared = splittable_join(links, smallest, "node")
     return compared.selectExpr("IF(parent = smallest, node, parent) AS node", "smallest AS parent")
 
 

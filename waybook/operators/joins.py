@@ -1,20 +1,66 @@
-"""Joins that adaptive execution can split, and broadcasts behind a size check."""
+"""Joins that stay parallel under hot keys, and broadcasts behind a size check.
 
-from pyspark.sql import DataFrame
+The joins here return just what `left.join(right, on, how)` does. The side with hot keys goes left.
+"""
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A key is hot if it has one row in this many, so there are never more hot keys than this.
+HOT_KEY_ONE_IN = 100
 
-def skew_join(
-    left: DataFrame, right: DataFrame, on: str | list[str], how: str = "inner"
+# Hot keys are found in about this much of a table, or in this share of a very large one.
+SAMPLE_BYTES = 4 << 20
+MIN_SAMPLE_SHARE = 1e-4
+
+SALTS_PER_PARTITION = 8
+
+# A table this small is broadcast even in a session that has turned automatic broadcasts off.
+TINY_TABLE_BYTES = 1 << 20
+
+
+def salted_join(
+    left: DataFrame,
+    right: DataFrame,
+    on: str | list[str],
+    how: str = "inner",
+    measured_on: DataFrame | None = None,
 ) -> DataFrame:
-    """`left.join(right, on, how)` in a shape whose hot partitions Spark will split.
+    """Spread the left rows of each hot key over all tasks, and copy its right rows to them.
+
+    Finding the hot keys takes a pass over the key columns of `left`, or of `measured_on` if that
+    has the same keys and is cheaper to read. The pass is skipped if a side is small.
+    """
+    if how not in ("inner", "left", "semi", "anti"):
+        raise ValueError(f"a {how} join would return the copies of unmatched right rows")
+    keys = [on] if isinstance(on, str) else on
+    measured = left if measured_on is None else measured_on
+    if measured.isStreaming or is_small(measured) or is_small(right):
+        return splittable_join(left, right, keys, how)
+    # Equal keys have equal fingerprints only if they also have the same types.
+    comparable = left.select(keys).dtypes == right.select(keys).dtypes
+    hot_keys = _hot_fingerprints(measured.select(keys)) if comparable else []
+    if not hot_keys:
+        return splittable_join(left, right, keys, how)
 
-    Adaptive execution splits a skewed join only if both sides come straight from a shuffle and
-    the next step does not reuse their partitioning. A side that was just grouped by the key, or a
-    grouping by the key afterwards, silently turns that off. With a copy of the key as a further
-    key the matches are the same, but the join shares its partitioning with no other step.
+    is_hot = F.xxhash64(*keys).isin(hot_keys)
+    salts = SALTS_PER_PARTITION * _settings(left).numShufflePartitions()
+    one_salt = F.when(is_hot, F.pmod(_spread(left), F.lit(salts)).cast("int")).otherwise(0)
+    all_salts = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
+    left, right = left.withColumn("salt", one_salt), right.withColumn("salt", all_salts)
+    return left.join(right, [*keys, "salt"], how).drop("salt")
 
-    In outer, semi and anti joins only `left` can be split, so the side with hot keys goes there.
+
+def splittable_join(
+    left: DataFrame, right: DataFrame, on: str | list[str], how: str = "inner"
+) -> DataFrame:
+    """Join in a shape whose oversized partitions adaptive execution will split.
+
+    Spark splits a skewed join only if both sides come straight from a shuffle and the next step
+    does not reuse their partitioning. A side that was just grouped by the key, or a grouping by the
+    key afterwards, silently turns that off. With a copy of the key as a further key the matches are
+    the same, but the join shares its partitioning with no other step.
     """
     keys = [on] if isinstance(on, str) else on
     # The optimizer would see through a plain alias.
@@ -23,17 +69,61 @@ def skew_join(
     return left.join(right, [*keys, "key_copy"], how).drop("key_copy")
 
 
-def broadcast_if_small(frame: DataFrame, no_larger_than: DataFrame, times: int = 1) -> DataFrame:
-    """Broadcast `frame` if the table that bounds it, `times` over, is within the session's limit.
+def narrowed_for_join(large: DataFrame, keys: DataFrame) -> DataFrame:
+    """Drop the rows of `large` that match none of `keys`, if a broadcast can do that.
+
+    The join that follows then shuffles the few matching rows instead of the whole table.
+    """
+    if is_small(large) or not is_small(keys):
+        return large
+    return large.join(F.broadcast(keys.distinct()), keys.columns, "semi")
+
+
+def broadcast_if_small(
+    frame: DataFrame, no_larger_than: DataFrame | None = None, times: int = 1
+) -> DataFrame:
+    """Mark `frame` for broadcast if it is small; otherwise leave it to be shuffled.
 
-    Spark takes the size of a join to be the product of its sides, and so shuffles the large table
-    that such a result is joined to. Above the limit `frame` is returned as it is, and shuffled.
+    Spark takes the size of a join to be the product of its sides. For a frame that comes from one,
+    name the table that bounds it, taken `times` over, and that is checked instead.
     """
-    return F.broadcast(frame) if is_small(no_larger_than, times) else frame
+    bound = frame if no_larger_than is None else no_larger_than
+    limit = max(_settings(frame).autoBroadcastJoinThreshold(), TINY_TABLE_BYTES)
+    return F.broadcast(frame) if _size_in_bytes(bound) * times <= limit else frame
+
+
+def never_broadcast(frame: DataFrame) -> DataFrame:
+    """Keep Spark from broadcasting the larger side of a join because it overrates the other."""
+    return frame.hint("merge") if is_small(frame) else frame
+
+
+def is_small(frame: DataFrame) -> bool:
+    """Whether `frame`, going by the size of its files, fits the session's broadcast limit."""
+    return _size_in_bytes(frame) <= _settings(frame).autoBroadcastJoinThreshold()
+
+
+def _hot_fingerprints(keys: DataFrame) -> list[int]:
+    """The hashes of the hot keys. They only steer the layout, so an estimate is good enough."""
+    share = min(1.0, max(SAMPLE_BYTES / (_size_in_bytes(keys) + 1), MIN_SAMPLE_SHARE))
+    sample = keys.sample(share, seed=0).select(F.xxhash64(*keys.columns).alias("fingerprint"))
+    commonest = f"approx_top_k(fingerprint, {HOT_KEY_ONE_IN}, {10 * HOT_KEY_ONE_IN})"
+    counts, total = sample.selectExpr(commonest, "count(*)").first()
+    return sorted(fingerprint for fingerprint, rows in counts if rows * HOT_KEY_ONE_IN >= total)
+
+
+def _spread(rows: DataFrame) -> Column:
+    """A number that differs even among equal rows, and is the same when a lost task is rerun."""
+    try:
+        metadata = rows.metadataColumn("_metadata")
+    except AnalysisException:
+        return F.spark_partition_id()
+    numbered = "row_index" in rows.select(metadata).schema[0].dataType.names
+    return metadata["row_index"] if numbered else F.spark_partition_id()
+
+
+def _size_in_bytes(frame: DataFrame) -> int:
+    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def is_small(table: DataFrame, times: int = 1) -> bool:
-    """Whether `table`, going by the size of its files, fits the session's broadcast limit."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) * times <= limit
+def _settings(frame: DataFrame):
+    return frame.sparkSession._jsparkSession.sessionState().conf()

@@ -11,7 +11,7 @@ import itertools
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waybook.operators.joins import skew_join
+from waybook.operators.joins import splittable_join
 from waybook.sources.scratch import checkpoint
 
 MAX_DISTANCE = 2
@@ -37,7 +37,7 @@ def close_pairs(
         raise ValueError(f"max_distance must be from 0 to {MAX_DISTANCE}")
     sizes = rows.groupBy(*block).agg(F.count("*").alias("size"), F.expr("min(id) < max(id) AS shared"))
     crowded = (F.col("size") > small_block_rows).alias("crowded")
-    rows = checkpoint(skew_join(rows, sizes.where("shared").select(*block, crowded), block))
+    rows = checkpoint(splittable_join(rows, sizes.where("shared").select(*block, crowded), block))
 
     shorter = _with_signatures(rows, block, EDIT_EFFECTS[:1])
     longer = _with_signatures(rows, block, EDIT_EFFECTS)

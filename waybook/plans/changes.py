@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from waybook.operators.joins import narrowed_for_join, never_broadcast, salted_join
 from waybook.plans.listing import LISTING_COLUMNS, customers, shipments
 from waybook.sources.tables import Tables
 
@@ -37,8 +38,9 @@ def surviving_orders(deciding: DataFrame) -> DataFrame:
 def revised_listing(tables: Tables, revised_orders: DataFrame) -> DataFrame:
     """The listing rows of `revised_orders` alone, with their order_id and revision.
 
-    Both large tables meet the orders first, so neither is shuffled if those can be broadcast.
+    While the orders are few, neither of the large tables is shuffled.
     """
-    buyers = customers(tables).join(revised_orders, "customer_id", "semi")
-    rows = shipments(tables).join(revised_orders, "order_id").join(buyers, "customer_id")
+    named = salted_join(revised_orders, customers(tables), "customer_id")
+    theirs = narrowed_for_join(shipments(tables), revised_orders.select("order_id"))
+    rows = salted_join(never_broadcast(theirs), named, "order_id")
     return rows.select("order_id", *LISTING_COLUMNS, "revision")

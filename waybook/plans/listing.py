@@ -8,6 +8,7 @@ unmatched keys drop rows, and repeated ones multiply them.
 
 from pyspark.sql import DataFrame
 
+from waybook.operators.joins import broadcast_if_small, never_broadcast, salted_join
 from waybook.sources.tables import Tables
 
 LISTING_COLUMNS = ("given_names", "surnames", "cost", "address")
@@ -50,31 +51,23 @@ def provinces(tables: Tables) -> DataFrame:
     return tables.provinces.selectExpr("id AS province_id", "name AS province")
 
 
+def customer_orders(tables: Tables) -> DataFrame:
+    """One row per matching customer and order."""
+    return salted_join(orders(tables), customers(tables), "customer_id")
+
+
 def listing(tables: Tables) -> DataFrame:
     """One row per matching customer, order and shipment.
 
     Shipments, the largest table, are joined last: they are shuffled once and never broadcast.
     """
-    customer_orders = orders(tables).join(customers(tables), "customer_id")
-    return shipments(tables).hint("merge").join(customer_orders, "order_id")
-
-
-def partial_listing(tables: Tables) -> DataFrame:
-    """The same rows as `listing`, for when the shipments or the orders are only a small batch.
-
-    Joining those two first spares matching every order with its customer for each batch.
-    """
-    shipped = shipments(tables).join(orders(tables), "order_id")
-    return shipped.join(customers(tables), "customer_id")
+    return salted_join(never_broadcast(shipments(tables)), customer_orders(tables), "order_id")
 
 
 def with_geography(rows: DataFrame, tables: Tables) -> DataFrame:
-    """Add locality, province_id and province to rows with a locality_id, or drop them.
-
-    The two tables are joined one after the other so that Spark knows the size of each, and
-    broadcasts it if that is within the session's limit.
-    """
-    return rows.join(localities(tables), "locality_id").join(provinces(tables), "province_id")
+    """Add locality, province_id and province to rows with a locality_id, or drop them."""
+    located = rows.join(broadcast_if_small(localities(tables)), "locality_id")
+    return located.join(broadcast_if_small(provinces(tables)), "province_id")
 
 
 def geo_listing(tables: Tables) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waybook.functions.money import HIGH_COST, Amount, is_high_cost
-from waybook.operators.joins import broadcast_if_small, skew_join
+from waybook.operators.joins import broadcast_if_small, salted_join, splittable_join
 from waybook.plans.listing import (
     customers,
     localities,
@@ -24,13 +24,13 @@ from waybook.sources.tables import Tables
 def listed_orders(tables: Tables) -> DataFrame:
     """The order rows with a known customer. Each gives `weight` listing rows per shipment."""
     copies = customers(tables).groupBy("customer_id").agg(F.count("*").alias("weight"))
-    return skew_join(orders(tables).where("order_id IS NOT NULL"), copies, "customer_id")
+    return salted_join(orders(tables).where("order_id IS NOT NULL"), copies, "customer_id")
 
 
 def shipped_orders(tables: Tables) -> DataFrame:
     """The order rows that appear in the listing, with `weight` as their number of rows there."""
     counts = shipments(tables).groupBy("order_id").count()
-    shipped = skew_join(listed_orders(tables), counts, "order_id")
+    shipped = splittable_join(listed_orders(tables), counts, "order_id")
     return shipped.selectExpr("order_id", "customer_id", "cost", "weight * count AS weight")
 
 
@@ -55,7 +55,7 @@ def order_weights(tables: Tables, threshold: Amount = HIGH_COST) -> DataFrame:
 
 def weighted_geo_shipments(tables: Tables, threshold: Amount = HIGH_COST) -> DataFrame:
     """One row per listed shipment and place that it reaches, with its order's weights."""
-    weighted = skew_join(shipments(tables), order_weights(tables, threshold), "order_id")
+    weighted = salted_join(shipments(tables), order_weights(tables, threshold), "order_id")
     return with_geography(weighted, tables)
 
 

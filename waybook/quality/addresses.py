@@ -10,7 +10,7 @@ from waybook.functions.address import (
     with_address_parts,
 )
 from waybook.functions.text import fold
-from waybook.operators.joins import skew_join
+from waybook.operators.joins import splittable_join
 from waybook.plans.listing import DESTINATION_INPUTS
 from waybook.sources.scratch import checkpoint
 from waybook.sources.tables import Source, open_tables
@@ -49,8 +49,8 @@ def standardize(rows: DataFrame) -> DataFrame:
         .when(F.isnotnull("right_street") | F.isnotnull("right_code"), "corrected")
         .otherwise("ok")
     )
-    checked = skew_join(parsed, _street_corrections(parsed), ["place", "street"], "left")
-    checked = skew_join(checked, _code_corrections(parsed), ["place", "postal_code"], "left")
+    checked = splittable_join(parsed, _street_corrections(parsed), ["place", "street"], "left")
+    checked = splittable_join(checked, _code_corrections(parsed), ["place", "postal_code"], "left")
     standard = checked.withColumns(
         {
             "status": status,
@@ -64,7 +64,7 @@ def standardize(rows: DataFrame) -> DataFrame:
         F.when(F.isnull("number"), F.col("tidy")).otherwise(format_address()).alias("standard_address"),
         "status",
     )
-    return skew_join(placed, standard, ["place", "address"], "left").select(
+    return splittable_join(placed, standard, ["place", "address"], "left").select(
         *rows.columns,
         *ADDRESS_PARTS,
         "standard_address",
@@ -95,7 +95,7 @@ def _street_corrections(parsed: DataFrame) -> DataFrame:
     )
     best = F.max(F.struct("right_uses", "right_all_uses", "right_street"))["right_street"]
     return (
-        skew_join(skew_join(local, pairs, "street"), rivals, ["place", "right_street"], "left")
+        splittable_join(splittable_join(local, pairs, "street"), rivals, ["place", "right_street"], "left")
         .where(convincing)
         .groupBy("place", "street")
         .agg(best.alias("right_street"))

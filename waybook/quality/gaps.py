@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybook.functions.money import HIGH_COST, Amount, is_high_cost
-from waybook.operators.joins import skew_join
+from waybook.operators.joins import never_broadcast, salted_join, splittable_join
 from waybook.plans.listing import (
     CUSTOMER_INPUTS,
     GEO_LISTING_INPUTS,
@@ -12,6 +12,7 @@ from waybook.plans.listing import (
     ORDER_INPUTS,
     SHIPMENT_IDENTITY,
     SHIPMENT_INPUTS,
+    customer_orders,
     customers,
     orders,
     shipments,
@@ -28,8 +29,9 @@ def unlisted_shipments(spark: SparkSession, source: Source, output: Output = Non
     The rows replace those of the table `unlisted_shipments` in `output`.
     """
     tables = open_tables(spark, source, *GEO_LISTING_INPUTS, *SHIPMENT_INPUTS)
+    known = _present(customers(tables), "customer_id")
     order_links = (
-        skew_join(orders(tables), _present(customers(tables), "customer_id"), "customer_id", "left")
+        salted_join(orders(tables), known, "customer_id", "left")
         .groupBy("order_id")
         .agg(F.count("present").alias("known_customers"))
     )
@@ -39,8 +41,8 @@ def unlisted_shipments(spark: SparkSession, source: Source, output: Output = Non
         .when(F.isnull("places"), "no_locality")
         .when(F.col("places") == 0, "no_province")
     )
-    linked = skew_join(shipments(tables), order_links, "order_id", "left")
-    linked = skew_join(linked, locality_weights(tables), "locality_id", "left")
+    linked = salted_join(shipments(tables), order_links, "order_id", "left")
+    linked = splittable_join(linked, locality_weights(tables), "locality_id", "left")
     unlisted = linked.select(*SHIPMENT_IDENTITY, reason.alias("reason")).where("reason IS NOT NULL")
 
     quarantine = StoredTable(spark, f"{output_folder(spark, output, 'unlisted')}/unlisted_shipments")
@@ -56,14 +58,14 @@ def view_alter_diff(spark: SparkSession, source: Source) -> DataFrame:
     """
     tables = open_tables(spark, source, *GEO_LISTING_INPUTS)
     deliveries = (
-        skew_join(shipments(tables), locality_weights(tables), "locality_id", "left")
+        splittable_join(shipments(tables), locality_weights(tables), "locality_id", "left")
         .groupBy("order_id", "address")
         .agg(F.count("*").alias("rows_before"), F.zeroifnull(F.sum("places")).alias("rows_after"))
     )
-    customer_orders = orders(tables).join(customers(tables), "customer_id")
     return (
-        deliveries.hint("merge")
-        .join(customer_orders, "order_id")
+        salted_join(
+            never_broadcast(deliveries), customer_orders(tables), "order_id", measured_on=tables.shipments
+        )
         .groupBy(*LISTING_COLUMNS)
         .agg(*(F.sum(name).alias(name) for name in ("rows_before", "rows_after")))
         .where("rows_before <> rows_after")
@@ -74,7 +76,7 @@ def unshipped_orders(spark: SparkSession, source: Source, threshold: Amount = HI
     """List the order rows for which nothing was shipped, marking the high-cost ones."""
     tables = open_tables(spark, source, *ORDER_INPUTS, "sales_orders.ordered_at", "shipments.order_id")
     placed = tables.sales_orders.selectExpr("id AS order_id", "customer_id", "cost", "ordered_at")
-    unshipped = skew_join(placed, _present(tables.shipments, "order_id"), "order_id", "anti")
+    unshipped = salted_join(placed, _present(tables.shipments, "order_id"), "order_id", "anti")
     return unshipped.withColumn("high_cost", is_high_cost(threshold).eqNullSafe(True))
 
 
@@ -82,12 +84,12 @@ def customers_outside_listing(spark: SparkSession, source: Source) -> DataFrame:
     """List the customer rows that never appear in the listing: "no_orders" or "nothing_shipped"."""
     tables = open_tables(spark, source, *CUSTOMER_INPUTS, *ORDER_INPUTS, "shipments.order_id")
     activity = (
-        skew_join(orders(tables), _present(tables.shipments, "order_id"), "order_id", "left")
+        salted_join(orders(tables), _present(tables.shipments, "order_id"), "order_id", "left")
         .groupBy("customer_id")
         .agg(F.count("*").alias("orders"), F.count("present").alias("shipped"))
     )
     return (
-        skew_join(customers(tables), activity, "customer_id", "left")
+        splittable_join(customers(tables), activity, "customer_id", "left")
         .where("zeroifnull(shipped) = 0")
         .selectExpr(
             "customer_id",

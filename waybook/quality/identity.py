@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from waybook.functions.text import match_key
 from waybook.operators.components import connected_components
-from waybook.operators.joins import skew_join
+from waybook.operators.joins import never_broadcast, salted_join, splittable_join
 from waybook.operators.similarity import close_pairs
 from waybook.plans.listing import LISTING_INPUTS, customers
 from waybook.plans.weights import listed_orders
+from waybook.sources.scratch import checkpoint
 from waybook.sources.tables import Source, Tables, open_tables
 
 DESTINATION = ["locality_id", "address_key"]
@@ -19,7 +20,7 @@ def duplicate_customer_pairs(spark: SparkSession, source: Source, max_distance:
     tables = open_tables(spark, source, *LISTING_INPUTS, "shipments.locality_id")
     full_name = F.concat(match_key("given_names"), F.lit(" "), match_key("surnames"))
     names = customers(tables).select("customer_id", full_name.alias("text")).dropna().distinct()
-    named = skew_join(customer_destinations(tables), names, "customer_id")
+    named = salted_join(customer_destinations(tables), names, "customer_id")
     return (
         close_pairs(named.withColumnRenamed("customer_id", "id"), DESTINATION, max_distance)
         .groupBy(F.col("id_a").alias("customer_a"), F.col("id_b").alias("customer_b"))
@@ -40,12 +41,12 @@ def shared_address_groups(spark: SparkSession, source: Source) -> DataFrame:
         .agg(F.min("customer_id").alias("smallest"), F.count("*").alias("customers"))
         .where("customers > 1")
     )
-    links = skew_join(used, shared, DESTINATION).select("customer_id", "smallest")
+    links = salted_join(used, shared, DESTINATION).select("customer_id", "smallest")
     members = connected_components(links).toDF("customer_id", "group_id")
 
     sizes = members.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))
     founders = sizes.withColumn("customer_id", F.col("group_id"))
-    grouped = skew_join(members, sizes, "group_id").unionByName(founders)
+    grouped = splittable_join(members, sizes, "group_id").unionByName(founders)
     everyone = customers(tables).select("customer_id").dropna().distinct()
     return everyone.join(grouped, "customer_id", "left").selectExpr(
         "customer_id",
@@ -59,6 +60,6 @@ def customer_destinations(tables: Tables) -> DataFrame:
     buyers = listed_orders(tables).select("order_id", "customer_id").distinct()
     address_key = match_key("address").alias("address_key")
     deliveries = tables.shipments.where("locality_id IS NOT NULL AND trim(address) <> ''")
-    deliveries = deliveries.select("order_id", "locality_id", "address").hint("merge")
-    used = skew_join(deliveries, buyers, "order_id")
-    return used.select("customer_id", "locality_id", address_key).distinct()
+    deliveries = never_broadcast(deliveries.select("order_id", "locality_id", "address"))
+    used = salted_join(deliveries, buyers, "order_id")
+    return checkpoint(used.select("customer_id", "locality_id", address_key).distinct())

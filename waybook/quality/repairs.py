@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybook.functions.text import match_key
-from waybook.operators.joins import skew_join
+from waybook.operators.joins import broadcast_if_small, splittable_join
 from waybook.plans.listing import DESTINATION_INPUTS, SHIPMENT_IDENTITY, SHIPMENT_INPUTS
 from waybook.sources.scratch import Output, output_folder
 from waybook.sources.stored import StoredTable
@@ -34,7 +34,7 @@ def missing_locality_repair(spark: SparkSession, source: Source) -> DataFrame:
     smallest id; `votes` out of `all_votes` tells how far to trust the proposal.
     """
     tables = open_tables(spark, source, *DESTINATION_INPUTS, "localities.id")
-    known = tables.localities.selectExpr("id AS locality_id")
+    known = broadcast_if_small(tables.localities.selectExpr("id AS locality_id"))
     shipments = tables.shipments.select("order_id", "locality_id", "address")
     address_key = match_key("address").alias("address_key")
 
@@ -50,7 +50,7 @@ def missing_locality_repair(spark: SparkSession, source: Source) -> DataFrame:
         )
     )
     unplaced = shipments.join(known, "locality_id", "anti").select("*", address_key)
-    return skew_join(unplaced, elected, "address_key", "left").selectExpr(
+    return splittable_join(unplaced, elected, "address_key", "left").selectExpr(
         *shipments.columns,
         "proposed_locality_id",
         "zeroifnull(votes) AS votes",

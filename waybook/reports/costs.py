@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from waybook.functions.money import COST_SUM_TYPE, HIGH_COST, Amount, even_share, is_high_cost
 from waybook.operators.frames import stack
-from waybook.operators.joins import skew_join
+from waybook.operators.joins import splittable_join
 from waybook.operators.ordering import HOT_GROUP_ROWS, number_within
 from waybook.plans.listing import (
     LISTING_INPUTS,
@@ -67,7 +67,7 @@ def customer_shipping_summary(
         )
     )
     return (
-        skew_join(customer_orders, shipped, "order_id")
+        splittable_join(customer_orders, shipped, "order_id")
         .groupBy("customer_id")
         .agg(
             F.expr("sum(shipments * weight)").alias("listing_rows"),
@@ -132,12 +132,12 @@ def locality_cost_outliers(
     tables = open_tables(spark, source, *LISTING_INPUTS, "shipments.locality_id")
     costs = listed_orders(tables).select("order_id", "cost").dropna().distinct()
     destinations = tables.shipments.select("order_id", "locality_id").dropna().distinct()
-    entries = checkpoint(skew_join(destinations, costs, "order_id"))
+    entries = checkpoint(splittable_join(destinations, costs, "order_id"))
     ranked = number_within(entries, "locality_id", [F.asc("cost")], hot_rows=hot_rows)
     from_limit_up = ranked.where(F.col("position") * 100 >= F.col("group_size") * percentile)
     limits = from_limit_up.groupBy("locality_id").agg(F.min("cost").alias("cost_limit"))
     return (
-        skew_join(from_limit_up, limits, "locality_id")
+        splittable_join(from_limit_up, limits, "locality_id")
         .where("cost > cost_limit")
         .selectExpr("locality_id", "order_id", "cost", "cost_limit", "group_size AS entry_count")
     )

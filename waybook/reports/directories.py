@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybook.functions.money import HIGH_COST, Amount, is_high_cost
+from waybook.operators.joins import salted_join
 from waybook.plans import listing
 from waybook.plans.listing import (
     CUSTOMER_INPUTS,
@@ -58,20 +59,21 @@ def customer_order_keys(spark: SparkSession, source: Source) -> DataFrame:
 def join_customers_orders(spark: SparkSession, source: Source) -> DataFrame:
     """List every order with its customer, whether or not it has been shipped."""
     tables = open_tables(spark, source, *CUSTOMER_INPUTS, *ORDER_INPUTS)
-    return listing.customers(tables).join(listing.orders(tables), "customer_id")
+    rows = listing.customer_orders(tables)
+    return rows.select("customer_id", "given_names", "surnames", "order_id", "cost")
 
 
 def join_orders_shipments(spark: SparkSession, source: Source) -> DataFrame:
     """Expand each order into its shipments, whether or not its customer is known."""
     tables = open_tables(spark, source, *ORDER_INPUTS, "shipments.order_id", "shipments.address")
-    shipped = listing.shipments(tables).join(listing.orders(tables), "order_id")
+    shipped = salted_join(listing.shipments(tables), listing.orders(tables), "order_id")
     return shipped.select("order_id", "cost", "address")
 
 
 def join_shipments_localities(spark: SparkSession, source: Source) -> DataFrame:
     """Give each shipment the name of its locality, whether or not its order is known."""
     tables = open_tables(spark, source, *DESTINATION_INPUTS, *LOCALITY_INPUTS)
-    placed = listing.shipments(tables).join(listing.localities(tables), "locality_id")
+    placed = salted_join(listing.shipments(tables), listing.localities(tables), "locality_id")
     return placed.select("order_id", "address", "locality")
 
 

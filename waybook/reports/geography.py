@@ -6,11 +6,14 @@ from pyspark.sql import functions as F
 from waybook.functions.money import COST_SUM_TYPE, HIGH_COST, Amount, is_high_cost
 from waybook.functions.times import utc_month
 from waybook.operators.frames import stack
-from waybook.operators.joins import broadcast_if_small, skew_join
+from waybook.operators.joins import broadcast_if_small, splittable_join
 from waybook.plans.listing import GEO_LISTING_INPUTS, shipments, with_geography
 from waybook.plans.weights import listed_orders, order_weights, weighted_geo_shipments
 from waybook.sources.tables import Source, open_tables
 
+PLACE = ("province", "locality")
+LEVELS = ["locality", "province", "total"]
+
 
 def geography_rollup(spark: SparkSession, source: Source, threshold: Amount = HIGH_COST) -> DataFrame:
     """Total the geographic listing by locality, by province and overall.
@@ -19,53 +22,65 @@ def geography_rollup(spark: SparkSession, source: Source, threshold: Amount = HI
     reaches, so only the two row counts add up from one level to the next.
     """
     tables = open_tables(spark, source, *GEO_LISTING_INPUTS)
-    group = ["level", "province", "locality"]
-    level = F.expr("CASE grouping_id() WHEN 0 THEN 'locality' WHEN 1 THEN 'province' ELSE 'total' END")
-    reached = (
-        with_geography(shipments(tables), tables)
-        .where("order_id IS NOT NULL")
-        .groupingSets(
-            [["order_id", "province", "locality"], ["order_id", "province"], ["order_id"]],
-            "order_id",
-            "province",
-            "locality",
-        )
-        .agg(level.alias("level"), F.count("*").alias("shipments"))
-    )
-
-    orders = listed_orders(tables)
-    per_order = (
-        orders.groupBy("order_id", "cost")
-        .agg(F.sum("weight").alias("weight"))
-        .groupBy("order_id")
-        .agg(
-            F.sum("weight").alias("weight"),
-            F.sum(F.when(is_high_cost(threshold), F.col("weight")).otherwise(0)).alias("high_weight"),
-            F.sum("cost").alias("cost"),
-        )
-    )
-    order_totals = skew_join(reached, per_order, "order_id").selectExpr(
-        *group,
-        "shipments * weight AS listing_rows",
-        "shipments * high_weight AS high_cost_rows",
-        "order_id",
-        "cost",
-    )
-    buyers = orders.select("order_id", "customer_id").distinct()
-    customers = skew_join(reached, buyers, "order_id").select(*group, "customer_id").distinct()
+    reached = with_geography(shipments(tables), tables).groupBy("order_id", *PLACE).count()
+    order_rows = listed_orders(tables)
     return (
-        stack([order_totals, customers])
-        .groupBy(*group)
+        stack([_order_totals(reached, order_rows, threshold), _customers_served(reached, order_rows)])
+        .groupBy("level", *PLACE)
         .agg(
             F.sum("listing_rows").alias("listing_rows"),
             F.sum("high_cost_rows").alias("high_cost_rows"),
-            F.count("order_id").alias("order_count"),
+            F.sum("order_count").alias("order_count"),
             F.count("customer_id").alias("customer_count"),
-            F.sum("cost").cast(COST_SUM_TYPE).alias("order_cost"),
+            F.sum("order_cost").cast(COST_SUM_TYPE).alias("order_cost"),
         )
+        .withColumn("level", F.get(F.lit(LEVELS), "level"))
     )
 
 
+def _order_totals(reached: DataFrame, order_rows: DataFrame, threshold: Amount) -> DataFrame:
+    """Sums per group, in which each order is represented by the first place it reaches there."""
+    high_cost_weight = F.when(is_high_cost(threshold), F.col("weight")).otherwise(0)
+    per_order = order_rows.groupBy("order_id").agg(
+        F.sum("weight").alias("weight"),
+        F.sum(high_cost_weight).alias("high_cost_weight"),
+        F.sum_distinct("cost").alias("cost"),
+    )
+    # An order has at most one row per locality here, so the window is small.
+    by_province = Window.partitionBy("order_id").orderBy("province")
+    place_no, first_of_province = F.row_number().over(by_province), F.rank().over(by_province)
+    first_up_to = F.when(place_no == 1, 2).when(place_no == first_of_province, 1).otherwise(0)
+    per_place = (
+        reached.withColumn("first_up_to", first_up_to)
+        .join(per_order, "order_id")
+        .groupBy(*PLACE, "first_up_to")
+        .agg(
+            F.expr("sum(count * weight) AS listing_rows"),
+            F.expr("sum(count * high_cost_weight) AS high_cost_rows"),
+            F.count("*").alias("order_count"),
+            F.sum("cost").alias("order_cost"),
+        )
+    )
+    counts_here = F.col("level") <= F.col("first_up_to")
+    return _at_each_level(per_place).withColumns(
+        {name: F.when(counts_here, F.col(name)) for name in ("order_count", "order_cost")}
+    )
+
+
+def _customers_served(reached: DataFrame, order_rows: DataFrame) -> DataFrame:
+    """One row per group and customer."""
+    buyers = order_rows.select("order_id", "customer_id").distinct()
+    served = splittable_join(reached, buyers, "order_id").select(*PLACE, "customer_id")
+    return _at_each_level(served).distinct()
+
+
+def _at_each_level(rows: DataFrame) -> DataFrame:
+    """Each row under every index into `LEVELS`, without the names that the level leaves out."""
+    levels = "stack(3, 0, province, locality, 1, province, NULL, 2, NULL, NULL)"
+    others = [column for column in rows.columns if column not in PLACE]
+    return rows.selectExpr(f"{levels} AS (level, province, locality)", *others)
+
+
 def top_orders_per_province(spark: SparkSession, source: Source, top: int = 10) -> DataFrame:
     """Rank the costliest orders shipped to each province. Ties share a rank and are all kept.
 

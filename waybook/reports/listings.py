@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from waybook.functions.money import HIGH_COST, Amount, is_high_cost
 from waybook.functions.text import fold
 from waybook.operators.frames import stack
-from waybook.operators.joins import skew_join
+from waybook.operators.joins import broadcast_if_small, never_broadcast, salted_join
 from waybook.operators.ordering import HOT_GROUP_ROWS, number_rows, running_max
 from waybook.plans import listing
 from waybook.plans.changes import CHANGE_INPUTS, DELETE
@@ -34,8 +34,8 @@ def shipment_listing_geo_complete(spark: SparkSession, source: Source) -> DataFr
     )
     return (
         listing.listing(tables)
-        .join(localities, "locality_id", "left")
-        .join(provinces, "province_id", "left")
+        .join(broadcast_if_small(localities), "locality_id", "left")
+        .join(broadcast_if_small(provinces), "province_id", "left")
         .select(*GEO_LISTING_COLUMNS, status.alias("geo_status"))
     )
 
@@ -83,10 +83,11 @@ def listing_cost_at_dispatch(
     order = [F.asc_nulls_first("at"), F.asc("is_shipment")]
     dispatched = running_max(time_line, "order_id", order, "change", hot_rows).where("is_shipment")
 
-    customer_orders = listing.orders(tables).join(listing.customers(tables), "customer_id")
+    customer_orders = listing.customer_orders(tables)
+    rows = salted_join(never_broadcast(dispatched), customer_orders, "order_id", measured_on=shipments)
     cancelled = F.col("change.op").eqNullSafe(DELETE)
     cost_then = F.when(F.isnull("change"), F.col("cost")).when(~cancelled, F.col("change.cost"))
-    return skew_join(dispatched, customer_orders, "order_id").select(
+    return rows.select(
         "order_id",
         "address",
         F.col("at").alias("shipped_at"),

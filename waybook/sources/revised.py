@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waybook.operators.joins import skew_join
+from waybook.operators.frames import stack
+from waybook.operators.joins import salted_join
 from waybook.sources.stored import StoredTable
 
 MAX_WRITES = 32
@@ -28,16 +29,14 @@ class RevisedTable:
             self.stored.replace(rows.withColumns(unrevised), **marks)
 
     def read(self) -> DataFrame:
-        rows = self.stored.read()
-        if len(self.stored.folders()) > 1:
-            rows = self._newest_only(rows)
-        return rows.where(~F.col("is_marker")).drop("revision", "is_marker")
+        return self._current().where("NOT is_marker").drop("revision", "is_marker")
 
     def unseen(self, revisions: DataFrame) -> DataFrame:
-        """Those of `revisions` (key, revision, ...) that are newer than what is stored."""
-        known = self._newest_revisions(self.stored.read())
-        compared = skew_join(revisions, known, self.key, "left")
-        return compared.where("newest IS NULL OR revision > newest").drop("newest")
+        """Those of `revisions`, one per key, that are newer than what is stored."""
+        markers = self.stored.read().where("is_marker")
+        seen = markers.selectExpr(f"{self.key} AS seen_key", "revision AS seen_revision")
+        overtaken = F.expr(f"{self.key} = seen_key AND revision <= seen_revision")
+        return revisions.join(seen, overtaken, "anti")
 
     def revise(self, revisions: DataFrame, rows: DataFrame, rewrite: bool = False, **marks) -> None:
         """Replace the rows of each key in `revisions` by its `rows`, of which it may have none.
@@ -45,17 +44,22 @@ class RevisedTable:
         `revisions` has one unseen revision per key, and `rows` carry the same number.
         """
         markers = revisions.select(self.key, "revision", F.lit(True).alias("is_marker"))
-        patch = rows.withColumn("is_marker", F.lit(False))
-        patch = patch.unionByName(markers, allowMissingColumns=True)
-        stored = self.stored.read()
+        columns = self.stored.read().columns
+        patch = stack([rows.withColumn("is_marker", F.lit(False)), markers]).select(columns)
         if rewrite or len(self.stored.folders()) >= MAX_WRITES:
-            self.stored.replace(self._newest_only(stored.unionByName(patch)), **marks)
+            kept = salted_join(self._current(), markers.select(self.key), self.key, "anti")
+            self.stored.replace(patch.unionByName(kept), **marks)
         else:
-            self.stored.append(patch.select(stored.columns), **marks)
+            self.stored.append(patch, **marks)
 
-    def _newest_revisions(self, rows: DataFrame) -> DataFrame:
-        return rows.where("is_marker").groupBy(self.key).agg(F.max("revision").alias("newest"))
-
-    def _newest_only(self, rows: DataFrame) -> DataFrame:
-        compared = skew_join(rows, self._newest_revisions(rows), self.key, "left")
-        return compared.where("revision <=> newest").select(rows.columns)
+    def _current(self) -> DataFrame:
+        """Each key's greatest revision. One write never holds two revisions of a key."""
+        writes = self.stored.folders()
+        if len(writes) < 2:
+            return self.stored.read()
+        base, patches = self.stored.read(writes[:1]), self.stored.read(writes[1:])
+        newest = patches.where("is_marker").groupBy(self.key).agg(F.expr("max(revision) AS revision"))
+        if len(writes) > 2:
+            patches = salted_join(patches, newest, [self.key, "revision"], "semi")
+        kept = salted_join(base, newest.select(self.key), self.key, "anti")
+        return kept.unionByName(patches).select(base.columns)

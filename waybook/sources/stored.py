@@ -62,14 +62,14 @@ class StoredTable:
         writes = subfolders(self.spark, f"{self.path}/data")
         return [f"{self.path}/data/{write}" for write in writes if write not in in_use]
 
-    def read(self, partition: str | None = None) -> DataFrame:
-        """The current rows. Later writes do not change the returned frame."""
+    def read(self, folders: list[str] | None = None) -> DataFrame:
+        """The current rows, or those in some of `folders()`. Later writes do not change the frame."""
         if not self.exists:
             raise StorageError(f"nothing is stored at {self.path}")
         schema = StructType.fromJson(self._journal.record["schema"])
         reader = self.spark.read.format(self.file_format.name).schema(schema)
         reader = reader.options(basePath=f"{self.path}/data", **self.file_format.read_options)
-        return reader.load(self.folders(partition)).select(schema.names)
+        return reader.load(self.folders() if folders is None else folders).select(schema.names)
 
     def replace(self, rows: DataFrame, **marks) -> None:
         self._commit([self._write(rows)], rows, marks)

@@ -63,7 +63,10 @@ class StreamJob:
         """
 
         def take_in_once(batch: DataFrame, number: int) -> None:
-            if not has_batch(last_written, number):
+            if has_batch(last_written, number):
+                # Spark updates a stream's state only as the batch is computed.
+                batch.write.format("noop").mode("append").save()
+            else:
                 take_in(batch, number)
 
         self.run(stream.writeStream.outputMode(output_mode).foreachBatch(take_in_once))

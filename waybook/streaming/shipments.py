@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from waybook.functions.money import HIGH_COST, Amount, is_high_cost
 from waybook.functions.times import hours_after, utc_day
-from waybook.operators.joins import is_small, skew_join
+from waybook.operators.joins import narrowed_for_join, salted_join
 from waybook.plans.listing import (
     CUSTOMER_INPUTS,
     GEO_LISTING_COLUMNS,
@@ -17,7 +17,8 @@ from waybook.plans.listing import (
     ORDER_INPUTS,
     PROVINCE_INPUTS,
     SHIPMENT_IDENTITY,
-    partial_listing,
+    customers,
+    orders,
     with_geography,
 )
 from waybook.plans.weights import order_weights, weighted_geo_shipments
@@ -39,8 +40,10 @@ def stream_shipment_listing_geo(
     """Append each arriving shipment's rows to a stored geographic listing, exactly once."""
     job = StreamJob(spark, "geo_listing", output, every, max_files)
     tables = open_tables(spark, source, *STILL_INPUTS)
-    tables = tables.using(shipments=job.arriving(source, "shipments"))
-    rows = with_geography(partial_listing(tables), tables).select(*GEO_LISTING_COLUMNS, "shipped_at")
+    # The batch meets the orders first, which spares joining all orders to customers every time.
+    shipped = job.arriving(source, "shipments").join(orders(tables), "order_id")
+    rows = with_geography(shipped.join(customers(tables), "customer_id"), tables)
+    rows = rows.select(*GEO_LISTING_COLUMNS, "shipped_at")
     job.run(rows.writeStream.format("parquet").option("path", f"{job.folder}/listing"))
     return spark.read.schema(rows.schema).parquet(f"{job.folder}/listing")
 
@@ -64,7 +67,7 @@ def stream_high_cost_alerts(
 
     def take_in(batch: DataFrame, number: int) -> None:
         costs = order_weights(_for_batch(tables, batch)).select("order_id", "cost")
-        due = skew_join(batch, costs, "order_id").distinct()
+        due = salted_join(batch, costs, "order_id").distinct()
         if alerts.exists:
             # Order ids grow with time, so this range lets the scan skip most of the old alerts.
             lowest, highest = batch.agg(F.min("order_id"), F.max("order_id")).first()
@@ -114,11 +117,6 @@ def stream_province_daily_counts(
 
 
 def _for_batch(tables: Tables, batch: DataFrame) -> Tables:
-    """The tables with `batch` as the shipments and, if it is small, only the orders that it names.
-
-    The orders are then scanned past a broadcast instead of being shuffled for every batch.
-    """
-    orders = tables.sales_orders
-    if is_small(batch) and not is_small(orders):
-        orders = orders.join(F.broadcast(batch.selectExpr("order_id AS id").distinct()), "id", "semi")
-    return tables.using(shipments=batch, sales_orders=orders)
+    """The tables with `batch` as the shipments and, if it is small, only the orders it names."""
+    named = narrowed_for_join(tables.sales_orders, batch.selectExpr("order_id AS id"))
+    return tables.using(shipments=batch, sales_orders=named)

@@ -13,7 +13,7 @@ from waybook.plans.listing import GEO_LISTING_INPUTS
 from waybook.sources.scratch import Output, checkpoint, output_folder
 from waybook.sources.stored import StoredTable
 from waybook.sources.tables import Source, open_tables
-from waybook.views.shipment_view import GEO_LISTING, LISTING, ShipmentView
+from waybook.views.shipment_view import GEO_LISTING, LISTING, ShipmentView, ViewDefinition
 from waybook.views.stores import FolderViews, Store
 
 NEXT_STATEMENT = {None: "create", "create": "alter", "alter": "drop", "drop": "create"}
@@ -93,7 +93,7 @@ def view_lifecycle_errors(spark: SparkSession, source: Source, store: Store = No
             view.drop,
             lambda: view.create(LISTING),
             lambda: view.create(GEO_LISTING),
-            lambda: view.alter("SELECT no_such_column FROM {shipments}"),
+            lambda: view.alter(ViewDefinition("SELECT no_such_column FROM {shipments}")),
             lambda: view.alter(GEO_LISTING),
             view.drop,
             view.drop,

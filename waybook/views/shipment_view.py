@@ -1,33 +1,62 @@
 """The shipment view: its two definitions, bound to a source of tables and a name."""
 
+from collections.abc import Callable
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 
 from waybook.functions.money import HIGH_COST, Amount, is_high_cost
 from waybook.functions.names import unique_name
-from waybook.plans.listing import GEO_LISTING_INPUTS
-from waybook.sources.tables import Source, as_source, open_tables
-from waybook.views.stores import SessionViews, Store, views_in
+from waybook.plans.listing import (
+    GEO_LISTING_COLUMNS,
+    GEO_LISTING_INPUTS,
+    LISTING_COLUMNS,
+    geo_listing,
+    listing,
+)
+from waybook.sources.tables import Source, Tables, as_source, open_tables
+from waybook.views.stores import Definition, SessionViews, Store, views_in
+
 
-# The hint keeps shipments, the largest table, from ever being the broadcast side.
-_COLUMNS = """
-SELECT /*+ MERGE(shipment) */ customer.given_names, customer.surnames, sale.cost, shipment.address"""
-_JOINS = """
-FROM {sales_orders} AS sale
-JOIN {customers} AS customer ON customer.id = sale.customer_id
-JOIN {shipments} AS shipment ON shipment.order_id = sale.id"""
+class ViewDefinition(NamedTuple):
+    """A query as SQL text, with `{table}` for each table, and optionally the same as a plan.
 
-LISTING = _COLUMNS + _JOINS
-GEO_LISTING = f"""{_COLUMNS}, locality.name AS locality, province.name AS province{_JOINS}
-JOIN {{localities}} AS locality ON locality.id = shipment.locality_id
-JOIN {{provinces}} AS province ON province.id = locality.province_id"""
+    Permanent views need the text. A session's views use the plan, which also salts hot keys.
+    """
+
+    sql: str
+    plan: Callable[[Tables], DataFrame] | None = None
+
+
+LISTING = ViewDefinition(
+    """
+    SELECT customer.given_names, customer.surnames, sale.cost, shipment.address
+    FROM {sales_orders} AS sale
+    JOIN {customers} AS customer ON customer.id = sale.customer_id
+    JOIN {shipments} AS shipment ON shipment.order_id = sale.id
+    """,
+    lambda tables: listing(tables).select(*LISTING_COLUMNS),
+)
+
+GEO_LISTING = ViewDefinition(
+    """
+    SELECT customer.given_names, customer.surnames, sale.cost, shipment.address,
+        locality.name AS locality, province.name AS province
+    FROM {sales_orders} AS sale
+    JOIN {customers} AS customer ON customer.id = sale.customer_id
+    JOIN {shipments} AS shipment ON shipment.order_id = sale.id
+    JOIN {localities} AS locality ON locality.id = shipment.locality_id
+    JOIN {provinces} AS province ON province.id = locality.province_id
+    """,
+    lambda tables: geo_listing(tables).select(*GEO_LISTING_COLUMNS),
+)
 
 
 class ShipmentView:
     """A view named `name` in `store` (see `views_in`) over the tables of `source`.
 
-    Opening it checks the `needed` columns and publishes nothing. Definitions are SQL text with
-    `{table}` for each table. A view without a name gets a throwaway one, and a `with` block drops
-    it at the end; frames read from it stay usable.
+    Opening it checks the `needed` columns and publishes nothing. A view without a name gets a
+    throwaway one, and a `with` block drops it at the end; frames read from it stay usable.
     """
 
     def __init__(
@@ -43,8 +72,9 @@ class ShipmentView:
         self.name = name or unique_name("shipment_listing")
         self._throwaway = name is None
         self._temporary = isinstance(self.views, SessionViews)
+        self.tables = open_tables(spark, source, *needed)
         self.table_names = {}
-        for table, frame in open_tables(spark, source, *needed).by_name().items():
+        for table, frame in self.tables.by_name().items():
             if self._temporary:
                 self.table_names[table] = unique_name(table)
                 frame.createTempView(self.table_names[table])
@@ -54,11 +84,11 @@ class ShipmentView:
     def exists(self) -> bool:
         return self.views.exists(self.name)
 
-    def create(self, definition: str = LISTING) -> None:
-        self.views.create(self.name, definition.format(**self.table_names))
+    def create(self, definition: ViewDefinition = LISTING) -> None:
+        self.views.create(self.name, self._bound(definition))
 
-    def alter(self, definition: str = GEO_LISTING) -> None:
-        self.views.alter(self.name, definition.format(**self.table_names))
+    def alter(self, definition: ViewDefinition = GEO_LISTING) -> None:
+        self.views.alter(self.name, self._bound(definition))
 
     def drop(self) -> None:
         self.views.drop(self.name)
@@ -70,6 +100,11 @@ class ShipmentView:
         """All columns that the view has now. Spark pushes the filter into the scan of orders."""
         return self.read().where(is_high_cost(threshold))
 
+    def _bound(self, definition: ViewDefinition) -> Definition:
+        if self._temporary and definition.plan:
+            return definition.plan(self.tables)
+        return definition.sql.format(**self.table_names)
+
     def __enter__(self) -> "ShipmentView":
         return self
 
