@@ -1,20 +1,24 @@
 """Helpers for comparing results and building small tables."""
 
+import itertools
 import os
 from collections import Counter
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from decimal import Decimal
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from waybook.jobs import plain_sql
+from waybook.sources.files import Journal
 from waybook.sources.tables import SCHEMAS
 
 
@@ -114,3 +118,22 @@ def executed_plan(rows: DataFrame) -> str:
     execution = rows._jdf.queryExecution()
     execution.toRdd().count()
     return execution.executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
+class Stopped(Exception):
+    """Stands for a crash of the application."""
+
+
+@contextmanager
+def stopping_at_commit(number: int):
+    """Crash the job in the block when its write `number`, from 1, is on disk but not yet listed."""
+    write, calls = Journal.write, itertools.count(1)
+
+    def write_or_stop(journal, record):
+        if next(calls) == number:
+            raise Stopped("stopped on purpose")
+        write(journal, record)
+
+    with mock.patch.object(Journal, "write", write_or_stop):
+        with pytest.raises(Exception, match="stopped on purpose"):
+            yield
