@@ -34,6 +34,7 @@ def spark(tmp_path_factory):
 def as_if_large(spark, monkeypatch):
     """Plan as for large tables: nothing is broadcast, keys are salted and partitions stay apart."""
     monkeypatch.setattr(joins, "TINY_TABLE_BYTES", -1)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", -1)
     large = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",

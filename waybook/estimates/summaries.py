@@ -6,14 +6,14 @@ from pyspark.sql import functions as F
 from waybook.functions.money import HIGH_COST, Amount, is_high_cost
 from waybook.functions.times import utc_month
 from waybook.operators.frames import stack
-from waybook.operators.joins import broadcast_if_small, salted_join, splittable_join
+from waybook.operators.joins import broadcast_if_small, splittable_join
 from waybook.operators.sampling import sample_per_group
 from waybook.plans.listing import (
     GEO_LISTING_INPUTS,
     LISTING_COLUMNS,
     LISTING_INPUTS,
     geo_listing,
-    shipments,
+    shipments_of,
     with_geography,
 )
 from waybook.plans.weights import listed_orders, order_weights, shipped_orders
@@ -41,7 +41,7 @@ def approx_customers_by_province(
     """
     tables = open_tables(spark, source, *GEO_LISTING_INPUTS, "shipments.shipped_at")
     buyers = listed_orders(tables).groupBy("order_id", "customer_id").agg(F.expr("sum(weight) weight"))
-    served = salted_join(shipments(tables).where("shipped_at IS NOT NULL"), buyers, "order_id")
+    served = shipments_of(buyers, tables).where("shipped_at IS NOT NULL")
     sketches = StoredTable(spark, f"{output_folder(spark, output, 'sketch')}/customer_sketches")
     sketches.replace(
         with_geography(served, tables)
@@ -113,8 +113,8 @@ def approx_dominant_keys(spark: SparkSession, source: Source, percent: float = 1
         " AS (key_name, key_value)",
         "weight",
     )
-    located = shipments(tables).where("locality_id IS NOT NULL")
-    by_locality = salted_join(located, order_weights(tables), "order_id").selectExpr(
+    located = shipments_of(order_weights(tables), tables).where("locality_id IS NOT NULL")
+    by_locality = located.selectExpr(
         "'locality_id' AS key_name", "locality_id AS key_value", "weight"
     )
     counts = (
@@ -139,5 +139,4 @@ def high_cost_audit_sample(
     tables = open_tables(spark, source, *GEO_LISTING_INPUTS)
     population = geo_listing(tables).where(is_high_cost(threshold))
     population = population.select("province_id", "order_id", *LISTING_COLUMNS)
-    sizes = population.groupBy("province_id").agg(F.count("*").alias("population_rows"))
-    return sizes.join(sample_per_group(population, "province_id", size, seed), "province_id")
+    return sample_per_group(population, "province_id", size, seed)

@@ -39,6 +39,9 @@ SEPARATOR_SLIPS = (
     (rf"^({'|'.join(ROAD_TYPES)})(\p{{Lu}}) ?(?=\p{{Ll}})", "$1 $2"),  # CalleMayor, CalleM ayor
 )
 
+# Most addresses look like this, and are spared the search for those slips.
+WELL_SEPARATED = r"^[\p{L}.]++ \p{Lu}\p{L}++ \d++(, piso \d++º \p{L})?(, CP \d++)?\z"
+
 ADDRESS_PARTS = ("road_type", "street", "number", "flat", "postal_code", "notes")
 
 
@@ -52,6 +55,7 @@ def with_address_parts(rows: DataFrame) -> DataFrame:
     repaired = head
     for pattern, replacement in SEPARATOR_SLIPS:
         repaired = F.regexp_replace(repaired, pattern, replacement)
+    repaired = F.when(head.rlike(WELL_SEPARATED), head).otherwise(repaired)
     # One match yields all groups, separated by tabs, of which the tidy text has none.
     groups = F.regexp_replace(repaired, _grammar(), "\t".join(f"${{{name}}}" for name in _GROUPS))
     found = {name: F.nullif(F.get("groups", n), F.lit("")) for n, name in enumerate(_GROUPS)}

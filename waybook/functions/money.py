@@ -23,10 +23,13 @@ def is_high_cost(threshold: Amount = HIGH_COST) -> Column:
 def even_share(cost: Column, position: Column, shares: Column) -> Column:
     """Share number `position`, from 1, of `cost` split into `shares` that add up to it exactly.
 
-    What does not divide goes to the first shares, one smallest unit each.
+    What does not divide goes to the first shares, one smallest unit each. This is long division in
+    two steps, because decimal division is slow and the largest costs have too many units for one.
     """
-    units = (cost.cast(COST_TYPE) * UNITS_PER_COST).cast("decimal(19,0)")
+    cost = cost.cast(COST_TYPE)
+    whole = cost.cast("bigint")
+    units = (whole % shares) * UNITS_PER_COST + ((cost - whole) * UNITS_PER_COST).cast("bigint")
     remainder = units % shares
-    whole = ((units - remainder) / shares).cast("decimal(19,0)")
     extra = F.when(position <= F.abs(remainder), F.signum(remainder).cast("int")).otherwise(0)
-    return ((whole + extra) / UNITS_PER_COST).cast(COST_TYPE)
+    fraction = (F.call_function("div", units, shares) + extra) * F.lit(1 / Decimal(UNITS_PER_COST))
+    return (F.call_function("div", whole, shares) + fraction).cast(COST_TYPE)

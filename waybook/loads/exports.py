@@ -56,8 +56,9 @@ class ProvinceExport:
             its_shipments = tables.shipments.join(its_ids, "locality_id", "semi")
             tables = tables.using(localities=its_localities, shipments=its_shipments)
         rows = geo_listing(tables).select("province_id", *GEO_LISTING_COLUMNS)
-        # Rebalancing gives a small province one file and spreads a large one over many tasks.
-        rows = rows.hint("rebalance", "province_id")
+        if province_id is None:
+            # Otherwise every task writes to every folder. A large province still gets many tasks.
+            rows = rows.hint("rebalance", "province_id")
         self.stored.replace_partitions(rows, "province_id", only=self._partition(province_id))
 
     def read(self, province_id: int | None = None) -> DataFrame:

@@ -10,7 +10,14 @@ from waybook.functions.times import utc_midnight, utc_month
 from waybook.operators.frames import stack
 from waybook.operators.joins import salted_join
 from waybook.plans.changes import CHANGE_INPUTS, deciding_changes, revised_listing, surviving_orders
-from waybook.plans.listing import LISTING_COLUMNS, LISTING_INPUTS, ORDER_INPUTS, listing
+from waybook.plans.listing import (
+    LISTING_COLUMNS,
+    LISTING_INPUTS,
+    ORDER_INPUTS,
+    customer_orders,
+    listing,
+    shipments_of,
+)
 from waybook.sources.revised import RevisedTable
 from waybook.sources.scratch import Output, checkpoint, output_folder
 from waybook.sources.stored import StoredTable
@@ -43,9 +50,14 @@ def listing_incremental_load(
     if any(was != now for was, now in zip(done, planned)):
         raise StorageError(f"{stored.path} was loaded in other batches: {done}")
 
-    for index in range(len(done), len(ends)):
+    remaining = range(len(done), len(ends))
+    named_orders = customer_orders(tables)
+    if len(remaining) > 1:
+        named_orders = checkpoint(named_orders)
+    for index in remaining:
         recorded = _recorded_between(ends[index - 1] if index else None, ends[index])
-        rows = listing(tables.using(shipments=tables.shipments.where(recorded))).select(
+        batch = tables.using(shipments=tables.shipments.where(recorded))
+        rows = shipments_of(named_orders, batch).select(
             F.lit(index + 1).alias("batch_no"),
             utc_month("shipped_at").alias("ship_month"),
             *LISTING_COLUMNS,

@@ -1,9 +1,9 @@
-"""Putting DataFrames together."""
+"""Putting DataFrames together and laying them out."""
 
 import functools
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -11,3 +11,25 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return functools.reduce(
         lambda above, below: above.unionByName(below, allowMissingColumns=True), frames
     )
+
+
+def spread_out(rows: DataFrame) -> DataFrame:
+    """Use all shuffle partitions for distinct rows that are each about to cause much work.
+
+    Adaptive execution goes by their size in bytes, and would leave that work to very few tasks.
+    """
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *rows.columns)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return spark._jsparkSession.sessionState().conf().numShufflePartitions()
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The size in bytes up to which the session broadcasts a table; negative if it never does."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def size_in_bytes(frame: DataFrame) -> int:
+    """The optimizer's estimate, which starts from the size of the files. It runs no job."""
+    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

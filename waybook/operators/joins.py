@@ -3,21 +3,30 @@
 The joins here return just what `left.join(right, on, how)` does. The side with hot keys goes left.
 """
 
+import math
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A key is hot if it has one row in this many, so there are never more hot keys than this.
-HOT_KEY_ONE_IN = 100
+from waybook.functions.names import quoted
+from waybook.operators.frames import broadcast_limit, shuffle_partitions, size_in_bytes
+from waybook.sources.scratch import checkpoint
 
-# Hot keys are found in about this much of a table, or in this share of a very large one.
-SAMPLE_BYTES = 4 << 20
-MIN_SAMPLE_SHARE = 1e-4
+# A key is hot if its rows would fill this much of an average shuffle partition.
+HOT_KEY_PARTITIONS = 0.25
+SALTS_PER_PARTITION = 16
 
-SALTS_PER_PARTITION = 8
+# Keys with under one row in this many are left to adaptive execution, which bounds the hot ones.
+MAX_HOT_KEYS = 1000
+
+# Hot keys are found in about this much of a table, or in this share of a very large one.
+SAMPLE_BYTES = 256 << 10
+MIN_SAMPLE_SHARE = 1e-3
 
 # A table this small is broadcast even in a session that has turned automatic broadcasts off.
 TINY_TABLE_BYTES = 1 << 20
+MAX_BROADCAST_ROWS = 200_000
 
 
 def salted_join(
@@ -27,7 +36,7 @@ def salted_join(
     how: str = "inner",
     measured_on: DataFrame | None = None,
 ) -> DataFrame:
-    """Spread the left rows of each hot key over all tasks, and copy its right rows to them.
+    """Spread the left rows of each hot key over many tasks, and copy its right rows to them.
 
     Finding the hot keys takes a pass over the key columns of `left`, or of `measured_on` if that
     has the same keys and is cheaper to read. The pass is skipped if a side is small.
@@ -36,17 +45,18 @@ def salted_join(
         raise ValueError(f"a {how} join would return the copies of unmatched right rows")
     keys = [on] if isinstance(on, str) else on
     measured = left if measured_on is None else measured_on
-    if measured.isStreaming or is_small(measured) or is_small(right):
-        return splittable_join(left, right, keys, how)
+    if is_small(measured) or is_small(right):
+        return left.join(right, keys, how)
     # Equal keys have equal fingerprints only if they also have the same types.
     comparable = left.select(keys).dtypes == right.select(keys).dtypes
-    hot_keys = _hot_fingerprints(measured.select(keys)) if comparable else []
+    hot_keys = _salts_of_hot_keys(measured.select(keys)) if comparable else {}
     if not hot_keys:
         return splittable_join(left, right, keys, how)
 
-    is_hot = F.xxhash64(*keys).isin(hot_keys)
-    salts = SALTS_PER_PARTITION * _settings(left).numShufflePartitions()
-    one_salt = F.when(is_hot, F.pmod(_spread(left), F.lit(salts)).cast("int")).otherwise(0)
+    fingerprint = f"xxhash64({', '.join(map(quoted, keys))})"
+    is_hot = F.expr(f"{fingerprint} IN ({', '.join(map(str, hot_keys))})")
+    salts = F.expr(f"map({', '.join(f'{key}L, {n}' for key, n in hot_keys.items())})[{fingerprint}]")
+    one_salt = F.zeroifnull(F.when(is_hot, (_spread(left) % salts).cast("int")))
     all_salts = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
     left, right = left.withColumn("salt", one_salt), right.withColumn("salt", all_salts)
     return left.join(right, [*keys, "salt"], how).drop("salt")
@@ -88,27 +98,42 @@ def broadcast_if_small(
     name the table that bounds it, taken `times` over, and that is checked instead.
     """
     bound = frame if no_larger_than is None else no_larger_than
-    limit = max(_settings(frame).autoBroadcastJoinThreshold(), TINY_TABLE_BYTES)
-    return F.broadcast(frame) if _size_in_bytes(bound) * times <= limit else frame
+    limit = max(broadcast_limit(frame.sparkSession), TINY_TABLE_BYTES)
+    return F.broadcast(frame) if size_in_bytes(bound) * times <= limit else frame
+
 
+def broadcast_if_few(frame: DataFrame) -> DataFrame:
+    """Compute a narrow `frame` that nothing bounds in advance, and broadcast it if it is short."""
+    computed = checkpoint(frame)
+    return F.broadcast(computed) if computed.count() <= MAX_BROADCAST_ROWS else computed
 
-def never_broadcast(frame: DataFrame) -> DataFrame:
-    """Keep Spark from broadcasting the larger side of a join because it overrates the other."""
-    return frame.hint("merge") if is_small(frame) else frame
+
+def as_larger_side(frame: DataFrame, *inputs: DataFrame) -> DataFrame:
+    """Keep `frame` from being broadcast when all the `inputs` of its join are small.
+
+    Spark overrates a side that is itself a join, and would broadcast the larger one instead.
+    """
+    return frame.hint("shuffle_hash") if all(map(is_small, inputs)) else frame
 
 
 def is_small(frame: DataFrame) -> bool:
     """Whether `frame`, going by the size of its files, fits the session's broadcast limit."""
-    return _size_in_bytes(frame) <= _settings(frame).autoBroadcastJoinThreshold()
+    return size_in_bytes(frame) <= broadcast_limit(frame.sparkSession)
 
 
-def _hot_fingerprints(keys: DataFrame) -> list[int]:
-    """The hashes of the hot keys. They only steer the layout, so an estimate is good enough."""
-    share = min(1.0, max(SAMPLE_BYTES / (_size_in_bytes(keys) + 1), MIN_SAMPLE_SHARE))
+def _salts_of_hot_keys(keys: DataFrame) -> dict[int, int]:
+    """How many ways to split each hot key, by its hash. A poor estimate costs time but no rows."""
+    share = min(1.0, max(SAMPLE_BYTES / (size_in_bytes(keys) + 1), MIN_SAMPLE_SHARE))
     sample = keys.sample(share, seed=0).select(F.xxhash64(*keys.columns).alias("fingerprint"))
-    commonest = f"approx_top_k(fingerprint, {HOT_KEY_ONE_IN}, {10 * HOT_KEY_ONE_IN})"
-    counts, total = sample.selectExpr(commonest, "count(*)").first()
-    return sorted(fingerprint for fingerprint, rows in counts if rows * HOT_KEY_ONE_IN >= total)
+    # The rollup adds the total, which as the greatest count with a null key comes first.
+    counted = sample.rollup("fingerprint").count().orderBy(F.desc("count"), "fingerprint")
+    (_, total), *counts = counted.take(1 + MAX_HOT_KEYS) or [(None, 0)]
+    rows_per_partition = total / shuffle_partitions(keys.sparkSession)
+    return {
+        fingerprint: math.ceil(SALTS_PER_PARTITION * rows / rows_per_partition)
+        for fingerprint, rows in sorted(counts)
+        if rows >= max(HOT_KEY_PARTITIONS * rows_per_partition, total / MAX_HOT_KEYS)
+    }
 
 
 def _spread(rows: DataFrame) -> Column:
@@ -119,11 +144,3 @@ def _spread(rows: DataFrame) -> Column:
         return F.spark_partition_id()
     numbered = "row_index" in rows.select(metadata).schema[0].dataType.names
     return metadata["row_index"] if numbered else F.spark_partition_id()
-
-
-def _size_in_bytes(frame: DataFrame) -> int:
-    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def _settings(frame: DataFrame):
-    return frame.sparkSession._jsparkSession.sessionState().conf()

@@ -11,20 +11,23 @@ def sample_per_group(rows: DataFrame, group: str, size: int, seed: int) -> DataF
     drawn, so neither row order nor partitioning matters. Equal rows are counted first. Only the
     earliest `size` of their times can be drawn, and those are generated in order: with n copies
     still waiting, the gap to the next one is exponential with rate n.
+
+    The result also has the group's `population_rows`. Group keys must not be null.
     """
-    values = F.to_json(F.struct(*rows.columns))
+    # The hash skips nulls, so it is told where they are.
+    values = [*rows.columns, *map(F.isnull, rows.columns)]
+    counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
 
     def add_gap(time: Column, copy: Column) -> Column:
         top_bits = F.shiftrightunsigned(F.xxhash64("row_hash", copy), 11)
         return time - F.log((top_bits + 1) / 2.0**53) / (F.col("copies") - copy + 1)
 
     timed = (
-        rows.groupBy(*rows.columns)
-        .agg(F.count("*").alias("copies"))
-        .withColumn("row_hash", F.xxhash64(F.lit(seed), values))
+        counted.withColumn("row_hash", F.xxhash64(F.lit(seed), *values))
         .withColumn("copy", F.explode(F.sequence(F.lit(1), F.least("copies", F.lit(size)))))
         .withColumn("time", F.aggregate(F.sequence(F.lit(1), "copy"), F.lit(0.0), add_gap))
     )
     # Spark applies a limit on row_number in each task before the shuffle as well.
     draw = F.row_number().over(Window.partitionBy(group).orderBy("time", "row_hash"))
-    return timed.withColumn("draw", draw).where(F.col("draw") <= size).select(rows.columns)
+    drawn = timed.withColumn("draw", draw).where(F.col("draw") <= size).select(rows.columns)
+    return counted.groupBy(group).agg(F.sum("copies").alias("population_rows")).join(drawn, group)

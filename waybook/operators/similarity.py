@@ -8,17 +8,18 @@ Wang and Feng, VLDB 2012), with several segments per signature because names sha
 
 import itertools
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waybook.operators.joins import splittable_join
+from waybook.operators.frames import spread_out
+from waybook.operators.joins import salted_join, splittable_join
 from waybook.sources.scratch import checkpoint
 
 MAX_DISTANCE = 2
 SEGMENTS = 6
 
 # In a block this small, a text has fewer others to be compared with than it has signatures.
-SMALL_BLOCK_ROWS = 16
+SMALL_BLOCK_ROWS = 64
 
 # What the two edits can do to the longer text of a pair, as (shift of the segments between the two
 # edited ones, growth of the whole). Two edits in one segment are covered by its neighbour.
@@ -30,31 +31,53 @@ def close_pairs(
 ) -> DataFrame:
     """The pairs of different ids in each block whose texts are within `max_distance` edits.
 
-    `rows` has the `block` columns, `id` and `text`, without nulls. The result is exact, and has one
-    row per block and pair: the `block` columns, `id_a` below `id_b`, and their least `distance`.
+    `rows` has the `block` columns, `id` and `text`, without nulls, and is read several times. The
+    result is exact. It has one row per block and pair: the `block` columns, `id_a` below `id_b`, and their least `distance`.
     """
     if not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"max_distance must be from 0 to {MAX_DISTANCE}")
-    sizes = rows.groupBy(*block).agg(F.count("*").alias("size"), F.expr("min(id) < max(id) AS shared"))
-    crowded = (F.col("size") > small_block_rows).alias("crowded")
-    rows = checkpoint(splittable_join(rows, sizes.where("shared").select(*block, crowded), block))
-
-    shorter = _with_signatures(rows, block, EDIT_EFFECTS[:1])
-    longer = _with_signatures(rows, block, EDIT_EFFECTS)
-    longer = longer.withColumnsRenamed({"id": "other_id", "text": "other_text"})
+    shared_blocks = (
+        rows.groupBy(*block)
+        .agg((F.count("*") > small_block_rows).alias("crowded"), F.expr("min(id) < max(id) shared"))
+        .where("shared")
+    )
+    rows = checkpoint(salted_join(rows, shared_blocks.drop("shared"), block))
+    few, many = rows.where("NOT crowded").drop("crowded"), rows.where("crowded").drop("crowded")
+    distance = F.levenshtein("text", "other_text", max_distance)
+    pairs = few.hint("merge").join(_as_other(few), block).where("id < other_id")
+    if not many.isEmpty():
+        pairs = pairs.unionByName(_search(many, block, is_close=distance >= 0))
     return (
-        shorter.hint("merge")
-        .join(longer, ["signature", *block])
-        .where("id <> other_id")
-        .withColumn("distance", F.levenshtein("text", "other_text", max_distance))
-        .where("distance >= 0")
+        pairs.where(distance >= 0)
         .groupBy(*block, F.expr("least(id, other_id) id_a"), F.expr("greatest(id, other_id) id_b"))
-        .agg(F.min("distance").alias("distance"))
+        .agg(F.min(distance).alias("distance"))
     )
 
 
-def _with_signatures(rows: DataFrame, block: list[str], effects: tuple) -> DataFrame:
-    """One row per text and signature. All texts of a small block get the same single one."""
+def _search(rows: DataFrame, block: list[str], is_close: Column) -> DataFrame:
+    """Pair up rows by signature. Each different text is searched once, however many ids have it."""
+    texts = checkpoint(spread_out(rows.drop("id").distinct()))
+    # Without the hint Spark could broadcast the signatures, taking them to be as few as the texts.
+    shorter = _with_signatures(texts, EDIT_EFFECTS[:1]).hint("merge")
+    close_texts = (
+        shorter.join(_as_other(_with_signatures(texts, EDIT_EFFECTS)), ["signature", *block])
+        .where("length(text) < length(other_text) OR text < other_text")
+        .where(is_close)
+        .drop("signature")
+        .distinct()
+    )
+    text_pairs = close_texts.unionByName(texts.withColumn("other_text", F.col("text")))
+    half_resolved = splittable_join(rows, text_pairs, [*block, "text"])
+    resolved = splittable_join(half_resolved, _as_other(rows), [*block, "other_text"])
+    return resolved.where("id <> other_id")
+
+
+def _as_other(rows: DataFrame) -> DataFrame:
+    return rows.withColumnsRenamed({"id": "other_id", "text": "other_text"})
+
+
+def _with_signatures(texts: DataFrame, effects: tuple) -> DataFrame:
+    """One row per text, choice of two edited segments, and one of the `effects` of editing them."""
     patterns = {
         (first, second, shift if second > first + 1 else 0, growth)
         for first, second in itertools.combinations(range(SEGMENTS), 2)
@@ -74,7 +97,7 @@ def _with_signatures(rows: DataFrame, block: list[str], effects: tuple) -> DataF
     after = f"substr(text, {start_of('second + 1')} + growth + 1)"
     signature = f"xxhash64(cut_length, first, second, {before}, {between}, {after})"
     return (
-        rows.selectExpr("*", f"inline_outer(IF(crowded, array({listed}), NULL))")
+        texts.selectExpr("*", f"inline(array({listed}))")
         .withColumn("cut_length", F.expr("bigint(length(text)) - growth"))
-        .selectExpr(*block, "id", "text", f"IF(crowded, {signature}, 0) AS signature")
+        .selectExpr(*texts.columns, f"{signature} AS signature")
     )

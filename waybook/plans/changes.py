@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waybook.operators.joins import narrowed_for_join, never_broadcast, salted_join
-from waybook.plans.listing import LISTING_COLUMNS, customers, shipments
+from waybook.operators.joins import narrowed_for_join, salted_join
+from waybook.plans.listing import LISTING_COLUMNS, customers, shipments_of
 from waybook.sources.tables import Tables
 
 DELETE = "D"
@@ -41,6 +41,6 @@ def revised_listing(tables: Tables, revised_orders: DataFrame) -> DataFrame:
     While the orders are few, neither of the large tables is shuffled.
     """
     named = salted_join(revised_orders, customers(tables), "customer_id")
-    theirs = narrowed_for_join(shipments(tables), revised_orders.select("order_id"))
-    rows = salted_join(never_broadcast(theirs), named, "order_id")
+    theirs = narrowed_for_join(tables.shipments, revised_orders.select("order_id"))
+    rows = shipments_of(named, tables.using(shipments=theirs))
     return rows.select("order_id", *LISTING_COLUMNS, "revision")

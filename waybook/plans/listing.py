@@ -8,7 +8,7 @@ unmatched keys drop rows, and repeated ones multiply them.
 
 from pyspark.sql import DataFrame
 
-from waybook.operators.joins import broadcast_if_small, never_broadcast, salted_join
+from waybook.operators.joins import as_larger_side, broadcast_if_small, is_small, salted_join
 from waybook.sources.tables import Tables
 
 LISTING_COLUMNS = ("given_names", "surnames", "cost", "address")
@@ -59,9 +59,18 @@ def customer_orders(tables: Tables) -> DataFrame:
 def listing(tables: Tables) -> DataFrame:
     """One row per matching customer, order and shipment.
 
-    Shipments, the largest table, are joined last: they are shuffled once and never broadcast.
+    Shipments, the largest table, are shuffled once. Customers join the orders before that, unless
+    they are small enough to be broadcast afterwards, which keeps their names out of the shuffle.
     """
-    return salted_join(never_broadcast(shipments(tables)), customer_orders(tables), "order_id")
+    if is_small(customers(tables)):
+        return shipments_of(orders(tables), tables).join(customers(tables), "customer_id")
+    return shipments_of(customer_orders(tables), tables)
+
+
+def shipments_of(order_rows: DataFrame, tables: Tables) -> DataFrame:
+    """One row per shipment and row with its order_id, where `order_rows` come from the orders."""
+    larger = as_larger_side(shipments(tables), tables.shipments, tables.sales_orders)
+    return salted_join(larger, order_rows, "order_id")
 
 
 def with_geography(rows: DataFrame, tables: Tables) -> DataFrame:

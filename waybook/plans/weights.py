@@ -16,6 +16,7 @@ from waybook.plans.listing import (
     orders,
     provinces,
     shipments,
+    shipments_of,
     with_geography,
 )
 from waybook.sources.tables import Tables
@@ -55,8 +56,7 @@ def order_weights(tables: Tables, threshold: Amount = HIGH_COST) -> DataFrame:
 
 def weighted_geo_shipments(tables: Tables, threshold: Amount = HIGH_COST) -> DataFrame:
     """One row per listed shipment and place that it reaches, with its order's weights."""
-    weighted = salted_join(shipments(tables), order_weights(tables, threshold), "order_id")
-    return with_geography(weighted, tables)
+    return with_geography(shipments_of(order_weights(tables, threshold), tables), tables)
 
 
 def locality_weights(tables: Tables) -> DataFrame:

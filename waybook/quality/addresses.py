@@ -1,6 +1,6 @@
 """One standard form for free-text addresses, with spellings learnt from the shipments themselves."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybook.functions.address import (
@@ -10,7 +10,8 @@ from waybook.functions.address import (
     with_address_parts,
 )
 from waybook.functions.text import fold
-from waybook.operators.joins import splittable_join
+from waybook.operators.frames import spread_out
+from waybook.operators.joins import salted_join, splittable_join
 from waybook.plans.listing import DESTINATION_INPUTS
 from waybook.sources.scratch import checkpoint
 from waybook.sources.tables import Source, open_tables
@@ -19,6 +20,9 @@ from waybook.sources.tables import Source, open_tables
 LOCAL_MAJORITY = 2
 OVERALL_MAJORITY = 5
 
+# Stands in for an unknown locality, so that it can be joined on like any other.
+NO_PLACE = -(2**63)
+
 # Words that stay in lower case inside a street's name.
 PARTICLES = ("de", "del", "el", "la", "las", "los", "y")
 
@@ -39,10 +43,9 @@ def standardize(rows: DataFrame) -> DataFrame:
     Each different address is parsed once. House numbers are never changed, since a slip in one
     cannot be told from a neighbour.
     """
-    # Inside a struct, an unknown locality is a key like any other.
-    placed = rows.withColumn("place", F.struct("locality_id"))
+    placed = rows.withColumn("place", F.coalesce("locality_id", F.lit(NO_PLACE)))
     written = placed.groupBy("place", "address").agg(F.count("*").alias("uses"))
-    parsed = checkpoint(with_address_parts(written).withColumn("street", F.lower("street")))
+    parsed = checkpoint(with_address_parts(spread_out(written)).withColumn("street", F.lower("street")))
 
     status = (
         F.when(F.isnull("number"), F.when(F.isnotnull("tidy"), "unparsed"))
@@ -64,7 +67,7 @@ def standardize(rows: DataFrame) -> DataFrame:
         F.when(F.isnull("number"), F.col("tidy")).otherwise(format_address()).alias("standard_address"),
         "status",
     )
-    return splittable_join(placed, standard, ["place", "address"], "left").select(
+    return salted_join(placed, standard, ["place", "address"], "left").select(
         *rows.columns,
         *ADDRESS_PARTS,
         "standard_address",
@@ -104,7 +107,7 @@ def _street_corrections(parsed: DataFrame) -> DataFrame:
 
 def _code_corrections(parsed: DataFrame) -> DataFrame:
     """The locality's commonest postal code as `right_code`, for each much rarer slip of it."""
-    codes = parsed.where("postal_code IS NOT NULL AND place.locality_id IS NOT NULL")
+    codes = parsed.where(F.isnotnull("postal_code") & (F.col("place") != NO_PLACE))
     codes = codes.groupBy("place", "postal_code").agg(F.sum("uses").alias("uses"))
     commonest = F.expr("max(struct(uses AS right_uses, postal_code AS right_code)) AS commonest")
     mistyped = (
@@ -119,7 +122,7 @@ def _code_corrections(parsed: DataFrame) -> DataFrame:
     return rarer.select("place", "postal_code", "right_code")
 
 
-def _capitalize(street):
+def _capitalize(street: Column) -> Column:
     name = F.initcap(street)
     for particle in PARTICLES:
         name = F.replace(name, F.lit(f" {particle.title()} "), F.lit(f" {particle} "))

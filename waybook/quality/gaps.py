@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybook.functions.money import HIGH_COST, Amount, is_high_cost
-from waybook.operators.joins import never_broadcast, salted_join, splittable_join
+from waybook.operators.joins import salted_join, splittable_join
 from waybook.plans.listing import (
     CUSTOMER_INPUTS,
     GEO_LISTING_INPUTS,
@@ -12,8 +12,8 @@ from waybook.plans.listing import (
     ORDER_INPUTS,
     SHIPMENT_IDENTITY,
     SHIPMENT_INPUTS,
-    customer_orders,
     customers,
+    listing,
     orders,
     shipments,
 )
@@ -57,17 +57,10 @@ def view_alter_diff(spark: SparkSession, source: Source) -> DataFrame:
     pass over the listing gives the counts both before and after.
     """
     tables = open_tables(spark, source, *GEO_LISTING_INPUTS)
-    deliveries = (
-        splittable_join(shipments(tables), locality_weights(tables), "locality_id", "left")
-        .groupBy("order_id", "address")
-        .agg(F.count("*").alias("rows_before"), F.zeroifnull(F.sum("places")).alias("rows_after"))
-    )
     return (
-        salted_join(
-            never_broadcast(deliveries), customer_orders(tables), "order_id", measured_on=tables.shipments
-        )
+        splittable_join(listing(tables), locality_weights(tables), "locality_id", "left")
         .groupBy(*LISTING_COLUMNS)
-        .agg(*(F.sum(name).alias(name) for name in ("rows_before", "rows_after")))
+        .agg(F.count("*").alias("rows_before"), F.zeroifnull(F.sum("places")).alias("rows_after"))
         .where("rows_before <> rows_after")
     )
 

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from waybook.functions.text import match_key
 from waybook.operators.components import connected_components
-from waybook.operators.joins import never_broadcast, salted_join, splittable_join
+from waybook.operators.joins import salted_join, splittable_join
 from waybook.operators.similarity import close_pairs
-from waybook.plans.listing import LISTING_INPUTS, customers
+from waybook.plans.listing import LISTING_INPUTS, customers, shipments_of
 from waybook.plans.weights import listed_orders
 from waybook.sources.scratch import checkpoint
 from waybook.sources.tables import Source, Tables, open_tables
@@ -20,7 +20,8 @@ def duplicate_customer_pairs(spark: SparkSession, source: Source, max_distance:
     tables = open_tables(spark, source, *LISTING_INPUTS, "shipments.locality_id")
     full_name = F.concat(match_key("given_names"), F.lit(" "), match_key("surnames"))
     names = customers(tables).select("customer_id", full_name.alias("text")).dropna().distinct()
-    named = salted_join(customer_destinations(tables), names, "customer_id")
+    used = customer_destinations(tables)
+    named = checkpoint(salted_join(used, names, "customer_id", measured_on=tables.sales_orders))
     return (
         close_pairs(named.withColumnRenamed("customer_id", "id"), DESTINATION, max_distance)
         .groupBy(F.col("id_a").alias("customer_a"), F.col("id_b").alias("customer_b"))
@@ -35,7 +36,7 @@ def shared_address_groups(spark: SparkSession, source: Source) -> DataFrame:
     as linking all pairs would. A group is named after its smallest customer id.
     """
     tables = open_tables(spark, source, *LISTING_INPUTS, "shipments.locality_id")
-    used = customer_destinations(tables)
+    used = checkpoint(customer_destinations(tables))
     shared = (
         used.groupBy(*DESTINATION)
         .agg(F.min("customer_id").alias("smallest"), F.count("*").alias("customers"))
@@ -60,6 +61,5 @@ def customer_destinations(tables: Tables) -> DataFrame:
     buyers = listed_orders(tables).select("order_id", "customer_id").distinct()
     address_key = match_key("address").alias("address_key")
     deliveries = tables.shipments.where("locality_id IS NOT NULL AND trim(address) <> ''")
-    deliveries = never_broadcast(deliveries.select("order_id", "locality_id", "address"))
-    used = salted_join(deliveries, buyers, "order_id")
-    return checkpoint(used.select("customer_id", "locality_id", address_key).distinct())
+    used = shipments_of(buyers, tables.using(shipments=deliveries))
+    return used.select("customer_id", "locality_id", address_key).distinct()

@@ -36,11 +36,13 @@ def missing_locality_repair(spark: SparkSession, source: Source) -> DataFrame:
     tables = open_tables(spark, source, *DESTINATION_INPUTS, "localities.id")
     known = broadcast_if_small(tables.localities.selectExpr("id AS locality_id"))
     shipments = tables.shipments.select("order_id", "locality_id", "address")
-    address_key = match_key("address").alias("address_key")
+    address_key = match_key("address")
 
     elected = (
         shipments.join(known, "locality_id", "semi")
-        .groupBy(address_key, "locality_id")
+        # Empty text matches nothing either, and spares Spark computing each key again for a null check.
+        .withColumn("address_key", F.coalesce(address_key, F.lit("")))
+        .groupBy("address_key", "locality_id")
         .count()
         .groupBy("address_key")
         .agg(
@@ -49,7 +51,7 @@ def missing_locality_repair(spark: SparkSession, source: Source) -> DataFrame:
             F.sum("count").alias("all_votes"),
         )
     )
-    unplaced = shipments.join(known, "locality_id", "anti").select("*", address_key)
+    unplaced = shipments.join(known, "locality_id", "anti").withColumn("address_key", address_key)
     return splittable_join(unplaced, elected, "address_key", "left").selectExpr(
         *shipments.columns,
         "proposed_locality_id",

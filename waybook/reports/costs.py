@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from waybook.functions.money import COST_SUM_TYPE, HIGH_COST, Amount, even_share, is_high_cost
 from waybook.operators.frames import stack
-from waybook.operators.joins import splittable_join
+from waybook.operators.joins import broadcast_if_few, splittable_join
 from waybook.operators.ordering import HOT_GROUP_ROWS, number_within
+from waybook.operators.percentiles import exact_percentile
 from waybook.plans.listing import (
     LISTING_INPUTS,
     ORDER_INPUTS,
@@ -133,11 +134,8 @@ def locality_cost_outliers(
     costs = listed_orders(tables).select("order_id", "cost").dropna().distinct()
     destinations = tables.shipments.select("order_id", "locality_id").dropna().distinct()
     entries = checkpoint(splittable_join(destinations, costs, "order_id"))
-    ranked = number_within(entries, "locality_id", [F.asc("cost")], hot_rows=hot_rows)
-    from_limit_up = ranked.where(F.col("position") * 100 >= F.col("group_size") * percentile)
-    limits = from_limit_up.groupBy("locality_id").agg(F.min("cost").alias("cost_limit"))
-    return (
-        splittable_join(from_limit_up, limits, "locality_id")
-        .where("cost > cost_limit")
-        .selectExpr("locality_id", "order_id", "cost", "cost_limit", "group_size AS entry_count")
+    limits = exact_percentile(entries, "locality_id", "cost", percentile, hot_rows).selectExpr(
+        "locality_id", "percentile AS cost_limit", "group_size AS entry_count"
     )
+    compared = splittable_join(entries, broadcast_if_few(limits), "locality_id")
+    return compared.where("cost > cost_limit")

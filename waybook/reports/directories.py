@@ -8,13 +8,18 @@ from pyspark.sql import functions as F
 
 from waybook.functions.money import HIGH_COST, Amount, is_high_cost
 from waybook.operators.joins import salted_join
-from waybook.plans import listing
 from waybook.plans.listing import (
     CUSTOMER_INPUTS,
     DESTINATION_INPUTS,
     LOCALITY_INPUTS,
     ORDER_INPUTS,
     PROVINCE_INPUTS,
+    customer_orders,
+    localities,
+    orders,
+    provinces,
+    shipments,
+    shipments_of,
 )
 from waybook.sources.tables import Source, open_tables
 
@@ -44,7 +49,7 @@ def high_order_costs(spark: SparkSession, source: Source, threshold: Amount = HI
 
 def high_cost_orders(spark: SparkSession, source: Source, threshold: Amount = HIGH_COST) -> DataFrame:
     """Select the orders that cost more than the threshold, shipped or not."""
-    return listing.orders(open_tables(spark, source, *ORDER_INPUTS)).where(is_high_cost(threshold))
+    return orders(open_tables(spark, source, *ORDER_INPUTS)).where(is_high_cost(threshold))
 
 
 def customer_order_keys(spark: SparkSession, source: Source) -> DataFrame:
@@ -59,26 +64,26 @@ def customer_order_keys(spark: SparkSession, source: Source) -> DataFrame:
 def join_customers_orders(spark: SparkSession, source: Source) -> DataFrame:
     """List every order with its customer, whether or not it has been shipped."""
     tables = open_tables(spark, source, *CUSTOMER_INPUTS, *ORDER_INPUTS)
-    rows = listing.customer_orders(tables)
+    rows = customer_orders(tables)
     return rows.select("customer_id", "given_names", "surnames", "order_id", "cost")
 
 
 def join_orders_shipments(spark: SparkSession, source: Source) -> DataFrame:
     """Expand each order into its shipments, whether or not its customer is known."""
     tables = open_tables(spark, source, *ORDER_INPUTS, "shipments.order_id", "shipments.address")
-    shipped = salted_join(listing.shipments(tables), listing.orders(tables), "order_id")
+    shipped = shipments_of(orders(tables), tables)
     return shipped.select("order_id", "cost", "address")
 
 
 def join_shipments_localities(spark: SparkSession, source: Source) -> DataFrame:
     """Give each shipment the name of its locality, whether or not its order is known."""
     tables = open_tables(spark, source, *DESTINATION_INPUTS, *LOCALITY_INPUTS)
-    placed = salted_join(listing.shipments(tables), listing.localities(tables), "locality_id")
+    placed = salted_join(shipments(tables), localities(tables), "locality_id")
     return placed.select("order_id", "address", "locality")
 
 
 def join_localities_provinces(spark: SparkSession, source: Source) -> DataFrame:
     """List every locality with its province, including those that nothing was shipped to."""
     tables = open_tables(spark, source, *LOCALITY_INPUTS, *PROVINCE_INPUTS)
-    places = listing.localities(tables).join(listing.provinces(tables), "province_id")
+    places = localities(tables).join(provinces(tables), "province_id")
     return places.select("locality_id", "locality", "province_id", "province")

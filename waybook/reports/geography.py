@@ -9,6 +9,7 @@ from waybook.operators.frames import stack
 from waybook.operators.joins import broadcast_if_small, splittable_join
 from waybook.plans.listing import GEO_LISTING_INPUTS, shipments, with_geography
 from waybook.plans.weights import listed_orders, order_weights, weighted_geo_shipments
+from waybook.sources.scratch import checkpoint
 from waybook.sources.tables import Source, open_tables
 
 PLACE = ("province", "locality")
@@ -84,27 +85,26 @@ def _at_each_level(rows: DataFrame) -> DataFrame:
 def top_orders_per_province(spark: SparkSession, source: Source, top: int = 10) -> DataFrame:
     """Rank the costliest orders shipped to each province. Ties share a rank and are all kept.
 
-    The distinct costs are ranked rather than the orders, so a mass of ties never meets in one task.
+    Each task keeps only its own top orders. Of those, the distinct costs are ranked rather than the
+    orders, so even a mass of ties never meets in one task.
     """
     tables = open_tables(spark, source, *GEO_LISTING_INPUTS)
     reached = with_geography(shipments(tables), tables).groupBy("order_id", "province_id").count()
     entries = reached.join(order_weights(tables).where("cost IS NOT NULL"), "order_id").selectExpr(
         "province_id", "order_id", "cost", "count * costed_weight AS listing_rows"
     )
-    costliest_first = Window.partitionBy("province_id").orderBy(F.desc("cost"))
-    orders_above = F.sum("count").over(costliest_first) - F.col("count")
-    ranks = (
-        entries.groupBy("province_id", "cost")
-        .count()
-        # Spark applies a limit on row_number in each task before the shuffle as well.
-        .withColumn("cost_no", F.row_number().over(costliest_first))
-        .where(F.col("cost_no") <= top)
-        .withColumn("orders_above", orders_above)
-        .where(F.col("orders_above") < top)
-        .selectExpr("province_id", "cost", "CAST(orders_above + 1 AS INT) AS cost_rank")
+    within_task = Window.partitionBy("province_id", "task").orderBy(F.desc("cost"))
+    contenders = checkpoint(
+        entries.withColumn("task", F.spark_partition_id())
+        .withColumn("local_rank", F.rank().over(within_task))
+        .where(F.col("local_rank") <= top)
     )
-    ranks = broadcast_if_small(ranks, no_larger_than=tables.provinces, times=top)
-    return entries.join(ranks, ["province_id", "cost"]).select(*entries.columns, "cost_rank")
+    costliest_first = Window.partitionBy("province_id").orderBy(F.desc("cost"))
+    rank = F.sum("count").over(costliest_first) - F.col("count") + 1
+    ranks = contenders.groupBy("province_id", "cost").count().withColumn("cost_rank", rank)
+    winning = broadcast_if_small(ranks.where(F.col("cost_rank") <= top), tables.provinces, top)
+    ranked = contenders.join(winning, ["province_id", "cost"])
+    return ranked.select(*entries.columns, F.col("cost_rank").cast("int"))
 
 
 def orders_split_across_provinces(spark: SparkSession, source: Source) -> DataFrame:

@@ -6,15 +6,18 @@ from pyspark.sql import functions as F
 from waybook.functions.money import HIGH_COST, Amount, is_high_cost
 from waybook.functions.text import fold
 from waybook.operators.frames import stack
-from waybook.operators.joins import broadcast_if_small, never_broadcast, salted_join
+from waybook.operators.joins import as_larger_side, broadcast_if_small, salted_join
 from waybook.operators.ordering import HOT_GROUP_ROWS, number_rows, running_max
-from waybook.plans import listing
 from waybook.plans.changes import CHANGE_INPUTS, DELETE
 from waybook.plans.listing import (
     GEO_LISTING_COLUMNS,
     GEO_LISTING_INPUTS,
     LISTING_COLUMNS,
     LISTING_INPUTS,
+    customer_orders,
+    listing,
+    localities,
+    provinces,
 )
 from waybook.sources.tables import Source, open_tables
 
@@ -25,17 +28,17 @@ def shipment_listing_geo_complete(spark: SparkSession, source: Source) -> DataFr
     `geo_status` is "no_locality", "no_province", or "ok" for the rows of the altered view.
     """
     tables = open_tables(spark, source, *GEO_LISTING_INPUTS)
-    localities = listing.localities(tables).withColumn("has_locality", F.lit(True))
-    provinces = listing.provinces(tables).withColumn("has_province", F.lit(True))
+    named_localities = localities(tables).withColumn("has_locality", F.lit(True))
+    named_provinces = provinces(tables).withColumn("has_province", F.lit(True))
     status = (
         F.when(F.col("has_province"), "ok")
         .when(F.col("has_locality"), "no_province")
         .otherwise("no_locality")
     )
     return (
-        listing.listing(tables)
-        .join(broadcast_if_small(localities), "locality_id", "left")
-        .join(broadcast_if_small(provinces), "province_id", "left")
+        listing(tables)
+        .join(broadcast_if_small(named_localities), "locality_id", "left")
+        .join(broadcast_if_small(named_provinces), "province_id", "left")
         .select(*GEO_LISTING_COLUMNS, status.alias("geo_status"))
     )
 
@@ -44,7 +47,7 @@ def listing_name_search(spark: SparkSession, source: Source, term: str = "unez")
     """Look up shipments by part of the surname, however its case and accents were typed."""
     tables = open_tables(spark, source, *LISTING_INPUTS)
     matching = tables.customers.where(fold(F.col("surnames")).contains(fold(F.lit(term))))
-    rows = listing.listing(tables.using(customers=matching))
+    rows = listing(tables.using(customers=matching))
     return rows.select("customer_id", "order_id", *LISTING_COLUMNS)
 
 
@@ -55,7 +58,7 @@ def high_cost_listing_pages(
     if page_size < 1:
         raise ValueError("page_size must be at least 1")
     tables = open_tables(spark, source, *LISTING_INPUTS)
-    report = listing.listing(tables).where(is_high_cost(threshold)).select(*LISTING_COLUMNS)
+    report = listing(tables).where(is_high_cost(threshold)).select(*LISTING_COLUMNS)
     order = [F.desc("cost"), *map(F.asc_nulls_last, ("surnames", "given_names", "address"))]
     return number_rows(report, order).selectExpr(
         "position AS line_no", f"(position - 1) DIV {page_size:d} + 1 AS page_no", *LISTING_COLUMNS
@@ -83,8 +86,8 @@ def listing_cost_at_dispatch(
     order = [F.asc_nulls_first("at"), F.asc("is_shipment")]
     dispatched = running_max(time_line, "order_id", order, "change", hot_rows).where("is_shipment")
 
-    customer_orders = listing.customer_orders(tables)
-    rows = salted_join(never_broadcast(dispatched), customer_orders, "order_id", measured_on=shipments)
+    dispatched = as_larger_side(dispatched, tables.shipments, tables.sales_orders)
+    rows = salted_join(dispatched, customer_orders(tables), "order_id", measured_on=shipments)
     cancelled = F.col("change.op").eqNullSafe(DELETE)
     cost_then = F.when(F.isnull("change"), F.col("cost")).when(~cancelled, F.col("change.cost"))
     return rows.select(

@@ -7,6 +7,7 @@ from waybook.functions.money import HIGH_COST, Amount, is_high_cost
 from waybook.functions.times import MICROS_PER_HOUR, hours_after
 from waybook.loads.incremental import pending_changes
 from waybook.operators.frames import stack
+from waybook.operators.joins import as_larger_side, salted_join
 from waybook.plans.changes import revised_listing, surviving_orders
 from waybook.plans.listing import LISTING_COLUMNS, LISTING_INPUTS, listing
 from waybook.sources.revised import RevisedTable
@@ -58,11 +59,14 @@ def stream_orders_shipments_join(
 
 
 def _pair(with_orders: DataFrame, with_shipments: DataFrame, reach: int) -> DataFrame:
-    orders = with_orders.where("is_order")
-    shipments = with_shipments.where("NOT is_order")
+    orders = with_orders.where("is_order").selectExpr(
+        "order_id", "customer_id", "cost", "micros AS ordered"
+    )
+    shipments = with_shipments.where("NOT is_order").selectExpr(
+        "order_id", "address", "micros AS shipped"
+    )
     return (
-        shipments.selectExpr("order_id", "address", "micros AS shipped")
-        .join(orders.selectExpr("order_id", "customer_id", "cost", "micros AS ordered"), "order_id")
+        salted_join(as_larger_side(shipments, shipments, orders), orders, "order_id")
         .where((F.col("shipped") - F.col("ordered")).between(0, reach))
         .selectExpr(
             "order_id",

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from waybook.functions.money import HIGH_COST, Amount, is_high_cost
 from waybook.functions.times import hours_after, utc_day
-from waybook.operators.joins import narrowed_for_join, salted_join
+from waybook.operators.joins import narrowed_for_join
 from waybook.plans.listing import (
     CUSTOMER_INPUTS,
     GEO_LISTING_COLUMNS,
@@ -19,6 +19,7 @@ from waybook.plans.listing import (
     SHIPMENT_IDENTITY,
     customers,
     orders,
+    shipments_of,
     with_geography,
 )
 from waybook.plans.weights import order_weights, weighted_geo_shipments
@@ -66,8 +67,8 @@ def stream_high_cost_alerts(
     alerts = StoredTable(spark, f"{job.folder}/alerts")
 
     def take_in(batch: DataFrame, number: int) -> None:
-        costs = order_weights(_for_batch(tables, batch)).select("order_id", "cost")
-        due = salted_join(batch, costs, "order_id").distinct()
+        current = _for_batch(tables, batch)
+        due = shipments_of(order_weights(current).select("order_id", "cost"), current).distinct()
         if alerts.exists:
             # Order ids grow with time, so this range lets the scan skip most of the old alerts.
             lowest, highest = batch.agg(F.min("order_id"), F.max("order_id")).first()

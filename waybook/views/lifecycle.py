@@ -65,7 +65,7 @@ def view_drop(
     """Drop the published view, and show that it is gone while its tables keep all their rows."""
     with ShipmentView(spark, source, view_name) as view:
         view.create(GEO_LISTING)
-        names = view.table_names | {"view": view.name}
+        names = view.table_names() | {"view": view.name}
         before = {label: spark.catalog.tableExists(name) for label, name in names.items()}
         view.drop()
         after = {label: spark.catalog.tableExists(name) for label, name in names.items()}

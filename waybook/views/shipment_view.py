@@ -73,13 +73,18 @@ class ShipmentView:
         self._throwaway = name is None
         self._temporary = isinstance(self.views, SessionViews)
         self.tables = open_tables(spark, source, *needed)
-        self.table_names = {}
-        for table, frame in self.tables.by_name().items():
-            if self._temporary:
-                self.table_names[table] = unique_name(table)
-                frame.createTempView(self.table_names[table])
-            else:
-                self.table_names[table] = as_source(source).lasting_name(spark, table)
+        self._source = as_source(source)
+        self._table_views: dict[str, str] = {}
+
+    def table_names(self) -> dict[str, str]:
+        """What SQL calls each table. For a session's view they become temporary views too."""
+        frames = self.tables.by_name()
+        if not self._temporary:
+            return {table: self._source.lasting_name(self.spark, table) for table in frames}
+        for table in frames.keys() - self._table_views.keys():
+            self._table_views[table] = unique_name(table)
+            frames[table].createTempView(self._table_views[table])
+        return self._table_views
 
     def exists(self) -> bool:
         return self.views.exists(self.name)
@@ -103,7 +108,7 @@ class ShipmentView:
     def _bound(self, definition: ViewDefinition) -> Definition:
         if self._temporary and definition.plan:
             return definition.plan(self.tables)
-        return definition.sql.format(**self.table_names)
+        return definition.sql.format(**self.table_names())
 
     def __enter__(self) -> "ShipmentView":
         return self
@@ -114,6 +119,5 @@ class ShipmentView:
             return
         if published:
             self.drop()
-        if self._temporary:
-            for name in self.table_names.values():
-                self.spark.catalog.dropTempView(name)
+        for name in self._table_views.values():
+            self.spark.catalog.dropTempView(name)
