@@ -6,16 +6,18 @@ from waybook.operators import joins
 from waybook.session import build_session
 from waybook.sources.tables import SCHEMAS
 
+# Tests run thousands of tiny tasks, for which the quick compiler alone is faster.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session that retries failed tasks, in a zone with clock changes to catch local-time slips."""
+    """Failed tasks are retried, and the zone is far from UTC to catch any use of local time."""
     session = build_session(
         "local[4,2]",
         {
             "spark.driver.memory": "4g",
-            # Tests run thousands of tiny tasks, for which the quick compiler alone is faster.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.session.timeZone": "America/Santiago",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),

@@ -55,12 +55,14 @@ def test_rare_slips_give_way_but_real_neighbours_stay(spark):
     expected = {
         (1, "Calle Peón 3, CP 1324"): "Calle Peñón 3, CP 1234",
         (1, "Calle Penon 4, CP 124"): "Calle Peñón 4, CP 1234",
+        (1, "Calle ePñón 88, piso º2 A"): "Calle Peñón 88, piso 2º A",
         (None, "Calle Pñeón 5, CP 124"): "Calle Peñón 5, CP 124",
         (1, "Calle Piñón 6, CP 1235"): "Calle Piñón 6, CP 1235",
+        (1, "Calle Peón 77"): "Calle Peón 77",
     }
     result = standardized(spark, common + list(expected))
     assert {key: result[key].standard_address for key in expected} == expected
-    assert [result[key].status for key in expected] == ["corrected"] * 3 + ["ok"]
+    assert [result[key].status for key in expected] == ["corrected"] * 4 + ["ok"] * 2
 
 
 def test_most_slips_put_into_sample_addresses_are_undone(spark, sample):

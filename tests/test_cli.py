@@ -24,7 +24,8 @@ def test_the_result_is_printed_unless_it_is_saved(spark, odd, capsys):
 
 
 def test_options_are_read_as_their_annotated_types():
-    load = parse("listing_incremental_load --source in --batch-ends 2025-01-01 2025-02-01 --no-final")
+    batches = "--batch-ends 2025-01-01 2025-02-01 --no-final"
+    load = parse(f"listing_incremental_load --source in {batches}")
     assert (load.batch_ends, load.final) == ([date(2025, 1, 1), date(2025, 2, 1)], False)
     assert parse("high_cost_orders --database shop --threshold 0.1").threshold == Decimal("0.1")
     with pytest.raises(SystemExit):

@@ -1,3 +1,4 @@
+import itertools
 from collections import Counter
 
 import pytest
@@ -54,7 +55,7 @@ def test_percentiles_are_real_costs_of_nearly_the_right_rank(spark, source, list
             costs.setdefault(row["province_id"], []).append(row["cost"])
 
     result = sorted(estimates.approx_cost_percentiles(spark, source).collect())
-    assert [row[:2] for row in result] == [(p, pct) for p in sorted(costs) for pct in (50, 75, 90, 99)]
+    assert [row[:2] for row in result] == list(itertools.product(sorted(costs), (50, 75, 90, 99)))
     for province_id, pct, count, estimate in result:
         assert count == len(costs[province_id])
         assert estimate in costs[province_id]
@@ -96,7 +97,8 @@ def test_the_audit_sample_depends_on_the_seed_and_not_on_row_order(spark, sample
 def test_each_copy_of_a_row_has_the_same_chance_as_any_other_row(spark):
     groups, values = 600, [0] * 30 + list(range(1, 61))
     rows = frame(spark, [(g, value) for g in range(groups) for value in values], "g INT, value INT")
-    copies_drawn = sample_per_group(rows, "g", 9, seed=1).groupBy("g").agg(F.expr("count_if(value = 0) n"))
+    drawn = sample_per_group(rows, "g", 9, seed=1)
+    copies_drawn = drawn.groupBy("g").agg(F.expr("count_if(value = 0) n"))
     mean, variance = copies_drawn.agg(F.avg("n"), F.variance("n")).first()
     # These are the moments of the hypergeometric distribution for 9 draws from 30 and 60.
     assert mean == pytest.approx(3, abs=0.2)

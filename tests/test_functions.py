@@ -23,7 +23,8 @@ def test_folding_agrees_with_unicode_for_every_character_that_decomposes(spark):
         return "".join(part for part in parts if unicodedata.category(part)[0] != "M").lower()
 
     # Java and Python may know different Unicode versions, but both know this early one.
-    characters = [c for c in map(chr, range(0x30000)) if unicodedata.ucd_3_2_0.normalize("NFD", c) != c]
+    early = unicodedata.ucd_3_2_0
+    characters = [c for c in map(chr, range(0x30000)) if early.normalize("NFD", c) != c]
     texts = [" ".join(characters[n : n + 50]) for n in range(0, len(characters), 50)]
     texts += ["NÚÑEZ", "Nu\u0301n\u0303ez", " Ø ß 📦 ", "PLAIN", ""]
     assert evaluate(spark, fold(F.col("value")), [*texts, None]) == [*map(folded, texts), None]

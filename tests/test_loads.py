@@ -35,7 +35,7 @@ def test_extract_lines_get_the_first_status_that_applies(spark, odd, tmp_path):
         ("bad_id",): 6,
         ("bad_time",): 8,
     }
-    for row in StoredTable(spark, f"{tmp_path}/extract_quarantine").read().collect():
+    for row in StoredTable(spark, f"{tmp_path}/extract/quarantine").read().collect():
         assert row.raw_line == odd_rows.EXTRACT_LINES[row.line_no - 1]
 
 
@@ -103,6 +103,15 @@ def test_each_manifest_is_one_json_document(spark, odd, tmp_path):
     assert all(document["stop_count"] == len(document["stops"]) for document in documents)
 
 
+def test_manifest_pages_put_together_are_the_manifests(spark, odd):
+    joined = {}
+    for page in sorted(loads.locality_manifest_pages(spark, odd, page_size=2).collect()):
+        assert page.stop_count == 2 or (page.stop_count, page.page_no) == (1, page.page_count)
+        joined.setdefault(page[:2], []).extend(page.stops)
+    whole = loads.locality_daily_manifests(spark, odd).collect()
+    assert joined == {manifest[:2]: manifest.stops for manifest in whole}
+
+
 def test_an_incremental_load_resumes_in_the_middle_of_a_batch(spark, odd, tmp_path):
     job, path = loads.listing_incremental_load, f"{tmp_path}/incremental_listing"
     first = job(spark, odd, tmp_path, BATCH_ENDS[:1], final=False)

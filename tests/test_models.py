@@ -64,7 +64,8 @@ def test_every_held_out_address_gets_one_of_the_training_provinces(spark, odd, a
 
 
 def test_a_street_or_a_postal_code_alone_gives_the_province_away(spark, tmp_path):
-    seen = [(1, 100, "Calle Sol 1", "2024-01-01")] * 3 + [(1, 101, "Calle Peñón 2, CP 77", "2024-01-01")]
+    seen = [(1, 100, "Calle Sol 1", "2024-01-01")] * 3
+    seen += [(1, 101, "Calle Peñón 2, CP 77", "2024-01-01")]
     expected = {"C. PENON 9": 2, "Calle Nueva 1, CP 77": 2, "Calle Sol 5": 1, "Calle Nueva 1": 1}
     asked = [(2, None, address) for address in expected]
     source = deliver(tmp_path, **odd_rows.TABLES | {"shipments": seen + asked})
@@ -76,7 +77,8 @@ def test_predicted_provinces_ignore_the_localities_of_held_out_rows(spark, table
     predicted = models.missing_province_prediction(spark, tables).drop("province_id")
     hidden = F.when(F.col("shipped_at") < at("2025-07-01"), F.col("locality_id"))
     tables["shipments"] = tables["shipments"].withColumn("locality_id", hidden)
-    assert_same_rows(models.missing_province_prediction(spark, tables).drop("province_id"), predicted)
+    blind = models.missing_province_prediction(spark, tables).drop("province_id")
+    assert_same_rows(blind, predicted)
 
 
 @at_every_scale
@@ -127,7 +129,8 @@ def test_the_forecast_beats_repeating_the_last_week(spark, scale):
 
 @pytest.mark.parametrize("start", [FORECAST_START, date(2030, 1, 1)])
 def test_forecasts_from_scant_or_stale_history_are_still_numbers(spark, odd, start):
-    forecasts = [row.forecast for row in models.province_volume_forecast(spark, odd, start).collect()]
+    result = models.province_volume_forecast(spark, odd, start)
+    forecasts = [row.forecast for row in result.collect()]
     assert len(forecasts) == 3 * 28
     assert all(math.isfinite(forecast) and forecast >= 0 for forecast in forecasts)
 

@@ -6,8 +6,10 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, assert_same_rows, frame
-from waybook import reports
+from waybook import loads, reports
+from waybook.operators import ordering
 from waybook.operators.ordering import number_rows, number_within, running_max
+from waybook.operators.percentiles import exact_percentile
 
 COLUMNS = ["key", "at", "value"]
 
@@ -16,15 +18,19 @@ COLUMNS = ["key", "at", "value"]
 def rows(spark):
     """Two hot groups, one of them all copies, and many small ones."""
     draw = random.Random(1)
-    varied = [
-        (draw.choice([1, 1, draw.randrange(3, 60)]), at, draw.choice([None, at + draw.randrange(99)]))
-        for at in range(1500)
-    ]
+    keys = [draw.choice([1, 1, draw.randrange(3, 60)]) for _ in range(1500)]
+    values = [draw.choice([None, at + draw.randrange(99)]) for at in range(1500)]
+    varied = list(zip(keys, range(1500), values))
     everything = varied + [(2, None, 5)] * 900
     draw.shuffle(everything)
     return frame(spark, everything, "key BIGINT, at BIGINT, value BIGINT").repartition(4)
 
 
+@pytest.fixture(params=[0, 100, 10_000], ids=["all hot", "two hot", "none hot"])
+def hot_rows(request, monkeypatch):
+    monkeypatch.setattr(ordering, "HOT_GROUP_ROWS", request.param)
+
+
 def test_rows_are_numbered_as_by_one_sort(rows, as_if_large):
     order = [F.desc("value"), F.asc_nulls_last("at")]
     expected = rows.withColumn("position", F.row_number().over(Window.orderBy(*order)))
@@ -37,23 +43,23 @@ def test_copies_of_one_row_are_numbered_by_several_tasks(rows, as_if_large):
     assert sizes.agg(F.max("count")).first()[0] < 600
 
 
-@pytest.mark.parametrize("hot_rows", [0, 100, 10_000])
 def test_groups_are_numbered_as_by_a_window(spark, rows, as_if_large, hot_rows):
     labels = spark.range(2, 50).selectExpr("id AS key", "-id AS label")
     group = Window.partitionBy("key")
-    expected = rows.withColumns(
-        {"position": F.row_number().over(group.orderBy("at")), "group_size": F.count("*").over(group)}
-    ).join(labels, "key")
-    numbered = number_within(rows, "key", [F.asc("at")], labels, hot_rows)
+    expected = (
+        rows.withColumn("position", F.row_number().over(group.orderBy("at")))
+        .withColumn("group_size", F.count("*").over(group))
+        .join(labels, "key")
+    )
+    numbered = number_within(rows, ["key"], [F.asc("at")], labels)
     assert_same_rows(numbered.select(expected.columns), expected)
 
 
-@pytest.mark.parametrize("hot_rows", [0, 100, 10_000])
 @pytest.mark.parametrize("direction", [F.asc, F.desc])
 def test_the_running_maximum_is_that_of_a_window(rows, as_if_large, hot_rows, direction):
     in_order = Window.partitionBy("key").orderBy(direction("at"))
     expected = rows.withColumn("value", F.max("value").over(in_order))
-    carried = running_max(rows, "key", [direction("at")], "value", hot_rows)
+    carried = running_max(rows, ["key"], [direction("at")], "value")
     assert_same_rows(carried.select(COLUMNS), expected)
 
 
@@ -67,9 +73,25 @@ def test_numbers_have_no_gaps_when_every_task_fails_once(rows, as_if_large):
     assert sorted(row.position for row in numbered.collect()) == list(range(1, 2401))
 
 
+@pytest.mark.parametrize("percent", [1, 50, 100])
+def test_the_exact_percentile_is_that_of_sorting(rows, as_if_large, percent):
+    values = rows.selectExpr("key", "value - 700 AS value").dropna()
+    by_sorting = F.expr(f"percentile_disc({percent / 100}) WITHIN GROUP (ORDER BY value)")
+    expected = values.groupBy("key").agg(F.count("*"), by_sorting)
+    assert_same_rows(exact_percentile(values, "key", "value", percent), expected)
+
+
 @pytest.mark.parametrize(
     "job",
-    [reports.order_cost_allocation, reports.locality_cost_outliers, reports.listing_cost_at_dispatch],
+    [
+        reports.order_cost_allocation,
+        reports.locality_cost_outliers,
+        reports.listing_cost_at_dispatch,
+        loads.locality_manifest_pages,
+    ],
 )
-def test_reports_are_the_same_when_their_groups_are_sliced(spark, sample, as_if_large, job):
-    assert_matches_sql(job, job(spark, sample, hot_rows=3), sample)
+def test_jobs_give_the_same_rows_when_their_groups_are_sliced(
+    spark, sample, as_if_large, monkeypatch, job
+):
+    monkeypatch.setattr(ordering, "HOT_GROUP_ROWS", 3)
+    assert_matches_sql(job, job(spark, sample), sample)

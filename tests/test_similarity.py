@@ -42,7 +42,8 @@ def all_distances(texts):
     distances = {}
     for (block, a, one), (other_block, b, other) in itertools.combinations(sorted(texts), 2):
         if block == other_block and a != b and abs(len(one) - len(other)) <= 2:
-            distances[block, a, b] = min(edit_distance(one, other), distances.get((block, a, b), 99))
+            distance = edit_distance(one, other)
+            distances[block, a, b] = min(distance, distances.get((block, a, b), distance))
     return distances
 
 
@@ -56,7 +57,7 @@ def test_pairs_are_those_found_by_comparing_all(
 
 
 def test_a_crowded_block_is_searched_without_its_billion_pairs(spark):
-    distant = spark.range(45_000).selectExpr("0 AS block", "id", "left(md5(string(id)), 18) AS text")
+    distant = spark.range(45_000).selectExpr("0 AS block", "id", "left(md5(string(id)), 18) text")
     twin = distant.where("id = 5").selectExpr("block", "-1L AS id", "'x' || text || 'y' AS text")
     assert bag(close_pairs(distant.union(twin), ["block"], 2)) == {(0, -1, 5, 2): 1}
 

@@ -11,7 +11,7 @@ from waybook.errors import MissingColumnError, StorageError
 from waybook.sources import revised
 from waybook.sources.files import Journal
 from waybook.sources.revised import RevisedTable
-from waybook.sources.scratch import output_folder, shared_folder
+from waybook.sources.scratch import output_path, shared_folder
 from waybook.sources.stored import StoredTable
 from waybook.sources.tables import SCHEMAS
 
@@ -63,7 +63,7 @@ def test_tables_can_come_from_the_catalog(spark, frames, odd):
 
 
 def test_working_folders_lie_in_the_shared_folder(spark):
-    first, second = output_folder(spark, None, "job"), output_folder(spark, None, "job")
+    first, second = output_path(spark, None, "job"), output_path(spark, None, "job")
     assert first != second
     assert first.startswith(spark.conf.get("spark.checkpoint.dir"))
 

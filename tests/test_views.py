@@ -143,7 +143,8 @@ def test_a_stopped_script_goes_on_with_its_next_statement(spark, shop, tmp_path)
 def test_a_view_published_by_another_application_is_found(spark, shop, tmp_path):
     command = [sys.executable, "-m", "waybook", "shipment_listing", "--master", "local[2]"]
     options = ["--source", shop, "--view-name", "kept", "--store", tmp_path / "views"]
-    subprocess.run(command + options, check=True, timeout=300, cwd=Path(waybook.__file__).parents[1])
+    root = Path(waybook.__file__).parents[1]
+    subprocess.run(command + options, check=True, timeout=300, cwd=root)
     assert FolderViews(spark, f"{tmp_path}/views").read("kept").count() == 5
     assert not list((tmp_path / "views").rglob("*.parquet"))
 
@@ -155,3 +156,11 @@ def test_filters_and_column_choices_reach_the_scans_through_a_view(spark, shop,
     assert "GreaterThan(cost,20000" in plan
     for unused in ("address", "given_names", "shipped_at", "ordered_at"):
         assert unused not in plan
+
+
+def test_the_bucketed_view_is_read_without_a_shuffle(spark, odd, tmp_path, as_if_large):
+    views.listing_from_buckets(spark, odd, "bucketed", tmp_path)
+    plan = executed_plan(spark.sql("SELECT * FROM bucketed WHERE cost > 20000"))
+    assert "Join" in plan and "Exchange" not in plan
+    with pytest.raises(ViewExistsError):
+        views.listing_from_buckets(spark, odd, "bucketed", tmp_path)

@@ -41,7 +41,8 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in JOBS.items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        summary = description.splitlines()[0]
+        command = commands.add_parser(name, help=summary, description=description)
         source = command.add_mutually_exclusive_group(required=True)
         source.add_argument("--source", metavar="FOLDER", help="folder with <table>.parquet inputs")
         source.add_argument("--database", help="catalog database with the input tables")

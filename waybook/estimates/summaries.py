@@ -17,7 +17,7 @@ from waybook.plans.listing import (
     with_geography,
 )
 from waybook.plans.weights import listed_orders, order_weights, shipped_orders
-from waybook.sources.scratch import Output, checkpoint, output_folder
+from waybook.sources.scratch import Output, checkpoint, output_path
 from waybook.sources.stored import StoredTable
 from waybook.sources.tables import Source, open_tables
 
@@ -40,9 +40,10 @@ def approx_customers_by_province(
     figures come from those alone, so other periods need no further pass over the shipments.
     """
     tables = open_tables(spark, source, *GEO_LISTING_INPUTS, "shipments.shipped_at")
-    buyers = listed_orders(tables).groupBy("order_id", "customer_id").agg(F.expr("sum(weight) weight"))
+    buyers = listed_orders(tables).groupBy("order_id", "customer_id")
+    buyers = buyers.agg(F.sum("weight").alias("weight"))
     served = shipments_of(buyers, tables).where("shipped_at IS NOT NULL")
-    sketches = StoredTable(spark, f"{output_folder(spark, output, 'sketch')}/customer_sketches")
+    sketches = StoredTable(spark, output_path(spark, output, "customer_sketches"))
     sketches.replace(
         with_geography(served, tables)
         .groupBy("province_id", utc_month("shipped_at").alias("month"))

@@ -15,6 +15,7 @@ ROAD_TYPES = {
     "Paseo": ("pº",),
     "Plaza": ("pl", "pza"),
 }
+_ANY_TYPE = "|".join(ROAD_TYPES)
 
 # Combining marks of Spanish, the letters that take each, and those letters as single characters.
 ACCENTS = (
@@ -30,13 +31,14 @@ LONGEST_STREET = 100
 
 # A space or comma typed one place off, or left out, and how to put it back.
 SEPARATOR_SLIPS = (
+    (r"º(\d) ", "$1º "),  # piso º3 B
     (r"(?<=\p{L}{2})(\d) (\d++)", " $1$2"),  # Mayor1 25
     (r"(?<=\p{L}) (\p{L})(\d)", "$1 $2"),  # Mayo r125
     (r"(?<=\d),(\d) ", "$1, "),  # Mayor 12,5 CP 1234
     (r"º ,(\p{L}) ", "º $1, "),  # piso 3º ,B CP 1234
     (r",(\p{L}) (\p{L})", ", $1$2"),  # Mayor 125,C P 1234
-    (r"^(\p{L}++) (\p{Ll})(\p{Lu})", "$1$2 $3"),  # Call eMayor
-    (rf"^({'|'.join(ROAD_TYPES)})(\p{{Lu}}) ?(?=\p{{Ll}})", "$1 $2"),  # CalleMayor, CalleM ayor
+    (rf"^(?!(?:{_ANY_TYPE}) )(\p{{L}}++) (\p{{Ll}})(\p{{Lu}})", "$1$2 $3"),  # Call eMayor
+    (rf"^({_ANY_TYPE})(\p{{Lu}}) ?(?=\p{{Ll}})", "$1 $2"),  # CalleMayor, CalleM ayor
 )
 
 # Most addresses look like this, and are spared the search for those slips.
@@ -44,9 +46,13 @@ WELL_SEPARATED = r"^[\p{L}.]++ \p{Lu}\p{L}++ \d++(, piso \d++º \p{L})?(, CP \d+
 
 ADDRESS_PARTS = ("road_type", "street", "number", "flat", "postal_code", "notes")
 
+# The named groups of the address pattern. Each road type has its own, to tell which one matched.
+_TYPE_GROUPS = {name: f"type{n}" for n, name in enumerate(ROAD_TYPES)}
+_GROUPS = (*_TYPE_GROUPS.values(), "street", "number", "floor", "door", "other", "code")
+
 
 def with_address_parts(rows: DataFrame) -> DataFrame:
-    """Add `ADDRESS_PARTS`, null where `address` lacks them, and `tidy`, its text with single spaces.
+    """Add `ADDRESS_PARTS`, null where `address` lacks them, and `tidy`, its single-spaced text.
 
     An address that does not have at least a street and a number has no parts at all.
     """
@@ -103,10 +109,6 @@ def format_address() -> Column:
     )
 
 
-_TYPE_GROUPS = {name: f"type{n}" for n, name in enumerate(ROAD_TYPES)}
-_GROUPS = (*_TYPE_GROUPS.values(), "street", "number", "floor", "door", "other", "code")
-
-
 def _grammar() -> str:
     road_type = "|".join(
         f"(?<{_TYPE_GROUPS[name]}>{'|'.join([_mistyped(name), *abbreviations])})"

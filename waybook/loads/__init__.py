@@ -4,6 +4,7 @@ from waybook.loads.exports import (
     high_cost_csv_export,
     listing_export_by_province,
     locality_daily_manifests,
+    locality_manifest_pages,
 )
 from waybook.loads.extract import shipment_extract_load
 from waybook.loads.incremental import (
@@ -18,6 +19,7 @@ __all__ = [
     "listing_incremental_load",
     "listing_refresh_from_changes",
     "locality_daily_manifests",
+    "locality_manifest_pages",
     "order_changes_merge",
     "shipment_extract_load",
 ]

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from waybook.functions.money import HIGH_COST, Amount, is_high_cost
 from waybook.functions.times import utc_day
 from waybook.operators.joins import broadcast_if_small
+from waybook.operators.ordering import number_within
 from waybook.plans.listing import (
     GEO_LISTING_COLUMNS,
     GEO_LISTING_INPUTS,
@@ -16,7 +17,7 @@ from waybook.plans.listing import (
     geo_listing,
     listing,
 )
-from waybook.sources.scratch import Output, output_folder
+from waybook.sources.scratch import Output, checkpoint, output_path
 from waybook.sources.stored import FileFormat, StoredTable
 from waybook.sources.tables import Source, Tables, open_tables
 
@@ -30,15 +31,15 @@ _CSV_DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-EXACT_CSV = FileFormat(
-    "csv",
-    # A file with line breaks inside values cannot be split for reading, so files are kept small.
-    write_options=_CSV_DIALECT | {"nullValue": "", "emptyValue": '""', "maxRecordsPerFile": 1_000_000},
-    # The reader takes any text equal to nullValue for null, so that must be one that never occurs.
-    read_options=_CSV_DIALECT | {"nullValue": uuid.uuid4().hex, "multiLine": True, "mode": "FAILFAST"},
-)
+# A file with line breaks inside values cannot be split for reading, so files are kept small.
+_CSV_WRITING = {"nullValue": "", "emptyValue": '""', "maxRecordsPerFile": 1_000_000}
+# The reader takes any text equal to nullValue for null, so that must be one that never occurs.
+_CSV_READING = {"nullValue": uuid.uuid4().hex, "multiLine": True, "mode": "FAILFAST"}
+
+EXACT_CSV = FileFormat("csv", _CSV_DIALECT | _CSV_WRITING, _CSV_DIALECT | _CSV_READING)
 JSON_LINES = FileFormat("json", {"ignoreNullFields": False}, {"mode": "FAILFAST"})
 
+MANIFEST = ["locality_id", "ship_date"]
 STOP_FIELDS = ("address", "surnames", "given_names", "order_id")
 
 
@@ -82,7 +83,7 @@ def listing_export_by_province(
     is `listing_by_province` in `output`.
     """
     tables = open_tables(spark, source, *GEO_LISTING_INPUTS)
-    export = ProvinceExport(spark, f"{output_folder(spark, output, 'export')}/listing_by_province")
+    export = ProvinceExport(spark, output_path(spark, output, "listing_by_province"))
     if province_id is None:
         export.write(tables)
         province_id = min(export.province_ids(), default=None)
@@ -99,24 +100,49 @@ def high_cost_csv_export(
     Once complete, the files replace the earlier export `high_cost_csv` in `output`.
     """
     tables = open_tables(spark, source, *LISTING_INPUTS)
-    export = StoredTable(spark, f"{output_folder(spark, output, 'csv')}/high_cost_csv", EXACT_CSV)
+    export = StoredTable(spark, output_path(spark, output, "high_cost_csv"), EXACT_CSV)
     export.replace(listing(tables).where(is_high_cost(threshold)).select(*LISTING_COLUMNS))
     return export.read()
 
 
-def locality_daily_manifests(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
+def locality_daily_manifests(
+    spark: SparkSession, source: Source, output: Output = None
+) -> DataFrame:
     """Write one JSON delivery manifest per locality and UTC day, with its stops in address order.
 
-    Each document is a line of the files of `manifests` in `output`.
+    Each document is a line of the files of `manifests` in `output`. A manifest is one value, so one
+    task must hold it whole; `locality_manifest_pages` has no such limit.
+    """
+    export = StoredTable(spark, output_path(spark, output, "manifests"), JSON_LINES)
+    export.replace(_documents(_stops(spark, source), MANIFEST))
+    return export.read()
+
+
+def locality_manifest_pages(
+    spark: SparkSession, source: Source, output: Output = None, page_size: int = 40
+) -> DataFrame:
+    """Write the delivery manifests as JSON pages of `page_size` stops, however busy a day is.
+
+    Each document is a line of the files of `manifest_pages` in `output`.
     """
-    stops = _stops(spark, source).groupBy("locality_id", "ship_date")
-    manifests = stops.agg(
+    if page_size < 1:
+        raise ValueError("page_size must be at least 1")
+    stops = checkpoint(_stops(spark, source))
+    paged = number_within(stops, MANIFEST, [F.asc(field) for field in STOP_FIELDS]).selectExpr(
+        "*",
+        f"(position - 1) DIV {page_size:d} + 1 AS page_no",
+        f"(group_size - 1) DIV {page_size:d} + 1 AS page_count",
+    )
+    export = StoredTable(spark, output_path(spark, output, "manifest_pages"), JSON_LINES)
+    export.replace(_documents(paged, [*MANIFEST, "page_no", "page_count"]))
+    return export.read()
+
+
+def _documents(stops: DataFrame, key: list[str]) -> DataFrame:
+    return stops.groupBy(key).agg(
         F.count("*").alias("stop_count"),
         F.sort_array(F.collect_list(F.struct(*STOP_FIELDS))).alias("stops"),
     )
-    export = StoredTable(spark, f"{output_folder(spark, output, 'json')}/manifests", JSON_LINES)
-    export.replace(manifests)
-    return export.read()
 
 
 def _stops(spark: SparkSession, source: Source) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybook.operators.frames import stack
-from waybook.sources.scratch import Output, checkpoint, output_folder
+from waybook.sources.scratch import Output, checkpoint, output_path
 from waybook.sources.stored import StoredTable
 from waybook.sources.tables import Source, open_tables
 
@@ -20,17 +20,18 @@ LINE_KEY = ["file_name", "line_no"]
 def shipment_extract_load(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
     """Load the depots' lines into a typed table and set the bad ones aside with their raw text.
 
-    The tables `extract_shipments` and `extract_quarantine` in `output` each take only the lines
+    The tables `extract/shipments` and `extract/quarantine` in `output` each take only the lines
     that they do not hold yet, so a stopped or repeated load can simply be run again. The result is
     everything loaded so far.
     """
     needed = [f"shipment_extract.{column}" for column in (*LINE_KEY, "raw_line")]
     parsed = checkpoint(parse_lines(open_tables(spark, source, *needed).shipment_extract))
-    folder = output_folder(spark, output, "extract")
-    typed = StoredTable(spark, f"{folder}/extract_shipments")
-    quarantine = StoredTable(spark, f"{folder}/extract_quarantine")
-    _add_new_lines(typed, parsed.where("status = 'ok'").select(*LINE_KEY, *FIELDS))
-    _add_new_lines(quarantine, parsed.where("status <> 'ok'").select(*LINE_KEY, "status", "raw_line"))
+    folder = output_path(spark, output, "extract")
+    typed = StoredTable(spark, f"{folder}/shipments")
+    quarantine = StoredTable(spark, f"{folder}/quarantine")
+    good, bad = parsed.where("status = 'ok'"), parsed.where("status <> 'ok'")
+    _add_new_lines(typed, good.select(*LINE_KEY, *FIELDS))
+    _add_new_lines(quarantine, bad.select(*LINE_KEY, "status", "raw_line"))
     loaded = stack([typed.read().withColumn("status", F.lit("ok")), quarantine.read()])
     return loaded.select(*LINE_KEY, "status", *FIELDS)
 

@@ -1,4 +1,4 @@
-"""Keeping stored tables up to date without rebuilding them. Every job here can be stopped and rerun."""
+"""Keeping stored tables up to date. Every job here can be stopped at any point and rerun."""
 
 from datetime import date
 
@@ -19,7 +19,7 @@ from waybook.plans.listing import (
     shipments_of,
 )
 from waybook.sources.revised import RevisedTable
-from waybook.sources.scratch import Output, checkpoint, output_folder
+from waybook.sources.scratch import Output, checkpoint, output_path
 from waybook.sources.stored import StoredTable
 from waybook.sources.tables import Source, open_tables
 
@@ -43,7 +43,7 @@ def listing_incremental_load(
         raise ValueError("batch_ends must ascend")
     timed = ("shipments.shipped_at", "shipments.recorded_at")
     tables = open_tables(spark, source, *LISTING_INPUTS, *timed)
-    stored = StoredTable(spark, f"{output_folder(spark, output, 'load')}/incremental_listing")
+    stored = StoredTable(spark, output_path(spark, output, "incremental_listing"))
     ends = [*batch_ends, None] if final else list(batch_ends)
     planned = [end.isoformat() if end else "rest" for end in ends]
     done = stored.marks.get("batches", [])
@@ -81,7 +81,7 @@ def order_changes_merge(spark: SparkSession, source: Source, output: Output = No
     be applied whole or in pieces, in any order and any number of times.
     """
     tables = open_tables(spark, source, *ORDER_INPUTS, "sales_orders.ordered_at", *CHANGE_INPUTS)
-    merged = RevisedTable(spark, f"{output_folder(spark, output, 'merge')}/merged_orders", "id")
+    merged = RevisedTable(spark, output_path(spark, output, "merged_orders"), "id")
     merged.start_with(tables.sales_orders.select("id", "customer_id", "cost", "ordered_at"))
     pending = pending_changes(merged, tables.order_changes)
     if not pending.isEmpty():
@@ -99,8 +99,7 @@ def listing_refresh_from_changes(
     """
     tables = open_tables(spark, source, *LISTING_INPUTS, *CHANGE_INPUTS)
     columns = ["order_id", *LISTING_COLUMNS]
-    folder = output_folder(spark, output, "refresh")
-    stored = RevisedTable(spark, f"{folder}/refreshed_listing", "order_id")
+    stored = RevisedTable(spark, output_path(spark, output, "refreshed_listing"), "order_id")
     stored.start_with(listing(tables).select(columns))
 
     pending = pending_changes(stored, tables.order_changes)

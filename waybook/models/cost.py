@@ -40,10 +40,11 @@ def high_cost_probability(
 
     ratio = F.greatest(F.col("cost") / float(threshold), F.lit(math.exp(-MAX_LOG_DISTANCE)))
     distance = F.least(F.log(ratio), F.lit(MAX_LOG_DISTANCE))
+    by_customer = orders.where(training).groupBy("customer_id")
     habits = checkpoint(
-        orders.where(training)
-        .groupBy("customer_id")
-        .agg(F.count("*").alias("n"), F.avg(distance).alias("mean"), F.var_pop(distance).alias("var"))
+        by_customer.agg(
+            F.count("*").alias("n"), F.avg(distance).alias("mean"), F.var_pop(distance).alias("var")
+        )
     )
     overall, within, between = _variance_components(habits)
 
@@ -64,7 +65,7 @@ def high_cost_probability(
 
 
 def _variance_components(habits: DataFrame) -> tuple[float, float, float]:
-    """The mean over customers, the variance of one customer's orders, and that between customers."""
+    """The mean over customers, and the variances within and between customers."""
     moments = habits.selectExpr(
         "coalesce(avg(mean), 0.0) AS overall",
         "coalesce(try_divide(sum(var * n), sum(n - 1)), 1.0) AS within",

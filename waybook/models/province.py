@@ -48,7 +48,10 @@ def missing_province_prediction(
         .groupBy("kind", "clue", "province_id")
         .agg(F.sum("count").alias("seen"))
         .groupBy("kind", "clue")
-        .agg(F.expr("collect_list(struct(province_id, seen)) AS places"), F.expr("sum(seen) AS total"))
+        .agg(
+            F.collect_list(F.struct("province_id", "seen")).alias("places"),
+            F.sum("seen").alias("total"),
+        )
     )
 
     asked = rows.where(~training.eqNullSafe(True))

@@ -26,6 +26,7 @@ MIN_SAMPLE_SHARE = 1e-3
 
 # A table this small is broadcast even in a session that has turned automatic broadcasts off.
 TINY_TABLE_BYTES = 1 << 20
+
 MAX_BROADCAST_ROWS = 200_000
 
 
@@ -47,19 +48,28 @@ def salted_join(
     measured = left if measured_on is None else measured_on
     if is_small(measured) or is_small(right):
         return left.join(right, keys, how)
+    left, right = with_salts(left, right, keys, measured)
+    return left.join(right, [*keys, "salt"], how).drop("salt")
+
+
+def with_salts(
+    left: DataFrame, right: DataFrame, keys: list[str], measured_on: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides with a column `salt`, to be joined on together with `keys`."""
+    measured = left if measured_on is None else measured_on
     # Equal keys have equal fingerprints only if they also have the same types.
     comparable = left.select(keys).dtypes == right.select(keys).dtypes
     hot_keys = _salts_of_hot_keys(measured.select(keys)) if comparable else {}
     if not hot_keys:
-        return splittable_join(left, right, keys, how)
+        return _with_key_as_salt(left, keys), _with_key_as_salt(right, keys)
 
     fingerprint = f"xxhash64({', '.join(map(quoted, keys))})"
+    entries = ", ".join(f"{key}L, {salts}" for key, salts in hot_keys.items())
     is_hot = F.expr(f"{fingerprint} IN ({', '.join(map(str, hot_keys))})")
-    salts = F.expr(f"map({', '.join(f'{key}L, {n}' for key, n in hot_keys.items())})[{fingerprint}]")
+    salts = F.expr(f"map({entries})[{fingerprint}]")
     one_salt = F.zeroifnull(F.when(is_hot, (_spread(left) % salts).cast("int")))
     all_salts = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-    left, right = left.withColumn("salt", one_salt), right.withColumn("salt", all_salts)
-    return left.join(right, [*keys, "salt"], how).drop("salt")
+    return left.withColumn("salt", one_salt), right.withColumn("salt", all_salts)
 
 
 def splittable_join(
@@ -73,10 +83,8 @@ def splittable_join(
     the same, but the join shares its partitioning with no other step.
     """
     keys = [on] if isinstance(on, str) else on
-    # The optimizer would see through a plain alias.
-    copy = F.greatest(keys[0], keys[0])
-    left, right = left.withColumn("key_copy", copy), right.withColumn("key_copy", copy)
-    return left.join(right, [*keys, "key_copy"], how).drop("key_copy")
+    left, right = _with_key_as_salt(left, keys), _with_key_as_salt(right, keys)
+    return left.join(right, [*keys, "salt"], how).drop("salt")
 
 
 def narrowed_for_join(large: DataFrame, keys: DataFrame) -> DataFrame:
@@ -121,6 +129,11 @@ def is_small(frame: DataFrame) -> bool:
     return size_in_bytes(frame) <= broadcast_limit(frame.sparkSession)
 
 
+def _with_key_as_salt(rows: DataFrame, keys: list[str]) -> DataFrame:
+    # The optimizer would see through a plain alias.
+    return rows.withColumn("salt", F.greatest(keys[0], keys[0]))
+
+
 def _salts_of_hot_keys(keys: DataFrame) -> dict[int, int]:
     """How many ways to split each hot key, by its hash. A poor estimate costs time but no rows."""
     share = min(1.0, max(SAMPLE_BYTES / (size_in_bytes(keys) + 1), MIN_SAMPLE_SHARE))

@@ -3,9 +3,11 @@
 A window sorts each group in a single task. Here only ordinary groups go through a plain window.
 Hot groups are range-partitioned into slices that are sorted side by side, and each slice then
 learns from a small table of slice totals what the slices before it held.
+
+Group keys must not be null. Finding the hot groups takes one more pass over them.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from waybook.sources.scratch import checkpoint
@@ -19,22 +21,18 @@ MAX_HOT_GROUPS = 100_000
 def number_rows(rows: DataFrame, order: list[Column]) -> DataFrame:
     """Add `position`, from 1 over all rows. Rows that tie take consecutive numbers."""
     sliced = _sorted_slices(rows, order).withColumn("everything", F.col("slice") >= 0)
-    return _number_slices(sliced, "everything").drop("everything", "group_size")
+    return _number_slices(sliced, ["everything"]).drop("everything", "group_size")
 
 
 def number_within(
-    rows: DataFrame,
-    group: str,
-    order: list[Column],
-    joined_to: DataFrame | None = None,
-    hot_rows: int = HOT_GROUP_ROWS,
+    rows: DataFrame, group: list[str], order: list[Column], joined_to: DataFrame | None = None
 ) -> DataFrame:
-    """Add `position`, from 1 within each group, and `group_size`. Group keys must not be null.
+    """Add `position`, from 1 within each group, and `group_size`.
 
     `joined_to`, with one row per group, is inner-joined without shuffling the rows again.
     """
-    ordinary, hot, hot_keys = _split_off_hot_groups(rows, group, hot_rows)
-    in_order = Window.partitionBy(group).orderBy(*order)
+    ordinary, hot, hot_keys = _split_off_hot_groups(rows, group)
+    in_order = Window.partitionBy(group).orderBy(order)
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     numbered = ordinary.withColumns(
         {
@@ -46,85 +44,85 @@ def number_within(
         numbered = numbered.join(joined_to, group)
     if hot is None:
         return numbered
-    hot = _number_slices(_sorted_slices(hot, [F.col(group), *order]), group)
+    hot = _number_slices(_sorted_slices(hot, [*group, *order]), group)
     if joined_to is not None:
         hot = hot.join(F.broadcast(joined_to.join(hot_keys, group, "semi")), group)
     return numbered.unionByName(hot)
 
 
-def running_max(
-    rows: DataFrame, group: str, order: list[Column], value: str, hot_rows: int = HOT_GROUP_ROWS
-) -> DataFrame:
-    """Replace `value` by its greatest up to each row of the group. Group keys must not be null."""
+def running_max(rows: DataFrame, group: list[str], order: list[Column], value: str) -> DataFrame:
+    """Replace `value` by its greatest up to each row of the group."""
 
     def greatest_so_far(*partition: str) -> Column:
-        in_order = Window.partitionBy(*partition).orderBy(*order)
+        in_order = Window.partitionBy(*partition).orderBy(order)
         return F.max(value).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
 
-    ordinary, hot, _ = _split_off_hot_groups(rows, group, hot_rows)
-    result = ordinary.withColumn(value, greatest_so_far(group))
+    ordinary, hot, _ = _split_off_hot_groups(rows, group)
+    result = ordinary.withColumn(value, greatest_so_far(*group))
     if hot is None:
         return result
-    sliced = _sorted_slices(hot, [F.col(group), *order])
+    sliced = _sorted_slices(hot, [*group, *order])
     carried = (
-        sliced.groupBy(group, "slice")
+        sliced.groupBy(*group, "slice")
         .agg(F.max(value).alias("greatest"))
-        .select(group, "slice", F.max("greatest").over(_earlier_slices(group)).alias("carried"))
+        .select(*group, "slice", F.max("greatest").over(_earlier_slices(group)).alias("carried"))
     )
     hot = (
-        sliced.withColumn(value, greatest_so_far(group, "slice"))
-        .join(F.broadcast(carried), [group, "slice"])
+        sliced.withColumn(value, greatest_so_far(*group, "slice"))
+        .join(F.broadcast(carried), [*group, "slice"])
         .withColumn(value, F.greatest(value, "carried"))
     )
     return result.unionByName(hot.select(rows.columns))
 
 
-def _split_off_hot_groups(rows: DataFrame, group: str, hot_rows: int):
+def _split_off_hot_groups(
+    rows: DataFrame, group: list[str]
+) -> tuple[DataFrame, DataFrame | None, DataFrame | None]:
     """The rows of ordinary groups, the rows of hot ones and the hot keys; None if none is hot."""
-    largest = rows.groupBy(group).count().where(F.col("count") > hot_rows).orderBy(F.desc("count"))
-    keys = largest.limit(MAX_HOT_GROUPS).select(group).toArrow()
+    large = rows.groupBy(group).count().where(F.col("count") > HOT_GROUP_ROWS)
+    keys = large.orderBy(F.desc("count")).limit(MAX_HOT_GROUPS).select(group).toArrow()
     if keys.num_rows == 0:
         return rows, None, None
     hot_keys = F.broadcast(rows.sparkSession.createDataFrame(keys))
     return rows.join(hot_keys, group, "anti"), rows.join(hot_keys, group, "semi"), hot_keys
 
 
-def _sorted_slices(rows: DataFrame, order: list[Column]) -> DataFrame:
+def _sorted_slices(rows: DataFrame, order: list[Column | str]) -> DataFrame:
     """Add `slice`, which never falls along `order`, and `serial`, which counts up within it.
 
     The partition that a row came from breaks ties, so that a mass of equal rows is sliced too.
     Unlike a random number it is the same when a lost task is rerun. Range bounds are sampled anew
     in each query, so the slices are checkpointed before anything refers to them twice.
+
+    Only a slice's first group can have begun earlier. So there are no more pairs of group and slice
+    than shuffle partitions and groups together, and their totals can be broadcast.
     """
-    keys = [*order, F.col("origin")]
     sliced = (
         rows.withColumn("origin", F.spark_partition_id())
-        .repartitionByRange(*keys)
+        .repartitionByRange(*order, "origin")
         .sortWithinPartitions(*order)
         .withColumns({"slice": F.spark_partition_id(), "serial": F.monotonically_increasing_id()})
     )
     return checkpoint(sliced.drop("origin"))
 
 
-def _number_slices(sliced: DataFrame, group: str) -> DataFrame:
-    # Each slice starts in at most one group that began earlier, so there are no more totals than
-    # shuffle partitions and hot groups together.
-    totals = sliced.groupBy(group, "slice").agg(
+def _number_slices(sliced: DataFrame, group: list[str]) -> DataFrame:
+    totals = sliced.groupBy(*group, "slice").agg(
         F.count("*").alias("slice_size"), F.min("serial").alias("first_serial")
     )
-    rows_before = F.coalesce(F.sum("slice_size").over(_earlier_slices(group)), F.lit(0))
+    rows_before = F.zeroifnull(F.sum("slice_size").over(_earlier_slices(group)))
     offsets = totals.select(
-        group,
+        *group,
         "slice",
         (rows_before - F.col("first_serial") + 1).alias("offset"),
         F.sum("slice_size").over(Window.partitionBy(group)).alias("group_size"),
     )
     return (
-        sliced.join(F.broadcast(offsets), [group, "slice"])
+        sliced.join(F.broadcast(offsets), [*group, "slice"])
         .withColumn("position", F.col("serial") + F.col("offset"))
         .drop("slice", "serial", "offset")
     )
 
 
-def _earlier_slices(group: str):
+def _earlier_slices(group: list[str]) -> WindowSpec:
     return Window.partitionBy(group).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)

@@ -4,15 +4,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from waybook.operators.joins import broadcast_if_few, splittable_join
-from waybook.operators.ordering import HOT_GROUP_ROWS, number_within
+from waybook.operators.ordering import number_within
 
 # Bands are 5% wide, so that all 64-bit magnitudes together need fewer than 2000 of them.
 BANDS_PER_LOG_UNIT = 20
 
 
-def exact_percentile(
-    rows: DataFrame, group: str, value: str, percent: int, hot_rows: int = HOT_GROUP_ROWS
-) -> DataFrame:
+def exact_percentile(rows: DataFrame, group: str, value: str, percent: int) -> DataFrame:
     """Each group's `group_size` and `percentile`: its least value that `percent` do not exceed.
 
     A histogram tells which narrow band of values holds the wanted rank, and only that band is
@@ -33,6 +31,6 @@ def exact_percentile(
         .selectExpr(group, "band", "rank", "group_size AS all_rows")
     )
     candidates = splittable_join(banded, broadcast_if_few(wanted), [group, "band"])
-    ranked = number_within(candidates, group, [F.asc(value)], hot_rows=hot_rows)
+    ranked = number_within(candidates, [group], [F.asc(value)])
     found = ranked.where("position = rank")
     return found.selectExpr(group, "all_rows AS group_size", f"{value} AS percentile")

@@ -2,8 +2,8 @@
 
 Cut a text into segments. Two edits touch at most two of them, so every text that close holds all
 the other segments unchanged and nearly in place. Hashing each such remainder gives signatures that
-close texts are certain to share and distant ones rarely do. The idea is that of Pass-Join (Li, Deng,
-Wang and Feng, VLDB 2012), with several segments per signature because names share whole words.
+close texts are certain to share and distant ones rarely do. The idea is that of Pass-Join (Li et
+al., VLDB 2012), with several segments per signature because names share whole words.
 """
 
 import itertools
@@ -32,7 +32,8 @@ def close_pairs(
     """The pairs of different ids in each block whose texts are within `max_distance` edits.
 
     `rows` has the `block` columns, `id` and `text`, without nulls, and is read several times. The
-    result is exact. It has one row per block and pair: the `block` columns, `id_a` below `id_b`, and their least `distance`.
+    result is exact. It has one row per block and pair: the `block` columns, `id_a` below `id_b`,
+    and their least `distance`.
     """
     if not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"max_distance must be from 0 to {MAX_DISTANCE}")

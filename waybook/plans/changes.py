@@ -21,7 +21,7 @@ def deciding_changes(changes: DataFrame) -> DataFrame:
     A change holds the whole order, so the earlier ones do not matter. This is an aggregate and not
     a window, so that a much-changed order is reduced before the shuffle.
     """
-    change = F.struct(F.col("change_id").alias("revision"), "op", "customer_id", "cost", "ordered_at")
+    change = F.expr("struct(change_id AS revision, op, customer_id, cost, ordered_at)")
     return (
         changes.where("order_id IS NOT NULL")
         .groupBy("order_id")

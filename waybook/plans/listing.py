@@ -32,8 +32,8 @@ def customers(tables: Tables) -> DataFrame:
     return tables.customers.selectExpr("id AS customer_id", "given_names", "surnames")
 
 
-def orders(tables: Tables) -> DataFrame:
-    return tables.sales_orders.selectExpr("id AS order_id", "customer_id", "cost")
+def orders(tables: Tables, *further: str) -> DataFrame:
+    return tables.sales_orders.selectExpr("id AS order_id", "customer_id", "cost", *further)
 
 
 def shipments(tables: Tables) -> DataFrame:

@@ -22,10 +22,11 @@ from waybook.plans.listing import (
 from waybook.sources.tables import Tables
 
 
-def listed_orders(tables: Tables) -> DataFrame:
+def listed_orders(tables: Tables, *further: str) -> DataFrame:
     """The order rows with a known customer. Each gives `weight` listing rows per shipment."""
     copies = customers(tables).groupBy("customer_id").agg(F.count("*").alias("weight"))
-    return salted_join(orders(tables).where("order_id IS NOT NULL"), copies, "customer_id")
+    identified = orders(tables, *further).where("order_id IS NOT NULL")
+    return salted_join(identified, copies, "customer_id")
 
 
 def shipped_orders(tables: Tables) -> DataFrame:

@@ -9,7 +9,11 @@ from waybook.quality.gaps import (
     view_alter_diff,
 )
 from waybook.quality.identity import duplicate_customer_pairs, shared_address_groups
-from waybook.quality.repairs import missing_locality_repair, shipments_deduplicate
+from waybook.quality.repairs import (
+    missing_locality_repair,
+    shipments_deduplicate,
+    wrong_locality_suspects,
+)
 
 __all__ = [
     "address_standardization",
@@ -24,4 +28,5 @@ __all__ = [
     "unlisted_shipments",
     "unshipped_orders",
     "view_alter_diff",
+    "wrong_locality_suspects",
 ]

@@ -1,4 +1,4 @@
-"""One standard form for free-text addresses, with spellings learnt from the shipments themselves."""
+"""One standard form for free-text addresses, with spellings learnt from the data."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,14 +11,15 @@ from waybook.functions.address import (
 )
 from waybook.functions.text import fold
 from waybook.operators.frames import spread_out
-from waybook.operators.joins import salted_join, splittable_join
+from waybook.operators.joins import broadcast_if_few, salted_join, splittable_join
 from waybook.plans.listing import DESTINATION_INPUTS
 from waybook.sources.scratch import checkpoint
 from waybook.sources.tables import Source, open_tables
 
-# How many times commoner than its slip a spelling must be: within a locality, or over all of them.
-LOCAL_MAJORITY = 2
-OVERALL_MAJORITY = 5
+# How many times commoner than its slip a spelling must be when nothing else speaks for it.
+MAJORITY = 3
+
+DOOR = ["place", "number"]
 
 # Stands in for an unknown locality, so that it can be joined on like any other.
 NO_PLACE = -(2**63)
@@ -45,14 +46,15 @@ def standardize(rows: DataFrame) -> DataFrame:
     """
     placed = rows.withColumn("place", F.coalesce("locality_id", F.lit(NO_PLACE)))
     written = placed.groupBy("place", "address").agg(F.count("*").alias("uses"))
-    parsed = checkpoint(with_address_parts(spread_out(written)).withColumn("street", F.lower("street")))
+    parsed = with_address_parts(spread_out(written))
+    parsed = checkpoint(parsed.withColumn("street", F.lower("street")))
 
     status = (
         F.when(F.isnull("number"), F.when(F.isnotnull("tidy"), "unparsed"))
         .when(F.isnotnull("right_street") | F.isnotnull("right_code"), "corrected")
         .otherwise("ok")
     )
-    checked = splittable_join(parsed, _street_corrections(parsed), ["place", "street"], "left")
+    checked = splittable_join(parsed, _street_corrections(parsed), [*DOOR, "street"], "left")
     checked = splittable_join(checked, _code_corrections(parsed), ["place", "postal_code"], "left")
     standard = checked.withColumns(
         {
@@ -60,13 +62,10 @@ def standardize(rows: DataFrame) -> DataFrame:
             "street": _capitalize(F.coalesce("right_street", "street")),
             "postal_code": F.coalesce("right_code", "postal_code"),
         }
-    ).select(
-        "place",
-        "address",
-        *ADDRESS_PARTS,
-        F.when(F.isnull("number"), F.col("tidy")).otherwise(format_address()).alias("standard_address"),
-        "status",
     )
+    text = F.when(F.isnull("number"), F.col("tidy")).otherwise(format_address())
+    standard = standard.withColumn("standard_address", text)
+    standard = standard.select("place", "address", *ADDRESS_PARTS, "standard_address", "status")
     return salted_join(placed, standard, ["place", "address"], "left").select(
         *rows.columns,
         *ADDRESS_PARTS,
@@ -76,31 +75,32 @@ def standardize(rows: DataFrame) -> DataFrame:
 
 
 def _street_corrections(parsed: DataFrame) -> DataFrame:
-    """The `right_street` for each place and street that is a slip of a much commoner spelling.
+    """The `right_street` for each door whose street is a slip of a commoner spelling.
 
-    Candidates come from an equi-join with each spelling's possible slips, lost accents among them.
-    A wrong letter is not one, because real names often differ by just that.
+    Candidates come from an equi-join with each spelling's possible slips. Swapped letters and lost
+    accents hardly ever give another real name, so being much rarer is enough. A letter more or less
+    often does, so the commoner spelling must also be in use at that very door.
     """
-    local = parsed.where("street IS NOT NULL").groupBy("place", "street").agg(F.expr("sum(uses) uses"))
-    overall = local.groupBy("street").agg(F.sum("uses").alias("all_uses"))
+    doors = parsed.where("street IS NOT NULL").groupBy(*DOOR, "street")
+    doors = doors.agg(F.sum("uses").alias("uses"))
+    overall = parsed.groupBy("street").agg(F.sum("uses").alias("all_uses"))
     slips = F.array_union(typing_slips("street"), F.array(fold(F.col("street"))))
-    mistyped = overall.select(
+    mistyped = spread_out(overall).select(
         F.col("street").alias("right_street"),
         F.col("all_uses").alias("right_all_uses"),
         F.explode(slips).alias("street"),
     )
-    pairs = mistyped.join(overall, "street").where(
-        "right_street <> street AND right_all_uses > all_uses"
-    )
-    rivals = local.selectExpr("place", "street AS right_street", "uses AS right_uses")
-    convincing = (F.col("right_uses") >= F.col("uses") * LOCAL_MAJORITY) | (
-        F.col("right_all_uses") >= F.col("all_uses") * OVERALL_MAJORITY
-    )
+    pairs = mistyped.join(overall.hint("merge"), "street").where("right_all_uses > all_uses")
+    suspects = splittable_join(doors, broadcast_if_few(pairs), "street")
+
+    rivals = doors.selectExpr(*DOOR, "street AS right_street", "uses AS right_uses")
+    same_letters = F.length("street") == F.length("right_street")
+    much_rarer = F.col("all_uses") * MAJORITY <= F.col("right_all_uses")
     best = F.max(F.struct("right_uses", "right_all_uses", "right_street"))["right_street"]
     return (
-        splittable_join(splittable_join(local, pairs, "street"), rivals, ["place", "right_street"], "left")
-        .where(convincing)
-        .groupBy("place", "street")
+        suspects.join(rivals, [*DOOR, "right_street"], "left")
+        .where((F.col("right_uses") >= F.col("uses")) | (same_letters & much_rarer))
+        .groupBy(*DOOR, "street")
         .agg(best.alias("right_street"))
     )
 
@@ -117,7 +117,7 @@ def _code_corrections(parsed: DataFrame) -> DataFrame:
         .withColumn("postal_code", F.explode(typing_slips("right_code")))
     )
     rarer = codes.join(mistyped, ["place", "postal_code"]).where(
-        F.col("right_uses") >= F.col("uses") * LOCAL_MAJORITY
+        F.col("right_uses") >= F.col("uses") * MAJORITY
     )
     return rarer.select("place", "postal_code", "right_code")
 

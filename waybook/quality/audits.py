@@ -116,12 +116,12 @@ def join_integrity_audit(spark: SparkSession, source: Source) -> DataFrame:
     ]
 
     def audit(link: Link) -> DataFrame:
-        children = tables[link.child].selectExpr(f"{link.column} AS key", "true AS is_child")
-        parents = tables[link.parent].selectExpr("id AS key", "false AS is_child")
+        children = tables[link.child].selectExpr(f"{link.column} AS key", "true AS child")
+        parents = tables[link.parent].selectExpr("id AS key", "true AS parent")
         return (
             stack([children, parents])
             .groupBy("key")
-            .agg(F.expr("count_if(is_child) AS children"), F.expr("count_if(NOT is_child) AS parents"))
+            .agg(F.count("child").alias("children"), F.count("parent").alias("parents"))
             .selectExpr(f"'{link.name}' AS link", *totals)
         )
 

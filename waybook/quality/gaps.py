@@ -18,7 +18,7 @@ from waybook.plans.listing import (
     shipments,
 )
 from waybook.plans.weights import locality_weights
-from waybook.sources.scratch import Output, output_folder
+from waybook.sources.scratch import Output, output_path
 from waybook.sources.stored import StoredTable
 from waybook.sources.tables import Source, open_tables
 
@@ -45,7 +45,7 @@ def unlisted_shipments(spark: SparkSession, source: Source, output: Output = Non
     linked = splittable_join(linked, locality_weights(tables), "locality_id", "left")
     unlisted = linked.select(*SHIPMENT_IDENTITY, reason.alias("reason")).where("reason IS NOT NULL")
 
-    quarantine = StoredTable(spark, f"{output_folder(spark, output, 'unlisted')}/unlisted_shipments")
+    quarantine = StoredTable(spark, output_path(spark, output, "unlisted_shipments"))
     quarantine.replace(unlisted)
     return quarantine.read()
 
@@ -65,9 +65,12 @@ def view_alter_diff(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def unshipped_orders(spark: SparkSession, source: Source, threshold: Amount = HIGH_COST) -> DataFrame:
+def unshipped_orders(
+    spark: SparkSession, source: Source, threshold: Amount = HIGH_COST
+) -> DataFrame:
     """List the order rows for which nothing was shipped, marking the high-cost ones."""
-    tables = open_tables(spark, source, *ORDER_INPUTS, "sales_orders.ordered_at", "shipments.order_id")
+    needed = (*ORDER_INPUTS, "sales_orders.ordered_at", "shipments.order_id")
+    tables = open_tables(spark, source, *needed)
     placed = tables.sales_orders.selectExpr("id AS order_id", "customer_id", "cost", "ordered_at")
     unshipped = salted_join(placed, _present(tables.shipments, "order_id"), "order_id", "anti")
     return unshipped.withColumn("high_cost", is_high_cost(threshold).eqNullSafe(True))

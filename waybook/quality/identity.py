@@ -15,7 +15,9 @@ from waybook.sources.tables import Source, Tables, open_tables
 DESTINATION = ["locality_id", "address_key"]
 
 
-def duplicate_customer_pairs(spark: SparkSession, source: Source, max_distance: int = 2) -> DataFrame:
+def duplicate_customer_pairs(
+    spark: SparkSession, source: Source, max_distance: int = 2
+) -> DataFrame:
     """Find people listed under two ids: nearly the same full name at the same destination."""
     tables = open_tables(spark, source, *LISTING_INPUTS, "shipments.locality_id")
     full_name = F.concat(match_key("given_names"), F.lit(" "), match_key("surnames"))

@@ -4,12 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybook.functions.text import match_key
-from waybook.operators.joins import broadcast_if_small, splittable_join
+from waybook.operators.joins import broadcast_if_small, salted_join, splittable_join
 from waybook.plans.listing import DESTINATION_INPUTS, SHIPMENT_IDENTITY, SHIPMENT_INPUTS
-from waybook.sources.scratch import Output, output_folder
+from waybook.sources.scratch import Output, output_path
 from waybook.sources.stored import StoredTable
 from waybook.sources.tables import Source, open_tables
 
+PROPOSAL_COLUMNS = (
+    "order_id",
+    "locality_id",
+    "address",
+    "proposed_locality_id",
+    "votes",
+    "all_votes",
+)
+
 
 def shipments_deduplicate(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
     """Collapse shipments that were recorded more than once, keeping when and how often.
@@ -22,7 +31,7 @@ def shipments_deduplicate(spark: SparkSession, source: Source, output: Output =
         F.max("recorded_at").alias("last_recorded_at"),
         F.count("*").alias("copies"),
     )
-    clean = StoredTable(spark, f"{output_folder(spark, output, 'clean')}/clean_shipments")
+    clean = StoredTable(spark, output_path(spark, output, "clean_shipments"))
     clean.replace(collapsed)
     return clean.read()
 
@@ -33,28 +42,39 @@ def missing_locality_repair(spark: SparkSession, source: Source) -> DataFrame:
     Every shipment with a valid locality votes for it at its address. Most votes win, and then the
     smallest id; `votes` out of `all_votes` tells how far to trust the proposal.
     """
+    placed, unplaced = _by_valid_locality(spark, source)
+    proposed = splittable_join(unplaced, _elected_localities(placed), "address_key", "left")
+    return proposed.fillna(0, ["votes", "all_votes"]).select(*PROPOSAL_COLUMNS)
+
+
+def wrong_locality_suspects(spark: SparkSession, source: Source, percent: int = 75) -> DataFrame:
+    """Find shipments whose locality exists but is probably the wrong one.
+
+    No join loses these rows; they just count in the wrong place. A shipment is a suspect if at
+    least `percent` of the shipments to its address name one other locality.
+    """
+    placed, _ = _by_valid_locality(spark, source)
+    disputed = _elected_localities(placed).where(
+        f"votes < all_votes AND votes * 100 >= all_votes * {percent:d}"
+    )
+    compared = salted_join(placed, disputed, "address_key")
+    return compared.where("locality_id <> proposed_locality_id").select(*PROPOSAL_COLUMNS)
+
+
+def _by_valid_locality(spark: SparkSession, source: Source) -> tuple[DataFrame, DataFrame]:
+    """The shipments with a known locality and those without, both with their `address_key`."""
     tables = open_tables(spark, source, *DESTINATION_INPUTS, "localities.id")
     known = broadcast_if_small(tables.localities.selectExpr("id AS locality_id"))
-    shipments = tables.shipments.select("order_id", "locality_id", "address")
-    address_key = match_key("address")
-
-    elected = (
-        shipments.join(known, "locality_id", "semi")
-        # Empty text matches nothing either, and spares Spark computing each key again for a null check.
-        .withColumn("address_key", F.coalesce(address_key, F.lit("")))
-        .groupBy("address_key", "locality_id")
-        .count()
-        .groupBy("address_key")
-        .agg(
-            F.expr("min(struct(-count, locality_id)).locality_id").alias("proposed_locality_id"),
-            F.max("count").alias("votes"),
-            F.sum("count").alias("all_votes"),
-        )
-    )
-    unplaced = shipments.join(known, "locality_id", "anti").withColumn("address_key", address_key)
-    return splittable_join(unplaced, elected, "address_key", "left").selectExpr(
-        *shipments.columns,
-        "proposed_locality_id",
-        "zeroifnull(votes) AS votes",
-        "zeroifnull(all_votes) AS all_votes",
+    address_key = match_key("address").alias("address_key")
+    keyed = tables.shipments.select("order_id", "locality_id", "address", address_key)
+    return keyed.join(known, "locality_id", "semi"), keyed.join(known, "locality_id", "anti")
+
+
+def _elected_localities(placed: DataFrame) -> DataFrame:
+    # An empty key matches nothing either, and spares Spark recomputing each key for a null check.
+    tallies = placed.fillna("", ["address_key"]).groupBy("address_key", "locality_id").count()
+    return tallies.groupBy("address_key").agg(
+        F.expr("min(struct(-count, locality_id)).locality_id").alias("proposed_locality_id"),
+        F.max("count").alias("votes"),
+        F.sum("count").alias("all_votes"),
     )

@@ -21,6 +21,7 @@ from waybook.reports.directories import (
 from waybook.reports.geography import (
     geography_rollup,
     orders_split_across_provinces,
+    province_dispatch_times,
     province_monthly_trend,
     top_orders_per_province,
 )
@@ -50,6 +51,7 @@ __all__ = [
     "locality_names",
     "order_cost_allocation",
     "orders_split_across_provinces",
+    "province_dispatch_times",
     "province_monthly_trend",
     "shipment_destinations",
     "shipment_listing_geo_complete",

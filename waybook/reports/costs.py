@@ -1,12 +1,12 @@
 """Reports on order costs, each of which counts a cost once however often its order was shipped."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybook.functions.money import COST_SUM_TYPE, HIGH_COST, Amount, even_share, is_high_cost
 from waybook.operators.frames import stack
 from waybook.operators.joins import broadcast_if_few, splittable_join
-from waybook.operators.ordering import HOT_GROUP_ROWS, number_within
+from waybook.operators.ordering import number_within
 from waybook.operators.percentiles import exact_percentile
 from waybook.plans.listing import (
     LISTING_INPUTS,
@@ -20,9 +20,7 @@ from waybook.sources.scratch import checkpoint
 from waybook.sources.tables import Source, open_tables
 
 
-def order_cost_allocation(
-    spark: SparkSession, source: Source, hot_rows: int = HOT_GROUP_ROWS
-) -> DataFrame:
+def order_cost_allocation(spark: SparkSession, source: Source) -> DataFrame:
     """Split each order's cost evenly over its shipments, so that the shares can be summed.
 
     An id with several order rows has the greatest of their costs. Its shipments are numbered by
@@ -33,7 +31,7 @@ def order_cost_allocation(
     shipments = tables.shipments.where("order_id IS NOT NULL").select(*SHIPMENT_IDENTITY)
     order = [F.asc_nulls_last(column) for column in ("shipped_at", "locality_id", "address")]
     share = even_share(F.col("cost"), F.col("position"), F.col("group_size"))
-    return number_within(shipments, "order_id", order, costs, hot_rows).select(
+    return number_within(shipments, ["order_id"], order, costs).select(
         "order_id",
         F.col("position").alias("shipment_no"),
         "locality_id",
@@ -108,7 +106,7 @@ def cost_threshold_sweep(
         .agg(*(F.sum(name).alias(name) for name in ("weight", "orders", "customers")))
     )
 
-    def above(measure: str):
+    def above(measure: str) -> Column:
         return F.expr(f"sum(IF(threshold < exceeded * {step:d}, {measure}, 0))")
 
     return (
@@ -123,9 +121,7 @@ def cost_threshold_sweep(
     )
 
 
-def locality_cost_outliers(
-    spark: SparkSession, source: Source, percentile: int = 95, hot_rows: int = HOT_GROUP_ROWS
-) -> DataFrame:
+def locality_cost_outliers(spark: SparkSession, source: Source, percentile: int = 95) -> DataFrame:
     """Find the orders that cost more than the exact `percentile` of their destination's orders.
 
     An order counts once per locality and cost. The limit is one of the costs, not interpolated.
@@ -134,7 +130,7 @@ def locality_cost_outliers(
     costs = listed_orders(tables).select("order_id", "cost").dropna().distinct()
     destinations = tables.shipments.select("order_id", "locality_id").dropna().distinct()
     entries = checkpoint(splittable_join(destinations, costs, "order_id"))
-    limits = exact_percentile(entries, "locality_id", "cost", percentile, hot_rows).selectExpr(
+    limits = exact_percentile(entries, "locality_id", "cost", percentile).selectExpr(
         "locality_id", "percentile AS cost_limit", "group_size AS entry_count"
     )
     compared = splittable_join(entries, broadcast_if_few(limits), "locality_id")

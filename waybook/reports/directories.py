@@ -41,22 +41,27 @@ def locality_names(spark: SparkSession, source: Source) -> DataFrame:
     return localities.select("id", F.col("name").alias("locality"))
 
 
-def high_order_costs(spark: SparkSession, source: Source, threshold: Amount = HIGH_COST) -> DataFrame:
+def high_order_costs(
+    spark: SparkSession, source: Source, threshold: Amount = HIGH_COST
+) -> DataFrame:
     """List the id and cost of each order above the threshold, with nothing about its customer."""
     orders = open_tables(spark, source, "sales_orders.id", "sales_orders.cost").sales_orders
     return orders.where(is_high_cost(threshold)).select("id", "cost")
 
 
-def high_cost_orders(spark: SparkSession, source: Source, threshold: Amount = HIGH_COST) -> DataFrame:
+def high_cost_orders(
+    spark: SparkSession, source: Source, threshold: Amount = HIGH_COST
+) -> DataFrame:
     """Select the orders that cost more than the threshold, shipped or not."""
     return orders(open_tables(spark, source, *ORDER_INPUTS)).where(is_high_cost(threshold))
 
 
 def customer_order_keys(spark: SparkSession, source: Source) -> DataFrame:
     """Pair the id of each known customer with the ids of their orders."""
-    tables = open_tables(spark, source, "customers.id", "sales_orders.id", "sales_orders.customer_id")
-    customers, orders = tables.customers.alias("customer"), tables.sales_orders.alias("sale")
-    return customers.join(orders, F.col("customer.id") == F.col("sale.customer_id")).select(
+    needed = ("customers.id", "sales_orders.id", "sales_orders.customer_id")
+    tables = open_tables(spark, source, *needed)
+    customer, sale = tables.customers.alias("customer"), tables.sales_orders.alias("sale")
+    return customer.join(sale, F.col("customer.id") == F.col("sale.customer_id")).select(
         F.col("customer.id").alias("customer_id"), F.col("sale.id").alias("order_id")
     )
 

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from waybook.functions.money import COST_SUM_TYPE, HIGH_COST, Amount, is_high_cost
-from waybook.functions.times import utc_month
+from waybook.functions.times import hours_after, utc_month
 from waybook.operators.frames import stack
 from waybook.operators.joins import broadcast_if_small, splittable_join
-from waybook.plans.listing import GEO_LISTING_INPUTS, shipments, with_geography
+from waybook.plans.listing import GEO_LISTING_INPUTS, shipments, shipments_of, with_geography
 from waybook.plans.weights import listed_orders, order_weights, weighted_geo_shipments
 from waybook.sources.scratch import checkpoint
 from waybook.sources.tables import Source, open_tables
@@ -16,7 +16,9 @@ PLACE = ("province", "locality")
 LEVELS = ["locality", "province", "total"]
 
 
-def geography_rollup(spark: SparkSession, source: Source, threshold: Amount = HIGH_COST) -> DataFrame:
+def geography_rollup(
+    spark: SparkSession, source: Source, threshold: Amount = HIGH_COST
+) -> DataFrame:
     """Total the geographic listing by locality, by province and overall.
 
     Places are told apart by name. An order and its cost count once in each group that the order
@@ -25,8 +27,9 @@ def geography_rollup(spark: SparkSession, source: Source, threshold: Amount = HI
     tables = open_tables(spark, source, *GEO_LISTING_INPUTS)
     reached = with_geography(shipments(tables), tables).groupBy("order_id", *PLACE).count()
     order_rows = listed_orders(tables)
+    order_totals = _order_totals(reached, order_rows, threshold)
     return (
-        stack([_order_totals(reached, order_rows, threshold), _customers_served(reached, order_rows)])
+        stack([order_totals, _customers_served(reached, order_rows)])
         .groupBy("level", *PLACE)
         .agg(
             F.sum("listing_rows").alias("listing_rows"),
@@ -157,3 +160,28 @@ def province_monthly_trend(
             "running_rows": F.sum("listing_rows").over(in_time),
         }
     )
+
+
+def province_dispatch_times(spark: SparkSession, source: Source) -> DataFrame:
+    """Count each province's listing rows by how long after the order the shipment left.
+
+    The five classes do not overlap. A day is 24 hours and a week 168, the last instant included.
+    """
+    timed = ("sales_orders.ordered_at", "shipments.shipped_at")
+    tables = open_tables(spark, source, *GEO_LISTING_INPUTS, *timed)
+    placed = listed_orders(tables, "ordered_at").groupBy("order_id", "ordered_at")
+    shipped_at = F.col("shipped_at")
+    speed = (
+        F.when(shipped_at < F.col("ordered_at"), "before_order")
+        .when(shipped_at <= hours_after("ordered_at", 24), "within_day")
+        .when(shipped_at <= hours_after("ordered_at", 168), "within_week")
+        .when(shipped_at > F.col("ordered_at"), "later")
+        .otherwise("undated")
+    )
+    rows = shipments_of(placed.agg(F.sum("weight").alias("weight")), tables)
+    counts = [
+        F.expr(f"sum(IF(speed = '{name}', weight, 0)) AS {name}")
+        for name in ("undated", "before_order", "within_day", "within_week", "later")
+    ]
+    by_province = with_geography(rows, tables).withColumn("speed", speed).groupBy("province_id")
+    return by_province.agg(F.sum("weight").alias("listing_rows"), *counts)

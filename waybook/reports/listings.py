@@ -7,7 +7,7 @@ from waybook.functions.money import HIGH_COST, Amount, is_high_cost
 from waybook.functions.text import fold
 from waybook.operators.frames import stack
 from waybook.operators.joins import as_larger_side, broadcast_if_small, salted_join
-from waybook.operators.ordering import HOT_GROUP_ROWS, number_rows, running_max
+from waybook.operators.ordering import number_rows, running_max
 from waybook.plans.changes import CHANGE_INPUTS, DELETE
 from waybook.plans.listing import (
     GEO_LISTING_COLUMNS,
@@ -65,9 +65,7 @@ def high_cost_listing_pages(
     )
 
 
-def listing_cost_at_dispatch(
-    spark: SparkSession, source: Source, hot_rows: int = HOT_GROUP_ROWS
-) -> DataFrame:
+def listing_cost_at_dispatch(spark: SparkSession, source: Source) -> DataFrame:
     """Show each listed shipment with the cost that its order had at the moment it left.
 
     An order's changes and shipments are put on one time line, along which the greatest change so
@@ -76,15 +74,18 @@ def listing_cost_at_dispatch(
     timed = ("shipments.shipped_at", "order_changes.changed_at")
     tables = open_tables(spark, source, *LISTING_INPUTS, *CHANGE_INPUTS, *timed)
     changes = tables.order_changes.selectExpr(
-        "order_id", "changed_at AS at", "false AS is_shipment", "struct(change_id, op, cost) AS change"
+        "order_id",
+        "changed_at AS at",
+        "false AS is_shipment",
+        "struct(change_id, op, cost) AS change",
     )
     shipments = tables.shipments.selectExpr(
         "order_id", "shipped_at AS at", "true AS is_shipment", "address"
     )
     time_line = stack([changes, shipments]).where("order_id IS NOT NULL")
-    # Undated shipments come before every change, and a change before a shipment at the same instant.
+    # Undated shipments precede every change, and a change precedes a shipment of the same instant.
     order = [F.asc_nulls_first("at"), F.asc("is_shipment")]
-    dispatched = running_max(time_line, "order_id", order, "change", hot_rows).where("is_shipment")
+    dispatched = running_max(time_line, ["order_id"], order, "change").where("is_shipment")
 
     dispatched = as_larger_side(dispatched, tables.shipments, tables.sales_orders)
     rows = salted_join(dispatched, customer_orders(tables), "order_id", measured_on=shipments)

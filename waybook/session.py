@@ -24,7 +24,9 @@ SETTINGS = {
 }
 
 
-def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
+def build_session(
+    master: str | None = None, settings: dict[str, str] | None = None
+) -> SparkSession:
     """Start a session. Without `master`, it runs wherever spark-submit points it."""
     conf = SparkConf().setAppName("waybook").setAll(list((SETTINGS | (settings or {})).items()))
     if master:

@@ -58,7 +58,8 @@ class RevisedTable:
         if len(writes) < 2:
             return self.stored.read()
         base, patches = self.stored.read(writes[:1]), self.stored.read(writes[1:])
-        newest = patches.where("is_marker").groupBy(self.key).agg(F.expr("max(revision) AS revision"))
+        markers = patches.where("is_marker")
+        newest = markers.groupBy(self.key).agg(F.max("revision").alias("revision"))
         if len(writes) > 2:
             patches = salted_join(patches, newest, [self.key, "revision"], "semi")
         kept = salted_join(base, newest.select(self.key), self.key, "anti")

@@ -23,11 +23,11 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def output_folder(spark: SparkSession, output: Output, job: str) -> str:
-    """`output`, where a job continues its earlier work, or else a new folder for this run."""
-    if output is not None:
-        return os.fspath(output).rstrip("/")
-    return f"{shared_folder(spark)}/waybook/{job}-{uuid.uuid4().hex}"
+def output_path(spark: SparkSession, output: Output, name: str) -> str:
+    """`name` in `output`, where a job continues its earlier work, or else in a new folder."""
+    if output is None:
+        output = f"{shared_folder(spark)}/waybook/{uuid.uuid4().hex}"
+    return f"{os.fspath(output).rstrip('/')}/{name}"
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:

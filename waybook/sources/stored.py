@@ -63,7 +63,7 @@ class StoredTable:
         return [f"{self.path}/data/{write}" for write in writes if write not in in_use]
 
     def read(self, folders: list[str] | None = None) -> DataFrame:
-        """The current rows, or those in some of `folders()`. Later writes do not change the frame."""
+        """The current rows, or those in some of `folders()`. Later writes do not affect them."""
         if not self.exists:
             raise StorageError(f"nothing is stored at {self.path}")
         schema = StructType.fromJson(self._journal.record["schema"])
@@ -80,7 +80,8 @@ class StoredTable:
     def replace_partitions(self, rows: DataFrame, column: str, only: str | None = None) -> None:
         """Store `rows` in one folder per value of `column`, replacing all or `only` one of them."""
         write = self._write(rows, column)
-        written = [f"{write}/{name}" for name in subfolders(self.spark, f"{self.path}/data/{write}")]
+        names = subfolders(self.spark, f"{self.path}/data/{write}")
+        written = [f"{write}/{name}" for name in names]
         if only is not None and any(_partition_of(part) != only for part in written):
             raise StorageError(f"the rows that should replace {only} reach other partitions")
         kept = [part for part in self._parts if only not in (None, _partition_of(part))]

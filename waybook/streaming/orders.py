@@ -48,7 +48,11 @@ def stream_orders_shipments_join(
 
     # Times are kept as numbers because Parquet always has statistics for those.
     orders = job.arriving(source, "sales_orders").selectExpr(
-        "true AS is_order", "id AS order_id", "unix_micros(ordered_at) micros", "customer_id", "cost"
+        "true AS is_order",
+        "id AS order_id",
+        "unix_micros(ordered_at) AS micros",
+        "customer_id",
+        "cost",
     )
     shipments = job.arriving(source, "shipments").selectExpr(
         "false AS is_order", "order_id", "unix_micros(shipped_at) AS micros", "address"
@@ -91,8 +95,8 @@ def stream_overdue_high_cost_orders(
     """Keep a live list of the high-cost orders that had no shipment within `due_hours`.
 
     The clock is the latest shipping time seen. An order is listed once the clock passes its
-    deadline, and withdrawn if a late row shows that it left in time. The stream's state is one small
-    summary per order, and each batch stores only the summaries that it changed.
+    deadline, and withdrawn if a late row shows that it left in time. The stream's state is one
+    small summary per order, and each batch stores only the summaries that it changed.
     """
     job = StreamJob(spark, "overdue_orders", output, every, max_files)
     watched = RevisedTable(spark, f"{job.folder}/watched", "order_id")

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from waybook.sources.scratch import Output, output_folder
+from waybook.sources.scratch import Output, output_path
 from waybook.sources.stored import StoredTable
 from waybook.sources.tables import Source, as_source
 
@@ -24,10 +24,15 @@ class StreamJob:
     """
 
     def __init__(
-        self, spark: SparkSession, name: str, output: Output, every: str | None, max_files: int | None
+        self,
+        spark: SparkSession,
+        name: str,
+        output: Output,
+        every: str | None,
+        max_files: int | None,
     ):
         self.spark = spark
-        self.folder = f"{output_folder(spark, output, 'stream')}/{name}"
+        self.folder = output_path(spark, output, name)
         self._trigger = {"processingTime": every} if every else {"availableNow": True}
         self._options = {"maxFilesPerTrigger": str(max_files)} if max_files else {}
 

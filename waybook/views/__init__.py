@@ -1,5 +1,6 @@
 """Publishing the shipment listing as a view: create, query, alter and drop."""
 
+from waybook.views.bucketed import listing_from_buckets
 from waybook.views.lifecycle import (
     shipment_view_script,
     view_drop,
@@ -24,6 +25,7 @@ __all__ = [
     "catalog_listing_geo",
     "high_cost_shipments",
     "high_cost_shipments_geo",
+    "listing_from_buckets",
     "query_listing",
     "shipment_listing",
     "shipment_listing_geo",

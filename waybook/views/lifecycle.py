@@ -10,7 +10,7 @@ from waybook.functions.money import HIGH_COST, Amount
 from waybook.functions.times import utc_midnight
 from waybook.operators.frames import stack
 from waybook.plans.listing import GEO_LISTING_INPUTS
-from waybook.sources.scratch import Output, checkpoint, output_folder
+from waybook.sources.scratch import Output, checkpoint, output_path
 from waybook.sources.stored import StoredTable
 from waybook.sources.tables import Source, open_tables
 from waybook.views.shipment_view import GEO_LISTING, LISTING, ShipmentView, ViewDefinition
@@ -32,7 +32,7 @@ def shipment_view_script(
     The report goes to the table `high_cost_shipments` in `output`, before the alter. The result
     has one row per statement, with the columns and rows that were to be seen right after it.
     """
-    report = StoredTable(spark, f"{output_folder(spark, output, 'script')}/high_cost_shipments")
+    report = StoredTable(spark, output_path(spark, output, "high_cost_shipments"))
     steps = []
 
     def record(statement: str, rows: DataFrame | None) -> None:
@@ -59,9 +59,7 @@ def shipment_view_script(
     return stack(steps)
 
 
-def view_drop(
-    spark: SparkSession, source: Source, view_name: str | None = None
-) -> DataFrame:
+def view_drop(spark: SparkSession, source: Source, view_name: str | None = None) -> DataFrame:
     """Drop the published view, and show that it is gone while its tables keep all their rows."""
     with ShipmentView(spark, source, view_name) as view:
         view.create(GEO_LISTING)
@@ -122,7 +120,7 @@ def view_follows_base_tables(
     tables = open_tables(spark, source, *GEO_LISTING_INPUTS, "shipments.recorded_at")
     shipments = tables.shipments
     early = F.col("recorded_at") < utc_midnight(cutoff)
-    working_path = f"{output_folder(spark, None, 'working')}/shipments.parquet"
+    working_path = output_path(spark, None, "shipments.parquet")
     shipments.where(early).write.parquet(working_path)
     working = tables.using(shipments=spark.read.schema(shipments.schema).parquet(working_path))
 
@@ -157,7 +155,7 @@ def view_survives_restart(
 
     The view is kept in `output`. After a stop, the same call goes on with the statements left.
     """
-    folder = f"{output_folder(spark, output, 'views')}/views"
+    folder = output_path(spark, output, "views")
     steps, statement = [], None
     while statement != "drop":
         statement = run_next_statement(spark.newSession(), source, folder, view_name)
@@ -176,7 +174,7 @@ def view_survives_restart(
 
 
 def _row_count(spark: SparkSession, rows: DataFrame | None) -> DataFrame:
-    """One row with `row_count`, null without `rows`. It is lazy, so that equal counts share work."""
+    """One row with `row_count`, null without `rows`. Being lazy, equal counts share work."""
     if rows is None:
         return _one_row(spark).selectExpr("CAST(NULL AS BIGINT) AS row_count")
     return rows.selectExpr("count(*) AS row_count")
