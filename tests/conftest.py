@@ -1,8 +1,7 @@
 import pytest
 
 from tests import odd_rows
-from tests.support import deliver, sample_data, settings
-from waybook.operators import joins
+from tests.support import deliver, planning_as_if_large, sample_data
 from waybook.session import build_session
 from waybook.sources.tables import SCHEMAS
 
@@ -18,7 +17,7 @@ def spark(tmp_path_factory):
         {
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": JVM_OPTIONS,
-            "spark.sql.shuffle.partitions": "4",
+            "spark.sql.shuffle.partitions": "2",
             "spark.sql.session.timeZone": "America/Santiago",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -33,15 +32,8 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture
-def as_if_large(spark, monkeypatch):
-    """Plan as for large tables: nothing is broadcast, keys are salted and partitions stay apart."""
-    monkeypatch.setattr(joins, "TINY_TABLE_BYTES", -1)
-    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", -1)
-    large = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with settings(spark, large):
+def as_if_large(spark):
+    with planning_as_if_large(spark):
         yield
 
 

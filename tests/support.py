@@ -18,6 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from waybook.jobs import plain_sql
+from waybook.operators import joins
 from waybook.sources.files import Journal
 from waybook.sources.tables import SCHEMAS
 
@@ -93,7 +94,8 @@ def assert_matches_sql(job, result: DataFrame, folder: Path) -> None:
     """Compare names, types and rows with the job's plain SQL over the tables in `folder`."""
     actual, expected = result.toArrow(), run_sql(folder, plain_sql(job))
     assert actual.column_names == expected.column_names
-    assert duckdb.from_arrow(actual).types == duckdb.from_arrow(expected).types
+    with duckdb.connect() as connection:
+        assert connection.from_arrow(actual).types == connection.from_arrow(expected).types
     assert_same_rows(actual, expected)
 
 
@@ -113,6 +115,19 @@ def settings(spark: SparkSession, values: dict):
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def planning_as_if_large(spark: SparkSession):
+    """Plan as for large tables: size checks fail, keys are salted and partitions stay apart."""
+    large = {
+        "spark.sql.shuffle.partitions": "4",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    nothing_is_small = mock.patch.multiple(joins, TINY_TABLE_BYTES=-1, MAX_BROADCAST_ROWS=-1)
+    with settings(spark, large), nothing_is_small:
+        yield
+
+
 def executed_plan(rows: DataFrame) -> str:
     """Run `rows` and describe the plan that adaptive execution ended up with."""
     execution = rows._jdf.queryExecution()

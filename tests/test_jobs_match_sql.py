@@ -1,33 +1,38 @@
-"""Every job whose result SQL can state gives just that result."""
+"""Every job runs on every kind of input, and gives just the result of its SQL if it has any."""
+
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
 
 import pytest
 
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, planning_as_if_large
 from waybook.jobs import JOBS, plain_sql
 
-exact_jobs = pytest.mark.parametrize(
-    "job", [job for job in JOBS.values() if plain_sql(job)], ids=lambda job: job.__name__
-)
+UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
-@exact_jobs
-def test_on_sample_data(spark, sample, job):
-    assert_matches_sql(job, job(spark, sample), sample)
+def check(spark, job, source) -> None:
+    result = job(spark, source)
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    assert [step for step in UNSCALABLE_STEPS if step in plan] == []
+    if plain_sql(job):
+        assert_matches_sql(job, result, source)
+    else:
+        has_input = not spark.read.parquet(f"{source}/shipments.parquet").isEmpty()
+        assert bool(result.collect()) == has_input
 
 
-@exact_jobs
-def test_on_odd_rows_with_the_plans_for_large_tables(spark, odd, as_if_large, job):
-    result = job(spark, odd)
-    assert_matches_sql(job, result, odd)
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    for unscalable in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-        assert unscalable not in plan
+@pytest.fixture(scope="module", params=["sample", "odd", "odd as if large", "empty"])
+def checks(request, spark):
+    """The checks of the selected jobs. Small jobs mostly wait, so they run side by side."""
+    tables, _, large = request.param.partition(" ")
+    source = request.getfixturevalue(tables)
+    tests = [item.callspec for item in request.session.items if "checks" in item.fixturenames]
+    names = [test.params["name"] for test in tests if test.params["checks"] == request.param]
+    with planning_as_if_large(spark) if large else nullcontext(), ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(check, spark, JOBS[name], source) for name in names}
 
 
-@pytest.mark.parametrize("job", JOBS.values(), ids=JOBS)
-def test_on_empty_tables(spark, empty, job):
-    result = job(spark, empty)
-    if plain_sql(job):
-        assert_matches_sql(job, result, empty)
-    else:
-        assert result.collect() == []
+@pytest.mark.parametrize("name", JOBS)
+def test_job(checks, name):
+    checks[name].result()

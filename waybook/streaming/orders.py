@@ -128,7 +128,7 @@ def stream_overdue_high_cost_orders(
         else:
             watched.start_with(missed, batch=number, clock=clock)
 
-    job.run_batches(summaries, take_in, watched.stored, output_mode="update")
+    job.run_batches(summaries, take_in, watched.stored, stateful=True)
     return overdue_orders(watched)
 
 

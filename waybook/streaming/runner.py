@@ -1,6 +1,7 @@
 """Starting, resuming and finishing a stream."""
 
 from collections.abc import Callable
+from contextlib import contextmanager, nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -39,16 +40,10 @@ class StreamJob:
     def arriving(self, source: Source, table: str) -> DataFrame:
         return as_source(source).stream(self.spark, table, self._options)
 
-    def run(self, writer: DataStreamWriter) -> None:
+    def run(self, writer: DataStreamWriter, stateful: bool = False) -> None:
         writer = writer.option("checkpointLocation", f"{self.folder}/checkpoint")
-        # State goes to disk unless the session chose a store. A query copies the settings at start.
-        chosen = self.spark.conf.get(STATE_STORE_SETTING, None)
-        self.spark.conf.set(STATE_STORE_SETTING, chosen or ON_DISK_STATE_STORE)
-        try:
+        with _state_on_disk(self.spark) if stateful else nullcontext():
             query = writer.trigger(**self._trigger).start()
-        finally:
-            if chosen is None:
-                self.spark.conf.unset(STATE_STORE_SETTING)
         try:
             query.awaitTermination()
         finally:
@@ -59,12 +54,13 @@ class StreamJob:
         stream: DataFrame,
         take_in: Callable[[DataFrame, int], None],
         last_written: StoredTable,
-        output_mode: str = "append",
+        stateful: bool = False,
     ) -> None:
         """Pass each batch and its number to `take_in`, which marks its writes with `batch=number`.
 
         Spark repeats a batch that was under way when the job stopped. It is skipped if it already
-        reached `last_written`, the table that `take_in` writes last.
+        reached `last_written`, the table that `take_in` writes last. The batches of a `stateful`
+        stream are the rows of its aggregate that have changed.
         """
 
         def take_in_once(batch: DataFrame, number: int) -> None:
@@ -74,7 +70,8 @@ class StreamJob:
             else:
                 take_in(batch, number)
 
-        self.run(stream.writeStream.outputMode(output_mode).foreachBatch(take_in_once))
+        writer = stream.writeStream.outputMode("update" if stateful else "append")
+        self.run(writer.foreachBatch(take_in_once), stateful)
         if not last_written.exists:
             # Nothing has arrived yet, but readers should find empty tables rather than none.
             take_in(self.spark.createDataFrame([], stream.schema), BEFORE_FIRST_BATCH)
@@ -82,3 +79,16 @@ class StreamJob:
 
 def has_batch(table: StoredTable, number: int) -> bool:
     return table.marks.get("batch", BEFORE_FIRST_BATCH - 1) >= number
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession):
+    """Keep the state of a query started here off the heap, unless the session chose a store."""
+    if spark.conf.get(STATE_STORE_SETTING, None):
+        yield
+        return
+    spark.conf.set(STATE_STORE_SETTING, ON_DISK_STATE_STORE)
+    try:
+        yield
+    finally:
+        spark.conf.unset(STATE_STORE_SETTING)
