@@ -39,15 +39,24 @@ def test_salting_spreads_exact_copies_evenly(spark, skewed, as_if_large):
     assert largest_share(salted_join(skewed, right, "key", "left")) < 0.4
 
 
+def test_hot_keys_of_the_right_side_are_spread_too(spark, skewed, as_if_large):
+    left = spark.range(2 * ROWS).selectExpr("IF(id % 10 = 0, 9, id) AS key", "id")
+    joined = salted_join(left, skewed, "key", right_like=skewed)
+    assert_same_rows(joined, left.join(skewed, "key"))
+    assert largest_share(joined.where("key = 7")) < 0.6
+
+
 def test_salting_also_spreads_rows_that_do_not_come_from_files(spark, skewed, as_if_large):
     derived = spark.range(ROWS, numPartitions=32).selectExpr("IF(id % 2 = 0, 7, id) AS key")
-    joined = salted_join(derived, spark.range(ROWS).toDF("key"), "key", measured_on=skewed)
+    joined = salted_join(derived, spark.range(ROWS).toDF("key"), "key", left_like=skewed)
     assert largest_share(joined) < 0.4
 
 
 def test_salting_refuses_joins_that_would_show_the_copies(skewed):
     with pytest.raises(ValueError):
         salted_join(skewed, skewed, "key", "full")
+    with pytest.raises(ValueError):
+        salted_join(skewed, skewed, "key", "left", right_like=skewed)
 
 
 def test_spark_splits_a_splittable_join_where_it_would_not_split_a_plain_one(spark, as_if_large):

@@ -2,12 +2,22 @@ import threading
 import time
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from tests import odd_rows
-from tests.support import assert_matches_sql, at, bag, deliver, sample_data, stopping_at_commit
+from tests.support import (
+    assert_matches_sql,
+    at,
+    bag,
+    deliver,
+    sample_data,
+    settings,
+    stopping_at_commit,
+)
 from waybook import streaming
+from waybook.errors import StorageError
 from waybook.sources.stored import StoredTable
 from waybook.sources.tables import SCHEMAS
 
@@ -56,6 +66,7 @@ def test_a_stored_batch_that_spark_repeats_is_not_doubled(spark, odd, tmp_path,
 @pytest.mark.parametrize(
     "job, write",
     [
+        (streaming.stream_shipment_listing_geo, 1),
         (streaming.stream_high_cost_alerts, 1),
         (streaming.stream_province_daily_counts, 1),
         (streaming.stream_orders_shipments_join, 1),
@@ -86,6 +97,25 @@ def test_a_stream_can_start_before_anything_has_arrived(spark, tmp_path, job):
     assert_matches_sql(job, job(spark, deliver(source, **moving), tmp_path), source)
 
 
+@every_stream
+def test_a_small_batch_against_large_tables(spark, sample, tmp_path, job):
+    tables = {name: pq.read_table(sample / f"{name}.parquet") for name in SCHEMAS}
+    source = deliver(tmp_path / "in", **tables)
+    job(spark, source, tmp_path)
+    late = {name: tables[name].slice(1000, 60) for name in MOVING_TABLES[job]}
+    if "order_changes" in late:
+        new_ids = pa.array(range(10**9, 10**9 + 60))
+        late["order_changes"] = late["order_changes"].set_column(0, "change_id", new_ids)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
+        assert_matches_sql(job, job(spark, deliver(source, **late), tmp_path), source)
+
+
+def test_a_stream_that_lost_its_checkpoint_refuses_to_go_on(spark, odd, tmp_path):
+    StoredTable(spark, f"{tmp_path}/high_cost_alerts/alerts").append(spark.range(1), batch=0)
+    with pytest.raises(StorageError):
+        streaming.stream_high_cost_alerts(spark, odd, tmp_path)
+
+
 def test_an_overdue_order_is_listed_by_the_clock_and_withdrawn_by_a_late_row(spark, tmp_path):
     source = deliver(tmp_path / "in", sales_orders=[(1, 1, "30000", "2025-01-01 00:00:00")])
 

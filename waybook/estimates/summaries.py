@@ -42,7 +42,7 @@ def approx_customers_by_province(
     tables = open_tables(spark, source, *GEO_LISTING_INPUTS, "shipments.shipped_at")
     buyers = listed_orders(tables).groupBy("order_id", "customer_id")
     buyers = buyers.agg(F.sum("weight").alias("weight"))
-    served = shipments_of(buyers, tables).where("shipped_at IS NOT NULL")
+    served = shipments_of(buyers, tables, grouped=True).where("shipped_at IS NOT NULL")
     sketches = StoredTable(spark, output_path(spark, output, "customer_sketches"))
     sketches.replace(
         with_geography(served, tables)
@@ -114,8 +114,8 @@ def approx_dominant_keys(spark: SparkSession, source: Source, percent: float = 1
         " AS (key_name, key_value)",
         "weight",
     )
-    located = shipments_of(order_weights(tables), tables).where("locality_id IS NOT NULL")
-    by_locality = located.selectExpr(
+    weighted = shipments_of(order_weights(tables), tables, grouped=True)
+    by_locality = weighted.where("locality_id IS NOT NULL").selectExpr(
         "'locality_id' AS key_name", "locality_id AS key_value", "weight"
     )
     counts = (

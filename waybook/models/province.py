@@ -64,7 +64,7 @@ def missing_province_prediction(
         .groupBy("address")
         .agg(F.expr("min(struct(-votes, province_id)).province_id AS elected"))
     )
-    return salted_join(asked, predictions, "address", "left", measured_on=addressed).select(
+    return salted_join(asked, predictions, "address", "left", left_like=addressed).select(
         "order_id",
         "address",
         "shipped_at",

@@ -3,27 +3,13 @@
 The joins here return just what `left.join(right, on, how)` does. The side with hot keys goes left.
 """
 
-import math
-
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waybook.functions.names import quoted
-from waybook.operators.frames import broadcast_limit, shuffle_partitions, size_in_bytes
+from waybook.operators.frames import broadcast_limit, size_in_bytes
+from waybook.operators.salting import with_key_as_salt, with_salts
 from waybook.sources.scratch import checkpoint
 
-# A key is hot if its rows would fill this much of an average shuffle partition.
-HOT_KEY_PARTITIONS = 0.25
-SALTS_PER_PARTITION = 16
-
-# Keys with under one row in this many are left to adaptive execution, which bounds the hot ones.
-MAX_HOT_KEYS = 1000
-
-# Hot keys are found in about this much of a table, or in this share of a very large one.
-SAMPLE_BYTES = 256 << 10
-MIN_SAMPLE_SHARE = 1e-3
-
 # A table this small is broadcast even in a session that has turned automatic broadcasts off.
 TINY_TABLE_BYTES = 1 << 20
 
@@ -35,43 +21,22 @@ def salted_join(
     right: DataFrame,
     on: str | list[str],
     how: str = "inner",
-    measured_on: DataFrame | None = None,
+    left_like: DataFrame | None = None,
+    right_like: DataFrame | None = None,
 ) -> DataFrame:
-    """Spread the left rows of each hot key over many tasks, and copy its right rows to them.
+    """Join with each hot key spread over many tasks, as `with_salts` describes.
 
-    Finding the hot keys takes a pass over the key columns of `left`, or of `measured_on` if that
-    has the same keys and is cheaper to read. The pass is skipped if a side is small.
+    Finding the hot keys takes a pass over the key columns. It is skipped if a side is small.
     """
-    if how not in ("inner", "left", "semi", "anti"):
-        raise ValueError(f"a {how} join would return the copies of unmatched right rows")
+    if how != "inner" and (how not in ("left", "semi", "anti") or right_like is not None):
+        raise ValueError(f"this {how} join would show the rows that salting copies")
     keys = [on] if isinstance(on, str) else on
-    measured = left if measured_on is None else measured_on
-    if is_small(measured) or is_small(right):
+    if is_small(left if left_like is None else left_like) or is_small(right):
         return left.join(right, keys, how)
-    left, right = with_salts(left, right, keys, measured)
+    left, right = with_salts(left, right, keys, left_like, right_like)
     return left.join(right, [*keys, "salt"], how).drop("salt")
 
 
-def with_salts(
-    left: DataFrame, right: DataFrame, keys: list[str], measured_on: DataFrame | None = None
-) -> tuple[DataFrame, DataFrame]:
-    """Both sides with a column `salt`, to be joined on together with `keys`."""
-    measured = left if measured_on is None else measured_on
-    # Equal keys have equal fingerprints only if they also have the same types.
-    comparable = left.select(keys).dtypes == right.select(keys).dtypes
-    hot_keys = _salts_of_hot_keys(measured.select(keys)) if comparable else {}
-    if not hot_keys:
-        return _with_key_as_salt(left, keys), _with_key_as_salt(right, keys)
-
-    fingerprint = f"xxhash64({', '.join(map(quoted, keys))})"
-    entries = ", ".join(f"{key}L, {salts}" for key, salts in hot_keys.items())
-    is_hot = F.expr(f"{fingerprint} IN ({', '.join(map(str, hot_keys))})")
-    salts = F.expr(f"map({entries})[{fingerprint}]")
-    one_salt = F.zeroifnull(F.when(is_hot, (_spread(left) % salts).cast("int")))
-    all_salts = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-    return left.withColumn("salt", one_salt), right.withColumn("salt", all_salts)
-
-
 def splittable_join(
     left: DataFrame, right: DataFrame, on: str | list[str], how: str = "inner"
 ) -> DataFrame:
@@ -83,7 +48,7 @@ def splittable_join(
     the same, but the join shares its partitioning with no other step.
     """
     keys = [on] if isinstance(on, str) else on
-    left, right = _with_key_as_salt(left, keys), _with_key_as_salt(right, keys)
+    left, right = with_key_as_salt(left, keys), with_key_as_salt(right, keys)
     return left.join(right, [*keys, "salt"], how).drop("salt")
 
 
@@ -127,33 +92,3 @@ def as_larger_side(frame: DataFrame, *inputs: DataFrame) -> DataFrame:
 def is_small(frame: DataFrame) -> bool:
     """Whether `frame`, going by the size of its files, fits the session's broadcast limit."""
     return size_in_bytes(frame) <= broadcast_limit(frame.sparkSession)
-
-
-def _with_key_as_salt(rows: DataFrame, keys: list[str]) -> DataFrame:
-    # The optimizer would see through a plain alias.
-    return rows.withColumn("salt", F.greatest(keys[0], keys[0]))
-
-
-def _salts_of_hot_keys(keys: DataFrame) -> dict[int, int]:
-    """How many ways to split each hot key, by its hash. A poor estimate costs time but no rows."""
-    share = min(1.0, max(SAMPLE_BYTES / (size_in_bytes(keys) + 1), MIN_SAMPLE_SHARE))
-    sample = keys.sample(share, seed=0).select(F.xxhash64(*keys.columns).alias("fingerprint"))
-    # The rollup adds the total, which as the greatest count with a null key comes first.
-    counted = sample.rollup("fingerprint").count().orderBy(F.desc("count"), "fingerprint")
-    (_, total), *counts = counted.take(1 + MAX_HOT_KEYS) or [(None, 0)]
-    rows_per_partition = total / shuffle_partitions(keys.sparkSession)
-    return {
-        fingerprint: math.ceil(SALTS_PER_PARTITION * rows / rows_per_partition)
-        for fingerprint, rows in sorted(counts)
-        if rows >= max(HOT_KEY_PARTITIONS * rows_per_partition, total / MAX_HOT_KEYS)
-    }
-
-
-def _spread(rows: DataFrame) -> Column:
-    """A number that differs even among equal rows, and is the same when a lost task is rerun."""
-    try:
-        metadata = rows.metadataColumn("_metadata")
-    except AnalysisException:
-        return F.spark_partition_id()
-    numbered = "row_index" in rows.select(metadata).schema[0].dataType.names
-    return metadata["row_index"] if numbered else F.spark_partition_id()

@@ -10,6 +10,7 @@ Group keys must not be null. Finding the hot groups takes one more pass over the
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from waybook.operators.frames import shuffle_partitions
 from waybook.sources.scratch import checkpoint
 
 HOT_GROUP_ROWS = 100_000
@@ -97,9 +98,11 @@ def _sorted_slices(rows: DataFrame, order: list[Column | str]) -> DataFrame:
     Only a slice's first group can have begun earlier. So there are no more pairs of group and slice
     than shuffle partitions and groups together, and their totals can be broadcast.
     """
+    # Equal rows compress to almost nothing, so Spark would merge their slices if left to choose.
+    slices = shuffle_partitions(rows.sparkSession)
     sliced = (
         rows.withColumn("origin", F.spark_partition_id())
-        .repartitionByRange(*order, "origin")
+        .repartitionByRange(slices, *order, "origin")
         .sortWithinPartitions(*order)
         .withColumns({"slice": F.spark_partition_id(), "serial": F.monotonically_increasing_id()})
     )

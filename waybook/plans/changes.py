@@ -42,5 +42,5 @@ def revised_listing(tables: Tables, revised_orders: DataFrame) -> DataFrame:
     """
     named = salted_join(revised_orders, customers(tables), "customer_id")
     theirs = narrowed_for_join(tables.shipments, revised_orders.select("order_id"))
-    rows = shipments_of(named, tables.using(shipments=theirs))
+    rows = shipments_of(named, tables.using(shipments=theirs), grouped=True)
     return rows.select("order_id", *LISTING_COLUMNS, "revision")

@@ -53,7 +53,8 @@ def provinces(tables: Tables) -> DataFrame:
 
 def customer_orders(tables: Tables) -> DataFrame:
     """One row per matching customer and order."""
-    return salted_join(orders(tables), customers(tables), "customer_id")
+    people = customers(tables)
+    return salted_join(orders(tables), people, "customer_id", right_like=people)
 
 
 def listing(tables: Tables) -> DataFrame:
@@ -67,10 +68,14 @@ def listing(tables: Tables) -> DataFrame:
     return shipments_of(customer_orders(tables), tables)
 
 
-def shipments_of(order_rows: DataFrame, tables: Tables) -> DataFrame:
-    """One row per shipment and row with its order_id, where `order_rows` come from the orders."""
+def shipments_of(order_rows: DataFrame, tables: Tables, grouped: bool = False) -> DataFrame:
+    """One row per shipment and row with its order_id, where `order_rows` come from the orders.
+
+    Unless they are `grouped`, an id that the orders repeat very often is hot among them too.
+    """
     larger = as_larger_side(shipments(tables), tables.shipments, tables.sales_orders)
-    return salted_join(larger, order_rows, "order_id")
+    right_like = None if grouped else orders(tables)
+    return salted_join(larger, order_rows, "order_id", right_like=right_like)
 
 
 def with_geography(rows: DataFrame, tables: Tables) -> DataFrame:

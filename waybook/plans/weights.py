@@ -57,7 +57,8 @@ def order_weights(tables: Tables, threshold: Amount = HIGH_COST) -> DataFrame:
 
 def weighted_geo_shipments(tables: Tables, threshold: Amount = HIGH_COST) -> DataFrame:
     """One row per listed shipment and place that it reaches, with its order's weights."""
-    return with_geography(shipments_of(order_weights(tables, threshold), tables), tables)
+    weighted = shipments_of(order_weights(tables, threshold), tables, grouped=True)
+    return with_geography(weighted, tables)
 
 
 def locality_weights(tables: Tables) -> DataFrame:

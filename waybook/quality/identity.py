@@ -23,7 +23,7 @@ def duplicate_customer_pairs(
     full_name = F.concat(match_key("given_names"), F.lit(" "), match_key("surnames"))
     names = customers(tables).select("customer_id", full_name.alias("text")).dropna().distinct()
     used = customer_destinations(tables)
-    named = checkpoint(salted_join(used, names, "customer_id", measured_on=tables.sales_orders))
+    named = checkpoint(salted_join(used, names, "customer_id", left_like=tables.sales_orders))
     return (
         close_pairs(named.withColumnRenamed("customer_id", "id"), DESTINATION, max_distance)
         .groupBy(F.col("id_a").alias("customer_a"), F.col("id_b").alias("customer_b"))
@@ -63,5 +63,5 @@ def customer_destinations(tables: Tables) -> DataFrame:
     buyers = listed_orders(tables).select("order_id", "customer_id").distinct()
     address_key = match_key("address").alias("address_key")
     deliveries = tables.shipments.where("locality_id IS NOT NULL AND trim(address) <> ''")
-    used = shipments_of(buyers, tables.using(shipments=deliveries))
+    used = shipments_of(buyers, tables.using(shipments=deliveries), grouped=True)
     return used.select("customer_id", "locality_id", address_key).distinct()

@@ -178,7 +178,7 @@ def province_dispatch_times(spark: SparkSession, source: Source) -> DataFrame:
         .when(shipped_at > F.col("ordered_at"), "later")
         .otherwise("undated")
     )
-    rows = shipments_of(placed.agg(F.sum("weight").alias("weight")), tables)
+    rows = shipments_of(placed.agg(F.sum("weight").alias("weight")), tables, grouped=True)
     counts = [
         F.expr(f"sum(IF(speed = '{name}', weight, 0)) AS {name}")
         for name in ("undated", "before_order", "within_day", "within_week", "later")

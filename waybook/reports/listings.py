@@ -17,6 +17,7 @@ from waybook.plans.listing import (
     customer_orders,
     listing,
     localities,
+    orders,
     provinces,
 )
 from waybook.sources.tables import Source, open_tables
@@ -88,7 +89,8 @@ def listing_cost_at_dispatch(spark: SparkSession, source: Source) -> DataFrame:
     dispatched = running_max(time_line, ["order_id"], order, "change").where("is_shipment")
 
     dispatched = as_larger_side(dispatched, tables.shipments, tables.sales_orders)
-    rows = salted_join(dispatched, customer_orders(tables), "order_id", measured_on=shipments)
+    like = {"left_like": shipments, "right_like": orders(tables)}
+    rows = salted_join(dispatched, customer_orders(tables), "order_id", **like)
     cancelled = F.col("change.op").eqNullSafe(DELETE)
     cost_then = F.when(F.isnull("change"), F.col("cost")).when(~cancelled, F.col("change.cost"))
     return rows.select(

@@ -3,7 +3,7 @@
 The jobs give the same results in any session; these settings only make them faster.
 """
 
-from pyspark import SparkConf
+from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -27,8 +27,11 @@ SETTINGS = {
 def build_session(
     master: str | None = None, settings: dict[str, str] | None = None
 ) -> SparkSession:
-    """Start a session. Without `master`, it runs wherever spark-submit points it."""
-    conf = SparkConf().setAppName("waybook").setAll(list((SETTINGS | (settings or {})).items()))
+    """Start a session. Whatever spark-submit or the cluster's defaults set wins over `SETTINGS`."""
+    given = dict(settings or {})
     if master:
-        conf.setMaster(master)
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+        given["spark.master"] = master
+    # Submitted settings become visible only once the JVM is up.
+    SparkContext._ensure_initialized(conf=SparkConf().setAll(list(given.items())))
+    submitted = dict(SparkConf().getAll())
+    return SparkSession.builder.config(map=SETTINGS | submitted | given).getOrCreate()

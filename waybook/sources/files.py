@@ -19,6 +19,11 @@ def absolute(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
 def subfolders(spark: SparkSession, path: str) -> list[str]:
     """The names of the folders directly inside `path`."""
     file_system, location = _locate(spark, path)

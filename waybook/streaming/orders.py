@@ -7,7 +7,7 @@ from waybook.functions.money import HIGH_COST, Amount, is_high_cost
 from waybook.functions.times import MICROS_PER_HOUR, hours_after
 from waybook.loads.incremental import pending_changes
 from waybook.operators.frames import stack
-from waybook.operators.joins import as_larger_side, salted_join
+from waybook.operators.joins import salted_join
 from waybook.plans.changes import revised_listing, surviving_orders
 from waybook.plans.listing import LISTING_COLUMNS, LISTING_INPUTS, listing
 from waybook.sources.revised import RevisedTable
@@ -58,7 +58,7 @@ def stream_orders_shipments_join(
         "false AS is_order", "order_id", "unix_micros(shipped_at) AS micros", "address"
     )
     matchable = stack([orders, shipments]).where("order_id IS NOT NULL AND micros IS NOT NULL")
-    job.run_batches(matchable, take_in, arrived)
+    job.run(matchable, take_in, arrived)
     return pairs.read()
 
 
@@ -70,7 +70,7 @@ def _pair(with_orders: DataFrame, with_shipments: DataFrame, reach: int) -> Data
         "order_id", "address", "micros AS shipped"
     )
     return (
-        salted_join(as_larger_side(shipments, shipments, orders), orders, "order_id")
+        salted_join(shipments, orders, "order_id", right_like=orders)
         .where((F.col("shipped") - F.col("ordered")).between(0, reach))
         .selectExpr(
             "order_id",
@@ -128,7 +128,7 @@ def stream_overdue_high_cost_orders(
         else:
             watched.start_with(missed, batch=number, clock=clock)
 
-    job.run_batches(summaries, take_in, watched.stored, stateful=True)
+    job.run(summaries, take_in, watched.stored, stateful=True)
     return overdue_orders(watched)
 
 
@@ -162,5 +162,5 @@ def stream_high_cost_listing_upsert(
         rows = revised_listing(tables, surviving_orders(pending).where(high_cost))
         report.revise(pending, rows, batch=number)
 
-    job.run_batches(job.arriving(source, "order_changes"), take_in, report.stored)
+    job.run(job.arriving(source, "order_changes"), take_in, report.stored)
     return report.read()

@@ -4,8 +4,9 @@ from collections.abc import Callable
 from contextlib import contextmanager, nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
+from waybook.errors import StorageError
+from waybook.sources.files import exists
 from waybook.sources.scratch import Output, output_path
 from waybook.sources.stored import StoredTable
 from waybook.sources.tables import Source, as_source
@@ -40,16 +41,7 @@ class StreamJob:
     def arriving(self, source: Source, table: str) -> DataFrame:
         return as_source(source).stream(self.spark, table, self._options)
 
-    def run(self, writer: DataStreamWriter, stateful: bool = False) -> None:
-        writer = writer.option("checkpointLocation", f"{self.folder}/checkpoint")
-        with _state_on_disk(self.spark) if stateful else nullcontext():
-            query = writer.trigger(**self._trigger).start()
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
-
-    def run_batches(
+    def run(
         self,
         stream: DataFrame,
         take_in: Callable[[DataFrame, int], None],
@@ -62,6 +54,10 @@ class StreamJob:
         reached `last_written`, the table that `take_in` writes last. The batches of a `stateful`
         stream are the rows of its aggregate that have changed.
         """
+        checkpoint_folder = f"{self.folder}/checkpoint"
+        if has_batch(last_written, 0) and not exists(self.spark, checkpoint_folder):
+            # Batches would be numbered from 0 again, and be mistaken for those already stored.
+            raise StorageError(f"{checkpoint_folder} is gone; start again in a new output folder")
 
         def take_in_once(batch: DataFrame, number: int) -> None:
             if has_batch(last_written, number):
@@ -70,8 +66,18 @@ class StreamJob:
             else:
                 take_in(batch, number)
 
-        writer = stream.writeStream.outputMode("update" if stateful else "append")
-        self.run(writer.foreachBatch(take_in_once), stateful)
+        with _state_on_disk(self.spark) if stateful else nullcontext():
+            query = (
+                stream.writeStream.foreachBatch(take_in_once)
+                .outputMode("update" if stateful else "append")
+                .option("checkpointLocation", checkpoint_folder)
+                .trigger(**self._trigger)
+                .start()
+            )
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
         if not last_written.exists:
             # Nothing has arrived yet, but readers should find empty tables rather than none.
             take_in(self.spark.createDataFrame([], stream.schema), BEFORE_FIRST_BATCH)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from waybook.functions.money import HIGH_COST, Amount, is_high_cost
 from waybook.functions.times import hours_after, utc_day
-from waybook.operators.joins import narrowed_for_join
+from waybook.operators.joins import broadcast_if_few, is_small, narrowed_for_join
 from waybook.plans.listing import (
     CUSTOMER_INPUTS,
     GEO_LISTING_COLUMNS,
@@ -17,13 +17,11 @@ from waybook.plans.listing import (
     ORDER_INPUTS,
     PROVINCE_INPUTS,
     SHIPMENT_IDENTITY,
-    customers,
-    orders,
+    geo_listing,
     shipments_of,
-    with_geography,
 )
 from waybook.plans.weights import order_weights, weighted_geo_shipments
-from waybook.sources.scratch import Output
+from waybook.sources.scratch import Output, checkpoint
 from waybook.sources.stored import StoredTable
 from waybook.sources.tables import Source, Tables, open_tables
 from waybook.streaming.runner import StreamJob
@@ -41,12 +39,14 @@ def stream_shipment_listing_geo(
     """Append each arriving shipment's rows to a stored geographic listing, exactly once."""
     job = StreamJob(spark, "geo_listing", output, every, max_files)
     tables = open_tables(spark, source, *STILL_INPUTS)
-    # The batch meets the orders first, which spares joining all orders to customers every time.
-    shipped = job.arriving(source, "shipments").join(orders(tables), "order_id")
-    rows = with_geography(shipped.join(customers(tables), "customer_id"), tables)
-    rows = rows.select(*GEO_LISTING_COLUMNS, "shipped_at")
-    job.run(rows.writeStream.format("parquet").option("path", f"{job.folder}/listing"))
-    return spark.read.schema(rows.schema).parquet(f"{job.folder}/listing")
+    stored = StoredTable(spark, f"{job.folder}/listing")
+
+    def take_in(batch: DataFrame, number: int) -> None:
+        rows = geo_listing(_for_batch(tables, batch))
+        stored.append(rows.select(*GEO_LISTING_COLUMNS, "shipped_at"), batch=number)
+
+    job.run(job.arriving(source, "shipments").select(*SHIPMENT_IDENTITY), take_in, stored)
+    return stored.read()
 
 
 def stream_high_cost_alerts(
@@ -68,7 +68,8 @@ def stream_high_cost_alerts(
 
     def take_in(batch: DataFrame, number: int) -> None:
         current = _for_batch(tables, batch)
-        due = shipments_of(order_weights(current).select("order_id", "cost"), current).distinct()
+        costs = order_weights(current).select("order_id", "cost")
+        due = shipments_of(costs, current, grouped=True).distinct()
         if alerts.exists:
             # Order ids grow with time, so this range lets the scan skip most of the old alerts.
             lowest, highest = batch.agg(F.min("order_id"), F.max("order_id")).first()
@@ -77,7 +78,7 @@ def stream_high_cost_alerts(
             due = due.join(raised, same, "anti")
         alerts.append(due, batch=number)
 
-    job.run_batches(job.arriving(source, "shipments").select(*SHIPMENT_IDENTITY), take_in, alerts)
+    job.run(job.arriving(source, "shipments").select(*SHIPMENT_IDENTITY), take_in, alerts)
     return alerts.read()
 
 
@@ -113,11 +114,20 @@ def stream_province_daily_counts(
         counts.replace(days.agg(*(F.sum(name).alias(name) for name in measures)), batch=number)
 
     dated = job.arriving(source, "shipments").where("shipped_at IS NOT NULL").drop("address")
-    job.run_batches(dated, take_in, counts)
+    job.run(dated, take_in, counts)
     return counts.read()
 
 
 def _for_batch(tables: Tables, batch: DataFrame) -> Tables:
-    """The tables with `batch` as the shipments and, if it is small, only the orders it names."""
-    named = narrowed_for_join(tables.sales_orders, batch.selectExpr("order_id AS id"))
-    return tables.using(shipments=batch, sales_orders=named)
+    """The tables with `batch` as the shipments.
+
+    For a small batch, large tables of orders and customers are cut down to those that it names, so
+    that each batch scans them once but does not shuffle them.
+    """
+    if is_small(tables.sales_orders) or not is_small(batch):
+        return tables.using(shipments=batch)
+    its_orders = narrowed_for_join(tables.sales_orders, batch.selectExpr("order_id AS id"))
+    its_orders = checkpoint(its_orders.select("id", "customer_id", "cost"))
+    buyers = broadcast_if_few(its_orders.selectExpr("customer_id AS id").distinct())
+    its_customers = tables.customers.join(buyers, "id", "semi")
+    return tables.using(shipments=batch, sales_orders=its_orders, customers=its_customers)

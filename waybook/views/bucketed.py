@@ -5,8 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from waybook.errors import ViewExistsError
 from waybook.functions.names import quoted_path, unique_name
 from waybook.operators.frames import shuffle_partitions
-from waybook.operators.joins import with_salts
-from waybook.plans.listing import LISTING_COLUMNS, LISTING_INPUTS, customer_orders, shipments
+from waybook.operators.salting import with_salts
+from waybook.plans.listing import (
+    LISTING_COLUMNS,
+    LISTING_INPUTS,
+    customer_orders,
+    orders,
+    shipments,
+)
 from waybook.sources.files import absolute
 from waybook.sources.scratch import Output, output_path
 from waybook.sources.tables import Source, open_tables
@@ -35,7 +41,9 @@ def listing_from_buckets(
     folder = absolute(spark, output_path(spark, output, "buckets"))
     buckets = buckets or shuffle_partitions(spark)
 
-    sides = with_salts(shipments(tables), customer_orders(tables), ["order_id"])
+    sides = with_salts(
+        shipments(tables), customer_orders(tables), ["order_id"], right_like=orders(tables)
+    )
     stored = [unique_name("bucketed_shipments"), unique_name("bucketed_orders")]
     for table, rows in zip(stored, sides):
         shown = [column for column in LISTING_COLUMNS if column in rows.columns]
