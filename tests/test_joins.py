@@ -52,6 +52,12 @@ def test_salting_also_spreads_rows_that_do_not_come_from_files(spark, skewed, as
     assert largest_share(joined) < 0.4
 
 
+def test_without_hot_keys_a_grouped_side_is_not_shuffled_again(spark, as_if_large):
+    even = spark.range(ROWS).selectExpr("id % 5000 AS key")
+    grouped = spark.range(ROWS).selectExpr("id % 4000 AS key").groupBy("key").count()
+    assert executed_plan(salted_join(even, grouped, "key")).count("Exchange hash") == 2
+
+
 def test_salting_refuses_joins_that_would_show_the_copies(skewed):
     with pytest.raises(ValueError):
         salted_join(skewed, skewed, "key", "full")

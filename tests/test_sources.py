@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, assert_same_rows, bag, frame
 from waybook import Database, quality, reports, streaming, views
-from waybook.errors import MissingColumnError, StorageError
+from waybook.errors import MissingColumnError, MissingTableError, StorageError
 from waybook.sources import revised
 from waybook.sources.files import Journal
 from waybook.sources.revised import RevisedTable
@@ -30,6 +30,12 @@ def test_a_missing_column_is_named_with_its_table(spark, frames, job):
         job(spark, frames)
 
 
+def test_a_missing_table_is_named(spark, tmp_path):
+    for source in (tmp_path, Database("default"), {}):
+        with pytest.raises(MissingTableError, match="sales_orders"):
+            reports.high_cost_orders(spark, source)
+
+
 def test_a_stream_does_not_read_a_missing_column_as_nulls(spark, frames, tmp_path):
     for table in ("sales_orders", "shipments"):
         frames[table].drop("address").write.parquet(f"{tmp_path}/{table}.parquet")

@@ -13,6 +13,15 @@ from waybook.jobs import JOBS, Job
 from waybook.session import build_session
 from waybook.sources.tables import Database
 
+# Options that several jobs share. The others are explained by their job's description.
+OPTION_HELP = {
+    "output": "folder for the job's stored tables; give the same one again to go on from there",
+    "view_name": "leave the view published under this name",
+    "store": 'where the view is kept: "catalog" or a folder, instead of the session',
+    "every": 'keep running, with a batch this often, such as "1 minute"',
+    "max_files": "most files of each input in one batch",
+}
+
 
 def main(argv: list[str] | None = None) -> None:
     parser = build_parser()
@@ -65,7 +74,7 @@ def _parsing(option: inspect.Parameter) -> dict:
     kinds = typing.get_args(option.annotation) or (option.annotation,)
     several = typing.get_origin(option.annotation) is tuple
     shown = " ".join(map(str, option.default)) if several else option.default
-    described = {"help": None if shown is None else f"default: {shown}"}
+    described = {"help": OPTION_HELP.get(option.name) if shown is None else f"default: {shown}"}
     if bool in kinds:
         return described | {"action": argparse.BooleanOptionalAction}
     readers = {Decimal: amount, date: date.fromisoformat, int: int, float: float}

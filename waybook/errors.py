@@ -5,6 +5,10 @@ class WaybookError(Exception):
     """Base class of every error below."""
 
 
+class MissingTableError(WaybookError):
+    """The source has no table of a name that the job needs."""
+
+
 class MissingColumnError(WaybookError):
     """An input table lacks a column that the job needs."""
 

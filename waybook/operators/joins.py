@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waybook.operators.frames import broadcast_limit, size_in_bytes
-from waybook.operators.salting import with_key_as_salt, with_salts
+from waybook.operators.salting import find_hot_keys, with_salts
 from waybook.sources.scratch import checkpoint
 
 # A table this small is broadcast even in a session that has turned automatic broadcasts off.
@@ -24,23 +24,29 @@ def salted_join(
     left_like: DataFrame | None = None,
     right_like: DataFrame | None = None,
 ) -> DataFrame:
-    """Join with each hot key spread over many tasks, as `with_salts` describes.
+    """Join with each hot key spread over many tasks, or plainly if no key is hot.
 
-    Finding the hot keys takes a pass over the key columns. It is skipped if a side is small.
+    Finding the hot keys takes a pass over the key columns, which is skipped if a side is small. It
+    reads `left`, or `left_like` if that has the same keys and is cheaper. An inner join also counts
+    the keys of `right_like`, if given.
     """
     if how != "inner" and (how not in ("left", "semi", "anti") or right_like is not None):
         raise ValueError(f"this {how} join would show the rows that salting copies")
     keys = [on] if isinstance(on, str) else on
-    if is_small(left if left_like is None else left_like) or is_small(right):
+    left_like = left if left_like is None else left_like
+    if is_small(left_like) or is_small(right):
         return left.join(right, keys, how)
-    left, right = with_salts(left, right, keys, left_like, right_like)
+    hot = find_hot_keys(keys, left_like, right_like)
+    if not (hot.left or hot.right):
+        return left.join(right, keys, how)
+    left, right = with_salts(left, right, keys, hot)
     return left.join(right, [*keys, "salt"], how).drop("salt")
 
 
 def splittable_join(
     left: DataFrame, right: DataFrame, on: str | list[str], how: str = "inner"
 ) -> DataFrame:
-    """Join in a shape whose oversized partitions adaptive execution will split.
+    """Join so that adaptive execution can split hot partitions, for sides too costly to sample.
 
     Spark splits a skewed join only if both sides come straight from a shuffle and the next step
     does not reuse their partitioning. A side that was just grouped by the key, or a grouping by the
@@ -48,8 +54,10 @@ def splittable_join(
     the same, but the join shares its partitioning with no other step.
     """
     keys = [on] if isinstance(on, str) else on
-    left, right = with_key_as_salt(left, keys), with_key_as_salt(right, keys)
-    return left.join(right, [*keys, "salt"], how).drop("salt")
+    # The optimizer would see through a plain alias.
+    copy = F.greatest(keys[0], keys[0])
+    left, right = left.withColumn("key_copy", copy), right.withColumn("key_copy", copy)
+    return left.join(right, [*keys, "key_copy"], how).drop("key_copy")
 
 
 def narrowed_for_join(large: DataFrame, keys: DataFrame) -> DataFrame:

@@ -4,7 +4,8 @@ A window sorts each group in a single task. Here only ordinary groups go through
 Hot groups are range-partitioned into slices that are sorted side by side, and each slice then
 learns from a small table of slice totals what the slices before it held.
 
-Group keys must not be null. Finding the hot groups takes one more pass over them.
+Group keys must not be null. Hot groups are found in a sample of the keys, which takes one more
+pass. Both ways are exact, so it does not matter on which side a borderline group falls.
 """
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -14,6 +15,7 @@ from waybook.operators.frames import shuffle_partitions
 from waybook.sources.scratch import checkpoint
 
 HOT_GROUP_ROWS = 100_000
+SAMPLED_ROWS_PER_HOT_GROUP = 200
 
 # Bounds the list of hot keys. A group that misses the list has under 1/100,000 of the rows.
 MAX_HOT_GROUPS = 100_000
@@ -80,7 +82,9 @@ def _split_off_hot_groups(
     rows: DataFrame, group: list[str]
 ) -> tuple[DataFrame, DataFrame | None, DataFrame | None]:
     """The rows of ordinary groups, the rows of hot ones and the hot keys; None if none is hot."""
-    large = rows.groupBy(group).count().where(F.col("count") > HOT_GROUP_ROWS)
+    share = SAMPLED_ROWS_PER_HOT_GROUP / max(HOT_GROUP_ROWS, SAMPLED_ROWS_PER_HOT_GROUP)
+    sampled = rows.select(group).sample(share, seed=0)
+    large = sampled.groupBy(group).count().where(F.col("count") > HOT_GROUP_ROWS * share)
     keys = large.orderBy(F.desc("count")).limit(MAX_HOT_GROUPS).select(group).toArrow()
     if keys.num_rows == 0:
         return rows, None, None

@@ -1,6 +1,7 @@
 """Finding the hot keys of a join, and giving both sides a `salt` that splits them."""
 
 import math
+from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
@@ -13,62 +14,56 @@ from waybook.operators.frames import shuffle_partitions, size_in_bytes, stack
 HOT_KEY_PARTITIONS = 0.25
 SALTS_PER_PARTITION = 16
 
-# Keys with under one row in this many are left to adaptive execution, which bounds the hot ones.
-MAX_HOT_KEYS = 1000
-
 # Hot keys are found in about this much of the key columns, or in this share of very large ones.
 SAMPLE_BYTES = 256 << 10
 MIN_SAMPLE_SHARE = 1e-3
 
+# This bounds the list of hot keys. Any beyond it are joined unsalted, and just as exactly.
+MAX_HOT_KEYS = 1000
 
-def with_salts(
-    left: DataFrame,
-    right: DataFrame,
-    keys: list[str],
-    left_like: DataFrame | None = None,
-    right_like: DataFrame | None = None,
-) -> tuple[DataFrame, DataFrame]:
-    """Both sides with a column `salt`. Joining on it as well as on `keys` gives the same matches.
-
-    A hot key's rows are dealt out over many salts on the side that has more of them, and copied to
-    all those salts on the other. Keys are counted in a sample of `left`, or of `left_like` if that
-    has the same keys and is cheaper to read. Those of `right` count only if `right_like` is given.
-    """
-    measured = [left if left_like is None else left_like, right_like]
-    # Equal keys have equal hashes only if they also have the same types.
-    if left.select(keys).dtypes == right.select(keys).dtypes:
-        on_left, on_right = _hot_keys([side.select(keys) for side in measured if side is not None])
-        if on_left or on_right:
-            return _salted(left, keys, on_left, on_right), _salted(right, keys, on_right, on_left)
-    return with_key_as_salt(left, keys), with_key_as_salt(right, keys)
 
+class HotKeys(NamedTuple):
+    """How many salts each hot key gets, by its hash, under the side that has most of its rows."""
 
-def with_key_as_salt(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """A salt that splits nothing. The optimizer would see through a plain alias of the key."""
-    return rows.withColumn("salt", F.greatest(keys[0], keys[0]))
+    left: dict[int, int]
+    right: dict[int, int]
 
 
-def _hot_keys(sides: list[DataFrame]) -> tuple[dict[int, int], dict[int, int]]:
-    """For each side, the number of salts by hash of its hot keys. A poor guess only costs time."""
+def find_hot_keys(keys: list[str], left: DataFrame, right: DataFrame | None = None) -> HotKeys:
+    """Count the keys in a sample. That steers only the layout, so a poor guess loses no rows."""
+    sides = [side.select(keys) for side in (left, right) if side is not None]
     share = SAMPLE_BYTES / (sum(map(size_in_bytes, sides)) + 1)
     sample = stack(
         side.sample(min(1.0, max(share, MIN_SAMPLE_SHARE)), seed=0).select(
-            F.xxhash64(*side.columns).alias("key_hash"), F.lit(number).alias("side")
+            F.xxhash64(*keys).alias("key_hash"), F.lit(is_right).alias("is_right")
         )
-        for number, side in enumerate(sides)
+        for side, is_right in zip(sides, (False, True))
     )
     # The rollup adds the total, which has the most rows and a null hash, and so comes first.
-    counted = sample.rollup("key_hash").agg(F.count("*").alias("rows"), F.sum("side"))
-    commonest = counted.orderBy(F.desc("rows"), "key_hash").take(1 + MAX_HOT_KEYS)
-    partitions = shuffle_partitions(sample.sparkSession)
+    counted = sample.rollup("key_hash").agg(F.count("*").alias("rows"), F.count_if("is_right"))
+    commonest = counted.where("rows > 2").orderBy(F.desc("rows"), "key_hash").take(1 + MAX_HOT_KEYS)
+    partitions = shuffle_partitions(left.sparkSession)
 
-    on_left, on_right = {}, {}
+    hot = HotKeys({}, {})
     for key_hash, rows, right_rows in commonest[1:]:
-        key_share = rows / commonest[0].rows
-        if key_share >= max(HOT_KEY_PARTITIONS / partitions, 1 / MAX_HOT_KEYS):
-            hot = on_right if 2 * right_rows > rows else on_left
-            hot[key_hash] = math.ceil(key_share * partitions * SALTS_PER_PARTITION)
-    return on_left, on_right
+        partitions_filled = partitions * rows / commonest[0].rows
+        if partitions_filled >= HOT_KEY_PARTITIONS:
+            side = hot.right if 2 * right_rows > rows else hot.left
+            side[key_hash] = math.ceil(partitions_filled * SALTS_PER_PARTITION)
+    return hot
+
+
+def with_salts(
+    left: DataFrame, right: DataFrame, keys: list[str], hot: HotKeys
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides with a column `salt`. Joining on it as well as on `keys` gives the same matches.
+
+    A hot key's rows are dealt out over its salts on one side, and copied to them all on the other.
+    """
+    if left.select(keys).dtypes != right.select(keys).dtypes:
+        # Equal keys of different types have different hashes, so the sides would disagree.
+        hot = HotKeys({}, {})
+    return _salted(left, keys, hot.left, hot.right), _salted(right, keys, hot.right, hot.left)
 
 
 def _salted(rows: DataFrame, keys: list[str], dealt_out: dict, copied: dict) -> DataFrame:

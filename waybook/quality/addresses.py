@@ -54,8 +54,9 @@ def standardize(rows: DataFrame) -> DataFrame:
         .when(F.isnotnull("right_street") | F.isnotnull("right_code"), "corrected")
         .otherwise("ok")
     )
-    checked = splittable_join(parsed, _street_corrections(parsed), [*DOOR, "street"], "left")
-    checked = splittable_join(checked, _code_corrections(parsed), ["place", "postal_code"], "left")
+    streets, codes = _street_corrections(parsed), broadcast_if_few(_code_corrections(parsed))
+    checked = salted_join(parsed, streets, [*DOOR, "street"], "left")
+    checked = splittable_join(checked, codes, ["place", "postal_code"], "left")
     standard = checked.withColumns(
         {
             "status": status,

@@ -53,6 +53,7 @@ def _order_totals(reached: DataFrame, order_rows: DataFrame, threshold: Amount)
     # An order has at most one row per locality here, so the window is small.
     by_province = Window.partitionBy("order_id").orderBy("province")
     place_no, first_of_province = F.row_number().over(by_province), F.rank().over(by_province)
+    # The highest of `LEVELS` at which this row is the order's first in its group.
     first_up_to = F.when(place_no == 1, 2).when(place_no == first_of_province, 1).otherwise(0)
     per_place = (
         reached.withColumn("first_up_to", first_up_to)

@@ -10,7 +10,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from waybook.errors import InvalidViewError, MissingColumnError
+from waybook.errors import InvalidViewError, MissingColumnError, MissingTableError
 from waybook.functions.names import quoted, quoted_path
 from waybook.sources.files import absolute
 
@@ -79,10 +79,13 @@ class Frames:
     frames: Mapping[str, DataFrame]
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
+        if table not in self.frames:
+            raise MissingTableError(f"no DataFrame was given for the table {table}")
         return self.frames[table]
 
     def stream(self, spark: SparkSession, table: str, options: dict[str, str]) -> DataFrame:
-        return self.frames[table]
+        """The caller gives a streaming DataFrame, with its own options, for a table that moves."""
+        return self.read(spark, table)
 
     def lasting_name(self, spark: SparkSession, table: str) -> str:
         raise InvalidViewError(f"{table} is a DataFrame, which no later session could find")
@@ -132,7 +135,13 @@ def open_tables(spark: SparkSession, source: Source, *needed: str) -> Tables:
         columns.setdefault(table, []).append(column)
 
     def open_one(table: str) -> DataFrame:
-        return require_columns(source.read(spark, table), table, columns[table])
+        try:
+            frame = source.read(spark, table)
+        except AnalysisException as error:
+            if error.getCondition() in ("PATH_NOT_FOUND", "TABLE_OR_VIEW_NOT_FOUND"):
+                raise MissingTableError(f"{source} has no table {table}") from error
+            raise
+        return require_columns(frame, table, columns[table])
 
     # Opening a Parquet table runs a small job to find its schema; these can overlap.
     with ThreadPoolExecutor(len(columns)) as pool:

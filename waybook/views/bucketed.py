@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from waybook.errors import ViewExistsError
 from waybook.functions.names import quoted_path, unique_name
 from waybook.operators.frames import shuffle_partitions
-from waybook.operators.salting import with_salts
+from waybook.operators.salting import find_hot_keys, with_salts
 from waybook.plans.listing import (
     LISTING_COLUMNS,
     LISTING_INPUTS,
@@ -41,9 +41,8 @@ def listing_from_buckets(
     folder = absolute(spark, output_path(spark, output, "buckets"))
     buckets = buckets or shuffle_partitions(spark)
 
-    sides = with_salts(
-        shipments(tables), customer_orders(tables), ["order_id"], right_like=orders(tables)
-    )
+    hot = find_hot_keys(["order_id"], shipments(tables), orders(tables))
+    sides = with_salts(shipments(tables), customer_orders(tables), ["order_id"], hot)
     stored = [unique_name("bucketed_shipments"), unique_name("bucketed_orders")]
     for table, rows in zip(stored, sides):
         shown = [column for column in LISTING_COLUMNS if column in rows.columns]
