@@ -3,8 +3,10 @@ from decimal import Decimal
 
 import pytest
 
-from tests.support import bag
+from tests.support import assert_matches_sql, bag
+from waybook import views
 from waybook.cli import build_parser, run
+from waybook.errors import ViewNotFoundError
 from waybook.jobs import JOBS
 
 
@@ -23,6 +25,21 @@ def test_the_result_is_printed_unless_it_is_saved(spark, odd, capsys):
     assert "Díaz" in printed and "Núñez" not in printed
 
 
+def test_view_statements_run_one_at_a_time(spark, odd, tmp_path):
+    def statement(text: str) -> None:
+        run(spark, parse(f"view {text} --source {odd} --store {tmp_path}/views"))
+
+    statement("create listing")
+    statement(f"select listing --above 20000 --save {tmp_path}/before")
+    statement("alter listing")
+    statement(f"select listing --save {tmp_path}/after")
+    statement("drop listing")
+    with pytest.raises(ViewNotFoundError):
+        statement("select listing")
+    assert_matches_sql(views.high_cost_shipments, spark.read.parquet(f"{tmp_path}/before"), odd)
+    assert_matches_sql(views.shipment_listing_geo, spark.read.parquet(f"{tmp_path}/after"), odd)
+
+
 def test_options_are_read_as_their_annotated_types():
     batches = "--batch-ends 2025-01-01 2025-02-01 --no-final"
     load = parse(f"listing_incremental_load --source in {batches}")

@@ -1,4 +1,4 @@
-"""The command line: one subcommand per job, with the job's keyword arguments as its options."""
+"""The command line: one subcommand per job, and `view` for single statements on a lasting view."""
 
 import argparse
 import inspect
@@ -6,12 +6,13 @@ import typing
 from datetime import date
 from decimal import Decimal, InvalidOperation
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from waybook.errors import WaybookError
 from waybook.jobs import JOBS, Job
 from waybook.session import build_session
-from waybook.sources.tables import Database
+from waybook.sources.tables import Database, Source
+from waybook.views.shipment_view import ShipmentView
 
 # Options that several jobs share. The others are explained by their job's description.
 OPTION_HELP = {
@@ -36,28 +37,52 @@ def main(argv: list[str] | None = None) -> None:
 
 
 def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    job = JOBS[arguments.job]
     source = arguments.source or Database(arguments.database)
-    result = job(spark, source, **{o.name: getattr(arguments, o.name) for o in _options(job)})
+    if arguments.job == "view":
+        result = _run_statement(spark, source, arguments)
+    else:
+        job = JOBS[arguments.job]
+        result = job(spark, source, **{o.name: getattr(arguments, o.name) for o in _options(job)})
+    if result is None:
+        return
     if arguments.save:
         result.write.parquet(arguments.save)
     else:
         result.show(arguments.show, truncate=60)
 
 
+def _run_statement(
+    spark: SparkSession, source: Source, arguments: argparse.Namespace
+) -> DataFrame | None:
+    view = ShipmentView(spark, source, arguments.view_name, arguments.store)
+    if arguments.statement == "select":
+        return view.read() if arguments.above is None else view.high_cost(arguments.above)
+    statements = {"create": view.create, "alter": view.alter, "drop": view.drop}
+    statements[arguments.statement]()
+    return None
+
+
 def build_parser() -> argparse.ArgumentParser:
+    common = argparse.ArgumentParser(add_help=False)
+    source = common.add_mutually_exclusive_group(required=True)
+    source.add_argument("--source", metavar="FOLDER", help="folder with <table>.parquet inputs")
+    source.add_argument("--database", help="catalog database with the input tables")
+    common.add_argument("--master", help="Spark master, unless spark-submit names one")
+    common.add_argument("--save", metavar="FOLDER", help="write the result to this new folder")
+    common.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")
+
     parser = argparse.ArgumentParser(prog="waybook", description="Shipment reporting on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
+    view = commands.add_parser("view", parents=[common], help="Run one statement on the view.")
+    view.add_argument("statement", choices=["create", "select", "alter", "drop"])
+    view.add_argument("view_name")
+    view.add_argument("--store", required=True, help='where it is kept: "catalog" or a folder')
+    view.add_argument("--above", type=amount, help="select only the rows that cost more")
+
     for name, job in JOBS.items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0]
-        command = commands.add_parser(name, help=summary, description=description)
-        source = command.add_mutually_exclusive_group(required=True)
-        source.add_argument("--source", metavar="FOLDER", help="folder with <table>.parquet inputs")
-        source.add_argument("--database", help="catalog database with the input tables")
-        command.add_argument("--master", help="Spark master, unless spark-submit names one")
-        command.add_argument("--save", metavar="FOLDER", help="write the result to this new folder")
-        command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")
+        command = commands.add_parser(name, parents=[common], help=summary, description=description)
         job_options = command.add_argument_group("options of this job")
         for option in _options(job):
             flag = "--" + option.name.replace("_", "-")

@@ -31,8 +31,8 @@ def missing_province_prediction(
     """Predict the province from the address, to place shipments that the altered view loses.
 
     Shipments with one known province that left before `train_before` are learnt from; all others
-    with an address are returned. Its street, door and postal code each vote for the provinces they
-    were seen in, in proportion. An address without a known clue gets the commonest province.
+    with an address are returned. Its street, door and postal code each point to the province they
+    were seen in most, and the surest of the three decides. Without any, the commonest one is named.
     """
     tables = open_tables(spark, source, *SHIPMENT_INPUTS, *GEOGRAPHY_INPUTS)
     addressed = shipments(tables).where("address IS NOT NULL")
@@ -42,27 +42,23 @@ def missing_province_prediction(
     examples = rows.where(training)
     commonest = examples.groupBy("province_id").count().orderBy(F.desc("count"), "province_id")
     fallback = commonest.select("province_id").limit(1).scalar()
-    # A clue has at most one entry per province.
+    # One imagined miss per clue leaves more doubt about those that were rarely seen.
     model = (
         _with_clues(examples.groupBy("address", "province_id").count())
-        .groupBy("kind", "clue", "province_id")
+        .groupBy("clue", "kind", "province_id")
         .agg(F.sum("count").alias("seen"))
-        .groupBy("kind", "clue")
+        .groupBy("clue", "kind")
         .agg(
-            F.collect_list(F.struct("province_id", "seen")).alias("places"),
-            F.sum("seen").alias("total"),
+            F.expr("min(struct(-seen, province_id)).province_id AS province_id"),
+            F.expr("1 - max(seen) / (sum(seen) + 1) AS doubt"),
         )
     )
 
     asked = rows.where(~training.eqNullSafe(True))
-    # Votes are whole numbers so that their sum, and with it a tie, does not depend on row order.
     predictions = (
-        splittable_join(_with_clues(asked.select("address").distinct()), model, ["kind", "clue"])
-        .selectExpr("address", "total", "inline(places)")
-        .groupBy("address", "province_id")
-        .agg(F.expr("sum(floor(1e6 * seen / (total + 1))) AS votes"))
+        splittable_join(_with_clues(asked.select("address").distinct()), model, ["clue", "kind"])
         .groupBy("address")
-        .agg(F.expr("min(struct(-votes, province_id)).province_id AS elected"))
+        .agg(F.expr("min(struct(doubt, province_id)).province_id AS elected"))
     )
     return salted_join(asked, predictions, "address", "left", left_like=addressed).select(
         "order_id",

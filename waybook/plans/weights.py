@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waybook.functions.money import HIGH_COST, Amount, is_high_cost
-from waybook.operators.joins import broadcast_if_small, salted_join, splittable_join
+from waybook.operators.joins import broadcast_if_small, salted_join
 from waybook.plans.listing import (
     customers,
     localities,
@@ -32,7 +32,7 @@ def listed_orders(tables: Tables, *further: str) -> DataFrame:
 def shipped_orders(tables: Tables) -> DataFrame:
     """The order rows that appear in the listing, with `weight` as their number of rows there."""
     counts = shipments(tables).groupBy("order_id").count()
-    shipped = splittable_join(listed_orders(tables), counts, "order_id")
+    shipped = salted_join(listed_orders(tables), counts, "order_id", left_like=orders(tables))
     return shipped.selectExpr("order_id", "customer_id", "cost", "weight * count AS weight")
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from waybook.functions.money import COST_SUM_TYPE, HIGH_COST, Amount, even_share, is_high_cost
 from waybook.operators.frames import stack
-from waybook.operators.joins import broadcast_if_few, splittable_join
+from waybook.operators.joins import broadcast_if_few, salted_join, splittable_join
 from waybook.operators.ordering import number_within
 from waybook.operators.percentiles import exact_percentile
 from waybook.plans.listing import (
@@ -66,7 +66,7 @@ def customer_shipping_summary(
         )
     )
     return (
-        splittable_join(customer_orders, shipped, "order_id")
+        salted_join(customer_orders, shipped, "order_id", left_like=orders(tables))
         .groupBy("customer_id")
         .agg(
             F.expr("sum(shipments * weight)").alias("listing_rows"),

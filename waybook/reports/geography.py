@@ -114,18 +114,20 @@ def top_orders_per_province(spark: SparkSession, source: Source, top: int = 10)
 def orders_split_across_provinces(spark: SparkSession, source: Source) -> DataFrame:
     """Find the orders that were shipped to several provinces, and so count in several reports."""
     tables = open_tables(spark, source, *GEO_LISTING_INPUTS)
-    # An order's two sets cannot outgrow the provinces and localities tables.
+    # After the count, neither an order's window nor its sets can outgrow the localities table.
+    order = Window.partitionBy("order_id")
     split = (
         with_geography(shipments(tables), tables)
         .groupBy("order_id", "locality_id", "province_id")
         .count()
+        .withColumn("is_split", F.min("province_id").over(order) < F.max("province_id").over(order))
+        .where("is_split")
         .groupBy("order_id")
         .agg(
             F.sort_array(F.collect_set("province_id")).alias("province_ids"),
-            F.size(F.collect_set("locality_id")).cast("bigint").alias("locality_count"),
+            F.count_distinct("locality_id").alias("locality_count"),
             F.sum("count").alias("shipments"),
         )
-        .where("size(province_ids) > 1")
     )
     return split.join(order_weights(tables), "order_id").selectExpr(
         "order_id", "province_ids", "locality_count", "shipments * weight AS listing_rows", "cost"
