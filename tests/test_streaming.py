@@ -1,5 +1,7 @@
 import threading
 import time
+from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -30,37 +32,57 @@ MOVING_TABLES = {
     streaming.stream_high_cost_listing_upsert: ["order_changes"],
 }
 
-every_stream = pytest.mark.parametrize("job", MOVING_TABLES)
 
+def read_all(folder: Path) -> dict[str, pa.Table]:
+    return {name: pq.read_table(folder / f"{name}.parquet") for name in SCHEMAS}
 
-@every_stream
-def test_the_result_is_right_after_each_restart_whatever_the_arrival_order(spark, tmp_path, job):
-    tables = {name: pq.read_table(sample_data("sf0.001") / f"{name}.parquet") for name in SCHEMAS}
-    moving = {name: tables.pop(name) for name in MOVING_TABLES[job]}
-    source = deliver(tmp_path / "in", **tables)
 
-    def deliver_third(number: int) -> None:
-        for name, rows in moving.items():
-            shuffled = np.random.default_rng(5).permutation(len(rows))
-            deliver(source, **{name: rows.take(shuffled[number::3])})
+def for_every_stream(check, folder: Path) -> None:
+    """Run `check(job, its own folder)` for all streams at once, since small ones mostly wait."""
 
-    deliver_third(0)
-    assert_matches_sql(job, job(spark, source, tmp_path), source)
-    # The first third comes again, as from a sender that repeats itself.
-    for number in (1, 2, 0):
-        deliver_third(number)
-    assert_matches_sql(job, job(spark, source, tmp_path, max_files=1), source)
+    def check_one(job) -> None:
+        try:
+            check(job, folder / job.__name__)
+        except Exception as error:
+            error.add_note(f"in {job.__name__}")
+            raise
+
+    with ThreadPoolExecutor(len(MOVING_TABLES)) as pool:
+        list(pool.map(check_one, MOVING_TABLES))
+
+
+def test_the_result_is_right_after_each_restart_whatever_the_arrival_order(spark, tmp_path):
+    def check(job, folder):
+        tables = read_all(sample_data("sf0.001"))
+        moving = {name: tables.pop(name) for name in MOVING_TABLES[job]}
+        source = deliver(folder / "in", **tables)
+
+        def deliver_third(number: int) -> None:
+            for name, rows in moving.items():
+                shuffled = np.random.default_rng(5).permutation(len(rows))
+                deliver(source, **{name: rows.take(shuffled[number::3])})
+
+        deliver_third(0)
+        assert_matches_sql(job, job(spark, source, folder), source)
+        # The first third comes again, as from a sender that repeats itself.
+        for number in (1, 2, 0):
+            deliver_third(number)
+        assert_matches_sql(job, job(spark, source, folder, max_files=1), source)
 
+    for_every_stream(check, tmp_path)
 
-@every_stream
-def test_a_stored_batch_that_spark_repeats_is_not_doubled(spark, odd, tmp_path, job):
-    job(spark, odd, tmp_path)
-    # This is how the checkpoint looks after a crash between storing a batch and noting it as done.
-    notes = list(tmp_path.glob("*/checkpoint/commits/*"))
-    assert notes
-    for note in notes:
-        note.unlink()
-    assert_matches_sql(job, job(spark, odd, tmp_path), odd)
+
+def test_a_stored_batch_that_spark_repeats_is_not_doubled(spark, odd, tmp_path):
+    def check(job, folder):
+        job(spark, odd, folder)
+        # A crash between storing a batch and noting it as done leaves the checkpoint like this.
+        notes = list(folder.glob("*/checkpoint/commits/*"))
+        assert notes
+        for note in notes:
+            note.unlink()
+        assert_matches_sql(job, job(spark, odd, folder), odd)
+
+    for_every_stream(check, tmp_path)
 
 
 @pytest.mark.parametrize(
@@ -86,28 +108,32 @@ def test_a_crash_within_a_batch_loses_nothing(spark, tmp_path, job, write):
     assert_matches_sql(job, job(spark, source, tmp_path), source)
 
 
-@every_stream
-def test_a_stream_can_start_before_anything_has_arrived(spark, tmp_path, job):
-    tables = dict(odd_rows.TABLES)
-    moving = {name: tables.pop(name) for name in MOVING_TABLES[job]}
-    source = deliver(tmp_path / "in", **tables)
-    for name in moving:
-        (source / f"{name}.parquet").mkdir()
-    job(spark, source, tmp_path).collect()
-    assert_matches_sql(job, job(spark, deliver(source, **moving), tmp_path), source)
+def test_a_stream_can_start_before_anything_has_arrived(spark, tmp_path):
+    def check(job, folder):
+        tables = dict(odd_rows.TABLES)
+        moving = {name: tables.pop(name) for name in MOVING_TABLES[job]}
+        source = deliver(folder / "in", **tables)
+        for name in moving:
+            (source / f"{name}.parquet").mkdir()
+        job(spark, source, folder).collect()
+        assert_matches_sql(job, job(spark, deliver(source, **moving), folder), source)
 
+    for_every_stream(check, tmp_path)
+
+
+def test_a_small_batch_against_large_tables(spark, sample, tmp_path):
+    def check(job, folder):
+        tables = read_all(sample)
+        source = deliver(folder / "in", **tables)
+        job(spark, source, folder)
+        late = {name: tables[name].slice(1000, 60) for name in MOVING_TABLES[job]}
+        if "order_changes" in late:
+            new_ids = pa.array(range(10**9, 10**9 + 60))
+            late["order_changes"] = late["order_changes"].set_column(0, "change_id", new_ids)
+        assert_matches_sql(job, job(spark, deliver(source, **late), folder), source)
 
-@every_stream
-def test_a_small_batch_against_large_tables(spark, sample, tmp_path, job):
-    tables = {name: pq.read_table(sample / f"{name}.parquet") for name in SCHEMAS}
-    source = deliver(tmp_path / "in", **tables)
-    job(spark, source, tmp_path)
-    late = {name: tables[name].slice(1000, 60) for name in MOVING_TABLES[job]}
-    if "order_changes" in late:
-        new_ids = pa.array(range(10**9, 10**9 + 60))
-        late["order_changes"] = late["order_changes"].set_column(0, "change_id", new_ids)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
-        assert_matches_sql(job, job(spark, deliver(source, **late), tmp_path), source)
+        for_every_stream(check, tmp_path)
 
 
 def test_a_stream_that_lost_its_checkpoint_refuses_to_go_on(spark, odd, tmp_path):
