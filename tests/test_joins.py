@@ -58,6 +58,16 @@ def test_without_hot_keys_a_grouped_side_is_not_shuffled_again(spark, as_if_larg
     assert executed_plan(salted_join(even, grouped, "key")).count("Exchange hash") == 2
 
 
+def test_a_side_that_was_judged_small_stays_broadcast(spark, skewed):
+    grouped = spark.range(20).selectExpr("id % 10 AS key").groupBy("key").count()
+    second_thoughts = {
+        "spark.sql.autoBroadcastJoinThreshold": "1k",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "1",
+    }
+    with settings(spark, second_thoughts):
+        assert "BroadcastHashJoin" in executed_plan(salted_join(skewed, grouped, "key"))
+
+
 def test_salting_refuses_joins_that_would_show_the_copies(skewed):
     with pytest.raises(ValueError):
         salted_join(skewed, skewed, "key", "full")

@@ -34,8 +34,11 @@ def salted_join(
         raise ValueError(f"this {how} join would show the rows that salting copies")
     keys = [on] if isinstance(on, str) else on
     left_like = left if left_like is None else left_like
-    if is_small(left_like) or is_small(right):
+    if is_small(left_like):
         return left.join(right, keys, how)
+    if is_small(right):
+        # Without the hint, adaptive execution may still turn this into an unsalted shuffle.
+        return left.join(F.broadcast(right), keys, how)
     hot = find_hot_keys(keys, left_like, right_like)
     if not (hot.left or hot.right):
         return left.join(right, keys, how)

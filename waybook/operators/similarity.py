@@ -11,7 +11,7 @@ import itertools
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waybook.operators.frames import spread_out
+from waybook.operators.frames import shuffle_partitions, spread_out
 from waybook.operators.joins import salted_join, splittable_join
 from waybook.sources.scratch import checkpoint
 
@@ -69,7 +69,10 @@ def _search(rows: DataFrame, block: list[str], is_close: Column) -> DataFrame:
     )
     text_pairs = close_texts.unionByName(texts.withColumn("other_text", F.col("text")))
     half_resolved = splittable_join(rows, text_pairs, [*block, "text"])
-    resolved = splittable_join(half_resolved, _as_other(rows), [*block, "other_text"])
+    # This join gives far more rows than it takes, so its partitions must not be merged as small.
+    other_key = [*block, "other_text"]
+    half_resolved = half_resolved.repartition(shuffle_partitions(rows.sparkSession), *other_key)
+    resolved = half_resolved.hint("merge").join(_as_other(rows), other_key)
     return resolved.where("id <> other_id")
 
 
