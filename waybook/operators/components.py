@@ -25,9 +25,12 @@ def connected_components(links: DataFrame, links_per_merge: int = LINKS_PER_MERG
     """
     links = links.toDF("a", "b").where("a <> b")
     links = links.selectExpr("bigint(greatest(a, b)) AS node", "bigint(least(a, b)) AS parent")
+    links = checkpoint(links)
+    # Links never grow in number. The more of them a task holds, the more passes it saves.
+    tasks = 1 + links.count() // links_per_merge
     while True:
-        links = checkpoint(_merge_within_tasks(links.distinct(), links_per_merge))
-        if _is_settled(links):
+        links = checkpoint(_merge_within_tasks(links.distinct().coalesce(tasks), links_per_merge))
+        if tasks == 1 or _is_settled(links):
             return links.withColumnRenamed("parent", "component")
         links = _small_star(_large_star(links))
 
