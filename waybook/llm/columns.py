@@ -45,11 +45,13 @@ def count_leading(array: Column, holds: Callable[[Column], Column]) -> Column:
     return F.aggregate(_halving_steps(array), F.lit(0), advance)
 
 
-def running_sums(numbers: Column) -> Column:
-    """The inclusive prefix sums of an integer array, in n log n steps."""
+def running(numbers: Column, merge: Callable[[Column, Column], Column]) -> Column:
+    """The running sums or maxima, by `merge`, of an array of natural numbers, in n log n steps."""
 
-    def widen(sums: Column, step: Column) -> Column:
-        return F.transform(sums, lambda x, i: x + F.coalesce(F.get(sums, i - step), F.lit(0)))
+    def widen(totals: Column, step: Column) -> Column:
+        return F.transform(
+            totals, lambda own, i: merge(own, F.coalesce(F.get(totals, i - step), F.lit(0)))
+        )
 
     return let(numbers.cast("ARRAY<INT>"), lambda xs: F.aggregate(_halving_steps(xs), xs, widen))
 

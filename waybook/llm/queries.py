@@ -6,10 +6,15 @@ Each job takes a session and a folder that holds `<table>.parquet` for the table
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from waybook.llm.decontamination import find_leaks
+from waybook.llm.language import fit_languages, identify_languages
+from waybook.llm.lm_scoring import fit_maxent, score_texts
 from waybook.llm.mixing import plan_mix
+from waybook.llm.near_duplicates import near_duplicate_groups
+from waybook.llm.personal_data import FORMS, find_personal_data
 from waybook.llm.token_files import read_tokens, write_tokens
 from waybook.llm.url_filter import judge_urls
 from waybook.llm.warc_reader import read_warc
@@ -87,9 +92,70 @@ def page_archive(spark: SparkSession, folder: str, output: Output = None) -> Dat
     )
 
 
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predict each document's language, with a fifth of them held out of the training."""
+    docs = read_table(spark, folder, "documents", "doc_id", "text", "lang")
+    held_out = _held_out(5)
+    labelled = identify_languages(docs, fit_languages(docs.where(~held_out)))
+    switches = F.greatest(F.size("segments") - 1, F.lit(0)).alias("n_switches")
+    return labelled.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", switches)
+
+
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Score each document with a language model that has learned from nine tenths of them."""
+    docs = read_table(spark, folder, "documents", "doc_id", "text")
+    held_out = _held_out(10)
+    scored = score_texts(docs, fit_maxent(docs.where(~held_out)))
+    return scored.select("doc_id", held_out.alias("held_out"), *scored.columns[1:])
+
+
+def duplicate_groups(spark: SparkSession, folder: str, threshold: float = 0.85) -> DataFrame:
+    """Group the documents whose five-word shingles are alike, and mark the first of each group."""
+    docs = read_table(spark, folder, "documents", "doc_id", "text")
+    return near_duplicate_groups(docs, threshold)
+
+
+def personal_data_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Count and list each document's personal data, with a digest of what was found by form."""
+    found = find_personal_data(read_table(spark, folder, "documents", "doc_id", "text"))
+    by_form = F.filter("spans", lambda span: span["by_form"])
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(by_form, lambda span: span["kind"] == kind)).cast("bigint")
+
+    def listed(spans: Column | str) -> Column:
+        each = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(each, ",")
+
+    return found.select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in FORMS),
+        F.sha2(listed(by_form), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+    )
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Mark the documents that hold a benchmark item, with the items and the closest match."""
+    docs = read_table(spark, folder, "documents", "doc_id", "text")
+    benchmark = read_table(spark, folder, "benchmark", "item_id", "text")
+    return find_leaks(docs, benchmark).selectExpr(
+        "doc_id",
+        "contaminated",
+        "bigint(size(leaks)) AS n_items",
+        "nvl(array_max(leaks.similarity), 0) AS similarity",
+        "array_join(leaks.item_id, ',') AS items",
+    )
+
+
 def url_verdicts(
     spark: SparkSession, folder: str, rules: tuple[tuple[str, str, str], ...] = URL_RULES
 ) -> DataFrame:
     """Judge each page's url by the longest rule that fits it. Urls that none fits are allowed."""
     listed = spark.createDataFrame(list(rules), "host STRING, path STRING, verdict STRING")
     return judge_urls(read_table(spark, folder, "pages", "page_id", "url"), listed)
+
+
+def _held_out(folds: int) -> Column:
+    """Whether the document is in the one of `folds` folds that training never sees."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(0)
