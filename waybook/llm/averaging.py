@@ -1,5 +1,6 @@
 """Adding up one fixed-size array per task, which is how the models here learn in parallel."""
 
+import itertools
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -33,7 +34,8 @@ def _reduce(rows: DataFrame, contribute: Contribution, shape: tuple, average: bo
     """Reduce block by block on the executors, so that only one array's worth is ever collected."""
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        array, examples = contribute(batches)
+        first = next(batches, None)
+        array, examples = contribute(itertools.chain([first], batches)) if first else (None, 0)
         if examples:
             blocks = np.split(array.ravel(), range(BLOCK_VALUES, array.size, BLOCK_VALUES))
             for block, values in enumerate(blocks):

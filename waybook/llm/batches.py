@@ -31,10 +31,10 @@ def cuts(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     return map(slice, firsts, [*firsts[1:], len(sizes)])
 
 
-def pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about `PIECE_BYTES` of `text`. No text is ever cut."""
+def pieces(batches: Iterable[pa.RecordBatch], size: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about `size` bytes of `text`. No text is ever cut."""
     for batch in batches:
-        for rows in cuts(pc.binary_length(batch["text"]).to_numpy(), PIECE_BYTES):
+        for rows in cuts(pc.binary_length(batch["text"]).to_numpy(), size):
             yield batch[rows]
 
 
@@ -80,7 +80,7 @@ class Words(NamedTuple):
     def respelled(self, vocabulary: pa.Array) -> "Words":
         """The same words in other spellings, without those that have become empty."""
         is_empty = pc.binary_length(vocabulary).to_numpy() == 0
-        gone = np.flatnonzero(is_empty[self.ids])
+        gone = np.flatnonzero(is_empty.take(self.ids))
         offsets = self.offsets - np.searchsorted(gone, self.offsets)
         return self._make((vocabulary, np.delete(self.ids, gone), offsets))
 
@@ -102,3 +102,12 @@ def hash_strings(strings: pa.Array) -> np.ndarray:
 def places_in(strings: pa.Array, listed: pa.Array) -> np.ndarray:
     """Each string's index in `listed`, or `len(listed)` if it is not there."""
     return pc.index_in(strings, value_set=listed).fill_null(len(listed)).to_numpy()
+
+
+def without(vocabulary: pa.Array, unwanted: str) -> pa.Array:
+    """Remove all matches of `unwanted`, which matches full stops and commas but no letters."""
+    trimmed = pc.ascii_rtrim(vocabulary, ".,")
+    # Few words are left for the regular expression, which costs several times more.
+    is_odd = pc.invert(pc.utf8_is_alpha(trimmed))
+    cleaned = pc.replace_substring_regex(trimmed.filter(is_odd), unwanted, "")
+    return pc.replace_with_mask(trimmed, is_odd, cleaned)

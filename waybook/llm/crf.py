@@ -19,9 +19,12 @@ LONGEST_AFFIX = 4
 # Mixed into a feature's hash, so that a prefix, a suffix and an n-gram of the same letters differ.
 _PREFIX, _SUFFIX = 1, 2
 
+# No label of a word scores further below its best one, which keeps clear of subnormal numbers.
+_SCORE_RANGE = 40
+
 
 class Features(NamedTuple):
-    """Word `words[i]` of a vocabulary of `size` words has the feature in parameter row `rows[i]`."""
+    """Word `words[i]` of `size` words has the feature in parameter row `rows[i]`."""
 
     words: np.ndarray
     rows: np.ndarray
@@ -58,52 +61,51 @@ def features_of(vocabulary: pa.Array, lexicons: list[pa.Array]) -> Features:
     return Features(*map(np.concatenate, zip(*found)), len(vocabulary))
 
 
-def posteriors(
-    parameters: np.ndarray, features: Features, ids: np.ndarray, lengths: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """`forward_backward` for chains of the given `lengths` over the words `ids`."""
-    by_label = [
-        np.bincount(features.words, weights[features.rows], features.size)
-        for weights in np.ascontiguousarray(parameters.T)
-    ]
-    scores = np.stack(by_label, axis=1)
-    potentials = np.exp(scores - scores.max(axis=1, keepdims=True))
-    transitions = np.exp(parameters[-parameters.shape[1] :])
-    return forward_backward(potentials.take(ids, axis=0), transitions, lengths)
+def word_potentials(parameters: np.ndarray, features: Features) -> np.ndarray:
+    """For each word and label, the exponential of its features' weights, scaled to at most 1."""
+    weights = parameters.take(features.rows, axis=0)
+    scores = np.stack([np.bincount(features.words, column, features.size) for column in weights.T])
+    return np.exp(np.maximum(scores - scores.max(axis=0), -_SCORE_RANGE)).T.astype(np.float32, "C")
+
+
+def transition_potentials(parameters: np.ndarray) -> np.ndarray:
+    return np.exp(parameters[-parameters.shape[1] :]).astype(np.float32)
 
 
 def forward_backward(
-    potentials: np.ndarray, transitions: np.ndarray, lengths: np.ndarray
+    potentials: np.ndarray, ids: np.ndarray, lengths: np.ndarray, transitions: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """Each word's label probabilities, and the expected number of each transition.
 
-    `potentials` has a row per word, chain after chain. The rows are laid out by position, longest
-    chain first, so that one step of all chains is one matrix product.
+    `ids` gives each word's row of `potentials`, chain after chain. Words are laid out by position,
+    longest chain first, so that one step of all chains is one matrix product.
     """
     alive = np.bincount(lengths)[:0:-1].cumsum()[::-1]
     steps = offsets_of(alive)
     rank = np.argsort(np.argsort(-lengths, kind="stable"))
-    slots = steps[ranges(np.zeros_like(lengths), lengths)] + np.repeat(rank, lengths)
-    emitted = np.empty_like(potentials)
-    emitted[slots] = potentials
+    slots = steps.take(ranges(np.zeros_like(lengths), lengths)) + np.repeat(rank, lengths)
+    laid_out = np.empty_like(ids)
+    laid_out[slots] = ids
+    beliefs, row_sums = potentials.take(laid_out, axis=0), np.ones_like(transitions)
+    predicted, previous = np.zeros_like(beliefs), np.zeros_like(beliefs)
     moves = [
-        (slice(before, before + count), slice(start, start + count))
+        (beliefs[before : before + count], slice(start, start + count))
         for before, start, count in zip(steps.tolist(), steps[1:].tolist(), alive[1:].tolist())
     ]
-    row_sums = np.ones_like(transitions)
 
     # Rescaled to add up to 1 at each word, the forward messages cannot underflow.
-    forward, predicted = emitted / (emitted @ row_sums), np.ones_like(emitted)
+    firsts = beliefs[: np.count_nonzero(lengths)]
+    firsts /= firsts.dot(row_sums)
     for before, here in moves:
-        joint = np.matmul(forward[before], transitions, out=predicted[here]) * emitted[here]
-        np.divide(joint, joint @ row_sums, out=forward[here])
+        previous[here], joint = before, beliefs[here]
+        joint *= before.dot(transitions, out=predicted[here])
+        joint /= joint.dot(row_sums)
 
-    marginals, pairs = forward, np.zeros_like(transitions)
+    backward, reverse = predicted, transitions.T.copy()
     for before, here in reversed(moves):
-        backward = marginals[here] / predicted[here]
-        pairs += forward[before].T @ backward
-        marginals[before] *= backward @ transitions.T
-    return marginals.take(slots, axis=0), pairs * transitions
+        ratio = backward[here]
+        before *= np.divide(beliefs[here], ratio, out=ratio).dot(reverse)
+    return beliefs.take(slots, axis=0), previous.T.dot(backward) * transitions
 
 
 def gradient(
@@ -114,7 +116,9 @@ def gradient(
     labels: np.ndarray,
 ) -> np.ndarray:
     """The gradient of the log-probability of `labels`: observed less expected feature counts."""
-    marginals, expected_pairs = posteriors(parameters, features, ids, lengths)
+    marginals, expected_pairs = forward_backward(
+        word_potentials(parameters, features), ids, lengths, transition_potentials(parameters)
+    )
     count = parameters.shape[1]
     result = np.empty_like(parameters)
     for label in range(count):

@@ -19,9 +19,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waybook.llm.batches import Words, combine, hash_strings, offsets_of, pieces, ranges, split_words
+from waybook.llm.batches import (
+    Words,
+    combine,
+    hash_strings,
+    pieces,
+    ranges,
+    split_words,
+    without,
+)
 from waybook.llm.columns import id_of, text_of
-from waybook.llm.simhash import HammingIndex, WindowHasher
+from waybook.llm.simhash import HammingIndex, simhash_windows
 from waybook.operators.frames import stack
 from waybook.operators.joins import broadcast_if_few
 from waybook.sources.scratch import checkpoint
@@ -29,9 +37,6 @@ from waybook.sources.scratch import checkpoint
 # Bounds what is broadcast. A larger benchmark is searched for in blocks of about this size.
 BLOCK_BYTES = 512 << 10
 
-# Windows are hashed for this many words at a time, so that their sums stay in the CPU's cache.
-WORDS_PER_STEP = 1 << 14
-
 _HITS = "doc_id BIGINT, text_hash BIGINT, item_id BIGINT, similarity DOUBLE, first_word BIGINT"
 
 
@@ -156,21 +161,20 @@ class _ItemIndex:
 
         sought = np.flatnonzero(lengths >= matching.min_words)
         sizes = np.array([_window_size(length) for length in lengths[sought].tolist()], np.int64)
-        self._longest = int(sizes.max(initial=1))
-        hasher = WindowHasher(self._hashes, self._weights, self._longest)
         self._by_size = {}
         for size in np.unique(sizes).tolist():
             items = sought[sizes == size]
             counts = lengths[items] - size + 1
             starts, items = ranges(self._offsets[items], counts), np.repeat(items, counts)
-            index = HammingIndex(hasher.fingerprints(starts, size), matching.radius)
+            fingerprints = simhash_windows(self._hashes, self._weights, {size: starts})[size]
+            index = HammingIndex(fingerprints, matching.radius)
             self._by_size[size] = index, items, starts - self._offsets[items]
 
     def hits(self, texts: pa.Array) -> Iterator[tuple[int, int, float, int]]:
         """Each verified match: the text, the item, their similarity, and the match's first word."""
         words = _normalized(texts)
         hashes = hash_strings(words.vocabulary)
-        hashes, weights = hashes[words.ids], self._weights_of(hashes)[words.ids]
+        hashes, weights = hashes.take(words.ids), self._weights_of(hashes).take(words.ids)
         candidates = sorted(set(self._candidates(words, hashes, weights)))
         for item, places in itertools.groupby(candidates, lambda candidate: candidate[0]):
             own = slice(*self._offsets[item : item + 2].tolist())
@@ -188,21 +192,16 @@ class _ItemIndex:
         self, words: Words, hashes: np.ndarray, weights: np.ndarray
     ) -> Iterator[tuple[int, int, int]]:
         """For each near window: the item, the text, and where the item would start in `hashes`."""
-        all_starts = {}
+        windows = {}
         for size in self._by_size:
             counts = np.maximum((words.lengths - size) // _stride(size) + 1, 0)
-            all_starts[size] = ranges(words.offsets[:-1], counts, _stride(size))
-        step = max(WORDS_PER_STEP, self._longest)
-        for first in range(0, len(hashes), step):
-            stretch = slice(first, first + step + self._longest)
-            hasher = WindowHasher(hashes[stretch], weights[stretch], self._longest)
-            for size, (index, items, shifts) in self._by_size.items():
-                low, high = np.searchsorted(all_starts[size], [first, first + step])
-                starts = all_starts[size][low:high]
-                for asked, found in index.search(hasher.fingerprints(starts - first, size)):
-                    rows = np.searchsorted(words.offsets, starts[asked], side="right") - 1
-                    aligned = starts[asked] - shifts[found]
-                    yield from zip(items[found].tolist(), rows.tolist(), aligned.tolist())
+            windows[size] = ranges(words.offsets[:-1], counts, _stride(size))
+        for size, fingerprints in simhash_windows(hashes, weights, windows).items():
+            index, items, shifts = self._by_size[size]
+            asked, found = index.search(fingerprints)
+            starts = windows[size][asked]
+            rows = np.searchsorted(words.offsets, starts, side="right") - 1
+            yield from zip(items[found].tolist(), rows.tolist(), (starts - shifts[found]).tolist())
 
     def _weights_of(self, hashes: np.ndarray) -> np.ndarray:
         places = pc.index_in(pa.array(hashes), value_set=pa.array(self._known))
@@ -219,7 +218,7 @@ class _ItemIndex:
 
 
 def _stride(size: int) -> int:
-    return max(1, size // 4)
+    return max(1, size // 3)
 
 
 def _window_size(item_words: int) -> int:
@@ -234,4 +233,4 @@ def _normalized(texts: pa.Array) -> Words:
     words = split_words(texts)
     # Upper case turns ß into SS, so the two must be one.
     folded = pc.replace_substring(pc.utf8_lower(words.vocabulary), "ß", "ss")
-    return words.respelled(pc.replace_substring_regex(folded, r"[^\p{L}\p{N}]+", ""))
+    return words.respelled(without(folded, r"[^\p{L}\p{N}]+"))

@@ -15,9 +15,16 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from waybook.llm.averaging import mean_over_tasks
-from waybook.llm.batches import PIECE_BYTES, Words, cuts, offsets_of, split_words
+from waybook.llm.batches import PIECE_BYTES, Words, cuts, offsets_of, split_words, without
 from waybook.llm.columns import id_of, text_of, words_of
-from waybook.llm.crf import features_of, gradient, parameter_shape, posteriors
+from waybook.llm.crf import (
+    features_of,
+    forward_backward,
+    gradient,
+    parameter_shape,
+    transition_potentials,
+    word_potentials,
+)
 from waybook.sources.scratch import checkpoint
 
 UNDETERMINED = "und"
@@ -31,7 +38,8 @@ WORDS_PER_STEP = 4096
 MIN_STEPS = 16
 LEARNING_RATE = 0.05
 
-_NOT_LETTERS = r"\P{L}+"
+# Features are made for this much of a vocabulary at a time, which keeps them in the CPU's cache.
+_SPELLING_BYTES_PER_STEP = 1 << 15
 
 
 class LanguageModel(NamedTuple):
@@ -186,8 +194,11 @@ def _label_texts(
     words = _letters_only(split_words(texts if languages else pa.repeat("", len(texts))))
     lengths, marginals = words.lengths, np.zeros((0, 1))
     if len(words.ids):
-        features = features_of(words.vocabulary, lexicons)
-        marginals, _ = posteriors(parameters, features, words.ids, lengths)
+        parts = cuts(pc.binary_length(words.vocabulary).to_numpy() + 1, _SPELLING_BYTES_PER_STEP)
+        features = (features_of(words.vocabulary[part], lexicons) for part in parts)
+        potentials = np.concatenate([word_potentials(parameters, some) for some in features])
+        transitions = transition_potentials(parameters)
+        marginals, _ = forward_backward(potentials, words.ids, lengths, transitions)
     names = pa.array([*languages, UNDETERMINED])
     owners = np.repeat(np.arange(len(texts)), lengths)
     expected = np.stack([np.bincount(owners, chances, len(texts)) for chances in marginals.T])
@@ -209,5 +220,4 @@ def _label_texts(
 
 
 def _letters_only(words: Words) -> Words:
-    letters = pc.replace_substring_regex(words.vocabulary, _NOT_LETTERS, "")
-    return words.respelled(pc.utf8_lower(letters))
+    return words.respelled(pc.utf8_lower(without(words.vocabulary, r"\P{L}+")))

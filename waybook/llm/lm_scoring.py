@@ -14,22 +14,31 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from waybook.llm.averaging import mean_over_tasks, sum_over_tasks
-from waybook.llm.batches import Words, hash_strings, offsets_of, pieces, places_in, split_words
+from waybook.llm.batches import (
+    PIECE_BYTES,
+    Words,
+    hash_strings,
+    offsets_of,
+    pieces,
+    places_in,
+    split_words,
+)
 from waybook.llm.columns import id_of, text_of
-from waybook.llm.maxent import SLOTS, TABLE_ROWS, WIDTH, Network, arrange_in_classes
+from waybook.llm.maxent import Architecture, Network, arrange_in_classes
 from waybook.operators.joins import splittable_join
 from waybook.sources.scratch import checkpoint
 
 SMOOTHING = 0.1
-SUFFIX_ENTRIES = 1024
-WORD_ENTRIES = SLOTS - SUFFIX_ENTRIES
+
+# This share of the model's entries goes to single words, and the rest to suffixes.
+WORD_ENTRY_SHARE = 0.75
 
 # These two bound the counts that are broadcast. Rarer and longer words are joined, just as exactly.
-COMMON_WORDS = 100_000
+COMMON_WORDS = 200_000
 COMMON_WORD_BYTES = 64
 
 # Entries are put into classes by which of this many commonest words they follow.
@@ -42,47 +51,71 @@ PRIOR_EVIDENCE = 16
 _END = ""
 
 
+class Entries(NamedTuple):
+    """The `size` outcomes of the softmax: one for each of `words`, the others shared by suffix."""
+
+    words: pa.Array
+    size: int
+
+    def of(self, vocabulary: pa.Array) -> np.ndarray:
+        places, own = places_in(vocabulary, self.words), len(self.words)
+        suffixes = pc.utf8_slice_codeunits(vocabulary, -3).dictionary_encode()
+        shared = (hash_strings(suffixes.dictionary) % (self.size - own)).astype(np.int64)
+        return places + (places == own) * shared[suffixes.indices.to_numpy()]
+
+
 class MaxentModel(NamedTuple):
-    """A trained model. `common` lists the commonest rows of `counts`, in order."""
+    """A trained model. `common` lists the commonest rows of `counts`, which has every word."""
 
     counts: DataFrame
     tokens: int
     types: int
     common: pa.RecordBatch
+    architecture: Architecture
+    entries: Entries
     entry_slots: np.ndarray
     slot_mass: np.ndarray
     weights: np.ndarray
 
 
 def fit_maxent(
-    docs: DataFrame, averagings: int = 3, common_words: int = COMMON_WORDS, seed: int = 0
+    docs: DataFrame,
+    architecture: Architecture = Architecture(),
+    averagings: int = 3,
+    common_words: int = COMMON_WORDS,
+    seed: int = 0,
 ) -> MaxentModel:
     """Learn from every token of every `text` of `docs`. A null text is just an end token.
 
     The partitions take `averagings` turns. In its turn, a task starts from the shared weights and
     takes gradient steps over its texts; then the tasks' changes are averaged into the weights.
-    Without rows the model is uniform over its entries.
+    Repeated rows count each time. Without rows the model is uniform over its entries.
     """
+    if architecture.width.bit_count() != 1 or architecture.rows.bit_count() != 1:
+        raise ValueError("the width and the number of rows must be powers of two")
     texts = docs.select(text_of("text").alias("text"))
     partial = texts.mapInArrow(_count_words, "word STRING, count BIGINT")
     counts = checkpoint(partial.groupBy("word").agg(F.sum("count").alias("count")))
     short = counts.where(F.octet_length("word") <= COMMON_WORD_BYTES)
-    listed = short.orderBy(F.desc("count"), "word").limit(common_words).toArrow()
+    listed = _commonest(short, common_words)
     common = pa.record_batch([c.combine_chunks() for c in listed.columns], ["word", "count"])
 
-    own_entries = pa.concat_arrays([common["word"][:WORD_ENTRIES]])
-    neighbours = _count_neighbours(texts, own_entries)
-    tokens, types = neighbours.sum(axis=1), _count_types(counts, own_entries)
-    entry_slots, slot_mass = arrange_in_classes(neighbours), np.empty(SLOTS)
-    unknown_words = np.arange(SLOTS) >= len(own_entries)
+    own_words = common["word"][: int(WORD_ENTRY_SHARE * architecture.slots)]
+    entries = Entries(pa.concat_arrays([own_words]), architecture.slots)
+    neighbours = _count_neighbours(texts, entries)
+    tokens, types = neighbours.sum(axis=1), _count_types(counts, entries)
+    entry_slots, slot_mass = arrange_in_classes(neighbours), np.empty(entries.size)
+    unknown_words = np.arange(entries.size) >= len(own_words)
     slot_mass[entry_slots] = tokens + SMOOTHING * (types + unknown_words)
 
-    weights = np.zeros((TABLE_ROWS, WIDTH), np.float32)
+    totals, weights = (int(tokens.sum()), int(types.sum())), np.zeros(architecture.table_shape, "f")
+    model = MaxentModel(
+        counts, *totals, common, architecture, entries, entry_slots, slot_mass, weights
+    )
     for turn in range(averagings):
-        share = texts.where(F.spark_partition_id() % averagings == turn)
-        weights = weights + _train(share, (own_entries, entry_slots, slot_mass, weights), turn, seed)
-    totals = int(tokens.sum()), int(types.sum())
-    return MaxentModel(counts, *totals, common, entry_slots, slot_mass, weights)
+        share = docs.select("text").where(F.spark_partition_id() % averagings == turn)
+        weights += _train(share.select(text_of("text").alias("text")), model, turn, seed)
+    return model
 
 
 def score_texts(docs: DataFrame, model: MaxentModel) -> DataFrame:
@@ -93,19 +126,8 @@ def score_texts(docs: DataFrame, model: MaxentModel) -> DataFrame:
     under the model. A null or empty text is just an end token. Null ids and repeated rows are kept,
     each scored by itself.
     """
-    shipped = docs.sparkSession.sparkContext.broadcast(
-        (model.common, model.entry_slots, model.slot_mass, model.weights)
-    )
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_score_piece(piece, *shipped.value) for piece in pieces(batches))
-
-    schema = "doc_id BIGINT, n_tokens BIGINT, gain DOUBLE, logs DOUBLE, rare ARRAY<STRING>"
-    scored = checkpoint(
-        docs.select(id_of("doc_id").alias("doc_id"), text_of("text").alias("text"))
-        .mapInArrow(score, schema)
-        .withColumn("row", F.monotonically_increasing_id())
-    )
+    texts = docs.select(id_of("doc_id").alias("doc_id"), text_of("text").alias("text"))
+    scored = checkpoint(_score(texts, model).withColumn("row", F.monotonically_increasing_id()))
     rare = scored.select("row", F.explode("rare").alias("word"))
     rare_totals = (
         splittable_join(rare, model.counts, "word", "left")
@@ -136,96 +158,105 @@ def _tokens(texts: pa.Array) -> Words:
     )
 
 
-def _entries(vocabulary: pa.Array, own_entries: pa.Array) -> np.ndarray:
-    """Each word's entry: its own, or one of all the others by its last letters."""
-    places = places_in(vocabulary, own_entries)
-    suffixes = pc.utf8_slice_codeunits(vocabulary, -3).dictionary_encode()
-    shared = (hash_strings(suffixes.dictionary) % (SLOTS - len(own_entries))).astype(np.int64)
-    return places + (places == len(own_entries)) * shared[suffixes.indices.to_numpy()]
-
-
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for piece in pieces(batches):
+    # Counting needs little memory, and larger pieces leave fewer partial counts to merge.
+    for piece in pieces(batches, 4 * PIECE_BYTES):
         tokens = _tokens(piece["text"])
         counts = np.bincount(tokens.ids, minlength=len(tokens.vocabulary))
         yield pa.record_batch({"word": tokens.vocabulary, "count": counts}).filter(counts > 0)
 
 
-def _count_neighbours(texts: DataFrame, own_entries: pa.Array) -> np.ndarray:
+def _commonest(counts: DataFrame, limit: int) -> pa.Table:
+    """As many of the commonest words as `limit` holds, in order. A histogram spares a full sort."""
+    histogram = counts.groupBy("count").agg(F.count("*").alias("words"))
+    # N tokens have fewer than sqrt(2 N) different counts.
+    so_far = F.sum("words").over(Window.orderBy(F.desc("count")))
+    fitting = histogram.withColumn("so_far", so_far).where(F.col("so_far") <= limit)
+    least = fitting.agg(F.min("count")).first()[0]
+    listed = counts.where(F.col("count") >= F.lit(least)).toArrow()
+    return listed.sort_by([("count", "descending"), ("word", "ascending")])
+
+
+def _count_neighbours(texts: DataFrame, entries: Entries) -> np.ndarray:
     """How often each entry follows each of the first `NEIGHBOURS`, or anything else."""
-    shape = SLOTS, NEIGHBOURS + 1
+    shape = entries.size, NEIGHBOURS + 1
 
     def count(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, int]:
         pairs = np.zeros(shape[0] * shape[1], np.int64)
         for piece in pieces(batches):
             tokens = _tokens(piece["text"])
-            entries = _entries(tokens.vocabulary, own_entries)[tokens.ids]
-            before = np.minimum(np.roll(entries, 1), NEIGHBOURS)
-            pairs += np.bincount(entries * shape[1] + before, minlength=len(pairs))
+            listed = entries.of(tokens.vocabulary).take(tokens.ids)
+            before = np.minimum(np.roll(listed, 1), NEIGHBOURS)
+            pairs += np.bincount(listed * shape[1] + before, minlength=len(pairs))
         return pairs, int(pairs.sum())
 
     return sum_over_tasks(texts, count, shape)
 
 
-def _count_types(counts: DataFrame, own_entries: pa.Array) -> np.ndarray:
+def _count_types(counts: DataFrame, entries: Entries) -> np.ndarray:
     """How many different words each entry holds."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, int]:
-        types = np.zeros(SLOTS, np.int64)
+        types = np.zeros(entries.size, np.int64)
         for batch in batches:
-            types += np.bincount(_entries(batch["word"], own_entries), minlength=SLOTS)
+            types += np.bincount(entries.of(batch["word"]), minlength=entries.size)
         return types, int(types.sum())
 
-    return sum_over_tasks(counts.select("word"), count, (SLOTS,))
+    return sum_over_tasks(counts.select("word"), count, (entries.size,))
 
 
-def _train(texts: DataFrame, state: tuple, turn: int, seed: int) -> np.ndarray:
+def _train(texts: DataFrame, model: MaxentModel, turn: int, seed: int) -> np.ndarray:
     """The mean change that the tasks make to the weights."""
-    shipped = texts.sparkSession.sparkContext.broadcast(state)
+    *_, architecture, entries, entry_slots, slot_mass, weights = model
+    start = texts.sparkSession.sparkContext.broadcast(weights)
 
     def descend(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, int]:
-        own_entries, entry_slots, slot_mass, start = shipped.value
-        network, seen = Network(slot_mass, start.copy()), 0
-        evidence = np.full_like(start, PRIOR_EVIDENCE * (turn + 1))
+        network, seen = Network(architecture, slot_mass, start.value.copy()), 0
+        evidence = np.full_like(start.value, PRIOR_EVIDENCE * (turn + 1))
         generator = np.random.default_rng([seed, TaskContext.get().partitionId()])
         for piece in pieces(batches):
             tokens = _tokens(piece["text"])
-            slots = entry_slots[_entries(tokens.vocabulary, own_entries)][tokens.ids]
+            slots = entry_slots[entries.of(tokens.vocabulary)].take(tokens.ids)
             network.learn(slots, tokens.lengths, evidence, generator)
             seen += len(slots)
-        network.weights -= start
+        network.weights -= start.value
         return network.weights.astype(np.float16), seen
 
-    change = mean_over_tasks(texts, descend, (TABLE_ROWS, WIDTH))
-    shipped.unpersist()
-    return change.astype(np.float32)
+    change = mean_over_tasks(texts, descend, architecture.table_shape)
+    start.unpersist()
+    return change
 
 
-def _score_piece(
-    piece: pa.RecordBatch,
-    common: pa.RecordBatch,
-    entry_slots: np.ndarray,
-    slot_mass: np.ndarray,
-    weights: np.ndarray,
-) -> pa.RecordBatch:
+def _score(texts: DataFrame, model: MaxentModel) -> DataFrame:
     """A word's probability is its slot's, over the slot's mass, times its own smoothed count.
 
     `gain` sums the logs of the first two. `logs` sums that of the third, but for `rare` words.
     """
-    tokens = _tokens(piece["text"])
-    slots = entry_slots[_entries(tokens.vocabulary, common["word"][:WORD_ENTRIES])][tokens.ids]
-    gains = Network(slot_mass, weights).log10_probabilities(slots, tokens.lengths)
-    gains -= np.log10(slot_mass)[slots]
-    places = places_in(tokens.vocabulary, common["word"])[tokens.ids]
-    logs = np.append(np.log10(common["count"].to_numpy() + SMOOTHING), 0.0)[places]
-    rare = np.flatnonzero(places == len(common))
-    rare_offsets = pa.array(np.searchsorted(rare, tokens.offsets), pa.int32())
-    return pa.record_batch(
-        {
-            "doc_id": piece["doc_id"],
-            "n_tokens": tokens.lengths,
-            "gain": np.add.reduceat(gains, tokens.offsets[:-1]),
-            "logs": np.add.reduceat(logs, tokens.offsets[:-1]),
-            "rare": pa.ListArray.from_arrays(rare_offsets, tokens.vocabulary.take(tokens.ids[rare])),
-        }
-    )
+    *_, architecture, entries, entry_slots, slot_mass, _ = model
+    shipped = texts.sparkSession.sparkContext.broadcast((model.common, model.weights))
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        common, weights = shipped.value
+        network = Network(architecture, slot_mass, weights)
+        common_logs = np.append(np.log10(common["count"].to_numpy() + SMOOTHING), 0.0)
+        for piece in pieces(batches):
+            tokens = _tokens(piece["text"])
+            slots = entry_slots[entries.of(tokens.vocabulary)].take(tokens.ids)
+            gains = network.log10_probabilities(slots, tokens.lengths)
+            gains -= np.log10(slot_mass).take(slots)
+            places = places_in(tokens.vocabulary, common["word"]).take(tokens.ids)
+            rare = np.flatnonzero(places == len(common))
+            rare_offsets = pa.array(np.searchsorted(rare, tokens.offsets), pa.int32())
+            rare_words = tokens.vocabulary.take(tokens.ids[rare])
+            yield pa.record_batch(
+                {
+                    "doc_id": piece["doc_id"],
+                    "n_tokens": tokens.lengths,
+                    "gain": np.add.reduceat(gains, tokens.offsets[:-1]),
+                    "logs": np.add.reduceat(common_logs.take(places), tokens.offsets[:-1]),
+                    "rare": pa.ListArray.from_arrays(rare_offsets, rare_words),
+                }
+            )
+
+    schema = "doc_id BIGINT, n_tokens BIGINT, gain DOUBLE, logs DOUBLE, rare ARRAY<STRING>"
+    return texts.mapInArrow(score, schema)

@@ -1,37 +1,51 @@
 """The arithmetic of a hashed maximum-entropy language model (Mikolov et al., ASRU 2011).
 
-Tokens are numbered by slot: `class * WIDTH + member`. A slot's probability is a softmax over the
-classes times a softmax over the members of its class, so a token costs 2 x WIDTH terms instead of
-WIDTH squared. Each feature of the history is hashed to one row of a table of weights.
+Tokens are numbered by slot: `class * width + member`. A slot's probability is a softmax over the
+classes times a softmax over the members of its class, so a token costs twice the width in terms
+instead of its square. Each feature of the history is hashed to one row of a table of weights.
 """
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 
 from waybook.llm.batches import combine, ranges
 
-WIDTH = 64
-SLOTS = WIDTH * WIDTH
-TABLE_ROWS = 1 << 16
+TOKENS_PER_STEP = 4096
 
-# The distances back to the tokens that make up each feature: a bigram, a trigram and two skips.
-# The unigram feature needs no training, since its best weight is the log of the frequency.
-TEMPLATES = ((1,), (1, 2), (2,), (3,))
+# Logits are held within this bound, so that their exponentials fit single precision.
+_LOGIT_BOUND = np.float32(60)
 
-TOKENS_PER_STEP = 2048
 
-# Logits are held within this bound, so that their exponentials fit single precision.
-_LOGIT_BOUND = 60
-_ROWS_PER_TEMPLATE = TABLE_ROWS // len(TEMPLATES)
+class Architecture(NamedTuple):
+    """`width` classes of `width` slots, and `rows` hashed rows for each of the feature `templates`.
+
+    Both numbers are powers of two. A template lists the distances back to its tokens; by default
+    there are a bigram, a trigram and a skip. The unigram feature needs no training, since its best
+    weight is the log of the frequency. The work per token goes with the width times the templates.
+    """
+
+    width: int = 32
+    rows: int = 1 << 15
+    templates: tuple[tuple[int, ...], ...] = ((1,), (1, 2), (2,))
+
+    @property
+    def slots(self) -> int:
+        return self.width**2
+
+    @property
+    def table_shape(self) -> tuple[int, int]:
+        return len(self.templates) * self.rows, self.width
 
 
 class Network:
     """The `weights`, on top of the unigram model that each slot's `mass` gives."""
 
-    def __init__(self, mass: np.ndarray, weights: np.ndarray):
+    def __init__(self, architecture: Architecture, mass: np.ndarray, weights: np.ndarray):
         self.weights = weights
-        by_class = mass.reshape(WIDTH, WIDTH)
+        self._width, self._rows, self._templates = architecture
+        by_class = mass.reshape(self._width, self._width)
         class_mass = by_class.sum(axis=1, keepdims=True)
         # A row for the members of each class, and a last one for the classes themselves.
         shares = np.vstack([by_class / class_mass, class_mass.T / mass.sum()])
@@ -39,11 +53,11 @@ class Network:
 
     def log10_probabilities(self, slots: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Of each slot given those before it in its text; the texts have the given `lengths`."""
-        result = np.zeros(len(slots))
+        result, ones = np.zeros(len(slots)), np.ones(self._width, np.float32)
         for some, _, odds, outcomes in self._decisions(slots, lengths):
-            chosen = odds[np.arange(len(odds)), outcomes].astype(np.float64)
-            result[some] += np.log10(chosen / (odds @ np.ones(WIDTH, np.float32)))
-        return result
+            chosen = odds.take(np.arange(0, odds.size, self._width) + outcomes)
+            result[some] += np.log(chosen) - np.log(odds @ ones)
+        return result / np.log(10)
 
     def learn(
         self,
@@ -59,26 +73,32 @@ class Network:
         weight's step is 1 over its `evidence`, which counts its updates.
         """
         weights, evidence = self.weights.reshape(-1), evidence.reshape(-1)
+        adding_up = np.triu(np.ones((self._width, self._width), np.float32))
         for _, rows, odds, outcomes in self._decisions(slots, lengths):
-            running = np.cumsum(odds, axis=1, out=odds)
+            running = odds @ adding_up
             darts = generator.random((len(odds), 1), np.float32) * running[:, -1:]
             drawn = (running >= darts).argmax(axis=1)
-            up, down = (rows * WIDTH + outcomes).ravel(), (rows * WIDTH + drawn).ravel()
-            np.add.at(evidence, up, np.float32(1))
-            np.add.at(evidence, down, np.float32(1))
-            np.add.at(weights, up, 1 / evidence[up])
-            np.subtract.at(weights, down, 1 / evidence[down])
+            touched = (rows * self._width + np.stack([outcomes, drawn])[:, None]).ravel()
+            steps = np.ones(len(touched), np.float32)
+            np.add.at(evidence, touched, steps)
+            steps[len(steps) // 2 :] = -1
+            np.add.at(weights, touched, steps / evidence.take(touched))
 
     def _decisions(self, slots: np.ndarray, lengths: np.ndarray) -> Iterator[tuple]:
-        """For each step and softmax: the tokens, their features' rows, the odds and the outcomes."""
-        histories = _histories(slots, lengths)
-        first_rows = np.arange(len(TEMPLATES))[:, None] * _ROWS_PER_TEMPLATE
+        """For each step and softmax: its tokens, their features' rows, odds and outcomes."""
+        # Before each text stand slots of a kind of their own, so no history reaches into another.
+        reach = max(map(max, self._templates))
+        places = ranges(np.cumsum(lengths + reach) - lengths, lengths)
+        padded = np.full(len(slots) + reach * len(lengths), self._width**2, np.uint64)
+        padded[places] = slots
+        first_rows = np.arange(len(self._templates))[:, None] * self._rows
         for start in range(0, len(slots), TOKENS_PER_STEP):
             some = slice(start, start + TOKENS_PER_STEP)
-            classes, members = np.divmod(slots[some], WIDTH)
-            for softmax, outcomes in ((np.full_like(classes, WIDTH), classes), (classes, members)):
-                hashes = combine(histories[:, some], softmax).view(np.int64)
-                rows = first_rows + (hashes & (_ROWS_PER_TEMPLATE - 1))
+            histories = np.stack([_history(padded, places[some], t) for t in self._templates])
+            classes, members = np.divmod(slots[some], self._width)
+            of_classes = np.full_like(classes, self._width)
+            for softmax, outcomes in ((of_classes, classes), (classes, members)):
+                rows = first_rows + (combine(histories, softmax).view(np.int64) & (self._rows - 1))
                 logits = self._biases.take(softmax, axis=0)
                 for template_rows in rows:
                     logits += self.weights.take(template_rows, axis=0)
@@ -87,14 +107,14 @@ class Network:
 
 
 def arrange_in_classes(neighbours: np.ndarray) -> np.ndarray:
-    """A slot for each of `SLOTS` entries, so that those that follow alike words share a class.
+    """A slot for each entry, so that entries that follow alike words share a class.
 
     `neighbours` counts, for each entry, the tokens before it. The entries are halved again and
     again along the direction in which their profiles differ most.
     """
     profiles = np.sqrt(neighbours / np.maximum(neighbours.sum(axis=1, keepdims=True), 1))
-    groups = [np.arange(SLOTS)]
-    while len(groups) < WIDTH:
+    groups = [np.arange(len(neighbours))]
+    while len(groups) < len(groups[0]):
         halves = []
         for group in groups:
             centred = profiles[group] - profiles[group].mean(axis=0)
@@ -104,12 +124,8 @@ def arrange_in_classes(neighbours: np.ndarray) -> np.ndarray:
     return np.argsort(np.concatenate(groups))
 
 
-def _histories(slots: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """A hash for each template and token. Before a text's start stands a slot of its own."""
-    positions = ranges(np.zeros_like(lengths), lengths)
-    hashes = np.ones((len(TEMPLATES), len(slots)), np.uint64)
-    for template, distances in enumerate(TEMPLATES):
-        for distance in distances:
-            earlier = np.where(positions >= distance, np.roll(slots, distance), SLOTS)
-            hashes[template] = combine(hashes[template], earlier)
+def _history(slots: np.ndarray, places: np.ndarray, template: tuple[int, ...]) -> np.ndarray:
+    hashes = np.ones(len(places), np.uint64)
+    for distance in template:
+        hashes = combine(hashes, slots.take(places - distance))
     return hashes

@@ -5,41 +5,46 @@ each other differ in at most r // 4 bits in one of their four blocks. Each block
 all values that close to it, so one lookup per block finds every fingerprint within the radius.
 """
 
-from collections.abc import Iterator
-
 import numpy as np
 
-from waybook.llm.batches import cuts, offsets_of, ranges
+from waybook.llm.batches import cuts, offsets_of
 
 BITS = 64
 BLOCKS = 4
 BLOCK_VALUES = 1 << (BITS // BLOCKS)
 
-# How many fingerprints are compared at a time, which bounds memory.
-_COMPARISONS_PER_STEP = 1 << 18
+# So much is worked on at a time, which keeps it in the CPU's cache.
+FEATURES_PER_STEP = 1 << 13
+COMPARISONS_PER_STEP = 1 << 15
 
 
-class WindowHasher:
-    """Fingerprints of any windows of a sequence of weighted features, each in constant time.
+def simhash_windows(
+    hashes: np.ndarray, weights: np.ndarray, windows: dict[int, np.ndarray]
+) -> dict[int, np.ndarray]:
+    """The fingerprints of windows over weighted features, given as ascending starts by size.
 
     A bit is set if the features that have it hold more than half of the window's weight. Running
-    sums give that for every window. They are kept in counters just wide enough for the weight of
-    the `longest` window, several to a machine word, since overflow cancels out in a difference.
+    sums give that in constant time. They are kept in counters just wide enough for the weight of a
+    window, several to a machine word, since overflow cancels out in a difference.
     """
-
-    def __init__(self, hashes: np.ndarray, weights: np.ndarray, longest: int):
-        self._counter = np.min_scalar_type(longest * int(weights.max(initial=1)))
-        votes = np.zeros((len(hashes) + 1, BITS), self._counter)
-        bits = np.unpackbits(hashes.view(np.uint8)).reshape(-1, BITS)
-        np.multiply(bits, weights.astype(self._counter)[:, None], out=votes[1:])
-        self._votes = votes.view(np.uint64)
-        np.cumsum(self._votes, axis=0, out=self._votes)
-        self._weights = offsets_of(weights)
-
-    def fingerprints(self, starts: np.ndarray, size: int) -> np.ndarray:
-        votes = self._votes.take(starts + size, axis=0) - self._votes.take(starts, axis=0)
-        half = ((self._weights[starts + size] - self._weights[starts]) // 2).astype(self._counter)
-        return np.packbits(votes.view(self._counter) > half[:, None]).view(np.uint64)
+    longest, totals = max(windows, default=1), offsets_of(weights)
+    masses = {size: totals[starts + size] - totals[starts] for size, starts in windows.items()}
+    result = {size: np.empty(len(starts), np.uint64) for size, starts in windows.items()}
+    counter = np.min_scalar_type(longest * int(weights.max(initial=1)))
+    step = max(FEATURES_PER_STEP, longest)
+    for first in range(0, len(hashes), step):
+        stretch = slice(first, first + step + longest)
+        bits = np.unpackbits(hashes[stretch].view(np.uint8)).reshape(-1, BITS)
+        votes = np.zeros((len(bits) + 1, BITS), counter)
+        np.multiply(bits, weights[stretch].astype(counter)[:, None], out=votes[1:])
+        sums = np.cumsum(votes.view(np.uint64), axis=0)
+        for size, all_starts in windows.items():
+            some = slice(*np.searchsorted(all_starts, [first, first + step]))
+            starts = all_starts[some] - first
+            within = (sums.take(starts + size, axis=0) - sums.take(starts, axis=0)).view(counter)
+            half = (masses[size][some] // 2).astype(counter)
+            result[size][some] = np.packbits(within > half[:, None]).view(np.uint64)
+    return result
 
 
 class HammingIndex:
@@ -56,17 +61,20 @@ class HammingIndex:
             offsets = offsets_of(np.bincount(keys, minlength=BLOCK_VALUES)).astype(np.int32)
             self._tables.append((offsets, listed))
 
-    def search(self, queries: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Matches as indexes of queries and of fingerprints. One may come once for each block."""
-        for block, (offsets, listed) in zip(_blocks(queries).astype(np.intp), self._tables):
-            firsts = offsets[block]
-            counts = offsets[block + 1] - firsts
-            for some in cuts(counts, _COMPARISONS_PER_STEP):
-                asked = np.repeat(np.arange(some.start, some.stop), counts[some])
-                found = listed.take(ranges(firsts[some], counts[some]))
-                distances = np.bitwise_count(queries.take(asked) ^ self._fingerprints.take(found))
-                near = np.flatnonzero(distances <= self._radius)
-                yield asked[near], found[near]
+    def search(self, queries: np.ndarray) -> np.ndarray:
+        """All matches, as a row of indexes of queries above a row of indexes of fingerprints."""
+        matches = [np.zeros((2, 0), np.int64)]
+        for block, (offsets, listed) in zip(_blocks(queries).astype(np.intp, "C"), self._tables):
+            firsts = offsets.take(block)
+            counts = offsets.take(block + 1) - firsts
+            for some in cuts(counts, COMPARISONS_PER_STEP):
+                asked = np.repeat(np.arange(some.stop - some.start), counts[some])
+                shifts = firsts[some] - offsets_of(counts[some])[:-1]
+                found = listed.take(shifts.take(asked) + np.arange(len(asked)))
+                flipped = queries[some].take(asked) ^ self._fingerprints.take(found)
+                near = np.flatnonzero(np.bitwise_count(flipped) <= self._radius)
+                matches.append(np.stack([asked[near] + some.start, found[near]]))
+        return np.unique(np.hstack(matches), axis=1)
 
 
 def _blocks(fingerprints: np.ndarray) -> np.ndarray:
