@@ -8,7 +8,7 @@ nothing but the frequency table to be decoded.
 import numpy as np
 
 PRECISION = 20
-MAX_LANES = 1024
+MAX_LANES = 2048
 
 # A lane costs 8 bytes of state, so short blocks get fewer of them.
 MIN_SYMBOLS_PER_LANE = 256
@@ -37,34 +37,35 @@ class Coder:
     def __init__(self, frequencies: np.ndarray):
         self._frequencies = frequencies.astype(np.uint64)
         self._first_slots = np.cumsum(self._frequencies) - self._frequencies
-        self._slot_symbols = np.repeat(np.arange(len(frequencies), dtype=np.int32), frequencies)
+        symbols = np.arange(len(frequencies), dtype=np.min_scalar_type(len(frequencies)))
+        self._slot_symbols = np.repeat(symbols, frequencies)
 
     def encode(self, symbols: np.ndarray) -> bytes:
         lanes = _lanes(len(symbols))
         all_states, words = np.full(lanes, _LOW), []
         for start in reversed(range(0, len(symbols), lanes)):
             step = symbols[start : start + lanes].astype(np.intp)
-            states, frequencies = all_states[: len(step)], self._frequencies[step]
+            states, frequencies = all_states[: len(step)], self._frequencies.take(step)
             full = np.flatnonzero(states >> np.uint64(63 - PRECISION) >= frequencies)
             words.append(states[full].astype("<u4"))
             states[full] >>= _WORD_BITS
             quotients, remainders = np.divmod(states, frequencies)
-            states[:] = (quotients << _SLOT_BITS) + remainders + self._first_slots[step]
+            states[:] = (quotients << _SLOT_BITS) + remainders + self._first_slots.take(step)
         return b"".join([all_states.astype("<u8"), *reversed(words)])
 
     def decode(self, block: bytes, count: int) -> np.ndarray:
         lanes = _lanes(count)
         all_states = np.frombuffer(block, "<u8", lanes).copy()
         words = np.frombuffer(block, "<u4", offset=8 * lanes)
-        symbols, used = np.empty(count, np.int32), 0
+        symbols, used = np.empty(count, self._slot_symbols.dtype), 0
         for start in range(0, count, lanes):
             states = all_states[: count - start]
             slots = states & _SLOT_MASK
-            step = self._slot_symbols[slots.view(np.int64)].astype(np.intp)
+            step = self._slot_symbols.take(slots.view(np.int64)).astype(np.intp)
             symbols[start : start + lanes] = step
             states >>= _SLOT_BITS
-            states *= self._frequencies[step]
-            states += slots - self._first_slots[step]
+            states *= self._frequencies.take(step)
+            states += slots - self._first_slots.take(step)
             low = np.flatnonzero(states < _LOW)
             states[low] = states[low] << _WORD_BITS | words[used : used + len(low)]
             used += len(low)

@@ -30,8 +30,8 @@ from waybook.sources.files import absolute
 from waybook.sources.scratch import checkpoint
 
 FILE_TOKENS = 1 << 23
-BLOCK_TOKENS = 1 << 18
-SPLIT_TOKENS = 1 << 21
+BLOCK_TOKENS = 1 << 19
+SPLIT_TOKENS = 1 << 22
 
 _MAGIC = b"TOKRANS1"
 _PREAMBLE = "<8sQ"
@@ -117,9 +117,10 @@ def _fill_files(
 ) -> Iterator[list[tuple]]:
     """For each file, the document ids, lengths and tokens of the pieces that go into it."""
     held, held_tokens = [], 0
-    for piece in pieces(batches):
-        ids, offsets = encode(piece["text"])
-        tokens = np.insert(ids, offsets[1:], end_id)
+    for piece in pieces(batches, max(1, file_tokens // 2)):
+        ids = encode(piece["text"])
+        offsets = ids.offsets.to_numpy().astype(np.int64)
+        tokens = np.insert(ids.values.to_numpy(), offsets[1:], end_id)
         tokens = tokens.astype(np.min_scalar_type(tokens.max()))
         # A copy, since the piece's own ids would keep its whole batch of texts in memory.
         held.append((pa.concat_arrays([piece["doc_id"]]), np.diff(offsets) + 1, tokens))
@@ -169,10 +170,12 @@ def _read_split(
         return
     starts = all_starts[first : last + 1]
     tokens = _decode(file, header, file.tell(), starts[0], starts[-1])
+    offsets = (starts - starts[0]).astype(np.int32)
     if packed:
-        ids = pa.array(map(bytes, np.split(tokens.astype("<u4"), starts[1:-1] - starts[0])))
+        buffers = map(pa.py_buffer, (4 * offsets, tokens.astype("<u4")))
+        ids = pa.Array.from_buffers(pa.binary(), last - first, [None, *buffers])
     else:
-        ids = pa.ListArray.from_arrays(pa.array(starts - starts[0], pa.int32()), tokens)
+        ids = pa.ListArray.from_arrays(offsets, tokens.astype(np.int32))
     doc_ids = pa.array(header["doc_ids"][first:last], mask=header["null_ids"][first:last])
     columns = [doc_ids, first_token + starts[:-1], np.diff(starts), ids]
     yield pa.record_batch(columns, ["doc_id", "start", "n_tokens", "ids"])

@@ -1,8 +1,7 @@
 """Turning texts into token ids inside tasks, with a file of the tokenizers library."""
 
-import itertools
+import functools
 import os
-from array import array
 from collections.abc import Callable
 from pathlib import Path
 
@@ -12,19 +11,24 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from waybook.llm.batches import as_objects, cuts, offsets_of, split_words
+from waybook.llm.batches import Words, as_objects, cuts, split_words
 
-# Takes texts, and gives all their ids in one array with the offsets at which each text's begin.
-Encoder = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
+# Takes texts, and gives the list of ids of each.
+Encoder = Callable[[pa.Array], pa.ListArray]
 
-# These bound what a worker remembers. Other words are tokenized anew in each batch.
-REMEMBERED_WORDS = 400_000
-REMEMBERED_WORD_CHARS = 32
+# Bounds what a worker remembers. Words beyond that are tokenized anew in each batch.
+REMEMBERED_BYTES = 48 << 20
 
 # The library keeps some hundred bytes per token, so it is given little text per call.
-CALL_CHARS = 100_000
+CALL_BYTES = 4096
 
-_PROBE = "It's  one\tword,\r\nthen 12 MORE: naïve ́e ΟΔΟΣ . . the end"
+# The punctuation that closes a word is tokenized apart, so "word," and "word." share their work.
+_CLOSING = "!#$%&)*,.:;?"
+
+# Stands between words that are tokenized in one call. Any rare word of one token would do.
+_MARK = "~"
+
+_PROBE = "It's  one\tword,\r\nthen 12 MORE: naïve ́e ΟΔΟΣ . . (the) café.!! end?"
 
 
 def ship_tokenizer(
@@ -33,24 +37,26 @@ def ship_tokenizer(
     """Send the tokenizer in `file` to the executors, and return what tasks call to open it.
 
     `by_word` tokenizes each different word once instead of each occurrence, which is about ten
-    times faster. It is for tokenizers that drop white space and merge nothing across it, and is
-    refused for one that fails a trial of that.
+    times faster. It is for tokenizers that drop white space, and merge nothing across it or across
+    the end of a word's letters. It is refused for one that fails a trial of that.
     """
     definition = Path(file).read_text(encoding="utf-8")
     if by_word:
-        whole, *words = _packed_ids(_load(definition), [_PROBE, *_PROBE.split()])
-        if whole != b"".join(words):
+        tokenizer, probe = _load(definition), pa.array([_PROBE])
+        if _encode_by_word(tokenizer, [], probe) != _encode(tokenizer, probe):
             raise ValueError(f"{file} gives other ids for a text than for its words one by one")
     # A worker keeps a broadcast value from task to task, and with it the words it has seen.
-    shipped = spark.sparkContext.broadcast((definition, {}))
+    shipped = spark.sparkContext.broadcast({"definition": definition, "remembered": []})
 
     def open_encoder() -> Encoder:
         # Spark already runs a task on every core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer, remembered = _load(shipped.value[0]), shipped.value[1]
+        kept = shipped.value
+        if "tokenizer" not in kept:
+            kept["tokenizer"] = _load(kept["definition"])
         if by_word:
-            return lambda texts: _encode_by_word(tokenizer, remembered, texts)
-        return lambda texts: _unpack(pa.array(_packed_ids(tokenizer, as_objects(texts).tolist())))
+            return functools.partial(_encode_by_word, kept["tokenizer"], kept["remembered"])
+        return functools.partial(_encode, kept["tokenizer"])
 
     return open_encoder
 
@@ -62,28 +68,67 @@ def _load(definition: str) -> Tokenizer:
     return tokenizer
 
 
+def _encode(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
+    return pa.array([_ids(tokenizer, text) for text in as_objects(texts)], pa.list_(pa.uint32()))
+
+
+def _ids(tokenizer: Tokenizer, text: str) -> np.ndarray:
+    (encoding,) = tokenizer.encode_batch_fast([text], add_special_tokens=False)
+    return np.array(encoding.ids, np.uint32)
+
+
 def _encode_by_word(
-    tokenizer: Tokenizer, remembered: dict[str, bytes], texts: pa.Array
-) -> tuple[np.ndarray, np.ndarray]:
+    tokenizer: Tokenizer, remembered: list[pa.RecordBatch], texts: pa.Array
+) -> pa.ListArray:
     words = split_words(texts)
-    spellings = as_objects(words.vocabulary)
-    packed = np.fromiter(map(remembered.get, spellings), object, len(spellings))
-    new = np.flatnonzero(np.equal(packed, None))
-    packed[new] = np.fromiter(_packed_ids(tokenizer, spellings[new].tolist()), object, len(new))
-    short = (e for e in zip(spellings[new], packed[new]) if len(e[0]) <= REMEMBERED_WORD_CHARS)
-    remembered.update(itertools.islice(short, REMEMBERED_WORDS - len(remembered)))
-    ids, word_offsets = _unpack(pa.array(packed, pa.large_binary()).take(words.ids))
-    return ids, word_offsets[words.offsets]
-
-
-def _packed_ids(tokenizer: Tokenizer, texts: list[str]) -> list[bytes]:
-    return [
-        array("I", encoding.ids).tobytes()
-        for some in cuts(np.fromiter(map(len, texts), np.int64, len(texts)), CALL_CHARS)
-        for encoding in tokenizer.encode_batch_fast(texts[some], add_special_tokens=False)
-    ]
-
-
-def _unpack(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    offsets = offsets_of(pc.binary_length(packed).to_numpy() // 4)
-    return np.frombuffer(packed.buffers()[2], np.uint32, offsets[-1]), offsets
+    parts = _split_off_closing(words.vocabulary)
+    return _joined(words, _joined(parts, _recall(tokenizer, remembered, parts.vocabulary)))
+
+
+def _split_off_closing(words: pa.Array) -> Words:
+    """Each word as two, of which the second is the punctuation after its last letter, or empty."""
+    stems = pc.ascii_rtrim(words, _CLOSING)
+    stems = pc.if_else(pc.ascii_is_alpha(pc.utf8_slice_codeunits(stems, -1)), stems, words)
+    _, offsets, characters = words.buffers()
+    edges = np.repeat(np.frombuffer(offsets, np.int32, len(words) + 1), 2)[:-1]
+    edges[1::2] += pc.binary_length(stems).to_numpy()
+    parts = pa.StringArray.from_buffers(2 * len(words), pa.py_buffer(edges), characters)
+    encoded = parts.dictionary_encode()
+    return Words(encoded.dictionary, encoded.indices.to_numpy(), np.arange(0, len(edges), 2))
+
+
+def _joined(words: Words, vocabulary_ids: pa.ListArray) -> pa.ListArray:
+    """The ids of each text, from those of the words in the vocabulary."""
+    in_order = vocabulary_ids.take(words.ids)
+    return pa.ListArray.from_arrays(in_order.offsets.take(words.offsets), in_order.values)
+
+
+def _recall(
+    tokenizer: Tokenizer, remembered: list[pa.RecordBatch], words: pa.Array
+) -> pa.ListArray:
+    """The ids of distinct words. Only those not `remembered` are tokenized, and added to it."""
+    found, places = [], np.zeros(0, np.int64)
+    if remembered:
+        known = pa.Table.from_batches(remembered)
+        asked = pc.index_in(known["word"], value_set=words)
+        found, places = known["ids"].filter(asked.is_valid()).chunks, asked.drop_null().to_numpy()
+    new = np.delete(np.arange(len(words)), places)
+    fresh = {"word": words.take(new), "ids": _encode_together(tokenizer, words.take(new))}
+    if len(new) and sum(batch.nbytes for batch in remembered) < REMEMBERED_BYTES:
+        remembered.append(pa.record_batch(fresh))
+    return pa.concat_arrays([*found, fresh["ids"]]).take(np.argsort(np.append(places, new)))
+
+
+def _encode_together(tokenizer: Tokenizer, words: pa.Array) -> pa.ListArray:
+    """As `_encode`, but with many words in one call. Its ids are cut at the marks between them."""
+    mark, encoded = _ids(tokenizer, _MARK), [_encode(tokenizer, words[:0])]
+    for rows in cuts(pc.binary_length(words).to_numpy() + 3, CALL_BYTES):
+        some = words[rows]
+        ids = _ids(tokenizer, f" {_MARK} ".join([*as_objects(some), ""]))
+        marks = np.flatnonzero(np.isin(ids, mark))
+        if len(mark) == 1 and len(marks) == len(some):
+            offsets = np.append(0, marks - np.arange(len(marks))).astype(np.int32)
+            encoded.append(pa.ListArray.from_arrays(offsets, np.delete(ids, marks)))
+        else:
+            encoded.append(_encode(tokenizer, some))
+    return pa.concat_arrays(encoded)
