@@ -139,3 +139,18 @@ def test_the_forecast_ignores_the_days_that_it_forecasts(spark, tables):
     forecast = models.province_volume_forecast(spark, tables).drop("actual_rows")
     tables["shipments"] = tables["shipments"].where(F.col("shipped_at") < at("2025-10-06"))
     assert_same_rows(models.province_volume_forecast(spark, tables).drop("actual_rows"), forecast)
+
+
+def test_years_old_days_count_in_the_forecast_though_less_than_recent_ones(spark, tmp_path):
+    def daily(locality_id: int, days_ago: range) -> list[tuple]:
+        return [(1, locality_id, "A 1", str(FORECAST_START - timedelta(n))) for n in days_ago]
+
+    source = deliver(
+        tmp_path,
+        shipments=daily(1, range(1, 700)) + daily(2, range(400, 670)) + daily(3, range(1, 271)),
+        localities=[(n, "Centro", n) for n in (1, 2, 3)],
+        provinces=[(n, "Sur") for n in (1, 2, 3)],
+    )
+    means = models.province_volume_forecast(spark, source).groupBy("province_id").avg("forecast")
+    (_, steady), (_, bygone), (_, recent) = sorted(means.collect())
+    assert 0.01 < bygone < recent < steady

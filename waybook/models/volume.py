@@ -11,69 +11,72 @@ from waybook.plans.listing import GEOGRAPHY_INPUTS, shipments, with_geography
 from waybook.sources.scratch import checkpoint
 from waybook.sources.tables import Source, open_tables
 
-HISTORY_WEEKS = 52
-LEVEL_WEEKS = 13
-HALF_LIFE_WEEKS = 16
-
 # A province's own weekly rhythm counts as much as the common one once it has this many shipments.
 RHYTHM_PRIOR = 2000
 
+# A trend counts by half once the weeks behind it are spread with this standard deviation.
+TREND_PRIOR_WEEKS = 8
+
 
 def province_volume_forecast(
-    spark: SparkSession, source: Source, start: date = date(2025, 10, 6), days: int = 28
+    spark: SparkSession,
+    source: Source,
+    start: date = date(2025, 10, 6),
+    days: int = 28,
+    half_life_weeks: float = 16.0,
 ) -> DataFrame:
     """Forecast each province's shipments per UTC day from `start`, beside the true counts so far.
 
-    A forecast is the week's total for all provinces, times the province's recent share of it, times
-    the share of that weekday. Only days before `start` are learnt from.
+    A forecast is the week's total for all provinces, times the province's share of it, times the
+    share of that weekday. Every day before `start` is learnt from, with a weight that halves every
+    `half_life_weeks` into the past.
     """
-    if days < 1:
-        raise ValueError("days must be at least 1")
+    if days < 1 or half_life_weeks <= 0:
+        raise ValueError("days and half_life_weeks must be positive")
     tables = open_tables(spark, source, *GEOGRAPHY_INPUTS, "shipments.shipped_at")
     day = F.datediff(utc_day("shipped_at"), F.lit(start)).alias("day")
     dated = with_geography(shipments(tables), tables).select("province_id", day)
     daily = checkpoint(dated.where(F.col("day") < days).groupBy("province_id", "day").count())
 
-    recent = F.col("day").between(-7 * HISTORY_WEEKS, -1)
-    totals = np.zeros(7 * HISTORY_WEEKS)
-    for past_day, rows in daily.where(recent).groupBy("day").sum("count").take(len(totals)):
-        totals[past_day] = rows
-    totals = totals.reshape(HISTORY_WEEKS, 7)
-    common_rhythm = 0.5 ** (np.arange(HISTORY_WEEKS, 0, -1) / HALF_LIFE_WEEKS) @ totals
-    all_volume = float(common_rhythm.sum()) or 1.0
-    weekly_total = project_weeks(totals.sum(axis=1), weeks_ahead=(days + 6) // 7)
+    week, weekday = F.floor(F.col("day") / 7).cast("int"), F.pmod("day", F.lit(7))
+    faded = F.col("count") * F.pow(2.0, week / half_life_weeks)
+    rhythm = F.array([F.zeroifnull(F.sum(F.when(weekday == n, faded))) for n in range(7)])
+    sums = [rhythm.alias("rhythm"), F.sum(faded).alias("volume")]
+    past = daily.where("day < 0")
+    timing = [F.sum(faded * week).alias("moment"), F.min(week).alias("since")]
+    common = past.agg(*sums, *timing).first()
 
-    faded = F.col("count") * F.pow(0.5, -F.floor(F.col("day") / 7) / HALF_LIFE_WEEKS)
-    weekday = F.pmod("day", F.lit(7))
-    rhythm = [F.sum(F.when(recent & (weekday == n), faded).otherwise(0.0)) for n in range(7)]
-    provinces = (
-        daily.where("day < 0")
-        .groupBy("province_id")
-        .agg(F.array(rhythm).alias("rhythm"), sum(rhythm).alias("volume"))
-    )
-    prior = F.get(F.lit((RHYTHM_PRIOR * common_rhythm / all_volume).tolist()), weekday)
+    week_totals, common_shares = np.zeros((days + 6) // 7), np.zeros(7)
+    if common.volume:
+        common_shares = np.array(common.rhythm) / common.volume
+        centre = common.moment / common.volume
+        week_totals = project_weeks(centre, common.since, half_life_weeks, len(week_totals))
+    prior = F.get(F.lit((RHYTHM_PRIOR * common_shares).tolist()), weekday)
     weekday_share = (F.get("rhythm", weekday) + prior) / (F.col("volume") + RHYTHM_PRIOR)
-    week_total = F.get(F.lit(weekly_total.tolist()), F.floor(F.col("day") / 7).cast("int"))
+    forecast = F.col("volume") * F.get(F.lit(week_totals.tolist()), week) * weekday_share
     return (
-        provinces.withColumn("day", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
+        past.groupBy("province_id")
+        .agg(*sums)
+        .withColumn("day", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
         .join(daily.where("day >= 0"), ["province_id", "day"], "left")
         .select(
             "province_id",
             F.date_add(F.lit(start), "day").alias("ship_date"),
             F.zeroifnull("count").alias("actual_rows"),
-            (week_total * F.col("volume") / all_volume * weekday_share).alias("forecast"),
+            forecast.alias("forecast"),
         )
     )
 
 
-def project_weeks(weekly: np.ndarray, weeks_ahead: int) -> np.ndarray:
-    """Continue weekly totals along a straight line. Medians keep sales peaks from bending it."""
-    weekly = np.trim_zeros(weekly, "f")
-    if len(weekly) == 0:
-        return np.zeros(weeks_ahead)
-    slope = 0.0
-    if len(weekly) >= LEVEL_WEEKS:
-        earlier, later = np.triu_indices(len(weekly), 1)
-        slope = np.median((weekly[later] - weekly[earlier]) / (later - earlier))
-    level = np.median((weekly - slope * np.arange(-len(weekly), 0))[-LEVEL_WEEKS:])
-    return np.maximum(level + slope * np.arange(weeks_ahead), 0.0)
+def project_weeks(centre: float, since: int, half_life: float, weeks_ahead: int) -> np.ndarray:
+    """Each coming week's shipments, per unit of faded volume. Past weeks count from `since` to -1.
+
+    `centre` is the mean week of the faded shipments. For steady business that is the mean week of
+    the weights themselves; how much later it lies gives the rate of growth, by least squares.
+    """
+    weeks = np.arange(since, 0)
+    weights = 2.0 ** (weeks / half_life)
+    middle = np.average(weeks, weights=weights)
+    variance = np.average((weeks - middle) ** 2, weights=weights)
+    growth = (centre - middle) / (variance + TREND_PRIOR_WEEKS**2)
+    return np.exp(growth * (np.arange(weeks_ahead) - middle)) / weights.sum()
