@@ -20,7 +20,13 @@ STANDARD_FORMS = {
     "Calle 13 456": "Calle 13 456",
     "pje. de la pen\u0303a S/N": "Pasaje De la Peña s/n",
     "Ronda Sur 7, piso 1º C, P 4321": "Ronda Sur 7, piso 1º C, CP 4321",
-    "Bv. Lago 2, local 4, CP 8000 - frágil 📦": "Bulevar Lago 2, CP 8000",
+    "Bv. Lago 2, local 4, CP 8000 - frágil 📦": "Bulevar Lago 2, local 4, CP 8000",
+    "Calle Belgrano 10, LOCAL 5": "Calle Belgrano 10, local 5",
+    "Calle Belgrano 10B": "Calle Belgrano 10B",
+    "Calle Belgrano 10 c, piso 2 A": "Calle Belgrano 10C, piso 2º A",
+    "Calle Belgrano 10 BIS, CP 1234": "Calle Belgrano 10 bis, CP 1234",
+    "Calle Belgrano 10 P 1234": "Calle Belgrano 10, CP 1234",
+    "Calle Mayor 12, CP 12345678901": "Calle Mayor 12, CP 12345678901",
     "frente a  la estación": "frente a la estación",
     " ": None,
     None: None,
@@ -36,18 +42,34 @@ def standardized(spark, rows):
 def test_ways_of_writing_an_address_get_one_form(spark):
     result = standardized(spark, [(1, address) for address in STANDARD_FORMS])
     assert {address: row.standard_address for (_, address), row in result.items()} == STANDARD_FORMS
-    assert result[1, FULL][2:] == ("Calle", "Mayor", "125", "3º B", "1234", None, FULL, "ok")
-    assert result[1, "Bv. Lago 2, local 4, CP 8000 - frágil 📦"].notes == "local 4 - frágil 📦"
+    assert result[1, FULL][2:] == ("Calle", "Mayor", "125", "3º B", None, "1234", None, FULL, "ok")
+    shop = result[1, "Bv. Lago 2, local 4, CP 8000 - frágil 📦"]
+    assert (shop.unit, shop.notes) == ("local 4", "frágil 📦")
+    assert result[1, "Calle Mayor 12, CP 12345678901"].postal_code == "12345678901"
     assert result[1, "frente a  la estación"].status == "unparsed"
     assert result[1, " "].status == result[1, None].status == "missing"
 
 
 def test_long_texts_are_kept_whole(spark):
     notes = " - ".join(["tocar dos veces, 3"] * 500)
-    rambling = "muy " * 5000 + "lejos 1"
-    result = standardized(spark, [(1, f"Calle Mayor 1 - {notes}"), (1, rambling)])
+    street, code = "muy " * 25_000 + "lejos", "1234567890" * 5000
+    right, mistyped = f"{street} 1, CP {code}", f"{street[:-2]}so 1, CP {code[1:]}"
+    no_number, many_commas = "a1 " * 50_000 + "fin", "Sol 1, x" + " ," * 50_000 + " y"
+    texts = [f"Calle Mayor 1 - {notes}", *[right] * 3, mistyped, no_number, many_commas]
+    result = standardized(spark, [(1, text) for text in texts])
     assert result[1, f"Calle Mayor 1 - {notes}"].notes == notes
-    assert result[1, rambling].standard_address == rambling
+    assert result[1, right].standard_address == f"{street.title()} 1, CP {code}"
+    assert result[1, mistyped].standard_address == result[1, right].standard_address
+    assert result[1, no_number].standard_address == no_number
+    assert result[1, many_commas].standard_address == many_commas
+
+
+def test_a_wrong_letter_is_corrected_only_at_a_well_known_door(spark):
+    common = [(1, "Calle Belgrano 10"), (1, "Calle 13 10")] * 50
+    rare = [(1, "Calle Belgrsno 10"), (1, "Calle Belgrado 77"), (1, "Calle 14 10")]
+    result = standardized(spark, [*common, *rare, (1, "Calle Bellgrano 10")])
+    assert [result[key].street for key in rare] == ["Belgrano", "Belgrado", "14"]
+    assert result[1, "Calle Bellgrano 10"].street == "Belgrano"
 
 
 def test_rare_slips_give_way_but_real_neighbours_stay(spark):

@@ -1,4 +1,4 @@
-"""Taking a Spanish street address apart: "Av. Mayor 12, piso 3º B, CP 1234 - notes"."""
+"""Taking a Spanish address apart: "Av. Mayor 12 bis, piso 3º B, local 4, CP 1234 - notes"."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,9 +26,6 @@ ACCENTS = (
 
 NOTES_MARK = " - "
 
-# More characters than this before the house number are prose, not the name of a street.
-LONGEST_STREET = 100
-
 # A space or comma typed one place off, or left out, and how to put it back.
 SEPARATOR_SLIPS = (
     (r"º(\d) ", "$1º "),  # piso º3 B
@@ -44,11 +41,12 @@ SEPARATOR_SLIPS = (
 # Most addresses look like this, and are spared the search for those slips.
 WELL_SEPARATED = r"^[\p{L}.]++ \p{Lu}\p{L}++ \d++(, piso \d++º \p{L})?(, CP \d++)?\z"
 
-ADDRESS_PARTS = ("road_type", "street", "number", "flat", "postal_code", "notes")
+ADDRESS_PARTS = ("road_type", "street", "number", "flat", "unit", "postal_code", "notes")
 
 # The named groups of the address pattern. Each road type has its own, to tell which one matched.
 _TYPE_GROUPS = {name: f"type{n}" for n, name in enumerate(ROAD_TYPES)}
-_GROUPS = (*_TYPE_GROUPS.values(), "street", "number", "floor", "door", "other", "code")
+_PART_GROUPS = ("street", "number", "letter", "bis", "floor", "door", "unit", "code")
+_GROUPS = (*_TYPE_GROUPS.values(), *_PART_GROUPS)
 
 
 def with_address_parts(rows: DataFrame) -> DataFrame:
@@ -69,14 +67,15 @@ def with_address_parts(rows: DataFrame) -> DataFrame:
     types = [F.when(found[group].isNotNull(), name) for name, group in _TYPE_GROUPS.items()]
     floor = F.concat(found["floor"], F.lit("º"))
     remarks = F.substr("tidy", F.length(head) + len(NOTES_MARK) + 1)
-    notes = F.concat_ws(NOTES_MARK, found["other"], F.nullif(remarks, F.lit("")))
+    number = F.concat_ws("", F.lower(found["number"]), F.upper(found["letter"]))
     parts = {
         "road_type": F.coalesce(*types),
         "street": found["street"],
-        "number": F.lower(found["number"]),
+        "number": F.concat_ws(" ", number, F.lower(found["bis"])),
         "flat": F.when(floor.isNotNull(), F.concat_ws(" ", floor, F.upper(found["door"]))),
+        "unit": F.lower(found["unit"]),
         "postal_code": found["code"],
-        "notes": F.nullif(notes, F.lit("")),
+        "notes": F.nullif(remarks, F.lit("")),
     }
     matched = F.size("groups") == len(_GROUPS)
     return (
@@ -88,39 +87,31 @@ def with_address_parts(rows: DataFrame) -> DataFrame:
     )
 
 
-def typing_slips(word: str) -> Column:
-    """What column `word` becomes with one character left out, doubled or swapped with the next."""
-    return F.expr(
-        f"""array_remove(array_distinct(flatten(transform(sequence(1, length({word})), i -> array(
-            left({word}, i - 1) || substr({word}, i + 1),
-            left({word}, i) || substr({word}, i),
-            left({word}, i - 1) || reverse(substr({word}, i, 2)) || substr({word}, i + 2)
-        )))), {word})"""
-    )
-
-
 def format_address() -> Column:
     """The standard text for the `ADDRESS_PARTS` columns, without the notes."""
     return F.concat_ws(
         ", ",
         F.concat_ws(" ", "road_type", "street", "number"),
         F.concat(F.lit("piso "), "flat"),
+        "unit",
         F.concat(F.lit("CP "), "postal_code"),
     )
 
 
 def _grammar() -> str:
+    """It takes linear time, as a run of digits or separators is only ever tried from its start."""
     road_type = "|".join(
         f"(?<{_TYPE_GROUPS[name]}>{'|'.join([_mistyped(name), *abbreviations])})"
         for name, abbreviations in ROAD_TYPES.items()
     )
     return (
         rf"(?iu)^(?:(?:{road_type})(?:[./] ?| ))?"
-        rf"(?<street>[^,]{{1,{LONGEST_STREET}}}?)"
+        r"(?<street>[^,]+?)"
         r"(?:,? (?:n[º°] ?)?|(?<=\p{L}))(?<number>\d++|s/n)"
+        r"(?:[ -]?(?:(?<bis>bis|ter)|(?<letter>[a-z]))(?!\p{L}))??"
         rf"(?:[ ,]*+(?:{_mistyped('piso')}) ?(?<floor>\d++) ?[º°]? ?(?<door>\p{{L}}(?!\p{{L}}))?)?"
-        r"(?: ?, ?(?<other>.*?))??"
-        r"(?:[ ,]*+(?:c\.?p\.?|pc|c|p) ?(?<code>\d{1,10}))?\z"
+        r"(?: ?, ?(?<unit>.*?))??"
+        r"(?:(?<![ ,])[ ,]*+(?:c\.?p\.?|pc|c|p) ?(?<code>\d++))?\z"
     )
 
 

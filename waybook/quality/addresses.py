@@ -3,15 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waybook.functions.address import (
-    ADDRESS_PARTS,
-    format_address,
-    typing_slips,
-    with_address_parts,
-)
+from waybook.functions.address import ADDRESS_PARTS, format_address, with_address_parts
 from waybook.functions.text import fold
 from waybook.operators.frames import spread_out
 from waybook.operators.joins import broadcast_if_few, salted_join, splittable_join
+from waybook.operators.slips import typing_slips
 from waybook.plans.listing import DESTINATION_INPUTS
 from waybook.sources.scratch import checkpoint
 from waybook.sources.tables import Source, open_tables
@@ -78,29 +74,34 @@ def standardize(rows: DataFrame) -> DataFrame:
 def _street_corrections(parsed: DataFrame) -> DataFrame:
     """The `right_street` for each door whose street is a slip of a commoner spelling.
 
-    Candidates come from an equi-join with each spelling's possible slips. Swapped letters and lost
-    accents hardly ever give another real name, so being much rarer is enough. A letter more or less
-    often does, so the commoner spelling must also be in use at that very door.
+    Swapped letters and lost accents hardly ever give another real name, so being much rarer is
+    enough. A letter more or less often does, so the commoner spelling must also be in use at that
+    very door. Another letter does most often, so there it must be much commoner at that door too.
     """
     doors = parsed.where("street IS NOT NULL").groupBy(*DOOR, "street")
     doors = doors.agg(F.sum("uses").alias("uses"))
-    overall = parsed.groupBy("street").agg(F.sum("uses").alias("all_uses"))
-    slips = F.array_union(typing_slips("street"), F.array(fold(F.col("street"))))
-    mistyped = spread_out(overall).select(
-        F.col("street").alias("right_street"),
-        F.col("all_uses").alias("right_all_uses"),
-        F.explode(slips).alias("street"),
+    overall = checkpoint(parsed.groupBy("street").agg(F.sum("uses").alias("all_uses")))
+    unaccented = overall.select(fold(F.col("street")), "street", F.lit("unaccented"))
+    slips = typing_slips(overall.select("street")).union(unaccented)
+    pairs = (
+        slips.toDF("street", "right_street", "kind")
+        .join(overall, "street")
+        .join(overall.toDF("right_street", "right_all_uses"), "right_street")
+        .where("right_all_uses > all_uses")
     )
-    pairs = mistyped.join(overall.hint("merge"), "street").where("right_all_uses > all_uses")
     suspects = splittable_join(doors, broadcast_if_few(pairs), "street")
 
     rivals = doors.selectExpr(*DOOR, "street AS right_street", "uses AS right_uses")
-    same_letters = F.length("street") == F.length("right_street")
     much_rarer = F.col("all_uses") * MAJORITY <= F.col("right_all_uses")
+    is_slip = (
+        F.when(F.col("kind").isin("swapped", "unaccented") & much_rarer, True)
+        .when(F.col("kind") == "replaced", much_rarer & F.expr(f"uses * {MAJORITY} <= right_uses"))
+        .otherwise(F.col("uses") <= F.col("right_uses"))
+    )
     best = F.max(F.struct("right_uses", "right_all_uses", "right_street"))["right_street"]
     return (
         suspects.join(rivals, [*DOOR, "right_street"], "left")
-        .where((F.col("right_uses") >= F.col("uses")) | (same_letters & much_rarer))
+        .where(is_slip)
         .groupBy(*DOOR, "street")
         .agg(best.alias("right_street"))
     )
@@ -110,12 +111,13 @@ def _code_corrections(parsed: DataFrame) -> DataFrame:
     """The locality's commonest postal code as `right_code`, for each much rarer slip of it."""
     codes = parsed.where(F.isnotnull("postal_code") & (F.col("place") != NO_PLACE))
     codes = codes.groupBy("place", "postal_code").agg(F.sum("uses").alias("uses"))
+    slips = typing_slips(codes.select("postal_code").distinct())
     commonest = F.expr("max(struct(uses AS right_uses, postal_code AS right_code)) AS commonest")
     mistyped = (
         codes.groupBy("place")
         .agg(commonest)
         .select("place", "commonest.*")
-        .withColumn("postal_code", F.explode(typing_slips("right_code")))
+        .join(slips.toDF("postal_code", "right_code", "kind"), "right_code")
     )
     rarer = codes.join(mistyped, ["place", "postal_code"]).where(
         F.col("right_uses") >= F.col("uses") * MAJORITY
