@@ -1,10 +1,11 @@
 import itertools
 from collections import Counter
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, bag, frame, run_sql
+from tests.support import assert_same_rows, bag, deliver, frame, run_sql
 from waybook import estimates
 from waybook.estimates.summaries import customer_estimates
 from waybook.operators.sampling import sample_per_group
@@ -63,6 +64,20 @@ def test_percentiles_are_real_costs_of_nearly_the_right_rank(spark, source, list
         assert 100 * sum(cost < estimate for cost in costs[province_id]) <= (pct + 0.5) * count
 
 
+def test_percentiles_tell_apart_costs_that_are_equal_as_doubles(spark, tmp_path):
+    costs = [Decimal(9 * 10**14) + Decimal(n) / 10_000 for n in range(200)]
+    source = deliver(
+        tmp_path,
+        customers=[(1, "Ana", "Ruiz")],
+        sales_orders=[(n, 1, cost) for n, cost in enumerate(costs)],
+        shipments=[(n, 1, "Sol 1") for n in range(200)],
+        localities=[(1, "Centro", 1)],
+        provinces=[(1, "Sur")],
+    )
+    expected = {(1, pct, 200, costs[2 * pct - 1]): 1 for pct in (50, 75, 90, 99)}
+    assert bag(estimates.approx_cost_percentiles(spark, source)) == expected
+
+
 def test_the_audit_sample_is_drawn_from_each_province_and_resembles_it(spark, source, listed):
     fields = ("order_id", "given_names", "surnames", "cost", "address")
     drawn = estimates.high_cost_audit_sample(spark, source).collect()

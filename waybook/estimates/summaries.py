@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from waybook.functions.money import HIGH_COST, Amount, is_high_cost
 from waybook.functions.times import utc_month
 from waybook.operators.frames import stack
-from waybook.operators.joins import broadcast_if_small, splittable_join
+from waybook.operators.percentiles import exact_percentiles
 from waybook.operators.sampling import sample_per_group
 from waybook.plans.listing import (
     GEO_LISTING_INPUTS,
@@ -24,12 +24,6 @@ from waybook.sources.tables import Source, open_tables
 # 2^14 registers: at most 16 kB per sketch, for a standard error of 0.8%.
 SKETCH_LOG_SIZE = 14
 
-# The rank of an estimated percentile is off by at most one part in this many.
-PERCENTILE_ACCURACY = 2000
-
-# Below this, a cost with four decimals has at most 15 digits and survives a trip through a double.
-EXACT_IN_DOUBLE = 1e11
-
 
 def approx_customers_by_province(
     spark: SparkSession, source: Source, output: Output = None
@@ -73,33 +67,13 @@ def approx_cost_percentiles(
 ) -> DataFrame:
     """Estimate percentiles of the costs in each province's listing, to judge the threshold by.
 
-    Every estimate is one of the province's costs, within 0.05 points of the rank asked for.
+    A histogram of the costs finds each one roughly, and sorting its narrow band then makes it
+    exact, to the last decimal of any cost.
     """
     tables = open_tables(spark, source, *GEO_LISTING_INPUTS)
-    costs = geo_listing(tables).where("cost IS NOT NULL").select("province_id", "cost")
-    rounded = F.col("cost").cast("double")
-    sketched = F.percentile_approx(rounded, [pct / 100 for pct in percentiles], PERCENTILE_ACCURACY)
-    estimates = checkpoint(
-        costs.groupBy("province_id")
-        .agg(F.count("*").alias("cost_count"), sketched.alias("rounded"))
-        .withColumn("pct", F.lit(list(percentiles)))
-        .select("province_id", "cost_count", F.inline(F.arrays_zip("pct", "rounded")))
-    )
-    exact = F.abs("rounded") < EXACT_IN_DOUBLE
-    as_cost = F.col("rounded").cast(costs.schema["cost"].dataType)
-    result = estimates.where(exact).withColumn("cost_estimate", as_cost)
-
-    inexact = estimates.where(~exact)
-    if not inexact.isEmpty():
-        inexact = broadcast_if_small(inexact, tables.provinces, times=len(percentiles))
-        huge_costs = costs.withColumn("rounded", rounded).where(~exact)
-        looked_up = (
-            splittable_join(huge_costs, inexact, ["province_id", "rounded"])
-            .groupBy(estimates.columns)
-            .agg(F.min("cost").alias("cost_estimate"))
-        )
-        result = stack([result, looked_up])
-    return result.select("province_id", "pct", "cost_count", "cost_estimate")
+    costs = checkpoint(geo_listing(tables).where("cost IS NOT NULL").select("province_id", "cost"))
+    found = exact_percentiles(costs, "province_id", "cost", percentiles)
+    return found.toDF("province_id", "pct", "cost_count", "cost_estimate")
 
 
 def approx_dominant_keys(spark: SparkSession, source: Source, percent: float = 1.0) -> DataFrame:

@@ -12,14 +12,12 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from waybook.operators.frames import shuffle_partitions
+from waybook.operators.joins import broadcast_if_few, splittable_join
 from waybook.sources.scratch import checkpoint
 
 HOT_GROUP_ROWS = 100_000
 SAMPLED_ROWS_PER_HOT_GROUP = 200
 
-# Bounds the list of hot keys. A group that misses the list has under 1/100,000 of the rows.
-MAX_HOT_GROUPS = 100_000
-
 
 def number_rows(rows: DataFrame, order: list[Column]) -> DataFrame:
     """Add `position`, from 1 over all rows. Rows that tie take consecutive numbers."""
@@ -49,7 +47,7 @@ def number_within(
         return numbered
     hot = _number_slices(_sorted_slices(hot, [*group, *order]), group)
     if joined_to is not None:
-        hot = hot.join(F.broadcast(joined_to.join(hot_keys, group, "semi")), group)
+        hot = _attach(hot, joined_to.join(hot_keys, group, "semi"), group)
     return numbered.unionByName(hot)
 
 
@@ -70,11 +68,8 @@ def running_max(rows: DataFrame, group: list[str], order: list[Column], value: s
         .agg(F.max(value).alias("greatest"))
         .select(*group, "slice", F.max("greatest").over(_earlier_slices(group)).alias("carried"))
     )
-    hot = (
-        sliced.withColumn(value, greatest_so_far(*group, "slice"))
-        .join(F.broadcast(carried), [*group, "slice"])
-        .withColumn(value, F.greatest(value, "carried"))
-    )
+    hot = sliced.withColumn(value, greatest_so_far(*group, "slice"))
+    hot = _attach(hot, carried, [*group, "slice"]).withColumn(value, F.greatest(value, "carried"))
     return result.unionByName(hot.select(rows.columns))
 
 
@@ -85,11 +80,15 @@ def _split_off_hot_groups(
     share = SAMPLED_ROWS_PER_HOT_GROUP / max(HOT_GROUP_ROWS, SAMPLED_ROWS_PER_HOT_GROUP)
     sampled = rows.select(group).sample(share, seed=0)
     large = sampled.groupBy(group).count().where(F.col("count") > HOT_GROUP_ROWS * share)
-    keys = large.orderBy(F.desc("count")).limit(MAX_HOT_GROUPS).select(group).toArrow()
-    if keys.num_rows == 0:
+    hot_keys = broadcast_if_few(large.select(group))
+    if hot_keys.isEmpty():
         return rows, None, None
-    hot_keys = F.broadcast(rows.sparkSession.createDataFrame(keys))
-    return rows.join(hot_keys, group, "anti"), rows.join(hot_keys, group, "semi"), hot_keys
+    ordinary, hot = (splittable_join(rows, hot_keys, group, how) for how in ("anti", "semi"))
+    return ordinary, hot, hot_keys
+
+
+def _attach(rows: DataFrame, totals: DataFrame, on: list[str]) -> DataFrame:
+    return splittable_join(rows, broadcast_if_few(totals), on)
 
 
 def _sorted_slices(rows: DataFrame, order: list[Column | str]) -> DataFrame:
@@ -100,7 +99,7 @@ def _sorted_slices(rows: DataFrame, order: list[Column | str]) -> DataFrame:
     in each query, so the slices are checkpointed before anything refers to them twice.
 
     Only a slice's first group can have begun earlier. So there are no more pairs of group and slice
-    than shuffle partitions and groups together, and their totals can be broadcast.
+    than shuffle partitions and hot groups together.
     """
     # Equal rows compress to almost nothing, so Spark would merge their slices if left to choose.
     slices = shuffle_partitions(rows.sparkSession)
@@ -125,7 +124,7 @@ def _number_slices(sliced: DataFrame, group: list[str]) -> DataFrame:
         F.sum("slice_size").over(Window.partitionBy(group)).alias("group_size"),
     )
     return (
-        sliced.join(F.broadcast(offsets), [*group, "slice"])
+        _attach(sliced, offsets, [*group, "slice"])
         .withColumn("position", F.col("serial") + F.col("offset"))
         .drop("slice", "serial", "offset")
     )

@@ -1,4 +1,6 @@
-"""An exact percentile per group, without sorting the groups."""
+"""Exact percentiles per group, without sorting the groups."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,13 +13,21 @@ BANDS_PER_LOG_UNIT = 20
 
 
 def exact_percentile(rows: DataFrame, group: str, value: str, percent: int) -> DataFrame:
-    """Each group's `group_size` and `percentile`: its least value that `percent` do not exceed.
+    """Each group's `group_size` and `percentile`: its least value that `percent` do not exceed."""
+    return exact_percentiles(rows, group, value, [percent]).drop("percent")
+
+
+def exact_percentiles(
+    rows: DataFrame, group: str, value: str, percents: Sequence[int]
+) -> DataFrame:
+    """One row per group and `percent`, with the `group_size` and the `percentile`.
 
-    A histogram tells which narrow band of values holds the wanted rank, and only that band is
-    sorted. `rows` is read several times, and has no nulls in the two columns.
+    A histogram tells which narrow band of values holds each wanted rank, and only that band is
+    sorted, by the values themselves. `rows` is read several times, and has no nulls in the two
+    columns.
     """
-    if not 0 < percent <= 100:
-        raise ValueError("the percentile must be from 1 to 100")
+    if not percents or not all(0 < percent <= 100 for percent in percents):
+        raise ValueError("percentiles must be from 1 to 100")
     band = F.floor(F.signum(value) * F.log1p(F.abs(value)) * BANDS_PER_LOG_UNIT)
     banded = rows.select(group, value, band.alias("band"))
     all_bands = Window.partitionBy(group)
@@ -26,11 +36,12 @@ def exact_percentile(rows: DataFrame, group: str, value: str, percent: int) -> D
         .count()
         .withColumn("group_size", F.sum("count").over(all_bands))
         .withColumn("below", F.sum("count").over(all_bands.orderBy("band")) - F.col("count"))
-        .withColumn("rank", F.expr(f"(group_size * {percent:d} + 99) DIV 100 - below"))
+        .withColumn("percent", F.explode(F.lit(sorted(set(percents)))))
+        .withColumn("rank", F.expr("(group_size * percent + 99) DIV 100 - below"))
         .where("rank BETWEEN 1 AND count")
-        .selectExpr(group, "band", "rank", "group_size AS all_rows")
+        .selectExpr(group, "band", "percent", "rank", "group_size AS all_rows")
     )
     candidates = splittable_join(banded, broadcast_if_few(wanted), [group, "band"])
-    ranked = number_within(candidates, [group], [F.asc(value)])
+    ranked = number_within(candidates, [group, "percent"], [F.asc(value)])
     found = ranked.where("position = rank")
-    return found.selectExpr(group, "all_rows AS group_size", f"{value} AS percentile")
+    return found.selectExpr(group, "percent", "all_rows AS group_size", f"{value} AS percentile")
