@@ -14,6 +14,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -24,6 +26,9 @@ from waybook.sources.tables import SCHEMAS
 
 
 def sample_data(scale: str) -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        message = "set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1"
+        pytest.fail(message, pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"]) / scale
 
 
@@ -135,6 +140,43 @@ def executed_plan(rows: DataFrame) -> str:
     return execution.executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
+def rows_scanned(rows: DataFrame) -> int:
+    """Run `rows` and count what its scans of files passed on."""
+    with settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        execution = rows.select("*")._jdf.queryExecution()
+        execution.toRdd().count()
+    leaves = execution.executedPlan().collectLeaves()
+    scans = (leaf for leaf in map(leaves.apply, range(leaves.size())) if "parquet" in str(leaf))
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
+
+
+def planned(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def plans_of_all_steps():
+    """Collect the plan of every frame that is written or checkpointed within the block."""
+    plans, write, checkpoint = [], ClassicDataFrame.write.fget, ClassicDataFrame.checkpoint
+
+    def noting(step):
+        def noted(rows):
+            plans.append(planned(rows))
+            return step(rows)
+
+        return noted
+
+    steps = {"write": property(noting(write)), "checkpoint": noting(checkpoint)}
+    with mock.patch.multiple(ClassicDataFrame, **steps):
+        yield plans
+
+
+def largest_share(rows: DataFrame) -> float:
+    """The share of all rows that the fullest task produces."""
+    sizes = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
 class Stopped(Exception):
     """Stands for a crash of the application."""
 

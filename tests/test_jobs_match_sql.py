@@ -5,16 +5,19 @@ from contextlib import nullcontext
 
 import pytest
 
-from tests.support import assert_matches_sql, planning_as_if_large
+from tests.support import assert_matches_sql, planned, planning_as_if_large, plans_of_all_steps
 from waybook.jobs import JOBS, plain_sql
 
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
+def assert_scalable(plan: str) -> None:
+    assert [step for step in UNSCALABLE_STEPS if step in plan] == [], plan
+
+
 def check(spark, job, source) -> None:
     result = job(spark, source)
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    assert [step for step in UNSCALABLE_STEPS if step in plan] == []
+    assert_scalable(planned(result))
     if plain_sql(job):
         assert_matches_sql(job, result, source)
     else:
@@ -29,8 +32,12 @@ def checks(request, spark):
     source = request.getfixturevalue(tables)
     tests = [item.callspec for item in request.session.items if "checks" in item.fixturenames]
     names = [test.params["name"] for test in tests if test.params["checks"] == request.param]
-    with planning_as_if_large(spark) if large else nullcontext(), ThreadPoolExecutor(6) as pool:
-        return {name: pool.submit(check, spark, JOBS[name], source) for name in names}
+    with planning_as_if_large(spark) if large else nullcontext():
+        with plans_of_all_steps() as plans, ThreadPoolExecutor(6) as pool:
+            results = {name: pool.submit(check, spark, JOBS[name], source) for name in names}
+    for plan in plans:
+        assert_scalable(plan)
+    return results
 
 
 @pytest.mark.parametrize("name", JOBS)
