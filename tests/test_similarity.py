@@ -1,10 +1,13 @@
 import itertools
 import random
+import string
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import bag, frame
-from waybook.operators.similarity import close_pairs
+from tests.support import bag, frame, largest_share
+from waybook.operators import similarity
+from waybook.operators.similarity import candidate_pairs, close_pairs
 
 LETTERS = "abñ 📦"
 
@@ -62,6 +65,31 @@ def test_a_crowded_block_is_searched_without_its_billion_pairs(spark):
     assert bag(close_pairs(distant.union(twin), ["block"], 2)) == {(0, -1, 5, 2): 1}
 
 
+def test_splitting_crowded_signatures_loses_no_pair(spark):
+    draw = random.Random(3)
+    texts = [f"ana {mistype(''.join(draw.choices('abñ', k=4)), draw)} paz" for _ in range(150)]
+    rows = frame(spark, [(0, *row) for row in enumerate(texts)], "block INT, id INT, text STRING")
+    pairs = itertools.combinations(enumerate(texts), 2)
+    distances = [(0, a, b, edit_distance(one, other)) for (a, one), (b, other) in pairs]
+    expected = {row: 1 for row in distances if row[-1] <= 2}
+    assert bag(close_pairs(rows, ["block"], 2, crowd=2)) == expected
+
+
+def test_names_with_a_long_common_start_have_few_candidates_each(spark):
+    draw, count = random.Random(4), 10_000
+    endings = ["".join(draw.choices(string.ascii_lowercase, k=8)) for _ in range(count)]
+    rows = [(0, f"maria jose garcia {ending}", 1) for ending in endings]
+    texts = frame(spark, rows, "block INT, text STRING, ids INT").repartition(4)
+    assert candidate_pairs(texts, ["block"]).where("text <> other_text").count() < 30 * count
+
+
+def test_the_pairs_of_a_much_repeated_name_are_made_by_several_tasks(spark, as_if_large):
+    namesakes = spark.range(1000).selectExpr("0 AS block", "id", "'ana ruiz' AS text")
+    pairs = similarity._search(namesakes, ["block"], F.lit(True), crowd=16)
+    assert pairs.count() == 1000 * 999
+    assert largest_share(pairs) < 0.5
+
+
 def test_a_distance_that_signatures_cannot_cover_is_refused(spark):
     with pytest.raises(ValueError):
         close_pairs(spark.range(1), ["block"], 3)

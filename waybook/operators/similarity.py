@@ -4,6 +4,9 @@ Cut a text into segments. Two edits touch at most two of them, so every text tha
 the other segments unchanged and nearly in place. Hashing each such remainder gives signatures that
 close texts are certain to share and distant ones rarely do. The idea is that of Pass-Join (Li et
 al., VLDB 2012), with several segments per signature because names share whole words.
+
+Where many texts share a signature, as with a common start, they differ only in its two segments.
+Those are cut up in turn, until every signature is rare or the rest is too short to matter.
 """
 
 import itertools
@@ -11,8 +14,8 @@ import itertools
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waybook.operators.frames import shuffle_partitions, spread_out
-from waybook.operators.joins import salted_join, splittable_join
+from waybook.operators.frames import shuffle_partitions, spread_out, stack
+from waybook.operators.joins import broadcast_if_few, salted_join, splittable_join
 from waybook.sources.scratch import checkpoint
 
 MAX_DISTANCE = 2
@@ -21,13 +24,20 @@ SEGMENTS = 6
 # In a block this small, a text has fewer others to be compared with than it has signatures.
 SMALL_BLOCK_ROWS = 64
 
+# A signature that more texts share than this is split again, and so are the ids of one text.
+CROWD = 64
+
 # What the two edits can do to the longer text of a pair, as (shift of the segments between the two
 # edited ones, growth of the whole). Two edits in one segment are covered by its neighbour.
 EDIT_EFFECTS = ((0, 0), (1, 0), (-1, 0), (0, 1), (1, 1), (1, 2))
 
 
 def close_pairs(
-    rows: DataFrame, block: list[str], max_distance: int, small_block_rows: int = SMALL_BLOCK_ROWS
+    rows: DataFrame,
+    block: list[str],
+    max_distance: int,
+    small_block_rows: int = SMALL_BLOCK_ROWS,
+    crowd: int = CROWD,
 ) -> DataFrame:
     """The pairs of different ids in each block whose texts are within `max_distance` edits.
 
@@ -47,7 +57,7 @@ def close_pairs(
     distance = F.levenshtein("text", "other_text", max_distance)
     pairs = few.hint("merge").join(_as_other(few), block).where("id < other_id")
     if not many.isEmpty():
-        pairs = pairs.unionByName(_search(many, block, is_close=distance >= 0))
+        pairs = pairs.unionByName(_search(many, block, distance >= 0, crowd))
     return (
         pairs.where(distance >= 0)
         .groupBy(*block, F.expr("least(id, other_id) id_a"), F.expr("greatest(id, other_id) id_b"))
@@ -55,53 +65,99 @@ def close_pairs(
     )
 
 
-def _search(rows: DataFrame, block: list[str], is_close: Column) -> DataFrame:
+def _search(rows: DataFrame, block: list[str], is_close: Column, crowd: int) -> DataFrame:
     """Pair up rows by signature. Each different text is searched once, however many ids have it."""
-    texts = checkpoint(spread_out(rows.drop("id").distinct()))
-    # Without the hint Spark could broadcast the signatures, taking them to be as few as the texts.
-    shorter = _with_signatures(texts, EDIT_EFFECTS[:1]).hint("merge")
+    texts = checkpoint(spread_out(rows.groupBy(*block, "text").agg(F.count("*").alias("ids"))))
     close_texts = (
-        shorter.join(_as_other(_with_signatures(texts, EDIT_EFFECTS)), ["signature", *block])
+        candidate_pairs(texts, block, crowd)
         .where("length(text) < length(other_text) OR text < other_text")
         .where(is_close)
-        .drop("signature")
         .distinct()
     )
-    text_pairs = close_texts.unionByName(texts.withColumn("other_text", F.col("text")))
-    half_resolved = splittable_join(rows, text_pairs, [*block, "text"])
+    with_itself = texts.where("ids > 1").selectExpr("*", "text AS other_text", "ids AS other_ids")
+    return _pairs_of_ids(rows, close_texts.unionByName(with_itself), block, crowd)
+
+
+def candidate_pairs(texts: DataFrame, block: list[str], crowd: int = CROWD) -> DataFrame:
+    """The pairs of `texts` that share a signature, once for each. All close ones are among them."""
+    whole = texts.withColumns({"rest": F.col("text"), "signature": F.xxhash64(*block)})
+    shorter = whole.withColumn("growth", F.lit(0))
+    longer = whole.withColumn("growth", F.explode(F.lit(list(range(MAX_DISTANCE + 1)))))
+    pairs = []
+    while True:
+        shorter, longer = _cut(shorter, EDIT_EFFECTS[:1]), _cut(longer, EDIT_EFFECTS)
+        divisible = shorter.where(F.length("rest") > MAX_DISTANCE).groupBy("signature").count()
+        crowded = broadcast_if_few(divisible.where(F.col("count") > crowd).select("signature"))
+        # Without the hint Spark could broadcast signatures, taking them to be as few as the texts.
+        rare = splittable_join(shorter, crowded, "signature", "anti").hint("merge")
+        others = longer.selectExpr(*block, "signature", "text AS other_text", "ids AS other_ids")
+        matched = splittable_join(others, rare, ["signature", *block])
+        pairs.append(matched.select(*block, "text", "ids", "other_text", "other_ids"))
+        if crowded.isEmpty():
+            return stack(pairs)
+        shorter, longer = (
+            checkpoint(splittable_join(side, crowded, "signature", "semi"))
+            for side in (shorter, longer)
+        )
+
+
+def _pairs_of_ids(rows: DataFrame, pairs: DataFrame, block: list[str], crowd: int) -> DataFrame:
+    """Expand pairs of texts, with the ids of the commoner text dealt out in slices."""
+    partitions = shuffle_partitions(rows.sparkSession)
+    pairs = checkpoint(
+        pairs.selectExpr(
+            *block,
+            "IF(ids < other_ids, other_text, text) AS text",
+            "IF(ids < other_ids, text, other_text) AS other_text",
+            f"least(ceil(greatest(ids, other_ids) / {crowd:d}), {16 * partitions}) AS slices",
+        )
+    )
+    dealt = splittable_join(rows, pairs, [*block, "text"])
+    dealt = dealt.withColumn("slice", F.pmod(F.xxhash64("id"), "slices"))
+    copied = splittable_join(_as_other(rows), pairs, [*block, "other_text"])
+    copied = copied.withColumn("slice", F.expr("explode(sequence(0L, slices - 1))"))
     # This join gives far more rows than it takes, so its partitions must not be merged as small.
-    other_key = [*block, "other_text"]
-    half_resolved = half_resolved.repartition(shuffle_partitions(rows.sparkSession), *other_key)
-    resolved = half_resolved.hint("merge").join(_as_other(rows), other_key)
-    return resolved.where("id <> other_id")
+    key = [*block, "text", "other_text", "slice"]
+    resolved = dealt.repartition(partitions, *key).hint("merge").join(copied, key)
+    return resolved.where("id <> other_id").drop("slice", "slices")
 
 
 def _as_other(rows: DataFrame) -> DataFrame:
     return rows.withColumnsRenamed({"id": "other_id", "text": "other_text"})
 
 
-def _with_signatures(texts: DataFrame, effects: tuple) -> DataFrame:
-    """One row per text, choice of two edited segments, and one of the `effects` of editing them."""
+def _cut(texts: DataFrame, effects: tuple) -> DataFrame:
+    """One row per text, choice of two edited segments of its `rest`, and effect of editing them.
+
+    The other segments go into the `signature`, and the two become the new `rest`.
+    """
     patterns = {
         (first, second, shift if second > first + 1 else 0, growth)
         for first, second in itertools.combinations(range(SEGMENTS), 2)
         for shift, growth in effects
     }
     listed = ", ".join(
-        f"struct({first} AS first, {second} AS second, {shift} AS shift, {growth} AS growth)"
+        f"struct({first} AS first, {second} AS second, {shift} AS shift, {growth} AS grows_by)"
         for first, second, shift, growth in sorted(patterns)
     )
 
-    def start_of(segment: str) -> str:
-        return f"int(cut_length * ({segment}) DIV {SEGMENTS})"
-
-    before = f"left(text, {start_of('first')})"
-    between_length = f"{start_of('second')} - {start_of('first + 1')}"
-    between = f"substr(text, {start_of('first + 1')} + shift + 1, {between_length})"
-    after = f"substr(text, {start_of('second + 1')} + growth + 1)"
-    signature = f"xxhash64(cut_length, first, second, {before}, {between}, {after})"
+    def start_of(segment: str, moved: str = "0") -> str:
+        return f"(int(cut_length * ({segment}) DIV {SEGMENTS}) + {moved})"
+
+    edges = [
+        "0",
+        start_of("first"),
+        start_of("first + 1", "shift"),
+        start_of("second", "shift"),
+        start_of("second + 1", "growth"),
+        "length(rest)",
+    ]
+    parts = [f"substr(rest, {a} + 1, {b} - {a})" for a, b in itertools.pairwise(edges)]
+    signature = f"xxhash64(signature, cut_length, first, second, {', '.join(parts[::2])})"
     return (
         texts.selectExpr("*", f"inline(array({listed}))")
-        .withColumn("cut_length", F.expr("bigint(length(text)) - growth"))
-        .selectExpr(*texts.columns, f"{signature} AS signature")
+        .where("grows_by = growth")
+        .withColumn("cut_length", F.expr("bigint(length(rest)) - growth"))
+        .withColumns({"signature": F.expr(signature), "rest": F.expr(" || ".join(parts[1::2]))})
+        .select(texts.columns)
     )
