@@ -1,7 +1,6 @@
 import pytest
-from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, executed_plan, settings
+from tests.support import assert_same_rows, executed_plan, largest_share, rows_scanned, settings
 from waybook.operators.joins import (
     broadcast_if_small,
     narrowed_for_join,
@@ -21,11 +20,6 @@ def skewed(spark, tmp_path_factory):
     return spark.read.parquet(path)
 
 
-def largest_share(rows) -> float:
-    sizes = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
-    return max(sizes) / sum(sizes)
-
-
 @pytest.mark.parametrize("join", [salted_join, splittable_join])
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_the_rows_are_those_of_a_plain_join(spark, skewed, as_if_large, join, how):
@@ -105,3 +99,12 @@ def test_a_large_table_is_narrowed_only_by_keys_that_can_be_broadcast(spark):
     large = spark.range(3_000_000)
     assert narrowed_for_join(large, spark.range(5)).count() == 5
     assert narrowed_for_join(large, spark.range(2_000_000)) is large
+
+
+def test_narrowing_reads_little_of_a_table_in_key_order_even_for_far_apart_keys(spark, tmp_path):
+    spark.range(2_000_000, numPartitions=2).write.parquet(f"{tmp_path}/large")
+    keys = spark.range(500).selectExpr("IF(id < 2, id * 1e18, 1500000 + 3 * id)::BIGINT AS id")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
+        narrowed = narrowed_for_join(spark.read.parquet(f"{tmp_path}/large"), keys)
+    assert narrowed.count() == 499
+    assert rows_scanned(narrowed) < 100_000

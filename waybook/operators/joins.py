@@ -3,9 +3,11 @@
 The joins here return just what `left.join(right, on, how)` does. The side with hot keys goes left.
 """
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from waybook.functions.names import quoted
 from waybook.operators.frames import broadcast_limit, size_in_bytes
 from waybook.operators.salting import find_hot_keys, with_salts
 from waybook.sources.scratch import checkpoint
@@ -15,6 +17,9 @@ TINY_TABLE_BYTES = 1 << 20
 
 MAX_BROADCAST_ROWS = 200_000
 
+# A scan is given the keys that it should look for as at most this many ranges.
+KEY_RANGES = 64
+
 
 def salted_join(
     left: DataFrame,
@@ -39,7 +44,7 @@ def salted_join(
     if is_small(right):
         # Without the hint, adaptive execution may still turn this into an unsalted shuffle.
         return left.join(F.broadcast(right), keys, how)
-    hot = find_hot_keys(keys, left_like, right_like)
+    hot = find_hot_keys(keys, left_like, right_like, count_nulls=how in ("left", "anti"))
     if not (hot.left or hot.right):
         return left.join(right, keys, how)
     left, right = with_salts(left, right, keys, hot)
@@ -64,13 +69,25 @@ def splittable_join(
 
 
 def narrowed_for_join(large: DataFrame, keys: DataFrame) -> DataFrame:
-    """Drop the rows of `large` that match none of `keys`, if a broadcast can do that.
+    """Drop the rows of `large` that match none of `keys`, one integer column, if those are few.
 
-    The join that follows then shuffles the few matching rows instead of the whole table.
+    Ranges that cover the keys reach the scan, which skips most of a table that is stored in key
+    order. A broadcast drops the other rows, so the join that follows shuffles only the matches.
     """
-    if is_small(large) or not is_small(keys):
+    if is_small(large):
+        return large
+    listed = keys.dropna().distinct().limit(MAX_BROADCAST_ROWS + 1).toArrow()
+    if len(listed) > MAX_BROADCAST_ROWS:
         return large
-    return large.join(F.broadcast(keys.distinct()), keys.columns, "semi")
+    if not listed:
+        return large.limit(0)
+    (key,) = keys.columns
+    values = np.sort(listed[key].to_numpy())
+    widest_gaps = np.argsort(-np.diff(values.astype(float)))[: KEY_RANGES - 1]
+    runs = np.split(values, np.sort(widest_gaps) + 1)
+    in_range = " OR ".join(f"{quoted(key)} BETWEEN {run[0]:d} AND {run[-1]:d}" for run in runs)
+    wanted = F.broadcast(large.sparkSession.createDataFrame(listed))
+    return large.where(in_range).join(wanted, key, "semi")
 
 
 def broadcast_if_small(

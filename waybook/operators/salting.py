@@ -1,10 +1,13 @@
-"""Finding the hot keys of a join, and giving both sides a `salt` that splits them."""
+"""Finding the hot keys of a join, and giving both sides a `salt` that splits them.
+
+Salts are written as SQL text, so that DataFrames and the definitions of lasting views share them.
+"""
 
 import math
 from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waybook.functions.names import quoted
@@ -18,8 +21,8 @@ SALTS_PER_PARTITION = 16
 SAMPLE_BYTES = 256 << 10
 MIN_SAMPLE_SHARE = 1e-3
 
-# This bounds the list of hot keys. Any beyond it are joined unsalted, and just as exactly.
-MAX_HOT_KEYS = 1000
+# A column of this name carries `row_origin` past joins, where Spark no longer knows a row's file.
+ORIGIN = "row_origin"
 
 
 class HotKeys(NamedTuple):
@@ -29,20 +32,30 @@ class HotKeys(NamedTuple):
     right: dict[int, int]
 
 
-def find_hot_keys(keys: list[str], left: DataFrame, right: DataFrame | None = None) -> HotKeys:
-    """Count the keys in a sample. That steers only the layout, so a poor guess loses no rows."""
+def find_hot_keys(
+    keys: list[str], left: DataFrame, right: DataFrame | None = None, count_nulls: bool = False
+) -> HotKeys:
+    """Count the keys in a sample. That steers only the layout, so a poor guess loses no rows.
+
+    Null keys matter only to a join that keeps unmatched rows; others drop them before the shuffle.
+    """
     sides = [side.select(keys) for side in (left, right) if side is not None]
+    if sides[0].dtypes != sides[-1].dtypes:
+        # Equal keys of different types have different hashes, so the sides would disagree.
+        return HotKeys({}, {})
     share = SAMPLE_BYTES / (sum(map(size_in_bytes, sides)) + 1)
     sample = stack(
-        side.sample(min(1.0, max(share, MIN_SAMPLE_SHARE)), seed=0).select(
-            F.xxhash64(*keys).alias("key_hash"), F.lit(is_right).alias("is_right")
-        )
+        (side if count_nulls else side.dropna())
+        .sample(min(1.0, max(share, MIN_SAMPLE_SHARE)), seed=0)
+        .select(F.xxhash64(*keys).alias("key_hash"), F.lit(is_right).alias("is_right"))
         for side, is_right in zip(sides, (False, True))
     )
+    partitions = shuffle_partitions(left.sparkSession)
+    all_that_can_be_hot = math.floor(partitions / HOT_KEY_PARTITIONS)
     # The rollup adds the total, which has the most rows and a null hash, and so comes first.
     counted = sample.rollup("key_hash").agg(F.count("*").alias("rows"), F.count_if("is_right"))
-    commonest = counted.where("rows > 2").orderBy(F.desc("rows"), "key_hash").take(1 + MAX_HOT_KEYS)
-    partitions = shuffle_partitions(left.sparkSession)
+    ranked = counted.where("rows > 2").orderBy(F.desc("rows"), "key_hash")
+    commonest = ranked.take(1 + all_that_can_be_hot)
 
     hot = HotKeys({}, {})
     for key_hash, rows, right_rows in commonest[1:]:
@@ -61,35 +74,55 @@ def with_salts(
     A hot key's rows are dealt out over its salts on one side, and copied to them all on the other.
     """
     if left.select(keys).dtypes != right.select(keys).dtypes:
-        # Equal keys of different types have different hashes, so the sides would disagree.
         hot = HotKeys({}, {})
-    return _salted(left, keys, hot.left, hot.right), _salted(right, keys, hot.right, hot.left)
 
+    def salted(rows: DataFrame, dealt_out: dict, copied: dict) -> DataFrame:
+        origin = row_origin(rows) if dealt_out else "0"
+        return rows.withColumn("salt", F.expr(salt_sql(keys, dealt_out, copied, origin)))
 
-def _salted(rows: DataFrame, keys: list[str], dealt_out: dict, copied: dict) -> DataFrame:
-    salt = F.lit(0)
-    if dealt_out:
-        salt = F.zeroifnull((_row_origin(rows) % _salts_of(keys, dealt_out)).cast("int"))
-    if copied:
-        last_copy = F.zeroifnull(_salts_of(keys, copied) - 1)
-        rows = rows.withColumn("salt", F.explode(F.sequence(F.lit(0), last_copy)))
-        salt = salt + F.col("salt")
-    return rows.withColumn("salt", salt)
+    return salted(left, hot.left, hot.right), salted(right, hot.right, hot.left)
 
 
-def _salts_of(keys: list[str], hot: dict[int, int]) -> Column:
-    """The row's entry in `hot`, or null. A map is searched linearly, so a set is asked first."""
-    key_hash = f"xxhash64({', '.join(map(quoted, keys))})"
-    entries = ", ".join(f"{key}L, {salts}" for key, salts in hot.items())
-    is_hot = F.expr(f"{key_hash} IN ({', '.join(map(str, hot))})")
-    return F.when(is_hot, F.expr(f"map({entries})[{key_hash}]"))
+def salt_sql(keys: list[str], dealt_out: dict, copied: dict, origin: str) -> str:
+    """A select item that gives a row its salt, or one row for each salt if its key is `copied`."""
+    # Hashed, since a hot key on every second row would otherwise get only every second salt.
+    own = f"coalesce(pmod(hash({origin}), {_salts_of(keys, dealt_out)}), 0)" if dealt_out else "0"
+    if not copied:
+        return own
+    return f"explode(sequence({own}, coalesce({_salts_of(keys, copied)} - 1, {own})))"
+
 
+def row_origin(rows: DataFrame) -> str:
+    """SQL for a number that differs even among equal rows, and is the same when a task is rerun.
 
-def _row_origin(rows: DataFrame) -> Column:
-    """A number that differs even among equal rows, and is the same when a lost task is rerun."""
+    For rows from files it is their place there. Otherwise it is their partition, which has a price:
+    Spark moves no later filter to before that expression.
+    """
+    if ORIGIN in rows.columns:
+        return ORIGIN
+    return file_origin(rows) or "spark_partition_id()"
+
+
+def file_origin(rows: DataFrame) -> str | None:
+    """SQL for the place of each row in its file, if the rows come straight from files."""
     try:
-        metadata = rows.metadataColumn("_metadata")
+        fields = rows.select(rows.metadataColumn("_metadata")).schema[0].dataType.names
     except AnalysisException:
-        return F.spark_partition_id()
-    numbered = "row_index" in rows.select(metadata).schema[0].dataType.names
-    return metadata["row_index"] if numbered else F.spark_partition_id()
+        return None
+    if "row_index" in fields:
+        return "_metadata.row_index"
+    return "xxhash64(_metadata.file_path, _metadata.file_block_start)"
+
+
+def with_origin(rows: DataFrame) -> DataFrame:
+    """Add `ORIGIN` to rows from files. Unless a salt needs it, the optimizer removes it again."""
+    origin = file_origin(rows)
+    return rows.withColumn(ORIGIN, F.expr(origin)) if origin else rows
+
+
+def _salts_of(keys: list[str], hot: dict[int, int]) -> str:
+    """The row's entry in `hot`, or null. A map is searched linearly, so a set is asked first."""
+    key_hash = f"xxhash64({', '.join(map(quoted, keys))})"
+    listed = ", ".join(f"{key}L" for key in hot)
+    entries = ", ".join(f"{key}L, {salts}" for key, salts in hot.items())
+    return f"IF({key_hash} IN ({listed}), map({entries})[{key_hash}], NULL)"

@@ -35,12 +35,20 @@ def surviving_orders(deciding: DataFrame) -> DataFrame:
     return deciding.where(F.col("op") != DELETE).drop("op")
 
 
+def changed_orders(orders: DataFrame, changes: DataFrame) -> DataFrame:
+    """The `orders` after all `changes`: one row for each changed id, or none if it was deleted."""
+    deciding = deciding_changes(changes).withColumnRenamed("order_id", "id")
+    untouched = salted_join(orders, deciding.select("id"), "id", "anti")
+    return untouched.unionByName(surviving_orders(deciding).select(orders.columns))
+
+
 def revised_listing(tables: Tables, revised_orders: DataFrame) -> DataFrame:
     """The listing rows of `revised_orders` alone, with their order_id and revision.
 
-    While the orders are few, neither of the large tables is shuffled.
+    While the orders are few, only their part of the large tables is read.
     """
-    named = salted_join(revised_orders, customers(tables), "customer_id")
+    buyers = narrowed_for_join(customers(tables), revised_orders.select("customer_id"))
+    named = salted_join(revised_orders, buyers, "customer_id")
     theirs = narrowed_for_join(tables.shipments, revised_orders.select("order_id"))
     rows = shipments_of(named, tables.using(shipments=theirs), grouped=True)
     return rows.select("order_id", *LISTING_COLUMNS, "revision")

@@ -8,7 +8,15 @@ unmatched keys drop rows, and repeated ones multiply them.
 
 from pyspark.sql import DataFrame
 
-from waybook.operators.joins import as_larger_side, broadcast_if_small, is_small, salted_join
+from waybook.operators.joins import (
+    as_larger_side,
+    broadcast_if_small,
+    is_small,
+    narrowed_for_join,
+    salted_join,
+)
+from waybook.operators.salting import ORIGIN, with_origin
+from waybook.sources.scratch import checkpoint
 from waybook.sources.tables import Tables
 
 LISTING_COLUMNS = ("given_names", "surnames", "cost", "address")
@@ -52,9 +60,9 @@ def provinces(tables: Tables) -> DataFrame:
 
 
 def customer_orders(tables: Tables) -> DataFrame:
-    """One row per matching customer and order."""
+    """One row per matching customer and order, with the `ORIGIN` that a later salt may need."""
     people = customers(tables)
-    return salted_join(orders(tables), people, "customer_id", right_like=people)
+    return salted_join(with_origin(orders(tables)), people, "customer_id", right_like=people)
 
 
 def listing(tables: Tables) -> DataFrame:
@@ -65,7 +73,20 @@ def listing(tables: Tables) -> DataFrame:
     """
     if is_small(customers(tables)):
         return shipments_of(orders(tables), tables).join(customers(tables), "customer_id")
-    return shipments_of(customer_orders(tables), tables)
+    return shipments_of(customer_orders(tables), tables).drop(ORIGIN)
+
+
+def for_shipments(tables: Tables, batch: DataFrame) -> Tables:
+    """The tables with `batch` as the shipments, and only the orders and customers that it names.
+
+    That makes a small batch cost in proportion to its size rather than to that of the tables.
+    """
+    its_orders = narrowed_for_join(tables.sales_orders, batch.selectExpr("order_id AS id"))
+    if its_orders is tables.sales_orders:
+        return tables.using(shipments=batch)
+    its_orders = checkpoint(its_orders.select("id", "customer_id", "cost"))
+    its_customers = narrowed_for_join(tables.customers, its_orders.selectExpr("customer_id AS id"))
+    return tables.using(shipments=batch, sales_orders=its_orders, customers=its_customers)
 
 
 def shipments_of(order_rows: DataFrame, tables: Tables, grouped: bool = False) -> DataFrame:

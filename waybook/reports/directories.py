@@ -60,8 +60,9 @@ def customer_order_keys(spark: SparkSession, source: Source) -> DataFrame:
     """Pair the id of each known customer with the ids of their orders."""
     needed = ("customers.id", "sales_orders.id", "sales_orders.customer_id")
     tables = open_tables(spark, source, *needed)
-    customer, sale = tables.customers.alias("customer"), tables.sales_orders.alias("sale")
-    return customer.join(sale, F.col("customer.id") == F.col("sale.customer_id")).select(
+    customer = tables.customers.alias("customer").select("id", F.col("id").alias("customer_id"))
+    sale = tables.sales_orders.alias("sale").select("id", "customer_id")
+    return salted_join(sale, customer, "customer_id", right_like=customer).select(
         F.col("customer.id").alias("customer_id"), F.col("sale.id").alias("order_id")
     )
 

@@ -26,7 +26,8 @@ def geography_rollup(
     """
     tables = open_tables(spark, source, *GEO_LISTING_INPUTS)
     reached = with_geography(shipments(tables), tables).groupBy("order_id", *PLACE).count()
-    order_rows = listed_orders(tables)
+    # Both branches need these two. Kept, they spare a second scan of every table.
+    reached, order_rows = checkpoint(reached), checkpoint(listed_orders(tables))
     order_totals = _order_totals(reached, order_rows, threshold)
     return (
         stack([order_totals, _customers_served(reached, order_rows)])
