@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_matches_sql, assert_same_rows, bag, frame
 from waybook import Database, quality, reports, streaming, views
 from waybook.errors import MissingColumnError, MissingTableError, StorageError
-from waybook.sources import revised
+from waybook.sources import revised, stored
 from waybook.sources.files import Journal
 from waybook.sources.revised import RevisedTable
 from waybook.sources.scratch import output_path, shared_folder
@@ -109,6 +109,17 @@ def test_readers_keep_their_rows_when_the_table_is_replaced(spark, tmp_path):
     assert table.unused_folders() == earlier_folders
 
 
+def test_appends_are_merged_so_that_the_folders_stay_few(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored, "MERGE_WIDTH", 3)
+    folders = []
+    for number in range(10):
+        table = StoredTable(spark, str(tmp_path), sorted_by="id")
+        table.append(spark.range(number, number + 1, numPartitions=1))
+        folders.append(len(table.folders()))
+    assert folders == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2]
+    assert_same_rows(table.read(), spark.range(10))
+
+
 def test_the_second_of_two_writers_is_refused(spark, tmp_path):
     one, other = StoredTable(spark, str(tmp_path)), StoredTable(spark, str(tmp_path))
     one.append(spark.range(1))

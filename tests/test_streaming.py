@@ -1,3 +1,4 @@
+import re
 import threading
 import time
 from concurrent.futures import ThreadPoolExecutor
@@ -14,6 +15,7 @@ from tests.support import (
     at,
     bag,
     deliver,
+    plans_of_all_steps,
     sample_data,
     settings,
     stopping_at_commit,
@@ -32,6 +34,14 @@ MOVING_TABLES = {
     streaming.stream_high_cost_listing_upsert: ["order_changes"],
 }
 
+LOOKED_UP_TABLES = {
+    streaming.stream_shipment_listing_geo: ["sales_orders", "customers"],
+    streaming.stream_high_cost_alerts: ["sales_orders", "customers", "alerts/data"],
+    streaming.stream_province_daily_counts: ["sales_orders", "customers"],
+    streaming.stream_orders_shipments_join: ["arrived/data"],
+    streaming.stream_high_cost_listing_upsert: ["shipments", "customers"],
+}
+
 
 def read_all(folder: Path) -> dict[str, pa.Table]:
     return {name: pq.read_table(folder / f"{name}.parquet") for name in SCHEMAS}
@@ -133,7 +143,14 @@ def test_a_small_batch_against_large_tables(spark, sample, tmp_path):
         assert_matches_sql(job, job(spark, deliver(source, **late), folder), source)
 
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
-        for_every_stream(check, tmp_path)
+        with plans_of_all_steps() as plans:
+            for_every_stream(check, tmp_path)
+
+    scans = [line for plan in plans for line in plan.splitlines() if "FileScan" in line]
+    for job, tables in LOOKED_UP_TABLES.items():
+        for table in tables:
+            its_scans = [line for line in scans if re.search(f"{job.__name__}/.*/{table}", line)]
+            assert re.search(r"LessThanOrEqual\((order_)?id,", its_scans[-1]), (job, table)
 
 
 def test_a_stream_that_lost_its_checkpoint_refuses_to_go_on(spark, odd, tmp_path):

@@ -6,7 +6,11 @@ class WaybookError(Exception):
 
 
 class MissingTableError(WaybookError):
-    """The source has no table of a name that the job needs."""
+    """The source has no `table` of a name that the job needs."""
+
+    def __init__(self, source: object, table: str):
+        super().__init__(f"{source} has no table {table}")
+        self.table = table
 
 
 class MissingColumnError(WaybookError):

@@ -1,4 +1,4 @@
-"""Files for readers outside Spark. `StoredTable.folders` tells where the current ones are."""
+"""Files for readers outside Spark. Each export lists its current ones in `current_files.txt`."""
 
 import uuid
 
@@ -18,7 +18,7 @@ from waybook.plans.listing import (
     listing,
 )
 from waybook.sources.scratch import Output, checkpoint, output_path
-from waybook.sources.stored import FileFormat, StoredTable
+from waybook.sources.stored import Export, FileFormat
 from waybook.sources.tables import Source, Tables, open_tables
 
 # RFC 4180 quoting. Null is an empty field, and empty text is a pair of quotes.
@@ -47,7 +47,7 @@ class ProvinceExport:
     """The geographic listing at `path`, stored in one folder per province."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.stored = StoredTable(spark, path)
+        self.stored = Export(spark, path)
 
     def write(self, tables: Tables, province_id: int | None = None) -> None:
         """Export every province, or replace the folder of one and leave the others as they are."""
@@ -56,10 +56,11 @@ class ProvinceExport:
             its_ids = broadcast_if_small(its_localities.selectExpr("id AS locality_id"))
             its_shipments = tables.shipments.join(its_ids, "locality_id", "semi")
             tables = tables.using(localities=its_localities, shipments=its_shipments)
-        rows = geo_listing(tables).select("province_id", *GEO_LISTING_COLUMNS)
-        if province_id is None:
-            # Otherwise every task writes to every folder. A large province still gets many tasks.
-            rows = rows.hint("rebalance", "province_id")
+        # Ranges keep a task to few folders, and the salt gives a large province many tasks.
+        salt = F.xxhash64("order_id", "address", F.spark_partition_id())
+        rows = geo_listing(tables).withColumn("salt", salt)
+        rows = rows.repartitionByRange("province_id", "salt")
+        rows = rows.select("province_id", *GEO_LISTING_COLUMNS)
         self.stored.replace_partitions(rows, "province_id", only=self._partition(province_id))
 
     def read(self, province_id: int | None = None) -> DataFrame:
@@ -100,7 +101,7 @@ def high_cost_csv_export(
     Once complete, the files replace the earlier export `high_cost_csv` in `output`.
     """
     tables = open_tables(spark, source, *LISTING_INPUTS)
-    export = StoredTable(spark, output_path(spark, output, "high_cost_csv"), EXACT_CSV)
+    export = Export(spark, output_path(spark, output, "high_cost_csv"), EXACT_CSV)
     export.replace(listing(tables).where(is_high_cost(threshold)).select(*LISTING_COLUMNS))
     return export.read()
 
@@ -113,7 +114,7 @@ def locality_daily_manifests(
     Each document is a line of the files of `manifests` in `output`. A manifest is one value, so one
     task must hold it whole; `locality_manifest_pages` has no such limit.
     """
-    export = StoredTable(spark, output_path(spark, output, "manifests"), JSON_LINES)
+    export = Export(spark, output_path(spark, output, "manifests"), JSON_LINES)
     export.replace(_documents(_stops(spark, source), MANIFEST))
     return export.read()
 
@@ -133,7 +134,7 @@ def locality_manifest_pages(
         f"(position - 1) DIV {page_size:d} + 1 AS page_no",
         f"(group_size - 1) DIV {page_size:d} + 1 AS page_count",
     )
-    export = StoredTable(spark, output_path(spark, output, "manifest_pages"), JSON_LINES)
+    export = Export(spark, output_path(spark, output, "manifest_pages"), JSON_LINES)
     export.replace(_documents(paged, [*MANIFEST, "page_no", "page_count"]))
     return export.read()
 

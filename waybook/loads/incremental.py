@@ -14,9 +14,8 @@ from waybook.plans.listing import (
     LISTING_COLUMNS,
     LISTING_INPUTS,
     ORDER_INPUTS,
-    customer_orders,
+    for_shipments,
     listing,
-    shipments_of,
 )
 from waybook.sources.revised import RevisedTable
 from waybook.sources.scratch import Output, checkpoint, output_path
@@ -50,14 +49,9 @@ def listing_incremental_load(
     if any(was != now for was, now in zip(done, planned)):
         raise StorageError(f"{stored.path} was loaded in other batches: {done}")
 
-    remaining = range(len(done), len(ends))
-    named_orders = customer_orders(tables)
-    if len(remaining) > 1:
-        named_orders = checkpoint(named_orders)
-    for index in remaining:
+    for index in range(len(done), len(ends)):
         recorded = _recorded_between(ends[index - 1] if index else None, ends[index])
-        batch = tables.using(shipments=tables.shipments.where(recorded))
-        rows = shipments_of(named_orders, batch).select(
+        rows = listing(for_shipments(tables, tables.shipments.where(recorded))).select(
             F.lit(index + 1).alias("batch_no"),
             utc_month("shipped_at").alias("ship_month"),
             *LISTING_COLUMNS,
@@ -78,14 +72,15 @@ def order_changes_merge(spark: SparkSession, source: Source, output: Output = No
     """Merge the log of inserts, updates and deletes into the table `merged_orders` in `output`.
 
     The table starts as a copy of the orders. It remembers each order's last change, so the log can
-    be applied whole or in pieces, in any order and any number of times.
+    be applied whole or in pieces, in any order and any number of times. A run writes only the
+    orders that it changes.
     """
     tables = open_tables(spark, source, *ORDER_INPUTS, "sales_orders.ordered_at", *CHANGE_INPUTS)
     merged = RevisedTable(spark, output_path(spark, output, "merged_orders"), "id")
     merged.start_with(tables.sales_orders.select("id", "customer_id", "cost", "ordered_at"))
     pending = pending_changes(merged, tables.order_changes)
     if not pending.isEmpty():
-        merged.revise(pending, surviving_orders(pending), rewrite=True)
+        merged.revise(pending, surviving_orders(pending))
     return merged.read()
 
 

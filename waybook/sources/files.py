@@ -8,29 +8,50 @@ from pyspark.sql import SparkSession
 from waybook.errors import StorageError
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def absolute(spark: SparkSession, path: str) -> str:
     """`path` with its scheme and root, so that it means the same from any working directory."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.makeQualified(location).toString()
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def subfolders(spark: SparkSession, path: str) -> list[str]:
     """The names of the folders directly inside `path`."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     entries = file_system.listStatus(location)
     return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
 
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Make `text` the content of the small file at `path`. No reader sees it half written."""
+    file_system, location = locate(spark, absolute(spark, path))
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    draft = _write_draft(file_system, location.getParent(), text)
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    context = hadoop.FileContext.getFileContext(location.toUri(), file_system.getConf())
+    context.rename(draft, location, options)
+
+
+def _write_draft(file_system, folder, text: str):
+    draft = folder.suffix(f"/_draft-{uuid.uuid4().hex}")
+    stream = file_system.create(draft, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+    return draft
+
+
 class Journal:
     """A small JSON record that changes in whole steps, kept as numbered files in a folder.
 
@@ -39,18 +60,18 @@ class Journal:
 
     def __init__(self, spark: SparkSession, path: str):
         self._path = path
-        self._file_system, self._folder = _locate(spark, path)
+        self._file_system, self._folder = locate(spark, path)
         self._number = self._find_newest()
         self.record: dict | None = self._read() if self._number else None
 
     def write(self, record: dict) -> None:
-        """Make `record` the newest, unless someone else has written since this was opened."""
-        draft = self._folder.suffix(f"/draft-{uuid.uuid4().hex}")
-        stream = self._file_system.create(draft, False)
-        try:
-            stream.write(json.dumps(record, indent=1).encode())
-        finally:
-            stream.close()
+        """Make `record` the newest, unless someone else has written since this was opened.
+
+        Of two writers in the very same instant, one is refused only where a rename is atomic and
+        never overwrites, as on HDFS. On local disks and object stores both may succeed and one
+        record be lost, so there a scheduler must see to it that a table has one writer at a time.
+        """
+        draft = _write_draft(self._file_system, self._folder, json.dumps(record, indent=1))
         target = self._file(self._number + 1)
         if self._file_system.exists(target) or not self._file_system.rename(draft, target):
             raise StorageError(f"{self._path} was changed by another writer; run the job again")

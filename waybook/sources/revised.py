@@ -38,7 +38,7 @@ class RevisedTable:
         overtaken = F.expr(f"{self.key} = seen_key AND revision <= seen_revision")
         return revisions.join(seen, overtaken, "anti")
 
-    def revise(self, revisions: DataFrame, rows: DataFrame, rewrite: bool = False, **marks) -> None:
+    def revise(self, revisions: DataFrame, rows: DataFrame, **marks) -> None:
         """Replace the rows of each key in `revisions` by its `rows`, of which it may have none.
 
         `revisions` has one unseen revision per key, and `rows` carry the same number.
@@ -46,11 +46,11 @@ class RevisedTable:
         markers = revisions.select(self.key, "revision", F.lit(True).alias("is_marker"))
         columns = self.stored.read().columns
         patch = stack([rows.withColumn("is_marker", F.lit(False)), markers]).select(columns)
-        if rewrite or len(self.stored.folders()) >= MAX_WRITES:
+        if len(self.stored.folders()) >= MAX_WRITES:
             kept = salted_join(self._current(), markers.select(self.key), self.key, "anti")
             self.stored.replace(patch.unionByName(kept), **marks)
         else:
-            self.stored.append(patch, **marks)
+            self.stored.append_apart(patch, **marks)
 
     def _current(self) -> DataFrame:
         """Each key's greatest revision. One write never holds two revisions of a key."""

@@ -3,10 +3,13 @@
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from waybook.errors import StorageError
+from waybook.sources.files import locate
 
 Output = str | os.PathLike | None
 
@@ -30,6 +33,18 @@ def output_path(spark: SparkSession, output: Output, name: str) -> str:
     return f"{os.fspath(output).rstrip('/')}/{name}"
 
 
+@contextmanager
+def working_folder(spark: SparkSession) -> Iterator[str]:
+    """Make a folder with a new, random name for a `with` block, and remove just that afterwards."""
+    path = f"{shared_folder(spark)}/waybook/working-{uuid.uuid4().hex}"
+    file_system, folder = locate(spark, path)
+    file_system.mkdirs(folder)
+    try:
+        yield path
+    finally:
+        file_system.delete(folder, True)
+
+
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute `frame` once and keep it where it outlives any executor."""
     context = frame.sparkSession.sparkContext

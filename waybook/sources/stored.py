@@ -4,10 +4,11 @@ Spark's overwrite mode deletes the old rows before the new ones are complete, an
 doubles them when a step is repeated. So every write here goes to a folder of its own, and counts
 only once the table's journal lists it:
 
-    <table>/data/write=<id>/        the files of one write, never changed afterwards
+    <table>/data/<id>/              the files of one write, never changed afterwards
     <table>/journal/<number>.json   the folders that make up the table; the newest file counts
 """
 
+import itertools
 import uuid
 from dataclasses import dataclass, field
 
@@ -15,7 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from waybook.errors import StorageError
-from waybook.sources.files import Journal, subfolders
+from waybook.operators.frames import stack
+from waybook.sources.files import Journal, publish_text, subfolders
+
+# This many appends are merged into one folder, this many of those into one again, and so on.
+MERGE_WIDTH = 8
+
+CURRENT_FILES = "current_files.txt"
 
 
 @dataclass(frozen=True)
@@ -34,13 +41,21 @@ class StoredTable:
     """The table at `path`, as it was when opened plus the writes made through this object.
 
     Each write may carry `marks`: small facts, such as the last batch taken in, that are stored
-    in the same step as the rows and tell a restarted job where to go on.
+    in the same step as the rows and tell a restarted job where to go on. With `sorted_by`, every
+    file is in the order of that column, so that filters on it skip most of the file.
     """
 
-    def __init__(self, spark: SparkSession, path: str, file_format: FileFormat = PARQUET):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        file_format: FileFormat = PARQUET,
+        sorted_by: str | None = None,
+    ):
         self.spark = spark
         self.path = path
         self.file_format = file_format
+        self.sorted_by = sorted_by
         self._journal = Journal(spark, f"{path}/journal")
 
     @property
@@ -67,14 +82,36 @@ class StoredTable:
         if not self.exists:
             raise StorageError(f"nothing is stored at {self.path}")
         schema = StructType.fromJson(self._journal.record["schema"])
-        reader = self.spark.read.format(self.file_format.name).schema(schema)
-        reader = reader.options(basePath=f"{self.path}/data", **self.file_format.read_options)
-        return reader.load(self.folders() if folders is None else folders).select(schema.names)
+        folders = self.folders() if folders is None else folders
+
+        def load(some: list[str], **options: str) -> DataFrame:
+            options |= self.file_format.read_options
+            rows = self.spark.read.load(some, self.file_format.name, schema, **options)
+            return rows.select(schema.names)
+
+        if not (self.partitions and folders):
+            return load(folders)
+        by_write = itertools.groupby(sorted(folders), lambda folder: folder.rpartition("/")[0])
+        return stack(load(list(some), basePath=write) for write, some in by_write)
 
     def replace(self, rows: DataFrame, **marks) -> None:
-        self._commit([self._write(rows)], rows, marks)
+        self._commit([self._write(rows)], rows, marks | {"appends": 0})
 
     def append(self, rows: DataFrame, **marks) -> None:
+        """Add `rows`, merging folders as the digits of a counter carry over.
+
+        After n appends, both the number of folders and the times a row was rewritten go with log n.
+        """
+        appends = carry = self.marks.get("appends", 0) + 1
+        kept = len(self._parts)
+        while carry % MERGE_WIDTH == 0:
+            carry, kept = carry // MERGE_WIDTH, kept - (MERGE_WIDTH - 1)
+        if kept < len(self._parts):
+            rows = rows.unionByName(self.read(self.folders()[kept:]))
+        self._commit([*self._parts[:kept], self._write(rows)], rows, marks | {"appends": appends})
+
+    def append_apart(self, rows: DataFrame, **marks) -> None:
+        """Add `rows` as a folder of their own, for a caller that limits the folders itself."""
         self._commit([*self._parts, self._write(rows)], rows, marks)
 
     def replace_partitions(self, rows: DataFrame, column: str, only: str | None = None) -> None:
@@ -96,7 +133,9 @@ class StoredTable:
         return self._journal.record["folders"] if self.exists else []
 
     def _write(self, rows: DataFrame, *partition_by: str) -> str:
-        write = f"write=w{uuid.uuid4().hex}"
+        write = f"w{uuid.uuid4().hex}"
+        if self.sorted_by:
+            rows = rows.sortWithinPartitions(self.sorted_by)
         writer = rows.write.format(self.file_format.name).partitionBy(*partition_by)
         writer.options(**self.file_format.write_options).save(f"{self.path}/data/{write}")
         return write
@@ -106,5 +145,18 @@ class StoredTable:
         self._journal.write({"folders": parts, "marks": self.marks | marks, "schema": schema})
 
 
+class Export(StoredTable):
+    """A stored table for readers who do not have this library.
+
+    They start from `<table>/current_files.txt`. Each of its lines is a file pattern, relative to
+    that file, for one current folder, and together they match exactly the current rows.
+    """
+
+    def _commit(self, parts: list[str], rows: DataFrame, marks: dict) -> None:
+        super()._commit(parts, rows, marks)
+        lines = [f"data/{part}/*.{self.file_format.name}\n" for part in parts]
+        publish_text(self.spark, f"{self.path}/{CURRENT_FILES}", "".join(lines))
+
+
 def _partition_of(part: str) -> str:
     return part.partition("/")[2]

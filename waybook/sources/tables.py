@@ -80,7 +80,7 @@ class Frames:
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         if table not in self.frames:
-            raise MissingTableError(f"no DataFrame was given for the table {table}")
+            raise MissingTableError("the mapping of DataFrames", table)
         return self.frames[table]
 
     def stream(self, spark: SparkSession, table: str, options: dict[str, str]) -> DataFrame:
@@ -91,10 +91,28 @@ class Frames:
         raise InvalidViewError(f"{table} is a DataFrame, which no later session could find")
 
 
-Source = str | os.PathLike | Mapping[str, DataFrame] | Folder | Database | Frames
+@dataclass(frozen=True)
+class Overlay:
+    """The tables of `base`, but for those that `paths` gives a Parquet folder of their own."""
+
+    base: "Folder | Database | Frames | Overlay"
+    paths: Mapping[str, str]
+
+    def read(self, spark: SparkSession, table: str) -> DataFrame:
+        if table not in self.paths:
+            return self.base.read(spark, table)
+        return spark.read.parquet(self.paths[table])
+
+    def lasting_name(self, spark: SparkSession, table: str) -> str:
+        if table not in self.paths:
+            return self.base.lasting_name(spark, table)
+        return f"parquet.{quoted(absolute(spark, self.paths[table]))}"
+
+
+Source = str | os.PathLike | Mapping[str, DataFrame] | Folder | Database | Frames | Overlay
 
 
-def as_source(source: Source) -> Folder | Database | Frames:
+def as_source(source: Source) -> Folder | Database | Frames | Overlay:
     """Take a path as a `Folder` and a mapping as `Frames`."""
     if isinstance(source, str | os.PathLike):
         return Folder(os.fspath(source))
@@ -139,7 +157,7 @@ def open_tables(spark: SparkSession, source: Source, *needed: str) -> Tables:
             frame = source.read(spark, table)
         except AnalysisException as error:
             if error.getCondition() in ("PATH_NOT_FOUND", "TABLE_OR_VIEW_NOT_FOUND"):
-                raise MissingTableError(f"{source} has no table {table}") from error
+                raise MissingTableError(source, table) from error
             raise
         return require_columns(frame, table, columns[table])
 

@@ -7,7 +7,7 @@ from waybook.functions.money import HIGH_COST, Amount, is_high_cost
 from waybook.functions.times import MICROS_PER_HOUR, hours_after
 from waybook.loads.incremental import pending_changes
 from waybook.operators.frames import stack
-from waybook.operators.joins import salted_join
+from waybook.operators.joins import narrowed_for_join, salted_join
 from waybook.plans.changes import revised_listing, surviving_orders
 from waybook.plans.listing import LISTING_COLUMNS, LISTING_INPUTS, listing
 from waybook.sources.revised import RevisedTable
@@ -29,11 +29,11 @@ def stream_orders_shipments_join(
 
     Either row may come first and any time late, so nothing can ever be forgotten. Spark's own join
     of two streams would keep it all as state, with each order in one task. Here arrivals are kept
-    in a table, and each batch is joined with the stretch of time that it can match.
+    in a table, of which each batch reads only the ids and the stretch of time that it can match.
     """
     job = StreamJob(spark, "orders_with_shipments", output, every, max_files)
     pairs = StoredTable(spark, f"{job.folder}/pairs")
-    arrived = StoredTable(spark, f"{job.folder}/arrived")
+    arrived = StoredTable(spark, f"{job.folder}/arrived", sorted_by="order_id")
     reach = within_hours * MICROS_PER_HOUR
 
     def take_in(batch: DataFrame, number: int) -> None:
@@ -42,6 +42,7 @@ def stream_orders_shipments_join(
             if arrived.exists:
                 start, end = batch.agg(F.min("micros") - reach, F.max("micros") + reach).first()
                 earlier = arrived.read().where(F.col("micros").between(start, end))
+                earlier = narrowed_for_join(earlier, batch.select("order_id"))
                 sides += [(batch, earlier), (earlier, batch)]
             pairs.append(stack(_pair(*side, reach) for side in sides), batch=number)
         arrived.append(batch, batch=number)
@@ -63,14 +64,20 @@ def stream_orders_shipments_join(
 
 
 def _pair(with_orders: DataFrame, with_shipments: DataFrame, reach: int) -> DataFrame:
+    """Periods of `reach` go into the join key, so a repeated id meets only rows near in time."""
+    period = f"micros DIV {max(reach, 1):d}"
     orders = with_orders.where("is_order").selectExpr(
-        "order_id", "customer_id", "cost", "micros AS ordered"
+        "order_id",
+        "customer_id",
+        "cost",
+        "micros AS ordered",
+        f"explode(array({period}, {period} + 1)) AS period",
     )
     shipments = with_shipments.where("NOT is_order").selectExpr(
-        "order_id", "address", "micros AS shipped"
+        "order_id", "address", "micros AS shipped", f"{period} AS period"
     )
     return (
-        salted_join(shipments, orders, "order_id", right_like=orders)
+        salted_join(shipments, orders, ["order_id", "period"], right_like=orders)
         .where((F.col("shipped") - F.col("ordered")).between(0, reach))
         .selectExpr(
             "order_id",

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from waybook.functions.money import HIGH_COST, Amount, is_high_cost
 from waybook.functions.times import hours_after, utc_day
-from waybook.operators.joins import broadcast_if_few, is_small, narrowed_for_join
+from waybook.operators.joins import narrowed_for_join
 from waybook.plans.listing import (
     CUSTOMER_INPUTS,
     GEO_LISTING_COLUMNS,
@@ -17,13 +17,14 @@ from waybook.plans.listing import (
     ORDER_INPUTS,
     PROVINCE_INPUTS,
     SHIPMENT_IDENTITY,
+    for_shipments,
     geo_listing,
     shipments_of,
 )
 from waybook.plans.weights import order_weights, weighted_geo_shipments
-from waybook.sources.scratch import Output, checkpoint
+from waybook.sources.scratch import Output
 from waybook.sources.stored import StoredTable
-from waybook.sources.tables import Source, Tables, open_tables
+from waybook.sources.tables import Source, open_tables
 from waybook.streaming.runner import StreamJob
 
 STILL_INPUTS = (*CUSTOMER_INPUTS, *ORDER_INPUTS, *LOCALITY_INPUTS, *PROVINCE_INPUTS)
@@ -42,7 +43,7 @@ def stream_shipment_listing_geo(
     stored = StoredTable(spark, f"{job.folder}/listing")
 
     def take_in(batch: DataFrame, number: int) -> None:
-        rows = geo_listing(_for_batch(tables, batch))
+        rows = geo_listing(for_shipments(tables, batch))
         stored.append(rows.select(*GEO_LISTING_COLUMNS, "shipped_at"), batch=number)
 
     job.run(job.arriving(source, "shipments").select(*SHIPMENT_IDENTITY), take_in, stored)
@@ -64,16 +65,14 @@ def stream_high_cost_alerts(
     job = StreamJob(spark, "high_cost_alerts", output, every, max_files)
     tables = open_tables(spark, source, *CUSTOMER_INPUTS, *ORDER_INPUTS)
     tables = tables.using(sales_orders=tables.sales_orders.where(is_high_cost(threshold)))
-    alerts = StoredTable(spark, f"{job.folder}/alerts")
+    alerts = StoredTable(spark, f"{job.folder}/alerts", sorted_by="order_id")
 
     def take_in(batch: DataFrame, number: int) -> None:
-        current = _for_batch(tables, batch)
+        current = for_shipments(tables, batch)
         costs = order_weights(current).select("order_id", "cost")
         due = shipments_of(costs, current, grouped=True).distinct()
         if alerts.exists:
-            # Order ids grow with time, so this range lets the scan skip most of the old alerts.
-            lowest, highest = batch.agg(F.min("order_id"), F.max("order_id")).first()
-            raised = alerts.read().where(F.col("order_id").between(lowest, highest))
+            raised = narrowed_for_join(alerts.read(), batch.select("order_id"))
             same = [due[column].eqNullSafe(raised[column]) for column in SHIPMENT_IDENTITY]
             due = due.join(raised, same, "anti")
         alerts.append(due, batch=number)
@@ -103,7 +102,7 @@ def stream_province_daily_counts(
     }
 
     def take_in(batch: DataFrame, number: int) -> None:
-        rows = weighted_geo_shipments(_for_batch(tables, batch), threshold).select(
+        rows = weighted_geo_shipments(for_shipments(tables, batch), threshold).select(
             "province_id",
             utc_day("shipped_at").alias("ship_date"),
             *(amount.alias(name) for name, amount in measures.items()),
@@ -116,18 +115,3 @@ def stream_province_daily_counts(
     dated = job.arriving(source, "shipments").where("shipped_at IS NOT NULL").drop("address")
     job.run(dated, take_in, counts)
     return counts.read()
-
-
-def _for_batch(tables: Tables, batch: DataFrame) -> Tables:
-    """The tables with `batch` as the shipments.
-
-    For a small batch, large tables of orders and customers are cut down to those that it names, so
-    that each batch scans them once but does not shuffle them.
-    """
-    if is_small(tables.sales_orders) or not is_small(batch):
-        return tables.using(shipments=batch)
-    its_orders = narrowed_for_join(tables.sales_orders, batch.selectExpr("order_id AS id"))
-    its_orders = checkpoint(its_orders.select("id", "customer_id", "cost"))
-    buyers = broadcast_if_few(its_orders.selectExpr("customer_id AS id").distinct())
-    its_customers = tables.customers.join(buyers, "id", "semi")
-    return tables.using(shipments=batch, sales_orders=its_orders, customers=its_customers)
