@@ -3,10 +3,11 @@ from decimal import Decimal
 
 import pytest
 
-from tests.support import assert_matches_sql, bag
+from tests import odd_rows
+from tests.support import assert_matches_sql, bag, deliver
 from waybook import views
 from waybook.cli import build_parser, run
-from waybook.errors import ViewNotFoundError
+from waybook.errors import MissingTableError, ViewNotFoundError
 from waybook.jobs import JOBS
 
 
@@ -40,6 +41,17 @@ def test_view_statements_run_one_at_a_time(spark, odd, tmp_path):
     assert_matches_sql(views.shipment_listing_geo, spark.read.parquet(f"{tmp_path}/after"), odd)
 
 
+def test_a_view_is_created_from_three_tables_and_dropped_without_any(spark, tmp_path):
+    three = {name: odd_rows.TABLES[name] for name in ("customers", "sales_orders", "shipments")}
+    source, store = deliver(tmp_path / "in", **three), f"--store {tmp_path}/views"
+    run(spark, parse(f"view create listing --source {source} {store}"))
+    with pytest.raises(MissingTableError, match="localities"):
+        run(spark, parse(f"view alter listing --source {source} {store}"))
+    run(spark, parse(f"view drop listing {store}"))
+    with pytest.raises(ViewNotFoundError):
+        run(spark, parse(f"view select listing {store}"))
+
+
 def test_options_are_read_as_their_annotated_types():
     batches = "--batch-ends 2025-01-01 2025-02-01 --no-final"
     load = parse(f"listing_incremental_load --source in {batches}")

@@ -125,6 +125,24 @@ def test_only_a_named_view_stays_published(spark, shop):
     assert spark.table("published").count() == 5
 
 
+@pytest.mark.parametrize("store", [None, "catalog"])
+def test_plain_sql_sees_appended_files_without_the_library(spark, shop, store):
+    name = f"following_{store}"
+    views.shipment_listing(spark, shop, name, store)
+    reader = spark.newSession() if store else spark
+    assert reader.sql(f"SELECT * FROM {name}").count() == 5
+    deliver(shop, shipments=[(11, 100, "F 6"), (11, 100, "G 7")])
+    assert reader.sql(f"SELECT * FROM {name}").count() == 7
+
+
+def test_a_view_over_data_frames_sees_appended_files_after_a_refresh(spark, shop):
+    frames = {path.stem: spark.read.parquet(str(path)) for path in shop.iterdir()}
+    views.shipment_listing(spark, frames, "over_frames")
+    deliver(shop, shipments=[(11, 100, "F 6")])
+    spark.sql("REFRESH TABLE over_frames")
+    assert spark.sql("SELECT * FROM over_frames").count() == 6
+
+
 def test_the_script_delivers_its_report_and_can_be_run_again(spark, shop, store, tmp_path):
     options = {"view_name": "scripted", "store": store, "output": tmp_path}
     first = bag(views.shipment_view_script(spark, shop, **options))

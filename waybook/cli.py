@@ -4,15 +4,16 @@ import argparse
 import inspect
 import typing
 from datetime import date
-from decimal import Decimal, InvalidOperation
+from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from waybook.errors import WaybookError
+from waybook.functions.money import amount
 from waybook.jobs import JOBS, Job
 from waybook.session import build_session
-from waybook.sources.tables import Database, Source
-from waybook.views.shipment_view import ShipmentView
+from waybook.sources.tables import Database
+from waybook.views.command import run_view_command, view_parser
 
 # Options that several jobs share. The others are explained by their job's description.
 OPTION_HELP = {
@@ -37,11 +38,10 @@ def main(argv: list[str] | None = None) -> None:
 
 
 def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    source = arguments.source or Database(arguments.database)
     if arguments.job == "view":
-        result = _run_statement(spark, source, arguments)
+        result = run_view_command(spark, arguments)
     else:
-        job = JOBS[arguments.job]
+        job, source = JOBS[arguments.job], arguments.source or Database(arguments.database)
         result = job(spark, source, **{o.name: getattr(arguments, o.name) for o in _options(job)})
     if result is None:
         return
@@ -51,33 +51,20 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
         result.show(arguments.show, truncate=60)
 
 
-def _run_statement(
-    spark: SparkSession, source: Source, arguments: argparse.Namespace
-) -> DataFrame | None:
-    view = ShipmentView(spark, source, arguments.view_name, arguments.store)
-    if arguments.statement == "select":
-        return view.read() if arguments.above is None else view.high_cost(arguments.above)
-    statements = {"create": view.create, "alter": view.alter, "drop": view.drop}
-    statements[arguments.statement]()
-    return None
-
-
 def build_parser() -> argparse.ArgumentParser:
-    common = argparse.ArgumentParser(add_help=False)
+    running = argparse.ArgumentParser(add_help=False)
+    running.add_argument("--master", help="Spark master, unless spark-submit names one")
+    running.add_argument("--save", metavar="FOLDER", help="write the result to this new folder")
+    running.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")
+    common = argparse.ArgumentParser(add_help=False, parents=[running])
     source = common.add_mutually_exclusive_group(required=True)
     source.add_argument("--source", metavar="FOLDER", help="folder with <table>.parquet inputs")
     source.add_argument("--database", help="catalog database with the input tables")
-    common.add_argument("--master", help="Spark master, unless spark-submit names one")
-    common.add_argument("--save", metavar="FOLDER", help="write the result to this new folder")
-    common.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")
 
     parser = argparse.ArgumentParser(prog="waybook", description="Shipment reporting on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    view = commands.add_parser("view", parents=[common], help="Run one statement on the view.")
-    view.add_argument("statement", choices=["create", "select", "alter", "drop"])
-    view.add_argument("view_name")
-    view.add_argument("--store", required=True, help='where it is kept: "catalog" or a folder')
-    view.add_argument("--above", type=amount, help="select only the rows that cost more")
+    summary = "Run one statement on the view."
+    commands.add_parser("view", parents=[view_parser(), running], help=summary)
 
     for name, job in JOBS.items():
         description = inspect.getdoc(job)
@@ -105,10 +92,3 @@ def _parsing(option: inspect.Parameter) -> dict:
     readers = {Decimal: amount, date: date.fromisoformat, int: int, float: float}
     reader = next((reader for kind, reader in readers.items() if kind in kinds), str)
     return described | {"type": reader, "nargs": "+" if several else None}
-
-
-def amount(text: str) -> Decimal:
-    try:
-        return Decimal(text)
-    except InvalidOperation:
-        raise ValueError(text) from None

@@ -1,6 +1,6 @@
 """Costs: when one counts as high, and how one is split without losing a fraction."""
 
-from decimal import Decimal
+from decimal import Decimal, InvalidOperation
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,6 +15,14 @@ COST_SUM_TYPE = "decimal(29,4)"
 UNITS_PER_COST = 10_000
 
 
+def amount(text: str) -> Decimal:
+    """Read an amount as it is typed on the command line."""
+    try:
+        return Decimal(text)
+    except InvalidOperation:
+        raise ValueError(text) from None
+
+
 def is_high_cost(threshold: Amount = HIGH_COST) -> Column:
     """Whether `cost` is above the threshold; null where the cost is unknown."""
     return F.col("cost") > F.lit(threshold)

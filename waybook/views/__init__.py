@@ -1,10 +1,14 @@
 """Publishing the shipment listing as a view: create, query, alter and drop."""
 
 from waybook.views.bucketed import listing_from_buckets
+from waybook.views.drills import (
+    view_follows_base_tables,
+    view_plain_sql_readers,
+    view_table_dependencies,
+)
 from waybook.views.lifecycle import (
     shipment_view_script,
     view_drop,
-    view_follows_base_tables,
     view_lifecycle_errors,
     view_survives_restart,
 )
@@ -33,5 +37,7 @@ __all__ = [
     "view_drop",
     "view_follows_base_tables",
     "view_lifecycle_errors",
+    "view_plain_sql_readers",
     "view_survives_restart",
+    "view_table_dependencies",
 ]

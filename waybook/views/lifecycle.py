@@ -1,18 +1,14 @@
 """Taking the shipment view through its whole life, with a record of what each step left behind."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybook.errors import ViewError
 from waybook.functions.money import HIGH_COST, Amount
-from waybook.functions.times import utc_midnight
 from waybook.operators.frames import stack
-from waybook.plans.listing import GEO_LISTING_INPUTS
-from waybook.sources.scratch import Output, checkpoint, output_path
+from waybook.sources.scratch import Output, output_path
 from waybook.sources.stored import StoredTable
-from waybook.sources.tables import Source, open_tables
+from waybook.sources.tables import Source
 from waybook.views.shipment_view import GEO_LISTING, LISTING, ShipmentView, ViewDefinition
 from waybook.views.stores import FolderViews, Store
 
@@ -63,7 +59,8 @@ def view_drop(spark: SparkSession, source: Source, view_name: str | None = None)
     """Drop the published view, and show that it is gone while its tables keep all their rows."""
     with ShipmentView(spark, source, view_name) as view:
         view.create(GEO_LISTING)
-        names = view.table_names() | {"view": view.name}
+        names = {table: view.table_view(table) for table in view.tables.by_name()}
+        names["view"] = view.name
         before = {label: spark.catalog.tableExists(name) for label, name in names.items()}
         view.drop()
         after = {label: spark.catalog.tableExists(name) for label, name in names.items()}
@@ -110,32 +107,6 @@ def view_lifecycle_errors(spark: SparkSession, source: Source, store: Store = No
     return stack(steps)
 
 
-def view_follows_base_tables(
-    spark: SparkSession, source: Source, cutoff: date = date(2025, 1, 1)
-) -> DataFrame:
-    """Count the view's rows per province before and after shipments are appended beneath it.
-
-    The view is defined once, over a working table with the shipments recorded before `cutoff`.
-    """
-    tables = open_tables(spark, source, *GEO_LISTING_INPUTS, "shipments.recorded_at")
-    shipments = tables.shipments
-    early = F.col("recorded_at") < utc_midnight(cutoff)
-    working_path = output_path(spark, None, "shipments.parquet")
-    shipments.where(early).write.parquet(working_path)
-    working = tables.using(shipments=spark.read.schema(shipments.schema).parquet(working_path))
-
-    with ShipmentView(spark, working.by_name()) as view:
-        view.create(GEO_LISTING)
-        before = checkpoint(view.read().groupBy("province").agg(F.count("*").alias("rows_before")))
-        shipments.where(~early | F.isnull("recorded_at")).write.mode("append").parquet(working_path)
-        after = view.read().groupBy("province").agg(F.count("*").alias("rows_after"))
-    return (
-        stack([before, after])
-        .groupBy("province")
-        .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in ("rows_before", "rows_after")))
-    )
-
-
 def run_next_statement(spark: SparkSession, source: Source, folder: str, view_name: str) -> str:
     """Take the view kept in `folder` one step on: create, alter, drop. Returns the step taken."""
     statement = NEXT_STATEMENT[FolderViews(spark, folder).last_statement(view_name)]
@@ -144,7 +115,7 @@ def run_next_statement(spark: SparkSession, source: Source, folder: str, view_na
     elif statement == "alter":
         ShipmentView(spark, source, view_name, folder).alter(GEO_LISTING)
     else:
-        ShipmentView(spark, source, view_name, folder).create(LISTING)
+        ShipmentView(spark, source, view_name, folder, LISTING.needed).create(LISTING)
     return statement
 
 

@@ -1,54 +1,53 @@
 """The shipment view: its two definitions, bound to a source of tables and a name."""
 
 from collections.abc import Callable
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from waybook.errors import InvalidViewError
 from waybook.functions.money import HIGH_COST, Amount, is_high_cost
 from waybook.functions.names import unique_name
 from waybook.plans.listing import (
     GEO_LISTING_COLUMNS,
     GEO_LISTING_INPUTS,
     LISTING_COLUMNS,
-    geo_listing,
+    LISTING_INPUTS,
     listing,
+    with_geography,
 )
+from waybook.plans.listing_sql import listing_sql
 from waybook.sources.tables import Source, Tables, as_source, open_tables
 from waybook.views.stores import Definition, SessionViews, Store, views_in
 
 
 class ViewDefinition(NamedTuple):
-    """A query as SQL text, with `{table}` for each table, and optionally the same as a plan.
+    """A query as SQL text, with `{table}` for each table and `{listing}` for the listing's joins.
 
-    Permanent views need the text. A session's views use the plan, which also salts hot keys.
+    `plan` may say the same as a function of the listing and the tables. `needed` are its inputs.
     """
 
     sql: str
-    plan: Callable[[Tables], DataFrame] | None = None
+    plan: Callable[[DataFrame, Tables], DataFrame] | None = None
+    needed: tuple[str, ...] = GEO_LISTING_INPUTS
 
 
 LISTING = ViewDefinition(
-    """
-    SELECT customer.given_names, customer.surnames, sale.cost, shipment.address
-    FROM {sales_orders} AS sale
-    JOIN {customers} AS customer ON customer.id = sale.customer_id
-    JOIN {shipments} AS shipment ON shipment.order_id = sale.id
-    """,
-    lambda tables: listing(tables).select(*LISTING_COLUMNS),
+    "SELECT given_names, surnames, cost, address FROM {listing}",
+    lambda rows, tables: rows.select(*LISTING_COLUMNS),
+    LISTING_INPUTS,
 )
 
 GEO_LISTING = ViewDefinition(
     """
-    SELECT customer.given_names, customer.surnames, sale.cost, shipment.address,
+    SELECT listing.given_names, listing.surnames, listing.cost, listing.address,
         locality.name AS locality, province.name AS province
-    FROM {sales_orders} AS sale
-    JOIN {customers} AS customer ON customer.id = sale.customer_id
-    JOIN {shipments} AS shipment ON shipment.order_id = sale.id
-    JOIN {localities} AS locality ON locality.id = shipment.locality_id
+    FROM {listing} AS listing
+    JOIN {localities} AS locality ON locality.id = listing.locality_id
     JOIN {provinces} AS province ON province.id = locality.province_id
     """,
-    lambda tables: geo_listing(tables).select(*GEO_LISTING_COLUMNS),
+    lambda rows, tables: with_geography(rows, tables).select(*GEO_LISTING_COLUMNS),
 )
 
 
@@ -57,6 +56,10 @@ class ShipmentView:
 
     Opening it checks the `needed` columns and publishes nothing. A view without a name gets a
     throwaway one, and a `with` block drops it at the end; frames read from it stay usable.
+
+    A view with a name or a store, or a `live` one, is SQL text that names its tables. Spark lists
+    folders anew for every query on it, so plain SQL sees the files that were added since. It caches
+    the files of DataFrames and of catalog tables; for those, `REFRESH TABLE <view>` comes first.
     """
 
     def __init__(
@@ -66,25 +69,24 @@ class ShipmentView:
         name: str | None = None,
         store: Store = None,
         needed: tuple[str, ...] = GEO_LISTING_INPUTS,
+        live: bool = False,
     ):
         self.spark = spark
         self.views = views_in(spark, store)
         self.name = name or unique_name("shipment_listing")
         self._throwaway = name is None
         self._temporary = isinstance(self.views, SessionViews)
+        self._live = live or not (self._throwaway and self._temporary)
         self.tables = open_tables(spark, source, *needed)
         self._source = as_source(source)
         self._table_views: dict[str, str] = {}
 
-    def table_names(self) -> dict[str, str]:
-        """What SQL calls each table. For a session's view they become temporary views too."""
-        frames = self.tables.by_name()
-        if not self._temporary:
-            return {table: self._source.lasting_name(self.spark, table) for table in frames}
-        for table in frames.keys() - self._table_views.keys():
+    def table_view(self, table: str) -> str:
+        """The name of a temporary view of one of the tables, which goes when the view does."""
+        if table not in self._table_views:
             self._table_views[table] = unique_name(table)
-            frames[table].createTempView(self._table_views[table])
-        return self._table_views
+            self.tables.by_name()[table].createTempView(self._table_views[table])
+        return self._table_views[table]
 
     def exists(self) -> bool:
         return self.views.exists(self.name)
@@ -106,9 +108,30 @@ class ShipmentView:
         return self.read().where(is_high_cost(threshold))
 
     def _bound(self, definition: ViewDefinition) -> Definition:
-        if self._temporary and definition.plan:
-            return definition.plan(self.tables)
-        return definition.sql.format(**self.table_names())
+        if definition.plan and not self._live:
+            return definition.plan(self._listing, self.tables)
+        return definition.sql.format(listing=self._listing_sql, **self._table_names)
+
+    # These are kept, so that creating and altering share one search for hot keys.
+    @cached_property
+    def _listing(self) -> DataFrame:
+        return listing(self.tables)
+
+    @cached_property
+    def _listing_sql(self) -> str:
+        return listing_sql(self.tables, self._table_names)
+
+    @cached_property
+    def _table_names(self) -> dict[str, str]:
+        return {table: self._table_name(table) for table in self.tables.by_name()}
+
+    def _table_name(self, table: str) -> str:
+        try:
+            return self._source.lasting_name(self.spark, table)
+        except InvalidViewError:
+            if not self._temporary:
+                raise
+            return self.table_view(table)
 
     def __enter__(self) -> "ShipmentView":
         return self
