@@ -9,22 +9,32 @@ from pathlib import Path
 import pytest
 
 from tests import odd_rows
-from tests.support import assert_matches_sql, assert_same_rows, bag, deliver, stopping_at_commit
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    bag,
+    deliver,
+    run_sql,
+    stopping_at_commit,
+)
 from waybook import loads, views
-from waybook.errors import StorageError
+from waybook.errors import MissingTableError, StorageError
+from waybook.jobs import plain_sql
 from waybook.loads.exports import ProvinceExport
 from waybook.loads.incremental import BATCH_ENDS
 from waybook.sources.revised import RevisedTable
 from waybook.sources.stored import StoredTable
+from waybook.views.stores import FolderViews
 
 
 def odd_except(folder: Path, **tables) -> Path:
     return deliver(folder, **odd_rows.TABLES | tables)
 
 
-def stored_files(spark, table: Path, pattern: str) -> list[Path]:
-    folders = StoredTable(spark, str(table)).folders()
-    return [file for folder in folders for file in Path(folder).glob(pattern)]
+def exported_files(export: Path) -> list[Path]:
+    """The current files, found as a reader without this library finds them."""
+    patterns = (export / "current_files.txt").read_text().splitlines()
+    return [file for pattern in patterns for file in export.glob(pattern)]
 
 
 def test_extract_lines_get_the_first_status_that_applies(spark, odd, tmp_path):
@@ -81,7 +91,7 @@ def test_csv_keeps_any_text_for_spark_and_for_other_readers(spark, tmp_path):
     assert_same_rows(loads.high_cost_csv_export(spark, source, tmp_path), expected)
 
     rows = Counter()
-    for file in stored_files(spark, tmp_path / "high_cost_csv", "part*.csv"):
+    for file in exported_files(tmp_path / "high_cost_csv"):
         with file.open(encoding="utf-8", newline="") as lines:
             header, *records = csv.reader(lines, strict=True)
         assert header == expected.columns
@@ -93,11 +103,25 @@ def test_a_new_csv_export_replaces_the_old_one(spark, odd, tmp_path):
     loads.high_cost_csv_export(spark, odd, tmp_path)
     replaced = loads.high_cost_csv_export(spark, odd, tmp_path, threshold=10**6)
     assert bag(replaced.select("cost")) == {(Decimal(odd_rows.GREATEST_COST),): 2}
+    files = list(map(str, exported_files(tmp_path / "high_cost_csv")))
+    outside = run_sql(odd, f"SELECT cost FROM read_csv({files}, header=true, all_varchar=true)")
+    assert bag(outside) == {(odd_rows.GREATEST_COST,): 2}
+
+
+def test_other_readers_find_each_province_once_after_two_exports(spark, odd, tmp_path):
+    job = loads.listing_export_by_province
+    job(spark, odd, tmp_path)
+    stored = job(spark, odd, tmp_path)
+    files = exported_files(tmp_path / "listing_by_province")
+    outside = run_sql(odd, f"FROM read_parquet({list(map(str, files))}, hive_partitioning=true)")
+    assert_same_rows(outside.select(stored.columns), run_sql(odd, plain_sql(job)))
+    folders = sorted(folder.name for folder in {file.parent for file in files})
+    assert folders == [f"province_id={n}" for (n,) in sorted(bag(stored.select("province_id")))]
 
 
 def test_each_manifest_is_one_json_document(spark, odd, tmp_path):
     manifests = loads.locality_daily_manifests(spark, odd, tmp_path)
-    files = stored_files(spark, tmp_path / "manifests", "part*.json")
+    files = exported_files(tmp_path / "manifests")
     documents = [json.loads(line) for file in files for line in file.read_bytes().splitlines()]
     assert len(documents) == manifests.count()
     assert all(document["stop_count"] == len(document["stops"]) for document in documents)
@@ -163,3 +187,56 @@ def test_the_old_listing_plus_the_differences_is_the_rebuilt_listing(spark, tmp_
     tables = {name: spark.read.parquet(f"{source}/{name}.parquet") for name in odd_rows.TABLES}
     tables["sales_orders"] = loads.order_changes_merge(spark, source)
     assert bag(stored.drop("order_id")) == expected == bag(views.shipment_listing(spark, tables))
+
+
+def test_a_later_change_writes_only_its_own_order(spark, tmp_path):
+    job, source = loads.order_changes_merge, odd_except(tmp_path / "in")
+    job(spark, source, tmp_path)
+    deliver(source, order_changes=[(10**6, 10, "U", 1, "5", "2025-01-01", "2025-01-02")])
+    assert_matches_sql(job, job(spark, source, tmp_path), source)
+    merged = StoredTable(spark, f"{tmp_path}/merged_orders")
+    assert set(bag(merged.read(merged.folders()[-1:]).select("id"))) == {(10,)}
+
+
+def test_the_nightly_run_accounts_for_every_shipment_and_can_be_stopped(spark, tmp_path):
+    job, night = loads.nightly_listing_publication, tmp_path / "nightly"
+    # Depot lines made up for the test; the last one is broken on purpose.
+    lines = ["1|1|Sol 1|", "2|1|Mar 2|\r", "3|1|Luna 3|", "", "x|1|Sol 1|"]
+    source = deliver(
+        tmp_path / "in",
+        customers=[(1, "Ana", "Ruiz")],
+        sales_orders=[(1, 1, "5"), (2, 1, "5"), (3, 1, "30000")],
+        order_changes=[(1, 2, "U", 1, "20001"), (2, 3, "D")],
+        shipments=[(1, 1, "Sol 1")] * 2,
+        localities=[(1, "Centro", 1)],
+        provinces=[(1, "Sur")],
+    )
+    with pytest.raises(MissingTableError, match="shipment_extract"):
+        job(spark, source, tmp_path)
+    assert not night.exists()
+
+    def published() -> list[list]:
+        shown = {
+            "rejected_lines": ["status", "raw_line"],
+            "unlisted_shipments": ["address", "reason"],
+            "high_cost_report": ["address", "cost"],
+        }
+        tables = [StoredTable(spark, f"{night}/{t}").read().select(c) for t, c in shown.items()]
+        view = FolderViews(spark, f"{night}/views").read("shipment_listing").select("address")
+        return [sorted(bag(rows).elements()) for rows in (view, *tables)]
+
+    expected = [
+        [("Mar 2",), ("Sol 1",)],
+        [("bad_id", "x|1|Sol 1|")],
+        [("Luna 3", "no_order")],
+        [("Mar 2", 20001)],
+    ]
+    deliver(source, shipment_extract=[("a.txt", *line) for line in enumerate(lines, start=1)])
+    job(spark, source, tmp_path)
+    assert published() == expected
+    deliver(source, shipments=[(1, 1, "Río 4")])
+    with stopping_at_commit(3):
+        job(spark, source, tmp_path)
+    assert published() == expected
+    job(spark, source, tmp_path)
+    assert published() == [[("Mar 2",), ("Río 4",), ("Sol 1",)], *expected[1:]]

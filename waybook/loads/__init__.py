@@ -12,6 +12,7 @@ from waybook.loads.incremental import (
     listing_refresh_from_changes,
     order_changes_merge,
 )
+from waybook.loads.nightly import nightly_listing_publication
 
 __all__ = [
     "high_cost_csv_export",
@@ -20,6 +21,7 @@ __all__ = [
     "listing_refresh_from_changes",
     "locality_daily_manifests",
     "locality_manifest_pages",
+    "nightly_listing_publication",
     "order_changes_merge",
     "shipment_extract_load",
 ]

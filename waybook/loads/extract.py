@@ -15,6 +15,7 @@ ID_PATTERN = r"\A[0-9]{1,18}\z"
 TIME_PATTERN = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 
 LINE_KEY = ["file_name", "line_no"]
+EXTRACT_INPUTS = tuple(f"shipment_extract.{column}" for column in (*LINE_KEY, "raw_line"))
 
 
 def shipment_extract_load(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
@@ -24,8 +25,7 @@ def shipment_extract_load(spark: SparkSession, source: Source, output: Output =
     that they do not hold yet, so a stopped or repeated load can simply be run again. The result is
     everything loaded so far.
     """
-    needed = [f"shipment_extract.{column}" for column in (*LINE_KEY, "raw_line")]
-    parsed = checkpoint(parse_lines(open_tables(spark, source, *needed).shipment_extract))
+    parsed = checkpoint(parse_lines(open_tables(spark, source, *EXTRACT_INPUTS).shipment_extract))
     folder = output_path(spark, output, "extract")
     typed = StoredTable(spark, f"{folder}/shipments")
     quarantine = StoredTable(spark, f"{folder}/quarantine")

@@ -1,5 +1,6 @@
 """Reports on shipments, orders and their costs. They return a frame and store nothing."""
 
+from waybook.reports.backlog import daily_order_backlog
 from waybook.reports.costs import (
     cost_threshold_sweep,
     customer_shipping_summary,
@@ -37,6 +38,7 @@ __all__ = [
     "customer_names",
     "customer_order_keys",
     "customer_shipping_summary",
+    "daily_order_backlog",
     "geography_rollup",
     "high_cost_listing_pages",
     "high_cost_orders",
