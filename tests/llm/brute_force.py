@@ -50,7 +50,7 @@ def passes_luhn(digits: str) -> bool:
 
 
 def well_formed_spans(text: str | None) -> list[tuple[str, int, int]]:
-    """Emails, IP addresses, cards and phones, by their patterns as plainly as they can be written."""
+    """Emails, IP addresses, cards and phones, by their patterns in the plainest form."""
     kinds = {
         "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
         "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",

@@ -21,8 +21,8 @@ CLASHING = "id row key size words score count node salt copies spans rule compon
 
 
 def prose(seed: int, words: int, lang: str = "south") -> str:
-    draw = random.Random(seed)
-    return " ".join("".join(draw.choices(SYLLABLES[lang], k=draw.randint(2, 4))) for _ in range(words))
+    draw, parts = random.Random(seed), SYLLABLES[lang]
+    return " ".join("".join(draw.choices(parts, k=draw.randint(2, 4))) for _ in range(words))
 
 
 def edited(text: str, *places: int, mark: str = "x") -> str:

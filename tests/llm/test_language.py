@@ -83,7 +83,8 @@ def test_awkward_rows_are_labelled_and_filtered(spark, model):
 def test_one_language_or_none_is_still_a_model(spark):
     docs = table(spark, [(1, "some words", "only"), (2, "...", "only")])
     one, none = fit_languages(docs), fit_languages(table(spark, []))
-    assert set(bag(identify_languages(docs, one).drop("segments"))) == {(1, "only", 1), (2, "und", 0)}
+    labelled = identify_languages(docs, one).drop("segments")
+    assert set(bag(labelled)) == {(1, "only", 1), (2, "und", 0)}
     assert bag(identify_languages(docs, none).select("lang_pred", "score")) == {("und", 0): 2}
     assert keep_identified(docs, none).count() == 1
     assert identify_languages(table(spark, []), one).isEmpty()

@@ -23,28 +23,28 @@ def test_the_probabilities_after_any_history_add_up_to_one():
 
 
 def test_the_unigram_figures_are_exact_for_broadcast_and_joined_words(spark, as_if_large):
-    training = [*(prose(n, 60) for n in range(40)), None, "", "É é A\u00a0b", "x" * 100, prose(0, 60)]
+    training = [*(prose(n % 40, 60) for n in range(41)), None, "", "É é A\u00a0b", "x" * 100]
     texts = [*training, "Unseen " * 300, prose(99, 50_000), "X" * 100 + " é"]
     model = fit_maxent(table(spark, [(None, text) for text in training]), SMALL, common_words=50)
     rows = [(n % 5 or None, text) for n, text in enumerate(texts)]
     scored = score_texts(table(spark, rows), model).collect()
     assert np.allclose(sorted(row[1:5] for row in scored), sorted(unigram_scores(training, texts)))
     assert all(-np.inf < row.score < 0 for row in scored)
-    unknown_words = SMALL.slots - len(model.entries.words)
-    assert model.slot_mass.sum() == pytest.approx(model.tokens + 0.1 * (model.types + unknown_words))
+    unknown = SMALL.slots - len(model.entries.words)
+    assert model.slot_mass.sum() == pytest.approx(model.tokens + 0.1 * (model.types + unknown))
 
 
 def test_the_model_learns_what_follows_a_word_and_what_follows_after_a_gap(spark):
     draw = random.Random(2)
 
-    def text(neighbour_shift: int = 0, skip_shift: int = 0) -> str:
+    def text(next_shift: int = 0, skip_shift: int = 0) -> str:
         return " ".join(
-            f"a{a} b{(a + neighbour_shift) % 8} c{c} gap{draw.randrange(900)} d{(c + skip_shift) % 8}"
+            f"a{a} b{(a + next_shift) % 8} c{c} gap{draw.randrange(900)} d{(c + skip_shift) % 8}"
             for a, c in (draw.choices(range(8), k=2) for _ in range(30))
         )
 
     model = fit_maxent(table(spark, [(n, text()) for n in range(400)]).repartition(6), SMALL)
-    unseen = table(spark, list(enumerate([text(), text(neighbour_shift=1), text(skip_shift=1)])))
+    unseen = table(spark, list(enumerate([text(), text(next_shift=1), text(skip_shift=1)])))
     regular, wrong_neighbours, wrong_skips = sorted(score_texts(unseen, model).collect())
     assert regular.score > 0.65 * regular.base_score
     assert regular.score > max(wrong_neighbours.score, wrong_skips.score) + 15

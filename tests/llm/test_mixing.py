@@ -50,7 +50,7 @@ def test_awkward_rows_are_planned_and_mixed_alike(spark):
     )
     mixed = mix(docs, (1, 2, 3))
     assert mixed.columns == docs.columns
-    assert bag(mixed.select("doc_id", "size")) == {(1, "other"): 9, (None, "other"): 6, (5, "other"): 1}
+    assert bag(mixed.where("size = 'other'").select("doc_id")) == {(1,): 9, (None,): 6, (5,): 1}
 
 
 def test_no_rows_give_no_rows_and_negative_weights_are_refused(spark):

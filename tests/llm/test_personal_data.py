@@ -32,7 +32,8 @@ def test_trust_spreads_from_seeds_over_patterns_to_unseen_identifiers(spark, as_
     texts += [f"Badge B-{n:05d}" for n in range(10)]
     # A context that several kinds share, or that holds mostly other things, earns no trust.
     texts += [f"see a{n}@mail.example, see 10.0.0.{n}, see part-{n}00" for n in range(20)]
-    texts += ["Fax: 555-7777", "Order 555-0101", "hello a@b.cd"] + ["hello a@b.cd hello 123456"] * 30
+    texts += ["Fax: 555-7777", "Order 555-0101", "hello a@b.cd"]
+    texts += ["hello a@b.cd hello 123456"] * 30
     seeds = frame(spark, [(f"B-{n:05d}", "badge") for n in range(9)], "value STRING, kind STRING")
     found = find_personal_data(table(spark, list(enumerate(texts))), seeds).collect()
     discovered = [

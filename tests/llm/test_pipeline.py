@@ -15,10 +15,8 @@ def run_on(spark, folder, documents, items):
 
 
 def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
-    item = prose(99, 30)
-    clean = [
-        (n, prose(n, 100, lang), lang, "ab"[n // 20]) for n, lang in enumerate(["north", "south"] * 20)
-    ]
+    item, languages = prose(99, 30), ["north", "south"] * 20
+    clean = [(n, prose(n, 100, lang), lang, "ab"[n // 20]) for n, lang in enumerate(languages)]
     unlabelled = [(None, prose(50, 100), None, None)]
     unreadable = [(60, None, "north", "a"), (61, "", "north", "a"), (62, "12 34", "south", "b")]
     copies = [clean[1], (70, clean[2][1], "north", "b"), (71, edited(clean[3][1], 9), "south", "b")]

@@ -43,7 +43,7 @@ def test_the_mix_keeps_the_size_of_the_corpus(spark, folder, docs):
 
 
 def test_the_token_export_has_the_tokenizers_ids(spark, folder, docs):
-    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], queries.TOKENIZER_FILE))
+    tokenizer = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/{queries.TOKENIZER_FILE}")
     ids = [[*tokenizer.encode(text, add_special_tokens=False).ids, 2] for text in docs.text]
     export = by_document(queries.token_export(spark, folder))
     assert list(export.ids_crc32) == [zlib.crc32(np.array(some, "<u4")) for some in ids]
@@ -53,7 +53,7 @@ def test_the_token_export_has_the_tokenizers_ids(spark, folder, docs):
 def test_the_archive_holds_every_page(spark, folder, pages):
     payloads = zip(pages.page_id, (html.encode() for html in pages.html))
     assert bag(queries.page_archive(spark, folder).drop("record_type", "refers_to")) == Counter(
-        (page_id, len(payload), hashlib.sha256(payload).hexdigest()) for page_id, payload in payloads
+        (page_id, len(data), hashlib.sha256(data).hexdigest()) for page_id, data in payloads
     )
 
 

@@ -34,7 +34,9 @@ def test_the_coder_comes_close_to_the_entropy():
     assert 8 * len(Coder(scaled_frequencies(counts)).encode(symbols)) < 1.04 * entropy_bits
 
 
-@pytest.mark.parametrize("name, by_word", [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
+@pytest.mark.parametrize(
+    "name, by_word", [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)]
+)
 def test_files_hold_the_tokenizers_ids_in_order_although_tasks_fail(
     spark, tmp_path, as_if_large, name, by_word
 ):

@@ -22,7 +22,8 @@ def member(block: bytes, level: int = 6) -> bytes:
 def test_pages_come_back_whole_and_copies_revisit_the_smallest_id(spark, tmp_path, as_if_large):
     shared, short = "é" * 50, "x" * 99
     rows = [(n, f"http://a.example/{n}", shared) for n in range(5, 60)]
-    rows += [(1, None, short), (2, "http://a.example/ñ b\r\nX: y", short), (3, "", None), (4, "", "")]
+    rows += [(1, None, short), (2, "http://a.example/ñ b\r\nX: y", short)]
+    rows += [(3, "", None), (4, "", "")]
     rows += [rows[0], (None, None, shared), (70, None, "\r\n\r\nWARC/1.1\r\n" + prose(1, 90_000))]
     write_warc(failing_once(table(spark, rows, PAGES)), tmp_path / "w", file_bytes=2000)
 

@@ -61,7 +61,7 @@ def find_leaks(
     matching: Matching = Matching(),
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
-    """Tell for each row of `docs` (`doc_id`, `text`) which `benchmark` items (`item_id`, `text`) leak.
+    """Find the `benchmark` items (`item_id`, `text`) in each row of `docs` (`doc_id`, `text`).
 
     Returns `doc_id`, `contaminated` and `leaks`: for each item in order, its `item_id`, its best
     `similarity`, and the `first_word` of that match, the earliest in a tie. A word is what stands

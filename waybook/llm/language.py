@@ -92,7 +92,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 def keep_identified(
     docs: DataFrame, model: LanguageModel, wanted: list[str] | None = None, min_score: float = 0.5
 ) -> DataFrame:
-    """The rows of `docs`, with all their columns, that are mostly in one known or `wanted` language.
+    """The whole rows of `docs` that are mostly in one known, or one `wanted`, language.
 
     A model without languages has no grounds to reject more than the texts without a letter.
     """

@@ -5,7 +5,7 @@ seeds of a bootstrapping in the manner of Snowball (Agichtein and Gravano, 2000)
 every token that looks like an identifier make patterns, such as "call me _", and patterns and
 tokens form a graph. A pattern is trusted for a kind as far as its tokens are of that kind, and a
 token as far as its best pattern is. Trusted patterns then find what no rule knows, such as a phone
-number without its country code. Kinds compete, so a context that all of them share is never trusted.
+number without its country code. Kinds compete, so a context that they all share is never trusted.
 
 Positions count code points from 0, and ends are exclusive.
 """
@@ -136,7 +136,7 @@ def learn_patterns(
 
 
 def redact(text: Column | str, spans: Column | str) -> Column:
-    """The text with `<kind>` for each of its spans. Spans that overlap go as one, under the first."""
+    """The text with `<kind>` for each of its spans. Overlapping spans go as the first one."""
 
     def replace(characters: Column, reach: Column) -> Column:
         def up_to_and_with(span: Column, index: Column) -> Column:
@@ -218,9 +218,8 @@ def _mention(match: Column) -> Column:
     two_before = context("before", r"\p{L}+\P{L}+\p{L}+\P{L}*$")
     one_after = context("after", r"^\P{L}*\p{L}+")
     slot = F.lit("_")
-    patterns = F.array(
-        F.concat(one_before, slot), F.concat(two_before, slot), F.concat(one_before, slot, one_after)
-    )
+    around = F.concat(one_before, slot, one_after)
+    patterns = F.array(F.concat(one_before, slot), F.concat(two_before, slot), around)
     is_key = match["value"].rlike(KEY_FORM) & match["before"].rlike("[\"']$")
     return F.struct(
         *(match[name].alias(name) for name in ("start", "end", "value")),
