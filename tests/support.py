@@ -68,11 +68,9 @@ def run_sql(folder: Path, sql: str, **further: pa.Table) -> pa.Table:
     """Run DuckDB SQL over the tables in `folder` and the `further` ones."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for table in SCHEMAS:
-            path = Path(folder) / f"{table}.parquet"
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.read_parquet(str(files)).create_view(table)
+        for path in Path(folder).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).create_view(path.stem)
         for name, data in further.items():
             connection.register(name, data)
         return pa.table(connection.sql(sql))

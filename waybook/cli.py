@@ -25,8 +25,8 @@ OPTION_HELP = {
 }
 
 
-def main(argv: list[str] | None = None) -> None:
-    parser = build_parser()
+def main(argv: list[str] | None = None, jobs: dict[str, Job] = JOBS) -> None:
+    parser = build_parser(jobs)
     arguments = parser.parse_args(argv)
     spark = build_session(arguments.master)
     try:
@@ -41,7 +41,7 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     if arguments.job == "view":
         result = run_view_command(spark, arguments)
     else:
-        job, source = JOBS[arguments.job], arguments.source or Database(arguments.database)
+        job, source = arguments.function, arguments.source or Database(arguments.database)
         result = job(spark, source, **{o.name: getattr(arguments, o.name) for o in _options(job)})
     if result is None:
         return
@@ -51,7 +51,7 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
         result.show(arguments.show, truncate=60)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: dict[str, Job] = JOBS) -> argparse.ArgumentParser:
     running = argparse.ArgumentParser(add_help=False)
     running.add_argument("--master", help="Spark master, unless spark-submit names one")
     running.add_argument("--save", metavar="FOLDER", help="write the result to this new folder")
@@ -66,10 +66,11 @@ def build_parser() -> argparse.ArgumentParser:
     summary = "Run one statement on the view."
     commands.add_parser("view", parents=[view_parser(), running], help=summary)
 
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0]
         command = commands.add_parser(name, parents=[common], help=summary, description=description)
+        command.set_defaults(function=job)
         job_options = command.add_argument_group("options of this job")
         for option in _options(job):
             flag = "--" + option.name.replace("_", "-")

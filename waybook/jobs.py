@@ -1,7 +1,8 @@
 """The list of all jobs."""
 
+import inspect
 from collections.abc import Callable
-from importlib import resources
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 
@@ -22,5 +23,5 @@ def plain_sql(job: Job) -> str | None:
     It lies beside the job as `<job>.sql`. It is written to be obvious rather than fast, and the
     tests hold the job to it.
     """
-    file = resources.files(job.__module__.rpartition(".")[0]) / f"{job.__name__}.sql"
+    file = Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")
     return file.read_text(encoding="utf-8") if file.is_file() else None
