@@ -12,6 +12,7 @@ an equal window. Words that many items share, as in a question's stock phrases,
 import itertools
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,7 @@ from waybook.llm.batches import (
     combine,
     hash_strings,
     pieces,
+    places_in,
     ranges,
     split_words,
     without,
@@ -37,6 +39,9 @@ from waybook.sources.scratch import checkpoint
 # Bounds what is broadcast. A larger benchmark is searched for in blocks of about this size.
 BLOCK_BYTES = 512 << 10
 
+# A word weighs 1 if most items have it, and 1 more each time that share halves, up to this.
+MAX_WEIGHT = 8
+
 _HITS = "doc_id BIGINT, text_hash BIGINT, item_id BIGINT, similarity DOUBLE, first_word BIGINT"
 
 
@@ -45,7 +50,7 @@ class Matching:
     """What counts as a leak.
 
     A window within `radius` of 64 bits is verified, and leaks from `threshold` on, in shingles of
-    `width` words. The defaults tolerate about one changed word in twelve. Items with fewer than
+    `width` words. The defaults tolerate about one changed word in twenty. Items with fewer than
     `min_words` words are everyday phrases, and are not searched for.
     """
 
@@ -106,10 +111,12 @@ def _leaks_by_document(
         raise ValueError("the width must be from 1 to min_words, and the threshold up to 1")
     texts = _keyed(docs).select("key.*", text_of("row.text").alias("text"))
     items = benchmark.select(id_of("item_id").alias("item_id"), text_of("text").alias("text"))
+    items = items.distinct()
+    weights = _word_weights(items)
     blocks = 1 + (items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 0) // block_bytes
     block_of = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
     hits = stack(
-        _search(texts, items.where(block_of == block).distinct().toArrow(), matching)
+        _search(texts, items.where(block_of == block).toArrow(), weights, matching)
         for block in range(blocks)
     )
     best = F.max(F.struct("similarity", (-F.col("first_word")).alias("earliness"))).alias("best")
@@ -122,14 +129,41 @@ def _leaks_by_document(
     )
 
 
-def _search(texts: DataFrame, items: pa.Table, matching: Matching) -> DataFrame:
+class _Weights(NamedTuple):
+    """The weights of the words with these hashes, and then that of all other words."""
+
+    hashes: pa.Array
+    values: np.ndarray
+
+    def of(self, hashes: np.ndarray) -> np.ndarray:
+        return self.values[places_in(pa.array(hashes.view(np.int64)), self.hashes)]
+
+
+def _word_weights(items: DataFrame) -> _Weights:
+    """Inverse frequencies over all items. Only words in a fixed share of them need to be listed."""
+
+    def once_per_item(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for words in (_normalized(piece["text"]) for piece in pieces(batches)):
+            hashes = hash_strings(words.vocabulary).view(np.int64)[words.ids]
+            owners = np.repeat(np.arange(len(words.lengths)), words.lengths)
+            yield pa.record_batch({"word": np.unique([hashes, owners], axis=1)[0]})
+
+    total = items.count()
+    heaviest = min(MAX_WEIGHT, max(1, ((total + 1) // 2).bit_length()))
+    counts = items.mapInArrow(once_per_item, "word BIGINT").groupBy("word").count()
+    weighted = counts.selectExpr("word", f"length(bin({total + 1} DIV (count + 1))) AS weight")
+    lighter = weighted.where(F.col("weight") < heaviest).toArrow()
+    return _Weights(lighter["word"].combine_chunks(), np.append(lighter["weight"], heaviest))
+
+
+def _search(texts: DataFrame, items: pa.Table, weights: _Weights, matching: Matching) -> DataFrame:
     """One pass over the texts for one block of items, which is released before the next."""
     shipped = texts.sparkSession.sparkContext.broadcast(items)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = None
         for piece in pieces(batches):
-            index = index or _ItemIndex(shipped.value["text"].combine_chunks(), matching)
+            index = index or _ItemIndex(shipped.value["text"].combine_chunks(), weights, matching)
             if hits := list(index.hits(piece["text"])):
                 rows, found, similarities, first_words = map(list, zip(*hits))
                 item_ids = shipped.value["item_id"].take(found).combine_chunks()
@@ -143,20 +177,13 @@ def _search(texts: DataFrame, items: pa.Table, matching: Matching) -> DataFrame:
 
 
 class _ItemIndex:
-    """The windows of a block of items, by size, and the weights of their words."""
+    """The windows of a block of items, indexed by size."""
 
-    def __init__(self, texts: pa.Array, matching: Matching):
-        self._matching = matching
+    def __init__(self, texts: pa.Array, weights: _Weights, matching: Matching):
+        self._matching, self._weights_of = matching, weights.of
         words = _normalized(texts)
         self._offsets, lengths = words.offsets, words.lengths
         self._hashes = hash_strings(words.vocabulary)[words.ids]
-
-        owners = np.repeat(np.arange(len(texts), dtype=np.uint64), lengths)
-        once_per_item = np.unique(np.stack([self._hashes, owners]), axis=1)[0]
-        self._known, items_with_word = np.unique(once_per_item, return_counts=True)
-        # Inverse document frequency. The last weight is that of words that no item has.
-        rarity = (len(texts) + 1) / np.append(items_with_word + 1, 2)
-        self._known_weights = 1 + np.log2(np.maximum(rarity, 1)).astype(np.int64)
         self._weights = self._weights_of(self._hashes)
 
         sought = np.flatnonzero(lengths >= matching.min_words)
@@ -203,10 +230,6 @@ class _ItemIndex:
             rows = np.searchsorted(words.offsets, starts, side="right") - 1
             yield from zip(items[found].tolist(), rows.tolist(), (starts - shifts[found]).tolist())
 
-    def _weights_of(self, hashes: np.ndarray) -> np.ndarray:
-        places = pc.index_in(pa.array(hashes), value_set=pa.array(self._known))
-        return self._known_weights[places.fill_null(-1).to_numpy()]
-
     def _shingles(self, hashes: np.ndarray, weights: np.ndarray) -> dict[int, int]:
         """The distinct shingles, each with the weight of its words."""
         count = max(0, len(hashes) - self._matching.width + 1)
