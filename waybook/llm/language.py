@@ -56,8 +56,8 @@ def fit_languages(
     """Learn from the `text` and `lang` of a random sample of `documents_per_language` whole texts.
 
     In each pass every task runs AdaGrad over its share of the chains, and their results are
-    averaged. Rows with a null language or without a letter are left out. If that leaves none, the
-    model knows no language.
+    averaged. A repeated text counts once. Rows with a null language or without a letter are left
+    out; if that leaves none, the model knows no language.
     """
     runs = checkpoint(_runs(_sample(docs, documents_per_language)))
     totals = dict(runs.groupBy("lang").sum("words").collect())
@@ -107,15 +107,12 @@ def keep_identified(
 def _sample(docs: DataFrame, size: int) -> DataFrame:
     labelled = docs.select(F.col("lang").cast("string"), text_of("text").alias("text"))
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    # Spark applies a limit on row_number in each task before the shuffle as well.
-    draw = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("text")))
-    # A first cut by hash leaves about twice the sample, so the rest is never sorted.
-    shares = [
-        F.when(F.col("lang") == lang, min(1.0, (2 * size + 20) / count))
-        for lang, count in usable.groupBy("lang").count().collect()
-    ]
+    # A first cut by hash leaves about twice the sample, so the rest is never shuffled.
+    counts = usable.groupBy("lang").agg(F.approx_count_distinct("text")).collect()
+    shares = [F.when(F.col("lang") == lang, (2 * size + 20) / count) for lang, count in counts]
     place = F.xxhash64("text") / 2.0**64 + 0.5
-    likely = usable.where(place <= F.coalesce(*shares, F.lit(0.0)))
+    likely = usable.where(place <= F.coalesce(*shares, F.lit(0.0))).distinct()
+    draw = F.row_number().over(Window.partitionBy("lang").orderBy(place))
     return likely.withColumn("draw", draw).where(F.col("draw") <= size)
 
 
