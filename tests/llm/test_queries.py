@@ -11,7 +11,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from tests.llm import brute_force
-from tests.support import bag, sample_data
+from tests.support import arrow_table, assert_matches_sql, bag, deliver, sample_data
 from waybook.llm import queries
 
 
@@ -50,11 +50,18 @@ def test_the_token_export_has_the_tokenizers_ids(spark, folder, docs):
     assert list(export.start + export.n_tokens) == list(np.cumsum(list(map(len, ids))))
 
 
-def test_the_archive_holds_every_page(spark, folder, pages):
-    payloads = zip(pages.page_id, (html.encode() for html in pages.html))
-    assert bag(queries.page_archive(spark, folder).drop("record_type", "refers_to")) == Counter(
-        (page_id, len(data), hashlib.sha256(data).hexdigest()) for page_id, data in payloads
-    )
+@pytest.mark.parametrize("job", [queries.page_archive, queries.url_verdicts])
+def test_jobs_on_pages_match_their_sql(spark, tmp_path, pages, job):
+    rows = [tuple(page) for page in pages.itertuples(index=False)]
+    rows += [(-1, None, rows[3][2]), (10**6, "HTTP://EXAMPLE.ORG/es/?x", None), (-2, "org/", "")]
+    deliver(tmp_path, pages=arrow_table(rows, "page_id BIGINT, url STRING, html STRING"))
+    assert_matches_sql(job, job(spark, tmp_path), tmp_path)
+
+
+def test_equal_texts_have_equal_fingerprints(spark, folder, docs):
+    found = by_document(queries.document_fingerprints(spark, folder))
+    assert found.groupby(docs.text).fingerprint.nunique().max() == 1
+    assert found.fingerprint.nunique() > 0.95 * docs.text.nunique()
 
 
 def test_held_out_documents_get_their_language(spark, folder, docs):

@@ -1,6 +1,6 @@
-"""The operators applied, with production settings, to the tables in a folder.
+"""The operators applied, with production settings, to whole tables.
 
-Each job takes a session and a folder that holds `<table>.parquet` for the tables it reads:
+Each job takes a session and a source, such as a folder of `<table>.parquet`, with what it reads of
 `documents` (doc_id, text, lang, source), `pages` (page_id, url, html), `benchmark` (item_id, text).
 """
 
@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybook.llm.decontamination import find_leaks
+from waybook.llm.fingerprints import as_hex, order_minhash
 from waybook.llm.language import fit_languages, identify_languages
 from waybook.llm.lm_scoring import fit_maxent, score_texts
 from waybook.llm.mixing import plan_mix
@@ -20,7 +21,7 @@ from waybook.llm.url_filter import judge_urls
 from waybook.llm.warc_reader import read_warc
 from waybook.llm.warc_writer import write_warc
 from waybook.sources.scratch import Output, output_path
-from waybook.sources.tables import Folder, require_columns
+from waybook.sources.tables import Source, as_source, require_columns
 
 # Repeated over the sources in the order of their names.
 SOURCE_WEIGHTS = (1, 2, 3)
@@ -38,22 +39,22 @@ URL_RULES = (
 )
 
 
-def read_table(spark: SparkSession, folder: str, table: str, *needed: str) -> DataFrame:
-    """Open a table of the folder, and fail at once if it lacks one of the `needed` columns."""
-    return require_columns(Folder(os.fspath(folder)).read(spark, table), table, list(needed))
+def read_table(spark: SparkSession, source: Source, table: str, *needed: str) -> DataFrame:
+    """Open a table of the source, and fail at once if it lacks one of the `needed` columns."""
+    return require_columns(as_source(source).read(spark, table), table, list(needed))
 
 
-def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+def source_mix(spark: SparkSession, source: Source) -> DataFrame:
     """Plan a mix as large as the corpus, in which no document is taken more than three times."""
-    docs = read_table(spark, folder, "documents", "doc_id", "text", "source")
+    docs = read_table(spark, source, "documents", "doc_id", "text", "source")
     return plan_mix(docs, SOURCE_WEIGHTS)
 
 
 def token_export(
-    spark: SparkSession, folder: str, output: Output = None, tokenizer_dir: str | None = None
+    spark: SparkSession, source: Source, output: Output = None, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Write the corpus as token files, and list each document's place and checksum in them."""
-    docs = read_table(spark, folder, "documents", "doc_id", "text")
+    docs = read_table(spark, source, "documents", "doc_id", "text")
     return export_tokens(docs, output, tokenizer_dir)
 
 
@@ -73,10 +74,10 @@ def export_tokens(
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
-def page_archive(spark: SparkSession, folder: str, output: Output = None) -> DataFrame:
+def page_archive(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
     """Archive the pages in `archives` in `output`, and list the records that reading back finds."""
     target = output_path(spark, output, "archives")
-    write_warc(read_table(spark, folder, "pages", "page_id", "url", "html"), target)
+    write_warc(read_table(spark, source, "pages", "page_id", "url", "html"), target)
     # A response is measured by the payload that it holds, and a revisit by what it says of it.
     is_response = F.col("record_type") == "response"
     stated_size = F.col("http_headers")["content-length"].cast("bigint")
@@ -92,32 +93,38 @@ def page_archive(spark: SparkSession, folder: str, output: Output = None) -> Dat
     )
 
 
-def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+def document_languages(spark: SparkSession, source: Source) -> DataFrame:
     """Predict each document's language, with a fifth of them held out of the training."""
-    docs = read_table(spark, folder, "documents", "doc_id", "text", "lang")
+    docs = read_table(spark, source, "documents", "doc_id", "text", "lang")
     held_out = _held_out(5)
     labelled = identify_languages(docs, fit_languages(docs.where(~held_out)))
     switches = F.greatest(F.size("segments") - 1, F.lit(0)).alias("n_switches")
     return labelled.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", switches)
 
 
-def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+def document_likelihoods(spark: SparkSession, source: Source) -> DataFrame:
     """Score each document with a language model that has learned from nine tenths of them."""
-    docs = read_table(spark, folder, "documents", "doc_id", "text")
+    docs = read_table(spark, source, "documents", "doc_id", "text")
     held_out = _held_out(10)
     scored = score_texts(docs, fit_maxent(docs.where(~held_out)))
     return scored.select("doc_id", held_out.alias("held_out"), *scored.columns[1:])
 
 
-def duplicate_groups(spark: SparkSession, folder: str, threshold: float = 0.85) -> DataFrame:
+def document_fingerprints(spark: SparkSession, source: Source) -> DataFrame:
+    """Give each document a fingerprint that changes the more, the more its text is edited."""
+    docs = read_table(spark, source, "documents", "doc_id", "text")
+    return docs.select("doc_id", as_hex(order_minhash("text")).alias("fingerprint"))
+
+
+def duplicate_groups(spark: SparkSession, source: Source, threshold: float = 0.85) -> DataFrame:
     """Group the documents whose five-word shingles are alike, and mark the first of each group."""
-    docs = read_table(spark, folder, "documents", "doc_id", "text")
+    docs = read_table(spark, source, "documents", "doc_id", "text")
     return near_duplicate_groups(docs, threshold)
 
 
-def personal_data_report(spark: SparkSession, folder: str) -> DataFrame:
+def personal_data_report(spark: SparkSession, source: Source) -> DataFrame:
     """Count and list each document's personal data, with a digest of what was found by form."""
-    found = find_personal_data(read_table(spark, folder, "documents", "doc_id", "text"))
+    found = find_personal_data(read_table(spark, source, "documents", "doc_id", "text"))
     by_form = F.filter("spans", lambda span: span["by_form"])
 
     def count(kind: str) -> Column:
@@ -135,10 +142,10 @@ def personal_data_report(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+def benchmark_leaks(spark: SparkSession, source: Source) -> DataFrame:
     """Mark the documents that hold a benchmark item, with the items and the closest match."""
-    docs = read_table(spark, folder, "documents", "doc_id", "text")
-    benchmark = read_table(spark, folder, "benchmark", "item_id", "text")
+    docs = read_table(spark, source, "documents", "doc_id", "text")
+    benchmark = read_table(spark, source, "benchmark", "item_id", "text")
     return find_leaks(docs, benchmark).selectExpr(
         "doc_id",
         "contaminated",
@@ -148,14 +155,35 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def url_verdicts(
-    spark: SparkSession, folder: str, rules: tuple[tuple[str, str, str], ...] = URL_RULES
-) -> DataFrame:
-    """Judge each page's url by the longest rule that fits it. Urls that none fits are allowed."""
-    listed = spark.createDataFrame(list(rules), "host STRING, path STRING, verdict STRING")
-    return judge_urls(read_table(spark, folder, "pages", "page_id", "url"), listed)
+def url_verdicts(spark: SparkSession, source: Source, rules_path: str | None = None) -> DataFrame:
+    """Judge each page's url by the longest rule that fits it. Urls that none fits are allowed.
+
+    The rules are the Parquet table (host, path, verdict) at `rules_path`, or else `URL_RULES`.
+    """
+    if rules_path:
+        rules = spark.read.parquet(rules_path)
+    else:
+        rules = spark.createDataFrame(list(URL_RULES), "host STRING, path STRING, verdict STRING")
+    return judge_urls(read_table(spark, source, "pages", "page_id", "url"), rules)
 
 
 def _held_out(folds: int) -> Column:
     """Whether the document is in the one of `folds` folds that training never sees."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(0)
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        url_verdicts,
+        page_archive,
+        document_languages,
+        document_likelihoods,
+        document_fingerprints,
+        duplicate_groups,
+        personal_data_report,
+        benchmark_leaks,
+        source_mix,
+        token_export,
+    )
+}
