@@ -65,9 +65,8 @@ def fit_languages(
     lexicons = _lexicons(runs, languages)
     parameters = np.zeros(parameter_shape(len(languages)))
     if len(languages) > 1:
-        tasks = -(-words // WORDS_PER_TASK)
-        shares = runs.repartition(tasks, "shuffled").coalesce(tasks)
-        shares = checkpoint(shares.sortWithinPartitions("shuffled").select("lang", "text"))
+        shares = runs.repartition(-(-words // WORDS_PER_TASK)).sortWithinPartitions("shuffled")
+        shares = checkpoint(shares.select("lang", "text"))
         step_words = min(WORDS_PER_STEP, -(-words // MIN_STEPS))
         for done in range(passes):
             model = LanguageModel(languages, lexicons, parameters)
