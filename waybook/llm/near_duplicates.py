@@ -1,14 +1,14 @@
 """Groups of near-duplicate documents: Circulant MinHash, banding, then exact Jaccard similarity.
 
 Documents with equal shingle sets are first collapsed into one node. Nodes that share a bucket may
-be linked, but a bucket of n near copies needs only n - 1 links, not all pairs. So each node first
-proposes just its closest partner in a small tile of each bucket. Once such passes have joined the
-bulk of every bucket into one component, a last pass compares the nodes outside it with all others,
-tile by tile. No pair that shares a bucket is thus left out, unless its two ends are connected
+be linked, but a bucket of n near copies needs only about n links, not all pairs. So each node first
+proposes two random partners, found in small tiles of its buckets, which is enough to connect a
+group of any size. A sweep then compares the nodes outside a bucket's main component with all
+others, tile by tile. No pair that shares a bucket is thus left out, unless its ends are connected
 already or their bitmaps prove them too different. Every link is confirmed on the full sets.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from fractions import Fraction
 
 import numpy as np
@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waybook.llm.batches import as_objects, pieces, whole_groups
+from waybook.llm.batches import as_objects, combine, pieces, whole_groups
 from waybook.llm.circulant import SKETCH, Banding, shingle_set, sketch
 from waybook.llm.columns import id_of, text_of
 from waybook.operators.components import connected_components
@@ -27,6 +27,8 @@ from waybook.sources.scratch import checkpoint
 PROPOSAL_TILE = 32
 SWEEP_TILE = 256
 
+_ROUNDING_MARGIN = 1e-12
+
 
 def near_duplicate_groups(
     docs: DataFrame, threshold: float = 0.8, width: int = 5, banding: Banding = Banding()
@@ -79,11 +81,11 @@ def _groups(rows: DataFrame, threshold: float, width: int, banding: Banding) ->
     sketches = checkpoint(texts.mapInArrow(sketch_all, SKETCH))
     is_linkable = F.expr("size > 0 AND id IS NOT NULL")
     linkable = sketches.where(is_linkable)
-    firsts = checkpoint(linkable.groupBy("digest").agg(F.min("id").alias("node")))
-    nodes = linkable.withColumnRenamed("id", "node").join(firsts.select("node"), "node", "semi")
+    shared = [F.any_value(name).alias(name) for name in ("size", "buckets", "parity")]
+    nodes = checkpoint(linkable.groupBy("digest").agg(F.min("id").alias("node"), *shared))
     components = _link(nodes, texts, Fraction(str(threshold)), width)
 
-    smallest = firsts.join(components, "node", "left").selectExpr(
+    smallest = nodes.join(components, "node", "left").selectExpr(
         "digest", "coalesce(component, node) AS component_id"
     )
     linked = salted_join(linkable.select("id", "size", "digest"), smallest, "digest")
@@ -99,19 +101,16 @@ def _link(nodes: DataFrame, texts: DataFrame, threshold: Fraction, width: int) -
         nodes.selectExpr("node", "node AS component", "explode(buckets) AS bucket")
     )
     involved = broadcast_if_few(members.select("node").distinct())
-    bitmaps = checkpoint(nodes.join(involved, "node", "semi").select("node", "size", "parity"))
+    bitmaps = checkpoint(nodes.join(involved, "node", "semi").drop("digest"))
     texts = texts.selectExpr("id AS node", "binary(text) AS text")
     texts = checkpoint(texts.join(involved, "node", "semi"))
 
     def merged(components: DataFrame, pairs: DataFrame) -> DataFrame:
-        links = checkpoint(_confirm(pairs, texts, threshold, width))
-        return components if links.isEmpty() else connected_components(links.union(components))
+        return connected_components(_confirm(pairs, texts, threshold, width).union(components))
 
     components, work_before = members.select("node", "component").limit(0), float("inf")
     while True:
-        close = _compare(_proposal_tiles(members), bitmaps, threshold, closest_only=True)
-        best = F.min_by("other", F.struct("distance", "other")).alias("other")
-        components = merged(components, close.groupBy("node").agg(best))
+        components = merged(components, _propose(members, bitmaps, threshold))
         placed = members.select("bucket", "node").join(components, "node", "left")
         members, (rows, work) = _in_open_buckets(
             placed.withColumn("component", F.coalesce("component", "node"))
@@ -119,8 +118,7 @@ def _link(nodes: DataFrame, texts: DataFrame, threshold: Fraction, width: int) -
         if not rows:
             return components
         if work <= SWEEP_TILE * rows or 2 * work > work_before:
-            close = _compare(_sweep_tiles(members), bitmaps, threshold, closest_only=False)
-            return merged(components, close.select("node", "other").distinct())
+            return merged(components, _sweep(members, bitmaps, threshold))
         work_before = work
 
 
@@ -150,65 +148,79 @@ def _tile_of(count: str, tile_size: int) -> Column:
     return F.pmod(F.xxhash64("bucket", "node"), F.ceil(F.col(count) / tile_size))
 
 
-def _proposal_tiles(members: DataFrame) -> DataFrame:
-    """Deal each bucket out into tiles, so that the comparisons grow only with its size."""
+def _propose(members: DataFrame, bitmaps: DataFrame, threshold: Fraction) -> DataFrame:
+    """At most two plausible partners per node. The comparisons grow only with a bucket's size."""
+
+    def one_partner_each(batch: pa.RecordBatch, pairs: np.ndarray) -> np.ndarray:
+        pairs = np.hstack([pairs, pairs[::-1]])
+        one, other = batch["node"].to_numpy().view(np.uint64)[pairs]
+        pairs = pairs[:, np.argsort(combine(combine(one, 1), other))]
+        return pairs[:, np.unique(pairs[0], return_index=True)[1]]
+
     tile = F.xxhash64("bucket", _tile_of("nodes", PROPOSAL_TILE)).alias("tile")
-    return members.select("node", "component", tile, F.col("node").alias("side"))
+    tiles = members.select("node", "component", tile, F.col("node").alias("side"))
+    found = _compare(tiles.join(bitmaps.drop("buckets"), "node"), threshold, one_partner_each)
+    draw = F.xxhash64("node", "other")
+    return (
+        found.groupBy("node")
+        .agg(F.explode(F.array(F.min_by("other", draw), F.max_by("other", draw))).alias("other"))
+        .selectExpr("least(node, other) AS node", "greatest(node, other) AS other")
+        .distinct()
+    )
+
 
+def _sweep(members: DataFrame, bitmaps: DataFrame, threshold: Fraction) -> DataFrame:
+    """All plausible pairs across components, from a grid of tiles of strays against all nodes."""
 
-def _sweep_tiles(members: DataFrame) -> DataFrame:
-    """A grid of tiles per bucket, in which every stray meets every node once."""
+    def in_first_shared_bucket(batch: pa.RecordBatch, pairs: np.ndarray) -> np.ndarray:
+        buckets = batch["buckets"].flatten().to_numpy().reshape(len(batch), -1)
+        own_band = (buckets == batch["bucket"].to_numpy()[:, None]).argmax(axis=1)
+        for band, keys in enumerate(buckets.T):
+            pairs = pairs[:, (own_band[pairs[0]] <= band) | (keys[pairs[0]] != keys[pairs[1]])]
+        return pairs
 
     def side(rows: DataFrame, number: int, own: str, opposite: str) -> DataFrame:
         every = F.explode(F.sequence(F.lit(0), F.ceil(F.col(opposite) / SWEEP_TILE) - 1))
         placed = rows.withColumn(own, _tile_of(own, SWEEP_TILE)).withColumn(opposite, every)
         tile = F.xxhash64("bucket", "strays", "nodes").alias("tile")
-        return placed.select("node", "component", tile, F.lit(number).alias("side"))
+        return placed.select("node", "component", "bucket", tile, F.lit(number).alias("side"))
 
     strays = members.where("component <> main")
-    return side(strays, 0, "strays", "nodes").union(side(members, 1, "nodes", "strays"))
+    tiles = side(strays, 0, "strays", "nodes").union(side(members, 1, "nodes", "strays"))
+    return _compare(tiles.join(bitmaps, "node"), threshold, in_first_shared_bucket).distinct()
 
 
-def _compare(
-    tiles: DataFrame, bitmaps: DataFrame, threshold: Fraction, closest_only: bool
-) -> DataFrame:
-    """The pairs in each tile, across sides and components, that their bitmaps do not rule out."""
+def _compare(tiles: DataFrame, threshold: Fraction, choose: Callable) -> DataFrame:
+    """As `node` and `other`, the pairs that `choose` keeps of the plausible ones in each tile."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_groups(batches, "tile"):
-            one, other, distance = _plausible_pairs(batch, threshold)
-            if closest_only:
-                one, other, distance = np.r_[one, other], np.r_[other, one], np.tile(distance, 2)
-                order = np.lexsort((other, distance, one))
-                closest = order[np.unique(one[order], return_index=True)[1]]
-                one, other, distance = one[closest], other[closest], distance[closest]
-            yield pa.record_batch({"node": one, "other": other, "distance": distance})
+            chosen = choose(batch, _plausible_pairs(batch, threshold))
+            yield pa.record_batch([batch["node"].take(rows) for rows in chosen], ["node", "other"])
 
-    return (
-        tiles.join(bitmaps, "node")
-        .repartition("tile")
-        .sortWithinPartitions("tile", "node")
-        .mapInArrow(compare, "node BIGINT, other BIGINT, distance BIGINT")
-    )
+    in_order = tiles.repartition("tile").sortWithinPartitions("tile", "node")
+    return in_order.mapInArrow(compare, "node BIGINT, other BIGINT")
 
 
 def _plausible_pairs(batch: pa.RecordBatch, threshold: Fraction) -> np.ndarray:
-    """Compare each row with the next in its tile, then with the one after, in all tiles at once."""
-    tile, side, node, component, size = (
-        batch[name].to_numpy() for name in ("tile", "side", "node", "component", "size")
+    """The pairs of rows in a tile, across sides and components, that bitmaps do not rule out.
+
+    Each row is compared with the next in its tile, then with the one after, in all tiles at once.
+    """
+    tile, side, component, size = (
+        batch[name].to_numpy() for name in ("tile", "side", "component", "size")
     )
     parity = np.frombuffer(b"".join(as_objects(batch["parity"])), np.uint64).reshape(len(batch), -1)
     # Similarity t allows two sets to differ in (1 - t) / (1 + t) of their sizes added together.
-    allowance = float((1 - threshold) / (1 + threshold))
+    allowance = float((1 - threshold) / (1 + threshold)) + _ROUNDING_MARGIN
     ends = np.searchsorted(tile, tile, side="right")
-    rows, gap, found = np.arange(len(batch)), 1, [np.zeros((3, 0), np.int64)]
+    rows, gap, found = np.arange(len(batch)), 1, [np.zeros((2, 0), np.int64)]
     while len(rows := rows[rows + gap < ends[rows]]):
         a = rows[(side[rows] != side[rows + gap]) & (component[rows] != component[rows + gap])]
         b = a + gap
         flipped = np.bitwise_count(parity[a] ^ parity[b]).sum(axis=1, dtype=np.int64)
-        distance = np.maximum(flipped, np.abs(size[a] - size[b]))
-        near = distance <= np.ceil(allowance * (size[a] + size[b]))
-        found.append(np.stack([node[a[near]], node[b[near]], distance[near]]))
+        near = np.maximum(flipped, np.abs(size[a] - size[b])) <= allowance * (size[a] + size[b])
+        found.append(np.stack([a[near], b[near]]))
         gap += 1
     return np.hstack(found)
 
