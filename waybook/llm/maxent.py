@@ -72,7 +72,8 @@ class Network:
         estimates the latter without bias, so a feature changes two weights instead of a row. A
         weight's step is 1 over its `evidence`, which counts its updates.
         """
-        weights, evidence = self.weights.reshape(-1), evidence.reshape(-1)
+        # An unpickled array has a copy of its dtype, with which `np.add.at` is many times slower.
+        weights, evidence = (array.ravel().view(np.float32) for array in (self.weights, evidence))
         adding_up = np.triu(np.ones((self._width, self._width), np.float32))
         for _, rows, odds, outcomes in self._decisions(slots, lengths):
             running = odds @ adding_up
