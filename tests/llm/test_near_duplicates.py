@@ -26,6 +26,7 @@ def test_coordinates_come_from_shifts_of_one_permutation_and_estimate_jaccard():
 def test_groups_are_those_of_comparing_all_pairs(spark, as_if_large, monkeypatch):
     monkeypatch.setattr(near_duplicates, "PROPOSAL_TILE", 2)
     monkeypatch.setattr(near_duplicates, "SWEEP_TILE", 16)
+    monkeypatch.setattr(near_duplicates, "CROWD", 20)
     draw, base, long = random.Random(1), prose(1, 120), prose(2, 30_000)
     cloud = [edited(base, *draw.sample(range(120), draw.randint(1, 3))) for _ in range(120)]
     chain = [" ".join(prose(3, 400).split()[start : start + 100]) for start in range(0, 300, 6)]
@@ -52,6 +53,22 @@ def test_a_large_group_of_near_copies_is_confirmed_without_its_pairs(spark, monk
     assert sum(confirmed) <= 3 * 2000
 
 
+def test_a_crowd_that_only_shares_a_passage_is_not_compared_pair_by_pair(spark, monkeypatch):
+    sweep, swept = near_duplicates._sweep, []
+
+    def counting(members, *rest):
+        swept.append(members.selectExpr("nvl(max(strays), 0)").first()[0])
+        return sweep(members, *rest)
+
+    monkeypatch.setattr(near_duplicates, "_sweep", counting)
+    monkeypatch.setattr(near_duplicates, "CROWD", 50)
+    passage = prose(-1, 100)
+    rows = [(n, f"{passage} {prose(n + 2, 30)}") for n in range(3000)]
+    groups = near_duplicate_groups(table(spark, [*rows, (5000, rows[7][1] + " more")]))
+    assert bag(groups.where("NOT kept").select("doc_id", "component_id")) == {(5000, 7): 1}
+    assert max(swept) <= 50
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     text = prose(1, 100)
     rows = [(2, text, "a"), (2, text, "a"), (3, edited(text, 50), "b"), (4, "x"), (4, "y")]

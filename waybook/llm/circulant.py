@@ -68,7 +68,7 @@ def sketch(
     scatter, shifted = permutations
     stretches = sliding_window_view(shifted, banding.bands * banding.rows)
     sizes, digests, signatures, parities = [], [], [], []
-    for hashes in _shingle_hashes(piece["text"], width):
+    for hashes in shingle_hashes(piece["text"], width):
         sizes.append(len(hashes))
         digests.append(xxhash.xxh3_128_digest(hashes))
         signatures.append(signature(hashes, scatter, stretches))
@@ -84,7 +84,7 @@ def sketch(
     return pa.record_batch([piece["id"], sizes, digests, listed, parities], names)
 
 
-def _shingle_hashes(texts: pa.Array, width: int) -> list[np.ndarray]:
+def shingle_hashes(texts: pa.Array, width: int) -> list[np.ndarray]:
     """The sorted, distinct 64-bit hashes of each text's `shingle_set`."""
     words = split_words(pc.ascii_lower(texts))
     word_hashes = hash_strings(words.vocabulary)[words.ids]

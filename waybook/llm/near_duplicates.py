@@ -5,7 +5,7 @@ be linked, but a bucket of n near copies needs only about n links, not all pairs
 proposes two random partners, found in small tiles of its buckets, which is enough to connect a
 group of any size. A sweep then compares the nodes outside a bucket's main component with all
 others, tile by tile. No pair that shares a bucket is thus left out, unless its ends are connected
-already or their bitmaps prove them too different. Every link is confirmed on the full sets.
+already or are proven too different. Every link is confirmed on the full sets.
 """
 
 from collections.abc import Callable, Iterator
@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waybook.llm.batches import as_objects, combine, pieces, whole_groups
-from waybook.llm.circulant import SKETCH, Banding, shingle_set, sketch
+from waybook.llm.circulant import SKETCH, Banding, shingle_hashes, shingle_set, sketch
 from waybook.llm.columns import id_of, text_of
 from waybook.operators.components import connected_components
 from waybook.operators.joins import broadcast_if_few, salted_join, splittable_join
@@ -27,6 +27,9 @@ from waybook.sources.scratch import checkpoint
 PROPOSAL_TILE = 32
 SWEEP_TILE = 256
 
+# With more strays in a bucket, looking at their shingles costs less than comparing them all.
+CROWD = 2048
+
 _ROUNDING_MARGIN = 1e-12
 
 
@@ -112,21 +115,24 @@ def _link(nodes: DataFrame, texts: DataFrame, threshold: Fraction, width: int) -
     while True:
         components = merged(components, _propose(members, bitmaps, threshold))
         placed = members.select("bucket", "node").join(components, "node", "left")
-        members, (rows, work) = _in_open_buckets(
+        members, (rows, work, most_strays) = _in_open_buckets(
             placed.withColumn("component", F.coalesce("component", "node"))
         )
         if not rows:
             return components
         if work <= SWEEP_TILE * rows or 2 * work > work_before:
-            return merged(components, _sweep(members, bitmaps, threshold))
+            break
         work_before = work
+    if most_strays > CROWD:
+        members, _ = _in_open_buckets(_thinned(members, texts, threshold, width))
+    return merged(components, _sweep(members, bitmaps, threshold))
 
 
-def _in_open_buckets(members: DataFrame) -> tuple[DataFrame, tuple[int, float]]:
-    """The members of buckets that span several components; their number; and the pairs left.
+def _in_open_buckets(members: DataFrame) -> tuple[DataFrame, tuple]:
+    """The members of buckets that span several components, and figures about them.
 
     Each gets its bucket's number of `nodes`, its largest component `main`, and the number of
-    `strays` outside that.
+    `strays` outside that. The figures are their number, the pairs left, and the most strays.
     """
     buckets = (
         members.groupBy("bucket", "component")
@@ -140,7 +146,36 @@ def _in_open_buckets(members: DataFrame) -> tuple[DataFrame, tuple[int, float]]:
         .where("strays > 0")
     )
     members = checkpoint(splittable_join(members, broadcast_if_few(buckets), "bucket"))
-    return members, tuple(members.selectExpr("count(*)", "sum(double(strays))").first())
+    figures = members.selectExpr("count(*)", "sum(double(strays))", "max(strays)").first()
+    return members, tuple(figures)
+
+
+def _thinned(members: DataFrame, texts: DataFrame, threshold: Fraction, width: int) -> DataFrame:
+    """Take out of crowded buckets the nodes that share too little with all other components there.
+
+    These are texts with a common passage and enough of their own, which can link with none.
+    """
+
+    def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in pieces(batches):
+            sets = shingle_hashes(piece["text"].cast(pa.string()), width)
+            owners = np.repeat(np.arange(len(piece)), list(map(len, sets)))
+            listed = piece.select(["node", "component"]).take(owners)
+            yield listed.append_column("shingle", pa.array(np.concatenate(sets).view(np.int64)))
+
+    is_crowded = F.col("strays") > CROWD
+    crowd = members.where(is_crowded).select("node", "component").distinct().join(texts, "node")
+    schema = "node BIGINT, component BIGINT, shingle BIGINT"
+    shingles = checkpoint(crowd.mapInArrow(list_shingles, schema))
+    spread = shingles.groupBy("shingle").agg(F.expr("min(component) < max(component) AS shared"))
+    linkable = (
+        splittable_join(shingles, broadcast_if_few(spread.where("shared")), "shingle", "left")
+        .groupBy("node")
+        .agg(F.expr("count(shared) / count(*) AS share"))
+        .where(F.col("share") >= float(threshold) - _ROUNDING_MARGIN)
+    )
+    kept = members.where(is_crowded).join(linkable, "node", "semi")
+    return members.where(~is_crowded).unionByName(kept).select("bucket", "node", "component")
 
 
 def _tile_of(count: str, tile_size: int) -> Column:
