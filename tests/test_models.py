@@ -1,4 +1,5 @@
 import math
+from collections import Counter
 from datetime import date, timedelta
 
 import pytest
@@ -6,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests import odd_rows
 from tests.support import assert_same_rows, at, bag, deliver, run_sql, sample_data
-from waybook import models
+from waybook import models, quality
 from waybook.sources.tables import SCHEMAS
 
 LABELLED_SHIPMENTS = """
@@ -81,6 +82,23 @@ def test_predicted_provinces_ignore_the_localities_of_held_out_rows(spark, table
     assert_same_rows(blind, predicted)
 
 
+def test_most_planted_wrong_localities_are_suspected_and_hardly_any_right_one(spark, tables):
+    def suspects() -> Counter:
+        found = quality.wrong_locality_suspects(spark, tables)
+        return bag(found.select("order_id", "address", "proposed_locality_id"))
+
+    before, shipments = suspects(), tables["shipments"]
+    elsewhere = tables["localities"].agg(F.max("id")).first()[0]
+    is_planted = F.expr(f"hash(order_id, shipped_at) % 100 = 0 AND locality_id <> {elsewhere}")
+    truth = bag(shipments.where(is_planted).select("order_id", "address", "locality_id"))
+    misdirected = F.when(is_planted, elsewhere).otherwise(F.col("locality_id"))
+    tables["shipments"] = shipments.withColumn("locality_id", misdirected)
+    new = suspects() - before
+    assert truth.total() > 200
+    assert (new & truth).total() >= 0.5 * truth.total()
+    assert (new & truth).total() >= 0.95 * new.total()
+
+
 @at_every_scale
 def test_probabilities_rank_held_out_orders_well_and_are_right_on_average(spark, scale):
     scored = models.high_cost_probability(spark, sample_data(scale)).where("high_cost IS NOT NULL")

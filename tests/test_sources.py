@@ -128,11 +128,16 @@ def test_the_second_of_two_writers_is_refused(spark, tmp_path):
     assert StoredTable(spark, str(tmp_path)).read().count() == 1
 
 
-def test_the_greatest_revision_counts_before_and_after_a_rewrite(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize("untouched_rows", [0, 5000])
+def test_the_greatest_revision_counts_before_and_after_a_rewrite(
+    spark, tmp_path, monkeypatch, untouched_rows
+):
     monkeypatch.setattr(revised, "MAX_WRITES", 3)
     table = RevisedTable(spark, str(tmp_path), "key")
     start = [(1, "a"), (1, "a"), (2, "b"), (3, "c"), (None, "d")]
-    table.start_with(frame(spark, start, "key BIGINT, value STRING"))
+    start += [(-n, "") for n in range(untouched_rows)]
+    table.start_with(frame(spark, start, "key BIGINT, value STRING").coalesce(1))
+    (first_write,) = table.stored.folders()
 
     def revise(key, revision, *values):
         new = table.unseen(frame(spark, [(key, revision)], "key BIGINT, revision BIGINT"))
@@ -147,3 +152,4 @@ def test_the_greatest_revision_counts_before_and_after_a_rewrite(spark, tmp_path
     assert revise(1, 4, "stale") == "cdz"
     assert revise(2, 1, "z") == "cdz"
     assert revise(1, 7, "e") == "cdez"
+    assert (first_write in table.stored.folders()) == bool(untouched_rows)

@@ -8,6 +8,8 @@ Group keys must not be null. Hot groups are found in a sample of the keys, which
 pass. Both ways are exact, so it does not matter on which side a borderline group falls.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -22,7 +24,8 @@ SAMPLED_ROWS_PER_HOT_GROUP = 200
 def number_rows(rows: DataFrame, order: list[Column]) -> DataFrame:
     """Add `position`, from 1 over all rows. Rows that tie take consecutive numbers."""
     sliced = _sorted_slices(rows, order).withColumn("everything", F.col("slice") >= 0)
-    return _number_slices(sliced, ["everything"]).drop("everything", "group_size")
+    # With one group there is a total per shuffle partition, and no size to check.
+    return _number_slices(sliced, ["everything"], F.broadcast).drop("everything", "group_size")
 
 
 def number_within(
@@ -45,7 +48,7 @@ def number_within(
         numbered = numbered.join(joined_to, group)
     if hot is None:
         return numbered
-    hot = _number_slices(_sorted_slices(hot, [*group, *order]), group)
+    hot = _number_slices(_sorted_slices(hot, [*group, *order]), group, broadcast_if_few)
     if joined_to is not None:
         hot = _attach(hot, joined_to.join(hot_keys, group, "semi"), group)
     return numbered.unionByName(hot)
@@ -112,7 +115,7 @@ def _sorted_slices(rows: DataFrame, order: list[Column | str]) -> DataFrame:
     return checkpoint(sliced.drop("origin"))
 
 
-def _number_slices(sliced: DataFrame, group: list[str]) -> DataFrame:
+def _number_slices(sliced: DataFrame, group: list[str], share: Callable) -> DataFrame:
     totals = sliced.groupBy(*group, "slice").agg(
         F.count("*").alias("slice_size"), F.min("serial").alias("first_serial")
     )
@@ -124,7 +127,7 @@ def _number_slices(sliced: DataFrame, group: list[str]) -> DataFrame:
         F.sum("slice_size").over(Window.partitionBy(group)).alias("group_size"),
     )
     return (
-        _attach(sliced, offsets, [*group, "slice"])
+        splittable_join(sliced, share(offsets), [*group, "slice"])
         .withColumn("position", F.col("serial") + F.col("offset"))
         .drop("slice", "serial", "offset")
     )

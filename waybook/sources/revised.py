@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waybook.operators.frames import stack
-from waybook.operators.joins import salted_join
+from waybook.operators.frames import size_in_bytes, stack
+from waybook.operators.joins import narrowed_for_join, salted_join
 from waybook.sources.stored import StoredTable
 
 MAX_WRITES = 32
@@ -15,7 +15,8 @@ class RevisedTable:
 
     A revision is stored as the key's new rows and one marker row. The marker stays when there
     are no new rows, so that an older revision that turns up late cannot bring the key back.
-    Revisions are appended; after `MAX_WRITES` of them the table is rewritten in one piece.
+    Revisions are appended, and merged after `MAX_WRITES`; with the first rows too, once they have
+    outgrown those.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: str):
@@ -29,11 +30,13 @@ class RevisedTable:
             self.stored.replace(rows.withColumns(unrevised), **marks)
 
     def read(self) -> DataFrame:
-        return self._current().where("NOT is_marker").drop("revision", "is_marker")
+        current = self._current(self.stored.folders())
+        return current.where("NOT is_marker").drop("revision", "is_marker")
 
     def unseen(self, revisions: DataFrame) -> DataFrame:
         """Those of `revisions`, one per key, that are newer than what is stored."""
         markers = self.stored.read().where("is_marker")
+        markers = narrowed_for_join(markers, revisions.select(self.key))
         seen = markers.selectExpr(f"{self.key} AS seen_key", "revision AS seen_revision")
         overtaken = F.expr(f"{self.key} = seen_key AND revision <= seen_revision")
         return revisions.join(seen, overtaken, "anti")
@@ -46,17 +49,20 @@ class RevisedTable:
         markers = revisions.select(self.key, "revision", F.lit(True).alias("is_marker"))
         columns = self.stored.read().columns
         patch = stack([rows.withColumn("is_marker", F.lit(False)), markers]).select(columns)
-        if len(self.stored.folders()) >= MAX_WRITES:
-            kept = salted_join(self._current(), markers.select(self.key), self.key, "anti")
-            self.stored.replace(patch.unionByName(kept), **marks)
-        else:
-            self.stored.append_apart(patch, **marks)
-
-    def _current(self) -> DataFrame:
-        """Each key's greatest revision. One write never holds two revisions of a key."""
         writes = self.stored.folders()
+        if len(writes) < MAX_WRITES:
+            self.stored.replace(patch, keeping=len(writes), **marks)
+            return
+        first, later = (size_in_bytes(self.stored.read(some)) for some in (writes[:1], writes[1:]))
+        keeping = int(later < first)
+        others = self._current(writes[keeping:])
+        others = salted_join(others, markers.select(self.key), self.key, "anti")
+        self.stored.replace(patch.unionByName(others), keeping=keeping, **marks)
+
+    def _current(self, writes: list[str]) -> DataFrame:
+        """Each key's greatest revision in `writes`. One write never holds two of a key."""
         if len(writes) < 2:
-            return self.stored.read()
+            return self.stored.read(writes)
         base, patches = self.stored.read(writes[:1]), self.stored.read(writes[1:])
         markers = patches.where("is_marker")
         newest = markers.groupBy(self.key).agg(F.max("revision").alias("revision"))

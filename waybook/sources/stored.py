@@ -94,25 +94,22 @@ class StoredTable:
         by_write = itertools.groupby(sorted(folders), lambda folder: folder.rpartition("/")[0])
         return stack(load(list(some), basePath=write) for write, some in by_write)
 
-    def replace(self, rows: DataFrame, **marks) -> None:
-        self._commit([self._write(rows)], rows, marks | {"appends": 0})
+    def replace(self, rows: DataFrame, keeping: int = 0, **marks) -> None:
+        """Put `rows` in the place of all folders but the first `keeping`."""
+        self._commit([*self._parts[:keeping], self._write(rows)], rows, marks)
 
     def append(self, rows: DataFrame, **marks) -> None:
         """Add `rows`, merging folders as the digits of a counter carry over.
 
         After n appends, both the number of folders and the times a row was rewritten go with log n.
         """
-        appends = carry = self.marks.get("appends", 0) + 1
-        kept = len(self._parts)
+        appends = carry = (self._journal.record or {}).get("appends", 0) + 1
+        keeping = len(self._parts)
         while carry % MERGE_WIDTH == 0:
-            carry, kept = carry // MERGE_WIDTH, kept - (MERGE_WIDTH - 1)
-        if kept < len(self._parts):
-            rows = rows.unionByName(self.read(self.folders()[kept:]))
-        self._commit([*self._parts[:kept], self._write(rows)], rows, marks | {"appends": appends})
-
-    def append_apart(self, rows: DataFrame, **marks) -> None:
-        """Add `rows` as a folder of their own, for a caller that limits the folders itself."""
-        self._commit([*self._parts, self._write(rows)], rows, marks)
+            carry, keeping = carry // MERGE_WIDTH, keeping - (MERGE_WIDTH - 1)
+        if keeping < len(self._parts):
+            rows = rows.unionByName(self.read(self.folders()[keeping:]))
+        self._commit([*self._parts[:keeping], self._write(rows)], rows, marks, appends)
 
     def replace_partitions(self, rows: DataFrame, column: str, only: str | None = None) -> None:
         """Store `rows` in one folder per value of `column`, replacing all or `only` one of them."""
@@ -140,9 +137,9 @@ class StoredTable:
         writer.options(**self.file_format.write_options).save(f"{self.path}/data/{write}")
         return write
 
-    def _commit(self, parts: list[str], rows: DataFrame, marks: dict) -> None:
-        schema = rows.schema.jsonValue()
-        self._journal.write({"folders": parts, "marks": self.marks | marks, "schema": schema})
+    def _commit(self, parts: list[str], rows: DataFrame, marks: dict, appends: int = 0) -> None:
+        record = {"folders": parts, "appends": appends, "marks": self.marks | marks}
+        self._journal.write(record | {"schema": rows.schema.jsonValue()})
 
 
 class Export(StoredTable):
@@ -152,8 +149,8 @@ class Export(StoredTable):
     that file, for one current folder, and together they match exactly the current rows.
     """
 
-    def _commit(self, parts: list[str], rows: DataFrame, marks: dict) -> None:
-        super()._commit(parts, rows, marks)
+    def _commit(self, parts: list[str], rows: DataFrame, marks: dict, appends: int = 0) -> None:
+        super()._commit(parts, rows, marks, appends)
         lines = [f"data/{part}/*.{self.file_format.name}\n" for part in parts]
         publish_text(self.spark, f"{self.path}/{CURRENT_FILES}", "".join(lines))
 
