@@ -110,8 +110,9 @@ def _probes(pages: DataFrame, depths: list[int]) -> DataFrame:
 def _slice_bounds(probes: DataFrame) -> list[str]:
     """Keys that cut the probes into even slices. They steer only the layout, not the result."""
     size = shuffle_partitions(probes.sparkSession) * SAMPLED_KEYS_PER_SLICE
-    sample = probes.select("key").orderBy(F.xxhash64("key")).take(size)
-    return sorted(row.key for row in sample)[SAMPLED_KEYS_PER_SLICE::SAMPLED_KEYS_PER_SLICE]
+    sample = probes.select("key").sample(min(1.0, size / max(1, probes.count())), seed=0)
+    keys = sorted(row.key for row in sample.collect())
+    return keys[SAMPLED_KEYS_PER_SLICE::SAMPLED_KEYS_PER_SLICE]
 
 
 def _sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
