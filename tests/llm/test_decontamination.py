@@ -63,10 +63,11 @@ def test_disguised_items_are_found_but_not_their_mere_words(spark):
 def test_awkward_rows_and_items_and_empty_tables(spark):
     item = prose(1, 30)
     items = [(None, item), (None, item), (1, None), (2, ""), (3, "too short")]
-    rows = [(None, item), (None, "too short"), (1, None), (2, ""), (2, ""), (2, item)]
+    rows = [(None, item), (None, "far too short"), (1, None), (2, ""), (2, ""), (2, item)]
+    rows += [(5, "Too short!")]
     docs = table(spark, [*rows, (3, f"{prose(2, 100_000)} {item}"), (4, prose(2, 100_000))])
     kept = drop_contaminated(docs, table(spark, items, BENCHMARK))
     assert kept.columns == docs.columns
     assert bag(kept.select("doc_id")) == {(None,): 1, (1,): 1, (2,): 2, (4,): 1}
-    assert drop_contaminated(docs, table(spark, [], BENCHMARK)).count() == 8
+    assert drop_contaminated(docs, table(spark, [], BENCHMARK)).count() == 9
     assert find_leaks(table(spark, []), table(spark, items, BENCHMARK)).isEmpty()

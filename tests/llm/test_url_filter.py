@@ -1,3 +1,5 @@
+"""All hosts and rules here are made up for the tests."""
+
 import random
 from collections import Counter
 
@@ -35,7 +37,7 @@ def test_rules_worked_by_hand(spark):
         "https://WWW.example.org": ("example.org", "block"),
         "https://a.b.example.org/open/1": ("example.org/open", "allow"),
         "https://badexample.org/": (None, "allow"),
-        "https://example.org.evil.com/": (None, "allow"),
+        "https://example.org.example.com/": (None, "allow"),
         "https://tie.net/": ("tie.net/", "block"),
     }
     pages = table(spark, list(enumerate(expected)), PAGES)

@@ -51,7 +51,7 @@ class Matching:
 
     A window within `radius` of 64 bits is verified, and leaks from `threshold` on, in shingles of
     `width` words. The defaults tolerate about one changed word in twenty. Items with fewer than
-    `min_words` words are everyday phrases, and are not searched for.
+    `min_words` words are everyday phrases, and leak only into a document that is nothing else.
     """
 
     threshold: float = 0.6
@@ -186,6 +186,10 @@ class _ItemIndex:
         self._hashes = hash_strings(words.vocabulary)[words.ids]
         self._weights = self._weights_of(self._hashes)
 
+        self._short_items = {}
+        for item, spelled in self._short_texts(words, self._hashes):
+            self._short_items.setdefault(spelled, []).append(item)
+
         sought = np.flatnonzero(lengths >= matching.min_words)
         sizes = np.array([_window_size(length) for length in lengths[sought].tolist()], np.int64)
         self._by_size = {}
@@ -202,6 +206,8 @@ class _ItemIndex:
         words = _normalized(texts)
         hashes = hash_strings(words.vocabulary)
         hashes, weights = hashes.take(words.ids), self._weights_of(hashes).take(words.ids)
+        for row, spelled in self._short_texts(words, hashes):
+            yield from ((row, item, 1.0, 0) for item in self._short_items.get(spelled, ()))
         candidates = sorted(set(self._candidates(words, hashes, weights)))
         for item, places in itertools.groupby(candidates, lambda candidate: candidate[0]):
             own = slice(*self._offsets[item : item + 2].tolist())
@@ -215,6 +221,12 @@ class _ItemIndex:
                 if similarity >= self._matching.threshold:
                     yield row, item, similarity, window.start - first
 
+    def _short_texts(self, words: Words, hashes: np.ndarray) -> Iterator[tuple[int, bytes]]:
+        """The texts that are too short for windows, each with the hashes of all its words."""
+        is_short = (words.lengths > 0) & (words.lengths < self._matching.min_words)
+        for text in np.flatnonzero(is_short).tolist():
+            yield text, hashes[words.offsets[text] : words.offsets[text + 1]].tobytes()
+
     def _candidates(
         self, words: Words, hashes: np.ndarray, weights: np.ndarray
     ) -> Iterator[tuple[int, int, int]]:
