@@ -95,10 +95,13 @@ def test_a_broadcast_depends_on_the_size_of_the_bounding_table(spark):
     assert not is_broadcast(broadcast_if_small(few, no_larger_than=few, times=10**9))
 
 
-def test_a_large_table_is_narrowed_only_by_keys_that_can_be_broadcast(spark):
+def test_a_large_table_is_narrowed_by_many_keys_without_broadcasting_them(spark):
     large = spark.range(3_000_000)
     assert narrowed_for_join(large, spark.range(5)).count() == 5
-    assert narrowed_for_join(large, spark.range(2_000_000)) is large
+    narrowed = narrowed_for_join(large, spark.range(1000, 2_000_000))
+    assert "Exchange" not in executed_plan(narrowed)
+    assert narrowed.where("id >= 1000 AND id < 2000000").count() == 1_999_000
+    assert narrowed.count() < 2_000_000
 
 
 def test_narrowing_reads_little_of_a_table_in_key_order_even_for_far_apart_keys(spark, tmp_path):

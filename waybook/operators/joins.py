@@ -17,8 +17,9 @@ TINY_TABLE_BYTES = 1 << 20
 
 MAX_BROADCAST_ROWS = 200_000
 
-# A scan is given the keys that it should look for as at most this many ranges.
+# A scan gets the keys that it should look for as this many ranges, chosen from this many values.
 KEY_RANGES = 64
+KEY_CELLS = 200_000
 
 
 def salted_join(
@@ -69,23 +70,29 @@ def splittable_join(
 
 
 def narrowed_for_join(large: DataFrame, keys: DataFrame) -> DataFrame:
-    """Drop the rows of `large` that match none of `keys`, one integer column, if those are few.
+    """Drop rows of `large` that match none of `keys`, one integer column, without a shuffle.
 
     Ranges that cover the keys reach the scan, which skips most of a table that is stored in key
-    order. A broadcast drops the other rows, so the join that follows shuffles only the matches.
+    order. If the keys are few, a broadcast drops all other rows too.
     """
     if is_small(large):
         return large
-    listed = keys.dropna().distinct().limit(MAX_BROADCAST_ROWS + 1).toArrow()
-    if len(listed) > MAX_BROADCAST_ROWS:
-        return large
+    (key,) = keys.columns
+    # Many keys are listed without their low bits, as the cells that they fall in.
+    cells = {bits: F.shiftright(F.col(key).cast("bigint"), bits) for bits in range(0, 64, 8)}
+    counts = keys.agg(*map(F.approx_count_distinct, cells.values())).first()
+    bits = next(bits for bits, count in zip(cells, counts) if count <= KEY_CELLS)
+    listed = keys.dropna().select(cells[bits].alias(key)).distinct().toArrow()
     if not listed:
         return large.limit(0)
-    (key,) = keys.columns
     values = np.sort(listed[key].to_numpy())
     widest_gaps = np.argsort(-np.diff(values.astype(float)))[: KEY_RANGES - 1]
-    runs = np.split(values, np.sort(widest_gaps) + 1)
-    in_range = " OR ".join(f"{quoted(key)} BETWEEN {run[0]:d} AND {run[-1]:d}" for run in runs)
+    in_range = " OR ".join(
+        f"{quoted(key)} BETWEEN {int(run[0]) << bits} AND {(int(run[-1]) + 1 << bits) - 1}"
+        for run in np.split(values, np.sort(widest_gaps) + 1)
+    )
+    if bits:
+        return large.where(in_range)
     wanted = F.broadcast(large.sparkSession.createDataFrame(listed))
     return large.where(in_range).join(wanted, key, "semi")
 

@@ -82,9 +82,8 @@ def for_shipments(tables: Tables, batch: DataFrame) -> Tables:
     That makes a small batch cost in proportion to its size rather than to that of the tables.
     """
     its_orders = narrowed_for_join(tables.sales_orders, batch.selectExpr("order_id AS id"))
-    if its_orders is tables.sales_orders:
-        return tables.using(shipments=batch)
-    its_orders = checkpoint(its_orders.select("id", "customer_id", "cost"))
+    if is_small(batch) and not is_small(tables.sales_orders):
+        its_orders = checkpoint(its_orders.select("id", "customer_id", "cost"))
     its_customers = narrowed_for_join(tables.customers, its_orders.selectExpr("customer_id AS id"))
     return tables.using(shipments=batch, sales_orders=its_orders, customers=its_customers)
 

@@ -110,7 +110,8 @@ class ShipmentView:
     def _bound(self, definition: ViewDefinition) -> Definition:
         if definition.plan and not self._live:
             return definition.plan(self._listing, self.tables)
-        return definition.sql.format(listing=self._listing_sql, **self._table_names)
+        joins = self._listing_sql if "{listing}" in definition.sql else None
+        return definition.sql.format(listing=joins, **self._table_names)
 
     # These are kept, so that creating and altering share one search for hot keys.
     @cached_property
