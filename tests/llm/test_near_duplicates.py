@@ -8,7 +8,7 @@ from tests.llm.brute_force import duplicate_groups
 from tests.llm.corpora import edited, prose, table
 from tests.support import bag
 from waybook.llm import near_duplicates
-from waybook.llm.circulant import UNIVERSE, Banding, signature
+from waybook.llm.circulant import MAX_MISS, UNIVERSE, Banding, signature
 from waybook.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 
 
@@ -39,6 +39,20 @@ def test_groups_are_those_of_comparing_all_pairs(spark, as_if_large, monkeypatch
     assert bag(found) == dict.fromkeys(duplicate_groups(texts, "0.85"), 1)
 
 
+@pytest.mark.parametrize("threshold", [0.02, 0.3, 0.5, 0.7, 0.79, 0.8, 0.85, 1])
+def test_the_banding_suits_the_threshold(threshold):
+    banding = Banding.for_threshold(threshold)
+    assert (1 - threshold**banding.rows) ** banding.bands <= MAX_MISS
+    assert threshold < 0.8 or banding == Banding()
+
+
+def test_a_low_threshold_loses_no_link(spark):
+    # Each pair shares 46 of its 86 shingles, and the default bands would miss a quarter of them.
+    texts = {n: f"{prose(n // 2, 50)} {prose(n + 100, 20)}" for n in range(80)}
+    found = near_duplicate_groups(table(spark, list(texts.items())), 0.5)
+    assert bag(found.select("doc_id", "component_id")) == {(n, n - n % 2): 1 for n in texts}
+
+
 def test_a_large_group_of_near_copies_is_confirmed_without_its_pairs(spark, monkeypatch):
     confirm, confirmed = near_duplicates._confirm, []
 

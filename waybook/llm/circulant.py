@@ -5,6 +5,7 @@ and a second one, shifted circularly by k places, gives coordinate k. All coordi
 are then one stretch of that second permutation, and a signature is the minimum of such stretches.
 """
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,6 +19,9 @@ from waybook.llm.batches import combine, hash_strings, split_words
 UNIVERSE = 1 << 20
 PARITY_BITS = 2048
 
+# The chance, at most, that a pair just at the threshold shares no band.
+MAX_MISS = 1e-5
+
 SKETCH = "id BIGINT, size BIGINT, digest BINARY, buckets ARRAY<BIGINT>, parity BINARY"
 
 _SHINGLES_PER_STEP = 1024
@@ -34,6 +38,16 @@ class Banding:
     rows: int = 5
     seed: int = 0
 
+    @classmethod
+    def for_threshold(cls, threshold: float) -> "Banding":
+        """The default, or shorter and more bands where that would miss more than `MAX_MISS`."""
+        for rows in range(cls.rows, 0, -1):
+            agreeing = min(threshold**rows, 1 - MAX_MISS)
+            bands = max(cls.bands, math.ceil(math.log(MAX_MISS) / math.log1p(-agreeing)))
+            if bands * rows <= cls.bands * cls.rows:
+                break
+        return cls(bands, rows)
+
     def permutations(self) -> tuple[np.ndarray, np.ndarray]:
         """The scattering permutation, and the shifted one with its start repeated at its end."""
         generator = np.random.default_rng(self.seed)

@@ -34,13 +34,14 @@ _ROUNDING_MARGIN = 1e-12
 
 
 def near_duplicate_groups(
-    docs: DataFrame, threshold: float = 0.8, width: int = 5, banding: Banding = Banding()
+    docs: DataFrame, threshold: float = 0.8, width: int = 5, banding: Banding | None = None
 ) -> DataFrame:
     """Give each document (`doc_id`, `text`) its `n_shingles`, `component_id` and `kept`.
 
     A document's set is its distinct shingles of `width` words, with A-Z in lower case; with fewer
     words, their whole sequence. Two are linked if their Jaccard similarity reaches `threshold`.
     `component_id` is the smallest id that links lead to, and the document with that id is `kept`.
+    Without a `banding`, one is chosen that suits the threshold.
 
     A text that is null or has no word has an empty set and is linked with nothing. An id names one
     document: of rows that repeat it, one with the least text counts. Rows with a null id cannot be
@@ -50,7 +51,7 @@ def near_duplicate_groups(
 
 
 def drop_near_duplicates(
-    docs: DataFrame, threshold: float = 0.8, width: int = 5, banding: Banding = Banding()
+    docs: DataFrame, threshold: float = 0.8, width: int = 5, banding: Banding | None = None
 ) -> DataFrame:
     """The rows of `docs`, with all their columns, that `near_duplicate_groups` keeps."""
     rows = _one_row_per_id(docs)
@@ -72,9 +73,10 @@ def _one_row_per_id(docs: DataFrame) -> DataFrame:
     return rows.join(repeated, "id", "anti").unionByName(chosen)
 
 
-def _groups(rows: DataFrame, threshold: float, width: int, banding: Banding) -> DataFrame:
+def _groups(rows: DataFrame, threshold: float, width: int, banding: Banding | None) -> DataFrame:
     if not 0 < threshold <= 1 or width < 1:
         raise ValueError("the threshold must be above 0 and at most 1, and the width positive")
+    banding = banding or Banding.for_threshold(threshold)
     texts = rows.select("id", text_of("row.text").alias("text"))
     permutations = rows.sparkSession.sparkContext.broadcast(banding.permutations())
 
