@@ -4,6 +4,7 @@ Tasks reach them through Arrow's file systems, which cover mounted folders, HDFS
 """
 
 import os
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -47,4 +48,5 @@ def open_file(uri: str) -> pa.NativeFile:
 def _locate(uri: str) -> tuple[fs.FileSystem, str]:
     if uri.startswith("file:"):
         return fs.LocalFileSystem(), "/" + uri.removeprefix("file:").lstrip("/")
-    return fs.FileSystem.from_uri(uri)
+    # Hadoop names S3 after its connectors, which Arrow does not know.
+    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
