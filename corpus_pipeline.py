@@ -18,6 +18,7 @@ from waybook.llm.mixing import mix
 from waybook.llm.near_duplicates import drop_near_duplicates
 from waybook.llm.queries import SOURCE_WEIGHTS, export_tokens, read_table
 from waybook.session import build_session
+from waybook.sources.files import exists
 from waybook.sources.scratch import Output, output_path
 
 
@@ -69,14 +70,18 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output: Output = None) -> DataFrame:
+def run(
+    spark: SparkSession, sf_dir: str, output: Output = None, resume: Output = None
+) -> DataFrame:
     """Take the table `documents` of `sf_dir` through all stages, and return the last one's result.
 
     Each stage's table, and the folder `tokens`, go to `output` or else to a new shared folder.
+    `resume` names the output of a run that stopped. This one then starts after the last stage that
+    was finished there, and leaves that folder as it is.
     """
     output = output or output_path(spark, None, "corpus")
-    docs = read_table(spark, sf_dir, "documents", "doc_id", "text", "lang", "source")
-    for name, stage in STAGES:
+    finished, docs = _starting_point(spark, sf_dir, resume)
+    for name, stage in STAGES[finished:]:
         options = {"output": output} if stage is encode_tokens else {}
         table = output_path(spark, output, name)
         stage(spark, docs, sf_dir, **options).write.parquet(table)
@@ -84,10 +89,21 @@ def run(spark: SparkSession, sf_dir: str, output: Output = None) -> DataFrame:
     return docs
 
 
+def _starting_point(spark: SparkSession, sf_dir: str, resume: Output) -> tuple[int, DataFrame]:
+    """How many stages need not run, and what the next one reads. Spark marks each whole table."""
+    if resume is not None:
+        for finished, (name, _) in reversed(list(enumerate(STAGES, 1))):
+            table = output_path(spark, resume, name)
+            if exists(spark, f"{table}/_SUCCESS"):
+                return finished, spark.read.parquet(table)
+    return 0, read_table(spark, sf_dir, "documents", "doc_id", "text", "lang", "source")
+
+
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("folder", help="folder with documents.parquet and benchmark.parquet")
     parser.add_argument("output", help="new folder for the stages' tables and the token files")
+    parser.add_argument("--resume", help="output of a stopped run, whose finished stages are kept")
     arguments = parser.parse_args()
-    written = run(build_session(), arguments.folder, arguments.output)
+    written = run(build_session(), arguments.folder, arguments.output, arguments.resume)
     written.selectExpr("count(*) AS documents", "sum(n_tokens) AS tokens").show()
