@@ -34,6 +34,22 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
     assert bag(read_tokens(spark, tmp_path / "out/tokens").select("doc_id")) == mixed
 
 
+def test_a_stopped_run_is_resumed_after_its_last_finished_stage(spark, tmp_path):
+    stopped, resumed = tmp_path / "stopped", tmp_path / "resumed"
+    docs = table(spark, [(n, prose(n, 20), "south", "a") for n in range(6)])
+    docs.write.parquet(f"{stopped}/near_duplicates")
+    docs.where("doc_id > 1").write.parquet(f"{stopped}/decontamination")
+    # A half-written stage, made up for the test.
+    (stopped / "mixing").mkdir()
+    (stopped / "mixing/part-0.parquet").write_bytes(b"PAR1")
+    before = sorted(stopped.rglob("*"))
+
+    result = corpus_pipeline.run(spark, str(tmp_path), resumed, resume=stopped)
+    assert bag(result.select("doc_id")) == {(n,): 1 for n in range(2, 6)}
+    assert {path.name for path in resumed.iterdir()} == {"mixing", "token_output", "tokens"}
+    assert sorted(stopped.rglob("*")) == before
+
+
 def test_an_empty_corpus_stays_empty(spark, tmp_path):
     result, _ = run_on(spark, tmp_path, [], [])
     assert result.isEmpty()
