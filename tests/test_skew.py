@@ -1,6 +1,7 @@
 """Jobs on made-up tables in which one key holds a third of the rows."""
 
 import re
+import threading
 from unittest import mock
 
 import pyarrow.parquet as pq
@@ -79,10 +80,17 @@ def test_every_hot_key_is_found_however_many_there_are(spark):
             assert len(find_hot_keys(["key"], keys).left) == 1500
 
 
-def test_creating_and_altering_search_each_join_for_hot_keys_once(spark, odd):
-    with mock.patch.object(joins, "find_hot_keys", wraps=find_hot_keys) as search:
-        views.shipment_listing_geo(spark, odd)
-    assert [call.args[0] for call in search.call_args_list] == [["customer_id"], ["order_id"]]
+@pytest.mark.parametrize("store", [None, "catalog"])
+def test_creating_and_altering_search_both_joins_once_and_at_the_same_time(spark, odd, store):
+    both_started = threading.Barrier(2, timeout=60)
+
+    def together(*args, **options):
+        both_started.wait()
+        return find_hot_keys(*args, **options)
+
+    with mock.patch.object(joins, "find_hot_keys", wraps=together) as search:
+        views.shipment_listing_geo(spark, odd, store=store)
+    assert sorted(call.args[0] for call in search.call_args_list) == [["customer_id"], ["order_id"]]
 
 
 def test_the_rollup_scans_no_table_again_for_its_second_branch(spark, odd):

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from waybook.functions.names import quoted
 from waybook.operators.frames import broadcast_limit, size_in_bytes
-from waybook.operators.salting import find_hot_keys, with_salts
+from waybook.operators.salting import HotKeys, find_hot_keys, with_salts
 from waybook.sources.scratch import checkpoint
 
 # A table this small is broadcast even in a session that has turned automatic broadcasts off.
@@ -29,12 +29,13 @@ def salted_join(
     how: str = "inner",
     left_like: DataFrame | None = None,
     right_like: DataFrame | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Join with each hot key spread over many tasks, or plainly if no key is hot.
 
     Finding the hot keys takes a pass over the key columns, which is skipped if a side is small. It
     reads `left`, or `left_like` if that has the same keys and is cheaper. An inner join also counts
-    the keys of `right_like`, if given.
+    the keys of `right_like`, if given. A caller that knows the `hot` keys already spares that pass.
     """
     if how != "inner" and (how not in ("left", "semi", "anti") or right_like is not None):
         raise ValueError(f"this {how} join would show the rows that salting copies")
@@ -45,13 +46,19 @@ def salted_join(
     if is_small(right):
         # Without the hint, adaptive execution may still turn this into an unsalted shuffle.
         return left.join(F.broadcast(right), keys, how)
-    hot = find_hot_keys(keys, left_like, right_like, count_nulls=how in ("left", "anti"))
+    if hot is None:
+        hot = find_hot_keys(keys, left_like, right_like, count_nulls=how in ("left", "anti"))
     if not (hot.left or hot.right):
         return left.join(right, keys, how)
     left, right = with_salts(left, right, keys, hot)
     return left.join(right, [*keys, "salt"], how).drop("salt")
 
 
+def hot_keys_of(key: str, left: DataFrame, right: DataFrame) -> HotKeys:
+    """The hot keys on both sides of an inner join. None need splitting if `left` is small."""
+    return HotKeys({}, {}) if is_small(left) else find_hot_keys([key], left, right)
+
+
 def splittable_join(
     left: DataFrame, right: DataFrame, on: str | list[str], how: str = "inner"
 ) -> DataFrame:

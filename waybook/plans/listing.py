@@ -8,14 +8,16 @@ unmatched keys drop rows, and repeated ones multiply them.
 
 from pyspark.sql import DataFrame
 
+from waybook.operators.frames import side_by_side
 from waybook.operators.joins import (
     as_larger_side,
     broadcast_if_small,
+    hot_keys_of,
     is_small,
     narrowed_for_join,
     salted_join,
 )
-from waybook.operators.salting import ORIGIN, with_origin
+from waybook.operators.salting import ORIGIN, HotKeys, with_origin
 from waybook.sources.scratch import checkpoint
 from waybook.sources.tables import Tables
 
@@ -73,7 +75,12 @@ def listing(tables: Tables) -> DataFrame:
     """
     if is_small(customers(tables)):
         return shipments_of(orders(tables), tables).join(customers(tables), "customer_id")
-    return shipments_of(customer_orders(tables), tables).drop(ORIGIN)
+    named_orders, hot = side_by_side(
+        tables.shipments.sparkSession,
+        lambda: customer_orders(tables),
+        lambda: hot_keys_of("order_id", shipments(tables), orders(tables)),
+    )
+    return shipments_of(named_orders, tables, hot=hot).drop(ORIGIN)
 
 
 def for_shipments(tables: Tables, batch: DataFrame) -> Tables:
@@ -88,14 +95,16 @@ def for_shipments(tables: Tables, batch: DataFrame) -> Tables:
     return tables.using(shipments=batch, sales_orders=its_orders, customers=its_customers)
 
 
-def shipments_of(order_rows: DataFrame, tables: Tables, grouped: bool = False) -> DataFrame:
+def shipments_of(
+    order_rows: DataFrame, tables: Tables, grouped: bool = False, hot: HotKeys | None = None
+) -> DataFrame:
     """One row per shipment and row with its order_id, where `order_rows` come from the orders.
 
     Unless they are `grouped`, an id that the orders repeat very often is hot among them too.
     """
     larger = as_larger_side(shipments(tables), tables.shipments, tables.sales_orders)
     right_like = None if grouped else orders(tables)
-    return salted_join(larger, order_rows, "order_id", right_like=right_like)
+    return salted_join(larger, order_rows, "order_id", right_like=right_like, hot=hot)
 
 
 def with_geography(rows: DataFrame, tables: Tables) -> DataFrame:

@@ -4,10 +4,9 @@ It has the joins of `listing`. Keys that are hot when the text is made are salte
 becomes hot later still gives the right rows, and is salted from the view's next alter on.
 """
 
-from pyspark.sql import DataFrame
-
-from waybook.operators.joins import is_small
-from waybook.operators.salting import ORIGIN, HotKeys, file_origin, find_hot_keys, salt_sql
+from waybook.operators.frames import side_by_side
+from waybook.operators.joins import hot_keys_of
+from waybook.operators.salting import ORIGIN, HotKeys, file_origin, salt_sql
 from waybook.plans.listing import customers, orders, shipments
 from waybook.sources.tables import Tables
 
@@ -17,9 +16,15 @@ def listing_sql(tables: Tables, names: dict[str, str]) -> str:
 
     `names` says what SQL calls each of the `tables`.
     """
+    spark = tables.shipments.sparkSession
+    hot_customers, hot_orders = side_by_side(
+        spark,
+        lambda: hot_keys_of("customer_id", orders(tables), customers(tables)),
+        lambda: hot_keys_of("order_id", shipments(tables), orders(tables)),
+    )
 
     def scan(table: str, columns: str) -> str:
-        rows = tables.shipments.sparkSession.sql(f"SELECT * FROM {names[table]}")
+        rows = spark.sql(f"SELECT * FROM {names[table]}")
         # Without files, only rows that differ can be told apart.
         origin = file_origin(rows) or "xxhash64(*)"
         return f"(SELECT {columns}, {origin} AS {ORIGIN} FROM {names[table]})"
@@ -30,22 +35,18 @@ def listing_sql(tables: Tables, names: dict[str, str]) -> str:
         scan("sales_orders", "id AS order_id, customer_id, cost"),
         scan("customers", "id AS customer_id, given_names, surnames"),
         "customer_id",
-        _hot_keys("customer_id", orders(tables), customers(tables)),
+        hot_customers,
         f"order_id, given_names, surnames, cost, child.{ORIGIN}",
     )
     return _join(
         scan("shipments", f"order_id, {destination}"),
         named_orders,
         "order_id",
-        _hot_keys("order_id", shipments(tables), orders(tables)),
+        hot_orders,
         f"given_names, surnames, cost, {destination}",
     )
 
 
-def _hot_keys(key: str, child: DataFrame, parent: DataFrame) -> HotKeys:
-    return HotKeys({}, {}) if is_small(child) else find_hot_keys([key], child, parent)
-
-
 def _join(child: str, parent: str, key: str, hot: HotKeys, columns: str) -> str:
     keys = key
     if hot.left or hot.right:

@@ -2,16 +2,16 @@
 
 import os
 from collections.abc import Mapping
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from waybook.errors import InvalidViewError, MissingColumnError, MissingTableError
 from waybook.functions.names import quoted, quoted_path
+from waybook.operators.frames import side_by_side
 from waybook.sources.files import absolute
 
 SCHEMAS = {
@@ -162,12 +162,8 @@ def open_tables(spark: SparkSession, source: Source, *needed: str) -> Tables:
         return require_columns(frame, table, columns[table])
 
     # Opening a Parquet table runs a small job to find its schema; these can overlap.
-    with ThreadPoolExecutor(len(columns)) as pool:
-        opening = {
-            table: pool.submit(inheritable_thread_target(spark)(open_one), table)
-            for table in columns
-        }
-    return Tables(**{table: future.result() for table, future in opening.items()})
+    opened = side_by_side(spark, *(partial(open_one, table) for table in columns))
+    return Tables(**dict(zip(columns, opened)))
 
 
 def require_columns(frame: DataFrame, table: str, columns: list[str]) -> DataFrame:
