@@ -3,12 +3,14 @@
 import gzip
 import itertools
 import random
+import tracemalloc
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpora import failing_once, prose, table
-from waybook.llm.warc_reader import read_warc
+from waybook.llm.warc_reader import DAMAGED, _Archive, read_warc
 from waybook.llm.warc_writer import write_warc
 
 PAGES = "page_id BIGINT, url STRING, html STRING"
@@ -75,6 +77,48 @@ def test_damage_is_reported_instead_of_skipped(spark, tmp_path, damaged):
         read_warc(spark, tmp_path, 50).collect()
 
 
+@pytest.mark.parametrize("split_bytes", [701, 50_000, 10**9])
+def test_salvaging_reads_every_sound_record_once_and_reports_the_rest(spark, tmp_path, split_bytes):
+    draw = random.Random(2)
+    blocks = [draw.randbytes(1000) for _ in range(400)]
+    members = list(map(member, blocks))
+    broken = {
+        0: b"junk",
+        100: members[100][:500] + bytes(20) + members[100][520:],
+        200: members[200][:300],
+        300: gzip.compress(b"WARC/1.0\r\nWARC-Type: resource\r\n\r\nno length"),
+        399: members[399][:-5],
+    }
+    members = [broken.get(n, whole) for n, whole in enumerate(members)]
+    (tmp_path / "a.warc.gz").write_bytes(b"".join(members))
+
+    rows = read_warc(spark, tmp_path, split_bytes, salvage=True).sort("offset").collect()
+    assert [row.offset for row in rows] == [0, *itertools.accumulate(map(len, members[:-1]))]
+    assert [row.payload for row in rows] == [None if n in broken else blocks[n] for n in range(400)]
+    skipped = [int(row.headers["skipped-bytes"]) for row in rows if row.record_type == DAMAGED]
+    assert skipped == list(map(len, broken.values()))
+
+
+def test_a_file_compressed_as_a_whole_is_refused_without_decoding_it():
+    record = gzip.decompress(member(random.Random(3).randbytes(50_000)))
+    archive = _Archive(pa.BufferReader(gzip.compress(record * 400, 0)))
+    tracemalloc.start()
+    try:
+        with pytest.raises(ValueError, match="exactly one record"):
+            archive.record_at(0)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < archive.size / 10
+
+
+def test_headers_may_be_of_any_length(spark, tmp_path):
+    url = "http://a.example/" + random.Random(4).randbytes(100_000).hex()
+    write_warc(table(spark, [(1, url, "body")], PAGES), tmp_path / "w")
+    (record,) = read_warc(spark, tmp_path / "w", split_bytes=10_000).collect()
+    assert (record.target_uri, record.payload) == (url, b"body")
+
+
 def test_no_pages_give_no_records(spark, tmp_path):
     write_warc(table(spark, [], PAGES), tmp_path / "w")
     assert read_warc(spark, tmp_path / "w").isEmpty()

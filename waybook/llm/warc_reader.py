@@ -32,8 +32,12 @@ RECORD = pa.schema(
     }
 )
 
+# The `record_type` of a row that stands for a stretch that could not be read.
+DAMAGED = "damaged"
+
 _GZIP_MAGIC = b"\x1f\x8b\x08"
 _VERSION = b"WARC/"
+_BLANK_LINE = re.compile(rb"\r?\n\r?\n")
 _BUFFER_BYTES = 1 << 20
 _STEP_BYTES = 1 << 13
 
@@ -42,7 +46,10 @@ _MAX_STORED_BYTES = 65_535
 
 
 def read_warc(
-    spark: SparkSession, path: str | os.PathLike, split_bytes: int = SPLIT_BYTES
+    spark: SparkSession,
+    path: str | os.PathLike,
+    split_bytes: int = SPLIT_BYTES,
+    salvage: bool = False,
 ) -> DataFrame:
     """One `RECORD` row for each record in the .warc.gz files at `path`: a file, folder or pattern.
 
@@ -50,6 +57,10 @@ def read_warc(
     record holds an HTTP message, `payload` is its body as it was sent; otherwise it is the whole
     block and `http_headers` is empty. Empty files and folders give no rows. A damaged or cut
     archive fails the job with the file and the offset, rather than losing records silently.
+
+    With `salvage`, reading goes on after the damage. Each stretch that is passed over gives one row
+    of the type `DAMAGED`, with a null payload and the headers `error` and `skipped-bytes`. Two
+    damages within 64 kB of each other make one stretch, with the records between them.
     """
     files = spark.read.load(os.fspath(path), "binaryFile", pathGlobFilter="*.warc.gz")
     splits = files.where("length > 0").selectExpr(
@@ -59,7 +70,7 @@ def read_warc(
     def read_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, held_bytes = [], 0
         for split in (split for batch in batches for split in batch.to_pylist()):
-            for row, size in _read_range(split["path"], split["start"], split_bytes):
+            for row, size in _read_range(split["path"], split["start"], split_bytes, salvage):
                 held.append(row)
                 held_bytes += size
                 if held_bytes >= PIECE_BYTES:
@@ -71,23 +82,30 @@ def read_warc(
     return spread_out(splits).mapInArrow(read_splits, from_arrow_schema(RECORD))
 
 
-def _read_range(uri: str, start: int, length: int) -> Iterator[tuple[dict, int]]:
-    """The records that start in the range, each with its rough size in memory."""
+def _read_range(uri: str, start: int, length: int, salvage: bool) -> Iterator[tuple[dict, int]]:
+    """The records that start in the range, each with its rough size in memory.
+
+    The next task cannot tell records just before a damage from nested ones, so this one reads on
+    to where that one starts.
+    """
     with open_file(uri) as file:
         archive = _Archive(file)
         end = min(start + length, archive.size)
         offset = archive.first_member(start, end) if start else 0
         if offset is None:
             return
-        try:
-            while offset < end:
+        while offset < end or not archive.starts_chain(offset):
+            try:
                 headers, block, following = archive.record_at(offset)
-                yield _row(uri, offset, headers, block), len(block) + 200 * len(headers)
-                offset = following
-            # The next task would take records just before a damage for nested ones, and skip them.
-            archive.follow_chain(offset)
-        except ValueError as error:
-            raise ValueError(f"{uri} is damaged: {error}") from error
+                row = _row(uri, offset, headers, block)
+            except ValueError as error:
+                if not salvage:
+                    raise ValueError(f"{uri} is damaged: {error}") from error
+                following = archive.first_member(offset + 1, archive.size) or archive.size
+                headers = {"error": str(error), "skipped-bytes": str(following - offset)}
+                row = {"file": uri, "offset": offset, "record_type": DAMAGED, "headers": headers}
+            yield row, len(row.get("payload", b"")) + 200 * len(headers)
+            offset = following
 
 
 def _row(uri: str, offset: int, headers: dict[str, str], block: bytes) -> dict:
@@ -99,7 +117,7 @@ def _row(uri: str, offset: int, headers: dict[str, str], block: bytes) -> dict:
 
 def _split_message(message: bytes) -> tuple[dict[str, str], bytes]:
     """The fields that follow the first line of a WARC or HTTP message, and its body."""
-    head, *body = re.split(rb"\r?\n\r?\n", message, maxsplit=1)
+    head, *body = _BLANK_LINE.split(message, maxsplit=1)
     unfolded = re.sub(r"\r?\n[ \t]+", " ", head.decode(errors="replace"))
     fields: dict[str, str] = {}
     for line in unfolded.rstrip().split("\n")[1:]:
@@ -122,40 +140,64 @@ class _Archive:
         for at in range(start, end, _STEP_BYTES):
             window = self._read(at, min(_STEP_BYTES, end - at) + len(_GZIP_MAGIC) - 1)
             for candidate in re.finditer(_GZIP_MAGIC, window):
-                try:
-                    self.follow_chain(at + candidate.start())
-                except ValueError:
-                    continue
-                return at + candidate.start()
+                if self.starts_chain(at + candidate.start()):
+                    return at + candidate.start()
         return None
 
-    def follow_chain(self, offset: int) -> None:
-        """Fail unless records follow each other from `offset` for longer than nested ones can.
+    def starts_chain(self, offset: int) -> bool:
+        """Whether records follow each other from `offset` for longer than nested ones can.
 
         A payload that is itself an archive may be stored uncompressed, and then shows valid
         members. But deflate breaks it up after `_MAX_STORED_BYTES`, and it never ends the file.
         """
         limit = min(offset + _MAX_STORED_BYTES + 1, self.size)
-        while offset < limit:
-            offset = self.record_at(offset)[2]
+        try:
+            while offset < limit:
+                offset = self.record_at(offset)[2]
+        except ValueError:
+            return False
+        return True
 
     def record_at(self, offset: int) -> tuple[dict[str, str], bytes, int]:
-        """The headers and block of the record at `offset`, and the offset after it."""
-        inflater, content, at = zlib.decompressobj(16 + zlib.MAX_WBITS), bytearray(), offset
+        """The headers and block of the record at `offset`, and the offset after it.
+
+        No more is decoded than the headers announce, so a file that was compressed as a whole is
+        refused without being held in memory.
+        """
+        chunks, head = self._inflate(offset), bytearray()
+        for chunk, following in chunks:
+            unsearched = max(0, len(head) - 3)
+            head += chunk
+            if not _VERSION.startswith(head[: len(_VERSION)]):
+                raise ValueError(f"no whole record at byte {offset}")
+            if _BLANK_LINE.search(head, unsearched):
+                break
+        headers, rest = _split_message(bytes(head))
+        if not headers.get("content-length", "").isdecimal():
+            raise ValueError(f"the record at byte {offset} states no length")
+        length, block = int(headers["content-length"]), bytearray(rest)
+        for chunk, following in chunks:
+            block += chunk
+            if block[length:].strip():
+                break
+            del block[length:]
+        if len(block) < length or block[length:].strip():
+            raise ValueError(f"the member at byte {offset} does not hold exactly one record")
+        return headers, bytes(block[:length]), following
+
+    def _inflate(self, offset: int) -> Iterator[tuple[bytes, int]]:
+        """The content of the member at `offset` in chunks, each with the offset reached."""
+        inflater, at = zlib.decompressobj(16 + zlib.MAX_WBITS), offset
         while not inflater.eof:
             compressed = self._read(at, _STEP_BYTES)
+            if not compressed:
+                raise ValueError(f"no whole record at byte {offset}")
             try:
-                content += inflater.decompress(compressed)
+                chunk = inflater.decompress(compressed)
             except zlib.error as error:
                 raise ValueError(f"no valid gzip member at byte {offset}") from error
-            if not compressed or not _VERSION.startswith(content[: len(_VERSION)]):
-                raise ValueError(f"no whole record at byte {offset}")
             at += len(compressed)
-        headers, rest = _split_message(bytes(content))
-        length = headers.get("content-length", "")
-        if not length.isdecimal() or len(rest) < int(length) or rest[int(length) :].strip():
-            raise ValueError(f"the member at byte {offset} does not hold exactly one record")
-        return headers, rest[: int(length)], at - len(inflater.unused_data)
+            yield chunk, at - len(inflater.unused_data)
 
     def _read(self, offset: int, count: int) -> bytes:
         count = min(count, self.size - offset)
