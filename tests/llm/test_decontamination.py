@@ -1,9 +1,12 @@
+from unittest import mock
+
 import numpy as np
 import pytest
 
 from tests.llm.corpora import edited, prose, table
 from tests.support import bag
-from waybook.llm.decontamination import drop_contaminated, find_leaks
+from waybook.llm import decontamination
+from waybook.llm.decontamination import Matching, drop_contaminated, find_leaks
 from waybook.llm.simhash import HammingIndex, simhash_windows
 
 BENCHMARK = "item_id BIGINT, text STRING"
@@ -60,6 +63,33 @@ def test_disguised_items_are_found_but_not_their_mere_words(spark):
     assert bag(found.drop("leaks")) == {(kind, kind < 3): 50 for kind in range(5)}
 
 
+@pytest.mark.parametrize("matching", [Matching(), Matching(threshold=0.3, radius=15, width=2)])
+def test_blocks_behind_the_screen_find_what_one_search_finds(spark, matching):
+    odd = [None, "", "?!", "yes", "too short", "four words in all", "la " * 50, "one two " * 9]
+    texts = [prose(n, n) for n in range(5, 200, 3)]
+    rows = [*odd, *(f"{prose(1000, 30)} {text}" for text in odd), prose(1001, 50_000)]
+    for n, text in enumerate(texts):
+        words = text.split()
+        rows += [f"{prose(n + 300, n)} {edited(text, *range(3, len(words), 8 + n % 20))} end"]
+        rows += [" ".join(words[: len(words) * 3 // 4]), " ".join(words[len(words) // 3 :])]
+    docs = table(spark, list(enumerate(rows)))
+    items = table(spark, list(enumerate(odd + texts)), BENCHMARK)
+    expected = bag(find_leaks(docs, items, matching, block_bytes=10**6))
+    assert 50 < sum(contaminated for _, contaminated, _ in expected) < len(rows)
+    assert bag(find_leaks(docs, items, matching, block_bytes=40_000)) == expected
+
+
+def test_the_blocks_of_a_large_benchmark_are_not_sought_in_clean_texts(spark):
+    items = [(n, prose(n, 15 + n % 45)) for n in range(3000)]
+    clean = [(n, prose(n + 5000, 300)) for n in range(1000)]
+    leaking = [(-n, f"{prose(n + 7000, 100)} {items[n][1]}") for n in range(1, 21)]
+    docs, benchmark = table(spark, clean + leaking), table(spark, items, BENCHMARK)
+    with mock.patch.object(decontamination, "_search", wraps=decontamination._search) as search:
+        found = find_leaks(docs, benchmark).where("contaminated")
+    assert bag(found.select("doc_id")) == {(doc_id,): 1 for doc_id, _ in leaking}
+    assert [call.args[0].count() for call in search.call_args_list] == [20, 20]
+
+
 def test_awkward_rows_and_items_and_empty_tables(spark):
     item = prose(1, 30)
     items = [(None, item), (None, item), (1, None), (2, ""), (3, "too short")]
@@ -71,3 +101,4 @@ def test_awkward_rows_and_items_and_empty_tables(spark):
     assert bag(kept.select("doc_id")) == {(None,): 1, (1,): 1, (2,): 2, (4,): 1}
     assert drop_contaminated(docs, table(spark, [], BENCHMARK)).count() == 9
     assert find_leaks(table(spark, []), table(spark, items, BENCHMARK)).isEmpty()
+    assert find_leaks(table(spark, []), table(spark, items, BENCHMARK), block_bytes=200).isEmpty()

@@ -7,8 +7,12 @@ shingles and those of the stretch of the document that has the item's length.
 Items of similar length share a window size of at most their own, and all windows of an item are
 indexed. A document's windows can then move several words at a time, and a verbatim copy still meets
 an equal window. Words that many items share, as in a question's stock phrases, weigh little.
+
+A large benchmark is searched for block by block. So that this does not take a pass over the corpus
+for each block, one pass first sets aside the texts that are proven to hold no item of any block.
 """
 
+import functools
 import itertools
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -24,6 +28,7 @@ from waybook.llm.batches import (
     Words,
     combine,
     hash_strings,
+    offsets_of,
     pieces,
     places_in,
     ranges,
@@ -31,6 +36,7 @@ from waybook.llm.batches import (
     without,
 )
 from waybook.llm.columns import id_of, text_of
+from waybook.llm.screening import Shingles, suspects
 from waybook.llm.simhash import HammingIndex, simhash_windows
 from waybook.operators.frames import stack
 from waybook.operators.joins import broadcast_if_few
@@ -111,9 +117,12 @@ def _leaks_by_document(
         raise ValueError("the width must be from 1 to min_words, and the threshold up to 1")
     texts = _keyed(docs).select("key.*", text_of("row.text").alias("text"))
     items = benchmark.select(id_of("item_id").alias("item_id"), text_of("text").alias("text"))
-    items = items.distinct()
+    items = checkpoint(items.distinct())
     weights = _word_weights(items)
     blocks = 1 + (items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 0) // block_bytes
+    if blocks > 1:
+        shingle = functools.partial(_shingles_of, weights=weights, width=matching.width)
+        texts = suspects(texts, items, shingle, matching.threshold)
     block_of = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
     hits = stack(
         _search(texts, items.where(block_of == block).toArrow(), weights, matching)
@@ -244,14 +253,33 @@ class _ItemIndex:
 
     def _shingles(self, hashes: np.ndarray, weights: np.ndarray) -> dict[int, int]:
         """The distinct shingles, each with the weight of its words."""
-        count = max(0, len(hashes) - self._matching.width + 1)
-        keys, totals = np.zeros(count, np.uint64), 0
-        for shift in range(self._matching.width):
-            keys = combine(keys, hashes[shift : shift + count])
-            totals = totals + weights[shift : shift + count]
+        keys, totals = _sliding(hashes, weights, self._matching.width)
         return dict(zip(keys.tolist(), totals.tolist()))
 
 
+def _sliding(hashes: np.ndarray, weights: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hash and the weight of every `width` words in a row."""
+    count = max(0, len(hashes) - width + 1)
+    keys, totals = np.zeros(count, np.uint64), 0
+    for shift in range(width):
+        keys = combine(keys, hashes[shift : shift + count])
+        totals = totals + weights[shift : shift + count]
+    return keys, totals
+
+
+def _shingles_of(texts: pa.Array, weights: _Weights, width: int) -> Shingles:
+    """The shingles of each text. One with too few words is filled up with blanks to one shingle."""
+    words = _normalized(texts)
+    hashes = hash_strings(words.vocabulary)
+    lengths = np.where(words.lengths > 0, np.maximum(words.lengths, width), 0)
+    blanks = np.repeat(words.offsets[1:], lengths - words.lengths)
+    filled = (np.insert(each.take(words.ids), blanks, 0) for each in (hashes, weights.of(hashes)))
+    keys, totals = _sliding(*filled, width)
+    counts = np.maximum(lengths - width + 1, 0)
+    within = ranges(offsets_of(lengths)[:-1], counts)
+    return Shingles(keys.take(within), totals.take(within), offsets_of(counts))
+
+
 def _stride(size: int) -> int:
     return max(1, size // 3)
 
