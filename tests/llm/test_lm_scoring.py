@@ -50,6 +50,19 @@ def test_the_model_learns_what_follows_a_word_and_what_follows_after_a_gap(spark
     assert regular.score > max(wrong_neighbours.score, wrong_skips.score) + 15
 
 
+def test_training_reads_the_texts_twice_however_many_turns_it_takes(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    docs = table(spark, [(n, prose(n, 20)) for n in range(30)]).select("text")
+    model = fit_maxent(docs.mapInArrow(counting, docs.schema), SMALL, averagings=4)
+    assert (read.value, model.tokens) == (2 * 30, 30 * 21)
+
+
 def test_a_model_without_training_still_scores(spark):
     model = fit_maxent(table(spark, []), SMALL)
     (row,) = score_texts(table(spark, [(1, "two words")]), model).collect()

@@ -5,6 +5,9 @@ their own in the model's softmax. All others share entries by their last letters
 entry's probability by their smoothed counts, with a share left for an unknown word. So every word
 of the corpus has a probability, while what is broadcast stays of fixed size: the counts of rare
 words stay in a table and are joined.
+
+Training reads the texts twice: to count their words, and to write them as entries, two bytes a
+token by default. All later passes read that much smaller table, and each turn only its own part.
 """
 
 from collections.abc import Iterator
@@ -21,6 +24,7 @@ from waybook.llm.averaging import mean_over_tasks, sum_over_tasks
 from waybook.llm.batches import (
     PIECE_BYTES,
     Words,
+    as_objects,
     hash_strings,
     offsets_of,
     pieces,
@@ -30,7 +34,7 @@ from waybook.llm.batches import (
 from waybook.llm.columns import id_of, text_of
 from waybook.llm.maxent import Architecture, Network, arrange_in_classes
 from waybook.operators.joins import splittable_join
-from waybook.sources.scratch import checkpoint
+from waybook.sources.scratch import checkpoint, working_folder
 
 SMOOTHING = 0.1
 
@@ -47,6 +51,9 @@ NEIGHBOURS = 128
 # How many updates' worth of trust a weight starts with. It grows with each averaging.
 PRIOR_EVIDENCE = 16
 
+# About as many entries as a piece of text has words.
+_ENTRY_PIECE_BYTES = PIECE_BYTES // 4
+
 # No word is empty, so that spelling is free.
 _END = ""
 
@@ -63,6 +70,21 @@ class Entries(NamedTuple):
         shared = (hash_strings(suffixes.dictionary) % (self.size - own)).astype(np.int64)
         return places + (places == own) * shared[suffixes.indices.to_numpy()]
 
+    def pack(self, tokens: Words) -> pa.BinaryArray:
+        """Each text as the bytes of its tokens' entries."""
+        listed = self.of(tokens.vocabulary).astype(self.dtype).take(tokens.ids)
+        buffers = map(pa.py_buffer, ((tokens.offsets * listed.itemsize).astype(np.int32), listed))
+        return pa.Array.from_buffers(pa.binary(), len(tokens.lengths), [None, *buffers])
+
+    def unpack(self, packed: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
+        """The entries of all those texts, and how many each has."""
+        listed = np.frombuffer(b"".join(as_objects(packed)), self.dtype)
+        return listed.astype(np.int64), pc.binary_length(packed).to_numpy() // listed.itemsize
+
+    @property
+    def dtype(self) -> np.dtype:
+        return np.min_scalar_type(self.size - 1)
+
 
 class MaxentModel(NamedTuple):
     """A trained model. `common` lists the commonest rows of `counts`, which has every word."""
@@ -93,6 +115,8 @@ def fit_maxent(
     """
     if architecture.width.bit_count() != 1 or architecture.rows.bit_count() != 1:
         raise ValueError("the width and the number of rows must be powers of two")
+    if averagings < 1:
+        raise ValueError("training takes at least one averaging")
     texts = docs.select(text_of("text").alias("text"))
     partial = texts.mapInArrow(_count_words, "word STRING, count BIGINT")
     counts = checkpoint(partial.groupBy("word").agg(F.sum("count").alias("count")))
@@ -102,19 +126,19 @@ def fit_maxent(
 
     own_words = common["word"][: int(WORD_ENTRY_SHARE * architecture.slots)]
     entries = Entries(pa.concat_arrays([own_words]), architecture.slots)
-    neighbours = _count_neighbours(texts, entries)
-    tokens, types = neighbours.sum(axis=1), _count_types(counts, entries)
-    entry_slots, slot_mass = arrange_in_classes(neighbours), np.empty(entries.size)
-    unknown_words = np.arange(entries.size) >= len(own_words)
-    slot_mass[entry_slots] = tokens + SMOOTHING * (types + unknown_words)
-
-    totals, weights = (int(tokens.sum()), int(types.sum())), np.zeros(architecture.table_shape, "f")
-    model = MaxentModel(
-        counts, *totals, common, architecture, entries, entry_slots, slot_mass, weights
-    )
-    for turn in range(averagings):
-        share = docs.select("text").where(F.spark_partition_id() % averagings == turn)
-        weights += _train(share.select(text_of("text").alias("text")), model, turn, seed)
+    types, unknown_words = _count_types(counts, entries), np.arange(entries.size) >= len(own_words)
+    weights = np.zeros(architecture.table_shape, "f")
+    with working_folder(docs.sparkSession) as folder:
+        packed = _stored_by_turn(texts, entries, averagings, f"{folder}/entries")
+        neighbours = _count_neighbours(packed.drop("turn"), entries)
+        entry_slots, slot_mass = arrange_in_classes(neighbours), np.empty(entries.size)
+        slot_mass[entry_slots] = neighbours.sum(axis=1) + SMOOTHING * (types + unknown_words)
+        totals = int(neighbours.sum()), int(types.sum())
+        model = MaxentModel(
+            counts, *totals, common, architecture, entries, entry_slots, slot_mass, weights
+        )
+        for turn in range(averagings):
+            weights += _train(packed.where(F.col("turn") == turn).drop("turn"), model, turn, seed)
     return model
 
 
@@ -177,20 +201,32 @@ def _commonest(counts: DataFrame, limit: int) -> pa.Table:
     return listed.sort_by([("count", "descending"), ("word", "ascending")])
 
 
-def _count_neighbours(texts: DataFrame, entries: Entries) -> np.ndarray:
+def _stored_by_turn(texts: DataFrame, entries: Entries, turns: int, path: str) -> DataFrame:
+    """Each `text` packed as entries, in a table with a folder for each `turn`."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in pieces(batches):
+            yield pa.record_batch({"text": entries.pack(_tokens(piece["text"]))})
+
+    turn = F.spark_partition_id() % turns
+    packed = texts.mapInArrow(pack, "text BINARY").withColumn("turn", turn)
+    packed.write.partitionBy("turn").parquet(path)
+    return texts.sparkSession.read.schema(packed.schema).parquet(path)
+
+
+def _count_neighbours(packed: DataFrame, entries: Entries) -> np.ndarray:
     """How often each entry follows each of the first `NEIGHBOURS`, or anything else."""
     shape = entries.size, NEIGHBOURS + 1
 
     def count(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, int]:
         pairs = np.zeros(shape[0] * shape[1], np.int64)
-        for piece in pieces(batches):
-            tokens = _tokens(piece["text"])
-            listed = entries.of(tokens.vocabulary).take(tokens.ids)
+        for piece in pieces(batches, _ENTRY_PIECE_BYTES):
+            listed, _ = entries.unpack(piece["text"])
             before = np.minimum(np.roll(listed, 1), NEIGHBOURS)
             pairs += np.bincount(listed * shape[1] + before, minlength=len(pairs))
         return pairs, int(pairs.sum())
 
-    return sum_over_tasks(texts, count, shape)
+    return sum_over_tasks(packed, count, shape)
 
 
 def _count_types(counts: DataFrame, entries: Entries) -> np.ndarray:
@@ -205,24 +241,23 @@ def _count_types(counts: DataFrame, entries: Entries) -> np.ndarray:
     return sum_over_tasks(counts.select("word"), count, (entries.size,))
 
 
-def _train(texts: DataFrame, model: MaxentModel, turn: int, seed: int) -> np.ndarray:
+def _train(packed: DataFrame, model: MaxentModel, turn: int, seed: int) -> np.ndarray:
     """The mean change that the tasks make to the weights."""
     *_, architecture, entries, entry_slots, slot_mass, weights = model
-    start = texts.sparkSession.sparkContext.broadcast(weights)
+    start = packed.sparkSession.sparkContext.broadcast(weights)
 
     def descend(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, int]:
         network, seen = Network(architecture, slot_mass, start.value.copy()), 0
         evidence = np.full_like(start.value, PRIOR_EVIDENCE * (turn + 1))
         generator = np.random.default_rng([seed, TaskContext.get().partitionId()])
-        for piece in pieces(batches):
-            tokens = _tokens(piece["text"])
-            slots = entry_slots[entries.of(tokens.vocabulary)].take(tokens.ids)
-            network.learn(slots, tokens.lengths, evidence, generator)
-            seen += len(slots)
+        for piece in pieces(batches, _ENTRY_PIECE_BYTES):
+            listed, lengths = entries.unpack(piece["text"])
+            network.learn(entry_slots.take(listed), lengths, evidence, generator)
+            seen += len(listed)
         network.weights -= start.value
         return network.weights.astype(np.float16), seen
 
-    change = mean_over_tasks(texts, descend, architecture.table_shape)
+    change = mean_over_tasks(packed, descend, architecture.table_shape)
     start.unpersist()
     return change
 
