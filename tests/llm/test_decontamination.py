@@ -79,6 +79,16 @@ def test_blocks_behind_the_screen_find_what_one_search_finds(spark, matching):
     assert bag(find_leaks(docs, items, matching, block_bytes=40_000)) == expected
 
 
+def test_any_long_quotation_from_a_long_item_is_a_leak(spark):
+    words = prose(1, 700).split()
+    quotations = [words[start : start + 96] for start in range(0, 605, 11)] + [words[-64:]]
+    rows = [(1, f"{prose(2, 40)} {' '.join(quoted)} {prose(3, 40)}") for quoted in quotations]
+    docs = table(spark, [*rows, (2, f"{prose(2, 90)} {' '.join(words[:15])}")])
+    items = table(spark, [(7, " - ".join(words))], BENCHMARK)
+    assert bag(find_leaks(docs, items).drop("leaks")) == {(1, True): len(rows), (2, False): 1}
+    assert find_leaks(docs, items, Matching(passage_words=None)).where("contaminated").isEmpty()
+
+
 def test_the_blocks_of_a_large_benchmark_are_not_sought_in_clean_texts(spark):
     items = [(n, prose(n, 15 + n % 45)) for n in range(3000)]
     clean = [(n, prose(n + 5000, 300)) for n in range(1000)]

@@ -21,7 +21,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waybook.llm.batches import (
@@ -35,7 +35,7 @@ from waybook.llm.batches import (
     split_words,
     without,
 )
-from waybook.llm.columns import id_of, text_of
+from waybook.llm.columns import id_of, let, text_of, words_of
 from waybook.llm.screening import Shingles, suspects
 from waybook.llm.simhash import HammingIndex, simhash_windows
 from waybook.operators.frames import stack
@@ -58,12 +58,17 @@ class Matching:
     A window within `radius` of 64 bits is verified, and leaks from `threshold` on, in shingles of
     `width` words. The defaults tolerate about one changed word in twenty. Items with fewer than
     `min_words` words are everyday phrases, and leak only into a document that is nothing else.
+
+    An item of more than `passage_words` words also leaks through any of its passages of that
+    length. They overlap by half, so a quotation half as long again is always found. With None,
+    only whole items are sought.
     """
 
     threshold: float = 0.6
     radius: int = 11
     width: int = 3
     min_words: int = 5
+    passage_words: int | None = 64
 
 
 def find_leaks(
@@ -117,8 +122,12 @@ def _leaks_by_document(
         raise ValueError("the width must be from 1 to min_words, and the threshold up to 1")
     texts = _keyed(docs).select("key.*", text_of("row.text").alias("text"))
     items = benchmark.select(id_of("item_id").alias("item_id"), text_of("text").alias("text"))
+    weights = _word_weights(items.distinct())
+    if matching.passage_words is not None:
+        if matching.passage_words < max(2, matching.min_words):
+            raise ValueError("a passage must have at least two words, and at least min_words")
+        items = items.withColumn("text", F.explode(_with_passages("text", matching.passage_words)))
     items = checkpoint(items.distinct())
-    weights = _word_weights(items)
     blocks = 1 + (items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 0) // block_bytes
     if blocks > 1:
         shingle = functools.partial(_shingles_of, weights=weights, width=matching.width)
@@ -138,6 +147,19 @@ def _leaks_by_document(
     )
 
 
+def _with_passages(text: str, length: int) -> Column:
+    """The text and, if it has more than `length` words, passages of so many that cover it twice."""
+
+    def passages(words: Column) -> Column:
+        last = F.size(words) - length + 1
+        starts = F.array_append(F.sequence(F.lit(1), F.greatest(last, F.lit(1)), step), last)
+        cut = F.transform(starts, lambda start: F.array_join(F.slice(words, start, length), " "))
+        return F.when(last > 1, F.array_append(cut, F.col(text))).otherwise(F.array(text))
+
+    step = F.lit(length // 2)
+    return let(F.filter(words_of(F.col(text)), lambda word: word.rlike(r"[\p{L}\p{N}]")), passages)
+
+
 class _Weights(NamedTuple):
     """The weights of the words with these hashes, and then that of all other words."""
 
