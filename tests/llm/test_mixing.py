@@ -39,6 +39,16 @@ def test_long_and_short_documents_have_the_same_chance(spark):
     assert np.allclose(plan.groupby("size").copies.mean(), 0.3, atol=0.03)
 
 
+def test_a_long_document_keeps_its_chance_and_short_ones_make_up_for_it(spark):
+    sizes = [900, 200, *[40] * 40, *[9] * 30]
+    rows = [sized(n, size, str(n // len(sizes))) for n, size in enumerate(sizes * 600)]
+    plan = plan_mix(table(spark, rows), (1,), budget=0.4).toPandas()
+    assert np.allclose(plan.groupby("size").copies.mean(), 0.4, atol=0.06)
+    by_source = plan.groupby("source").agg({"taken": "sum", "target": "max"})
+    misses = (by_source.taken - by_source.target).abs()
+    assert misses.max() <= 100 and misses.median() <= 5
+
+
 def test_awkward_rows_are_planned_and_mixed_alike(spark):
     rows = [sized(1, 5, "a")] * 2 + [sized(None, 3, None), sized(None, 4, None), sized(1, 6, "a")]
     rows += [(2, None, None, "b"), (3, "", None, "b"), (4, " \t\n", None, "a")]

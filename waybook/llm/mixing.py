@@ -6,10 +6,15 @@ Tillé, Biometrika 1998) instead pairs two undecided documents and moves expecte
 the other, at random, until one is decided. Every chance and the total stay as they were. Each node
 of a tree does that for a bounded group and hands its one undecided document up, so a source misses
 its target by at most half a document, and a huge source is spread over many tasks.
+
+A short partner moves a long document's chance only a little, so the longest would mostly be the one
+left over. Once it has no partner of its own size, it is paired with all shorter ones at once.
 """
 
+import bisect
 from collections.abc import Iterator, Mapping, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -147,30 +152,40 @@ def _round_in_tree(units: DataFrame, most_units: int, seed: int, fan_in: int) ->
     while reach < most_units:
         reach *= fan_in
         node = F.floor(F.pmod(own_hash, F.col("units")) / reach)
-        coin = F.shiftrightunsigned(F.xxhash64(own_hash, F.lit(reach)), 11) / 2.0**53
+        coins = {
+            name: F.shiftrightunsigned(F.xxhash64(own_hash, F.lit(salt)), 11) / 2.0**53
+            for name, salt in (("coin", reach), ("spare_coin", -reach))
+        }
         decided.append(units.where(~is_open))
         contenders = (
             units.where(is_open)
-            .withColumns({"node": F.xxhash64("source", node), "coin": coin})
+            .withColumns({"node": F.xxhash64("source", node), **coins})
             .repartition("node")
             # Large documents go first, so that the one left undecided tends to be small.
             .sortWithinPartitions("node", F.desc("words"), "doc_id", "text_hash")
         )
-        units = checkpoint(contenders.mapInArrow(_pivot, contenders.schema).drop("node", "coin"))
+        units = checkpoint(contenders.mapInArrow(_pivot, contenders.schema).drop("node", *coins))
     return stack([*decided, units])
 
 
 def _pivot(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Within each node, pair every document in turn with the one that is undecided so far."""
     for batch in whole_groups(batches, "node"):
-        nodes, words, chances, coins = (
-            batch[name].to_numpy().tolist() for name in ("node", "words", "chance", "coin")
+        nodes, words, chances, coins, spare_coins = (
+            batch[name].to_numpy().tolist()
+            for name in ("node", "words", "chance", "coin", "spare_coin")
         )
-        held = 0
+        held = last_tried = 0
         for new in range(1, len(batch)):
             if nodes[new] != nodes[held]:
-                held = new
+                held = last_tried = new
                 continue
+            # Tried once each time the sizes halve, which keeps a node's work near linear.
+            if 2 * words[new] < min(words[held], words[last_tried]):
+                last_tried, rest = new, slice(new, bisect.bisect_right(nodes, nodes[new], new))
+                if _settle(held, rest, words, chances, spare_coins[new]):
+                    held = new
+                    continue
             own = chances[held] * words[held]
             both = own + chances[new] * words[new]
             least, most = max(0, both - words[new]), min(words[held], both)
@@ -181,3 +196,21 @@ def _pivot(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             held = loser if chances[winner] == 1 else winner
         place = batch.schema.get_field_index("chance")
         yield batch.set_column(place, batch.schema.field(place), pa.array(chances, pa.float64()))
+
+
+def _settle(held: int, rest: slice, words: list[int], chances: list[float], coin: float) -> bool:
+    """Decide `held` against the `rest` together, if they can make up for either outcome.
+
+    Each gives or takes in proportion to its room, and so keeps its chance in expectation.
+    """
+    chance, others = chances[held], np.array(chances[rest])
+    if not 0 < chance < 1:
+        return True
+    room = np.minimum(others / (1 - chance), (1 - others) / chance)
+    room_in_words = room @ np.array(words[rest], float)
+    if room_in_words < words[held]:
+        return False
+    chances[held] = float(coin < chance)
+    moved = (chances[held] - chance) * words[held]
+    chances[rest] = np.clip(others - room * moved / room_in_words, 0, 1).tolist()
+    return True
