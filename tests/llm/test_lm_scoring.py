@@ -7,7 +7,7 @@ from tests.llm.brute_force import unigram_scores
 from tests.llm.corpora import prose, table
 from waybook.llm import averaging
 from waybook.llm.lm_scoring import fit_maxent, score_texts
-from waybook.llm.maxent import Architecture, Network
+from waybook.llm.maxent import Architecture, Network, branch_out
 
 SMALL = Architecture(width=8, rows=1 << 12)
 
@@ -50,6 +50,37 @@ def test_the_model_learns_what_follows_a_word_and_what_follows_after_a_gap(spark
     assert regular.score > max(wrong_neighbours.score, wrong_skips.score) + 15
 
 
+def test_words_that_share_an_entry_are_told_apart_as_history_and_as_outcome(spark):
+    def pair(first: int, second: int) -> str:
+        return f"ask{first}ing tell{second}ing"
+
+    # The filler takes all entries of single words, and all other words have one suffix.
+    filler = " ".join(f"common{n}" for n in range(SMALL.slots))
+    training = [filler, filler, *(pair(n, n) for n in range(100))] * 60
+    model = fit_maxent(table(spark, list(enumerate(training))), SMALL)
+    texts = [pair(n, (n + shift) % 100) for shift in (0, 1) for n in range(100)]
+    scored = sorted(score_texts(table(spark, list(enumerate(texts))), model).collect())
+    right, wrong = np.reshape([row.score for row in scored], (2, 100))
+    assert (right > wrong).all() and (right - wrong).mean() > 1
+
+
+@pytest.mark.parametrize("words", [0, 1, 8, 5000])
+def test_a_vocabulary_of_any_size_has_leaves_whose_probabilities_add_up_to_one(words):
+    draw = np.random.default_rng(3)
+    slots = np.append(np.arange(SMALL.slots), draw.geometric(0.5, words))
+    mass = draw.random(len(slots))
+    leaves, branches = branch_out(slots, mass, SMALL.width)
+    assert len(set(leaves)) == len(slots)
+    texts = np.array([[leaves[-1], last] for last in leaves])
+
+    def probabilities(weights: np.ndarray) -> np.ndarray:
+        network = Network(SMALL, np.bincount(slots, mass), weights.astype(np.float32), branches)
+        return 10 ** network.log10_probabilities(texts.ravel(), np.full(len(texts), 2))[1::2]
+
+    assert probabilities(draw.normal(size=SMALL.table_shape)).sum() == pytest.approx(1, abs=1e-5)
+    assert np.allclose(probabilities(np.zeros(SMALL.table_shape)), mass / mass.sum())
+
+
 def test_training_reads_the_texts_twice_however_many_turns_it_takes(spark):
     read = spark.sparkContext.accumulator(0)
 

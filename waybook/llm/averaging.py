@@ -25,12 +25,16 @@ def sum_over_tasks(rows: DataFrame, contribute: Contribution, shape: tuple) -> n
     return _reduce(rows, contribute, shape, average=False)
 
 
-def mean_over_tasks(rows: DataFrame, contribute: Contribution, shape: tuple) -> np.ndarray:
-    """Their mean, weighted by their examples; zeros if there are no examples."""
-    return _reduce(rows, contribute, shape, average=True)
+def mean_over_tasks(
+    rows: DataFrame, contribute: Contribution, shape: tuple, dtype: type = np.float64
+) -> np.ndarray:
+    """Their mean, weighted by their examples and collected as `dtype`; zeros if there are none."""
+    return _reduce(rows, contribute, shape, average=True, dtype=dtype)
 
 
-def _reduce(rows: DataFrame, contribute: Contribution, shape: tuple, average: bool) -> np.ndarray:
+def _reduce(
+    rows: DataFrame, contribute: Contribution, shape: tuple, average: bool, dtype: type = np.float64
+) -> np.ndarray:
     """Reduce block by block on the executors, so that only one array's worth is ever collected."""
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -50,14 +54,14 @@ def _reduce(rows: DataFrame, contribute: Contribution, shape: tuple, average: bo
             weight = row["examples"] if average else 1
             totals[key] = total + values * weight, examples + row["examples"]
         for key, (total, examples) in totals.items():
-            yield _message(key, examples, total / examples if average else total)
+            yield _message(key, examples, (total / examples if average else total).astype(dtype))
 
     messages, senders = rows.mapInArrow(send, _SCHEMA), rows.rdd.getNumPartitions()
     while senders > 1:
         grouped = messages.withColumn("sender", F.expr(f"sender DIV {FAN_IN}"))
         messages = grouped.repartition("block", "sender").mapInArrow(add, _SCHEMA)
         senders = -(-senders // FAN_IN)
-    result = np.zeros(shape)
+    result = np.zeros(shape, dtype)
     for row in messages.collect():
         values = np.frombuffer(row["values"], row["dtype"])
         result.reshape(-1)[row["block"] * BLOCK_VALUES :][: len(values)] = values

@@ -1,13 +1,14 @@
 """Scoring texts with a hashed maximum-entropy language model that is trained on the corpus.
 
-Tokens are words with A-Z in lower case, then one end token. The commonest words have an entry of
-their own in the model's softmax. All others share entries by their last letters, and divide an
-entry's probability by their smoothed counts, with a share left for an unknown word. So every word
-of the corpus has a probability, while what is broadcast stays of fixed size: the counts of rare
-words stay in a table and are joined.
-
-Training reads the texts twice: to count their words, and to write them as entries, two bytes a
-token by default. All later passes read that much smaller table, and each turn only its own part.
+Tokens are words with A-Z in lower case, then one end token. The features of a history are hashed
+from its words, however rare. Every word that recurs in training is an outcome of its own, so the
+vocabulary grows with the corpus. The commonest words have an entry at the top of the model's tree.
+All others are grouped into entries by their last letters, and told apart by softmaxes below those.
+There, the words seen only once divide one leaf by their smoothed counts, with a share left for an
+unknown word. The counts of rare words stay in a table and are joined.
+
+Training reads the texts twice: to count their words, and to write each token's outcome and hash. All
+later passes read that table, which needs no tokenizing, and each turn only its own part.
 """
 
 from collections.abc import Iterator
@@ -16,7 +17,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,7 +33,7 @@ from waybook.llm.batches import (
     split_words,
 )
 from waybook.llm.columns import id_of, text_of
-from waybook.llm.maxent import Architecture, Network, arrange_in_classes
+from waybook.llm.maxent import Architecture, Branches, Network, arrange_in_classes, branch_out
 from waybook.operators.joins import splittable_join
 from waybook.sources.scratch import checkpoint, working_folder
 
@@ -51,15 +52,14 @@ NEIGHBOURS = 128
 # How many updates' worth of trust a weight starts with. It grows with each averaging.
 PRIOR_EVIDENCE = 16
 
-# About as many entries as a piece of text has words.
-_ENTRY_PIECE_BYTES = PIECE_BYTES // 4
+_TOKEN = np.dtype([("outcome", "<u4"), ("word", "<u4")])
 
 # No word is empty, so that spelling is free.
 _END = ""
 
 
 class Entries(NamedTuple):
-    """The `size` outcomes of the softmax: one for each of `words`, the others shared by suffix."""
+    """The `size` groups of words: one for each of `words`, the others shared by suffix."""
 
     words: pa.Array
     size: int
@@ -70,20 +70,32 @@ class Entries(NamedTuple):
         shared = (hash_strings(suffixes.dictionary) % (self.size - own)).astype(np.int64)
         return places + (places == own) * shared[suffixes.indices.to_numpy()]
 
-    def pack(self, tokens: Words) -> pa.BinaryArray:
-        """Each text as the bytes of its tokens' entries."""
-        listed = self.of(tokens.vocabulary).astype(self.dtype).take(tokens.ids)
-        buffers = map(pa.py_buffer, ((tokens.offsets * listed.itemsize).astype(np.int32), listed))
-        return pa.Array.from_buffers(pa.binary(), len(tokens.lengths), [None, *buffers])
 
-    def unpack(self, packed: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
-        """The entries of all those texts, and how many each has."""
-        listed = np.frombuffer(b"".join(as_objects(packed)), self.dtype)
-        return listed.astype(np.int64), pc.binary_length(packed).to_numpy() // listed.itemsize
+class Vocabulary(NamedTuple):
+    """The outcomes: first one for each of the `entries`, then one for each of the sorted `hashes`.
 
-    @property
-    def dtype(self) -> np.dtype:
-        return np.min_scalar_type(self.size - 1)
+    Those are of the words that are told apart within a shared entry, whose own outcome stands for
+    the rest of its words. `entry_of` has the entry of each outcome.
+    """
+
+    entries: Entries
+    hashes: np.ndarray
+    entry_of: np.ndarray
+
+    def encode(self, tokens: Words) -> np.ndarray:
+        """Each token's `outcome`, and a hash of its `word`."""
+        hashes = hash_strings(tokens.vocabulary)
+        coded = np.empty(len(hashes), _TOKEN)
+        coded["word"] = hashes >> np.uint64(32)
+        is_listed = np.zeros(len(hashes), bool)
+        if len(self.hashes):
+            # A search in ascending order stays in the CPU's cache.
+            order = np.argsort(hashes)
+            places = np.searchsorted(self.hashes, hashes[order])
+            is_listed[order] = self.hashes.take(places, mode="clip") == hashes[order]
+            coded["outcome"][order] = self.entries.size + places
+        coded["outcome"][~is_listed] = self.entries.of(tokens.vocabulary.filter(~is_listed))
+        return coded.take(tokens.ids)
 
 
 class MaxentModel(NamedTuple):
@@ -97,6 +109,10 @@ class MaxentModel(NamedTuple):
     entries: Entries
     entry_slots: np.ndarray
     slot_mass: np.ndarray
+    vocabulary: Vocabulary
+    outcome_leaves: np.ndarray
+    outcome_mass: np.ndarray
+    branches: Branches
     weights: np.ndarray
 
 
@@ -106,11 +122,13 @@ def fit_maxent(
     averagings: int = 3,
     common_words: int = COMMON_WORDS,
     seed: int = 0,
+    min_count: int = 2,
 ) -> MaxentModel:
     """Learn from every token of every `text` of `docs`. A null text is just an end token.
 
     The partitions take `averagings` turns. In its turn, a task starts from the shared weights and
     takes gradient steps over its texts; then the tasks' changes are averaged into the weights.
+    Each word seen `min_count` times is an outcome of its own; a higher count saves memory.
     Repeated rows count each time. Without rows the model is uniform over its entries.
     """
     if architecture.width.bit_count() != 1 or architecture.rows.bit_count() != 1:
@@ -127,15 +145,25 @@ def fit_maxent(
     own_words = common["word"][: int(WORD_ENTRY_SHARE * architecture.slots)]
     entries = Entries(pa.concat_arrays([own_words]), architecture.slots)
     types, unknown_words = _count_types(counts, entries), np.arange(entries.size) >= len(own_words)
+    vocabulary, mass = _list_vocabulary(counts.where(F.col("count") >= min_count), entries)
     weights = np.zeros(architecture.table_shape, "f")
     with working_folder(docs.sparkSession) as folder:
-        packed = _stored_by_turn(texts, entries, averagings, f"{folder}/entries")
-        neighbours = _count_neighbours(packed.drop("turn"), entries)
+        shipped = docs.sparkSession.sparkContext.broadcast(vocabulary[1:])
+        packed = _stored_by_turn(texts, entries, shipped, averagings, f"{folder}/tokens")
+        neighbours = _count_neighbours(packed.drop("turn"), entries, shipped)
+        shipped.unpersist()
+        entry_mass = neighbours.sum(axis=1) + SMOOTHING * (types + unknown_words)
         entry_slots, slot_mass = arrange_in_classes(neighbours), np.empty(entries.size)
-        slot_mass[entry_slots] = neighbours.sum(axis=1) + SMOOTHING * (types + unknown_words)
+        slot_mass[entry_slots] = entry_mass
+        told_apart = np.bincount(vocabulary.entry_of, mass)
+        mass = mass.astype(np.float32)
+        mass[: entries.size] = entry_mass - told_apart
+        slots = entry_slots.astype(vocabulary.entry_of.dtype)[vocabulary.entry_of]
+        leaves, branches = branch_out(slots, mass, architecture.width)
         totals = int(neighbours.sum()), int(types.sum())
+        tree = vocabulary, leaves, mass, branches
         model = MaxentModel(
-            counts, *totals, common, architecture, entries, entry_slots, slot_mass, weights
+            counts, *totals, common, architecture, entries, entry_slots, slot_mass, *tree, weights
         )
         for turn in range(averagings):
             weights += _train(packed.where(F.col("turn") == turn).drop("turn"), model, turn, seed)
@@ -201,12 +229,51 @@ def _commonest(counts: DataFrame, limit: int) -> pa.Table:
     return listed.sort_by([("count", "descending"), ("word", "ascending")])
 
 
-def _stored_by_turn(texts: DataFrame, entries: Entries, turns: int, path: str) -> DataFrame:
-    """Each `text` packed as entries, in a table with a folder for each `turn`."""
+def _list_vocabulary(counts: DataFrame, entries: Entries) -> tuple[Vocabulary, np.ndarray]:
+    """The vocabulary of all these words, and its outcomes' smoothed counts, 0 for the entries."""
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            entry = entries.of(batch["word"]).astype(np.int32)
+            columns = {"hash": hash_strings(batch["word"]).view(np.int64), "entry": entry}
+            yield pa.record_batch({**columns, "count": batch["count"]})
+
+    described = counts.mapInArrow(describe, "hash BIGINT, entry INT, count BIGINT")
+    listed = described.where(F.col("entry") >= len(entries.words)).toArrow()
+
+    def column(name: str, dtype: type | np.dtype) -> np.ndarray:
+        chunks = [np.zeros(0, dtype), *(chunk.to_numpy() for chunk in listed[name].chunks)]
+        return np.concatenate(chunks, dtype=dtype, casting="unsafe")
+
+    narrow = np.min_scalar_type(entries.size - 1)
+    hashes = column("hash", np.uint64)
+    order = np.argsort(hashes)
+    hashes.sort()
+    entry_of = np.append(np.arange(entries.size, dtype=narrow), column("entry", narrow)[order])
+    mass = np.zeros(len(entry_of))
+    column("count", np.float64).take(order, out=mass[entries.size :], mode="clip")
+    mass[entries.size :] += SMOOTHING
+    return Vocabulary(entries, hashes, entry_of), mass
+
+
+def _unpack(packed: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
+    """The encoded tokens of all those texts, and how many each has."""
+    coded = np.frombuffer(b"".join(as_objects(packed)), _TOKEN)
+    return coded, pc.binary_length(packed).to_numpy() // coded.itemsize
+
+
+def _stored_by_turn(
+    texts: DataFrame, entries: Entries, words: Broadcast, turns: int, path: str
+) -> DataFrame:
+    """Each `text` as the bytes of its encoded tokens, in a table with a folder for each `turn`."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches):
-            yield pa.record_batch({"text": entries.pack(_tokens(piece["text"]))})
+            tokens = _tokens(piece["text"])
+            coded = Vocabulary(entries, *words.value).encode(tokens).view(np.uint8)
+            buffers = map(pa.py_buffer, ((tokens.offsets * _TOKEN.itemsize).astype("i4"), coded))
+            packed = pa.Array.from_buffers(pa.binary(), len(piece), [None, *buffers])
+            yield pa.record_batch({"text": packed})
 
     turn = F.spark_partition_id() % turns
     packed = texts.mapInArrow(pack, "text BINARY").withColumn("turn", turn)
@@ -214,14 +281,15 @@ def _stored_by_turn(texts: DataFrame, entries: Entries, turns: int, path: str) -
     return texts.sparkSession.read.schema(packed.schema).parquet(path)
 
 
-def _count_neighbours(packed: DataFrame, entries: Entries) -> np.ndarray:
+def _count_neighbours(packed: DataFrame, entries: Entries, words: Broadcast) -> np.ndarray:
     """How often each entry follows each of the first `NEIGHBOURS`, or anything else."""
     shape = entries.size, NEIGHBOURS + 1
 
     def count(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, int]:
         pairs = np.zeros(shape[0] * shape[1], np.int64)
-        for piece in pieces(batches, _ENTRY_PIECE_BYTES):
-            listed, _ = entries.unpack(piece["text"])
+        for piece in pieces(batches):
+            coded, _ = _unpack(piece["text"])
+            listed = Vocabulary(entries, *words.value).entry_of[coded["outcome"]].astype(np.int64)
             before = np.minimum(np.roll(listed, 1), NEIGHBOURS)
             pairs += np.bincount(listed * shape[1] + before, minlength=len(pairs))
         return pairs, int(pairs.sum())
@@ -243,42 +311,49 @@ def _count_types(counts: DataFrame, entries: Entries) -> np.ndarray:
 
 def _train(packed: DataFrame, model: MaxentModel, turn: int, seed: int) -> np.ndarray:
     """The mean change that the tasks make to the weights."""
-    *_, architecture, entries, entry_slots, slot_mass, weights = model
-    start = packed.sparkSession.sparkContext.broadcast(weights)
+    architecture, slot_mass = model.architecture, model.slot_mass
+    context = packed.sparkSession.sparkContext
+    start = context.broadcast((model.weights, model.outcome_leaves, *model.branches))
 
     def descend(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, int]:
-        network, seen = Network(architecture, slot_mass, start.value.copy()), 0
-        evidence = np.full_like(start.value, PRIOR_EVIDENCE * (turn + 1))
+        weights, outcome_leaves, *branches = start.value
+        network, seen = Network(architecture, slot_mass, weights.copy(), Branches(*branches)), 0
+        evidence = np.full_like(weights, PRIOR_EVIDENCE * (turn + 1))
         generator = np.random.default_rng([seed, TaskContext.get().partitionId()])
-        for piece in pieces(batches, _ENTRY_PIECE_BYTES):
-            listed, lengths = entries.unpack(piece["text"])
-            network.learn(entry_slots.take(listed), lengths, evidence, generator)
-            seen += len(listed)
-        network.weights -= start.value
+        for piece in pieces(batches):
+            coded, lengths = _unpack(piece["text"])
+            leaves = outcome_leaves.take(coded["outcome"]).astype(np.int64)
+            network.learn(leaves, lengths, coded["word"], evidence, generator)
+            seen += len(coded)
+        network.weights -= weights
         return network.weights.astype(np.float16), seen
 
-    change = mean_over_tasks(packed, descend, architecture.table_shape)
+    change = mean_over_tasks(packed, descend, architecture.table_shape, np.float16)
     start.unpersist()
     return change
 
 
 def _score(texts: DataFrame, model: MaxentModel) -> DataFrame:
-    """A word's probability is its slot's, over the slot's mass, times its own smoothed count.
+    """A word's probability is its leaf's, over the leaf's mass, times its own smoothed count.
 
     `gain` sums the logs of the first two. `logs` sums that of the third, but for `rare` words.
     """
-    *_, architecture, entries, entry_slots, slot_mass, _ = model
-    shipped = texts.sparkSession.sparkContext.broadcast((model.common, model.weights))
+    architecture, entries, slot_mass = model.architecture, model.entries, model.slot_mass
+    # Plain tuples, since executors unpickle a broadcast without this package.
+    tree = model.vocabulary[1:], model.outcome_leaves, model.outcome_mass, *model.branches
+    shipped = texts.sparkSession.sparkContext.broadcast((model.common, model.weights, *tree))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        common, weights = shipped.value
-        network = Network(architecture, slot_mass, weights)
+        common, weights, words, outcome_leaves, outcome_mass, *branches = shipped.value
+        vocabulary = Vocabulary(entries, *words)
+        network = Network(architecture, slot_mass, weights, Branches(*branches))
         common_logs = np.append(np.log10(common["count"].to_numpy() + SMOOTHING), 0.0)
         for piece in pieces(batches):
             tokens = _tokens(piece["text"])
-            slots = entry_slots[entries.of(tokens.vocabulary)].take(tokens.ids)
-            gains = network.log10_probabilities(slots, tokens.lengths)
-            gains -= np.log10(slot_mass).take(slots)
+            coded = vocabulary.encode(tokens)
+            leaves = outcome_leaves.take(coded["outcome"]).astype(np.int64)
+            gains = network.log10_probabilities(leaves, tokens.lengths, coded["word"])
+            gains -= np.log10(outcome_mass.take(coded["outcome"]))
             places = places_in(tokens.vocabulary, common["word"]).take(tokens.ids)
             rare = np.flatnonzero(places == len(common))
             rare_offsets = pa.array(np.searchsorted(rare, tokens.offsets), pa.int32())

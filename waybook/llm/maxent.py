@@ -1,8 +1,9 @@
 """The arithmetic of a hashed maximum-entropy language model (Mikolov et al., ASRU 2011).
 
-Tokens are numbered by slot: `class * width + member`. A slot's probability is a softmax over the
-classes times a softmax over the members of its class, so a token costs twice the width in terms
-instead of its square. Each feature of the history is hashed to one row of a table of weights.
+Outcomes are numbered `softmax * width + member`, and form a tree. One softmax chooses a class, and
+the next a slot of that class. Where a slot holds several words, further ones choose among those, so
+a token's cost goes with the logarithm of the vocabulary. Each feature of the history is hashed,
+together with the softmax, to one row of a table of weights.
 """
 
 from collections.abc import Iterator
@@ -10,25 +11,31 @@ from typing import NamedTuple
 
 import numpy as np
 
-from waybook.llm.batches import combine, ranges
+from waybook.llm.batches import combine, offsets_of, ranges
 
 TOKENS_PER_STEP = 4096
 
 # Logits are held within this bound, so that their exponentials fit single precision.
 _LOGIT_BOUND = np.float32(60)
 
+# Neither a slot nor the hash of a word is this large.
+_START = np.uint64(1 << 32)
+
 
 class Architecture(NamedTuple):
     """`width` classes of `width` slots, and `rows` hashed rows for each of the feature `templates`.
 
-    Both numbers are powers of two. A template lists the distances back to its tokens; by default
-    there are a bigram, a trigram and a skip. The unigram feature needs no training, since its best
-    weight is the log of the frequency. The work per token goes with the width times the templates.
+    Both numbers are powers of two. A template lists the distances back to its words; by default
+    there are a bigram, a trigram and a skip. `backoffs` are further templates that see only the
+    words' slots, and so still tell something after a rare or unknown word. The unigram feature
+    needs no training, since its best weight is the log of the frequency. The work per softmax goes
+    with the width times the templates.
     """
 
     width: int = 32
     rows: int = 1 << 15
     templates: tuple[tuple[int, ...], ...] = ((1,), (1, 2), (2,))
+    backoffs: tuple[tuple[int, ...], ...] = ((1,), (2,))
 
     @property
     def slots(self) -> int:
@@ -36,33 +43,57 @@ class Architecture(NamedTuple):
 
     @property
     def table_shape(self) -> tuple[int, int]:
-        return len(self.templates) * self.rows, self.width
+        return len(self.templates + self.backoffs) * self.rows, self.width
+
+
+class Branches(NamedTuple):
+    """The softmaxes within slots: the outcome above each, its slot, and its members' log shares."""
+
+    parents: np.ndarray
+    slots: np.ndarray
+    biases: np.ndarray
 
 
 class Network:
-    """The `weights`, on top of the unigram model that each slot's `mass` gives."""
+    """The `weights`, on top of the unigram model of each slot's `mass` and of the `branches`."""
 
-    def __init__(self, architecture: Architecture, mass: np.ndarray, weights: np.ndarray):
+    def __init__(
+        self,
+        architecture: Architecture,
+        mass: np.ndarray,
+        weights: np.ndarray,
+        branches: Branches | None = None,
+    ):
         self.weights = weights
-        self._width, self._rows, self._templates = architecture
+        self._width, self._rows, self._templates, self._backoffs = architecture
         by_class = mass.reshape(self._width, self._width)
-        class_mass = by_class.sum(axis=1, keepdims=True)
-        # A row for the members of each class, and a last one for the classes themselves.
-        shares = np.vstack([by_class / class_mass, class_mass.T / mass.sum()])
-        self._biases = np.log(shares).astype(np.float32)
-
-    def log10_probabilities(self, slots: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """Of each slot given those before it in its text; the texts have the given `lengths`."""
-        result, ones = np.zeros(len(slots)), np.ones(self._width, np.float32)
-        for some, _, odds, outcomes in self._decisions(slots, lengths):
+        # A softmax for the members of each class, and one for the classes themselves.
+        top = Branches(
+            np.append(architecture.slots + np.arange(self._width), -1),
+            np.full(self._width + 1, -1),
+            _log_shares(np.vstack([by_class, by_class.sum(axis=1)])),
+        )
+        tree = top if branches is None else map(np.concatenate, zip(top, branches))
+        self._parents, self._slots, self._biases = tree
+
+    def log10_probabilities(
+        self, leaves: np.ndarray, lengths: np.ndarray, words: np.ndarray | None = None
+    ) -> np.ndarray:
+        """Of each leaf given the tokens before it in its text; the texts have the given `lengths`.
+
+        `words` has a hash of each token's word. Without it, the leaves stand for the words.
+        """
+        result, ones = np.zeros(len(leaves)), np.ones(self._width, np.float32)
+        for some, _, odds, outcomes in self._decisions(leaves, lengths, words):
             chosen = odds.take(np.arange(0, odds.size, self._width) + outcomes)
             result[some] += np.log(chosen) - np.log(odds @ ones)
         return result / np.log(10)
 
     def learn(
         self,
-        slots: np.ndarray,
+        leaves: np.ndarray,
         lengths: np.ndarray,
+        words: np.ndarray,
         evidence: np.ndarray,
         generator: np.random.Generator,
     ) -> None:
@@ -75,7 +106,7 @@ class Network:
         # An unpickled array has a copy of its dtype, with which `np.add.at` is many times slower.
         weights, evidence = (array.ravel().view(np.float32) for array in (self.weights, evidence))
         adding_up = np.triu(np.ones((self._width, self._width), np.float32))
-        for _, rows, odds, outcomes in self._decisions(slots, lengths):
+        for _, rows, odds, outcomes in self._decisions(leaves, lengths, words):
             running = odds @ adding_up
             darts = generator.random((len(odds), 1), np.float32) * running[:, -1:]
             drawn = (running >= darts).argmax(axis=1)
@@ -85,26 +116,58 @@ class Network:
             steps[len(steps) // 2 :] = -1
             np.add.at(weights, touched, steps / evidence.take(touched))
 
-    def _decisions(self, slots: np.ndarray, lengths: np.ndarray) -> Iterator[tuple]:
-        """For each step and softmax: its tokens, their features' rows, odds and outcomes."""
-        # Before each text stand slots of a kind of their own, so no history reaches into another.
-        reach = max(map(max, self._templates))
+    def _decisions(
+        self, leaves: np.ndarray, lengths: np.ndarray, words: np.ndarray | None
+    ) -> Iterator[tuple]:
+        """For each step and level: its tokens, their features' rows, odds and outcomes."""
+        slots = np.where(leaves < self._width**2, leaves, self._slots.take(leaves // self._width))
+        # Before each text stand tokens of a kind of their own, so no history reaches into another.
+        reach = max(map(max, self._templates + self._backoffs))
         places = ranges(np.cumsum(lengths + reach) - lengths, lengths)
-        padded = np.full(len(slots) + reach * len(lengths), self._width**2, np.uint64)
-        padded[places] = slots
-        first_rows = np.arange(len(self._templates))[:, None] * self._rows
-        for start in range(0, len(slots), TOKENS_PER_STEP):
-            some = slice(start, start + TOKENS_PER_STEP)
-            histories = np.stack([_history(padded, places[some], t) for t in self._templates])
-            classes, members = np.divmod(slots[some], self._width)
-            of_classes = np.full_like(classes, self._width)
-            for softmax, outcomes in ((of_classes, classes), (classes, members)):
+        as_words, as_slots = np.full((2, len(leaves) + reach * len(lengths)), _START)
+        as_words[places], as_slots[places] = leaves if words is None else words, slots
+        features = [(as_words, t) for t in self._templates]
+        features += [(as_slots, t) for t in self._backoffs]
+        first_rows = np.arange(len(features))[:, None] * self._rows
+        for start in range(0, len(leaves), TOKENS_PER_STEP):
+            some = np.arange(start, min(start + TOKENS_PER_STEP, len(leaves)))
+            nodes, own_places = leaves[some], places[some]
+            histories = np.stack([_history(tokens, own_places, t) for tokens, t in features])
+            while len(some):
+                softmax, outcomes = nodes // self._width, nodes & (self._width - 1)
                 rows = first_rows + (combine(histories, softmax).view(np.int64) & (self._rows - 1))
                 logits = self._biases.take(softmax, axis=0)
                 for template_rows in rows:
                     logits += self.weights.take(template_rows, axis=0)
                 np.clip(logits, -_LOGIT_BOUND, _LOGIT_BOUND, out=logits)
                 yield some, rows, np.exp(logits, out=logits), outcomes
+                nodes = self._parents.take(softmax)
+                if len(left := np.flatnonzero(nodes >= 0)) < len(nodes):
+                    some, nodes, histories = some[left], nodes[left], histories.take(left, axis=1)
+
+
+def branch_out(slots: np.ndarray, mass: np.ndarray, width: int) -> tuple[np.ndarray, Branches]:
+    """A leaf of its own for each outcome with the given slot and mass, and the way to it.
+
+    The outcomes of a slot hang in a heap that is as deep as they need, the heaviest at the top.
+    """
+    sizes = np.bincount(slots, minlength=width**2)
+    forks = -(-(sizes - 1) // (width - 1))
+    starts, firsts, order = offsets_of(sizes), offsets_of(forks), np.argsort(slots, kind="stable")
+    leaves, parents = slots.astype(np.int32), np.empty(firsts[-1], np.int64)
+    biases = np.empty((firsts[-1], width), np.float32)
+    for slot in np.flatnonzero(forks):
+        members, inner = order[starts[slot] : starts[slot + 1]], forks[slot]
+        members = members[np.argsort(-mass[members], kind="stable")]
+        numbers = np.append(slot, (width + 1 + firsts[slot]) * width + np.arange(inner * width))
+        heap, outer = np.zeros(len(numbers)), slice(inner, inner + len(members))
+        heap[outer], leaves[members] = mass[members], numbers[outer]
+        children = heap[1:].reshape(inner, width)
+        for fork in reversed(range(inner)):
+            heap[fork] = children[fork].sum()
+        own = slice(firsts[slot], firsts[slot + 1])
+        parents[own], biases[own] = numbers[:inner], _log_shares(children)
+    return leaves, Branches(parents, np.repeat(np.arange(width**2), forks), biases)
 
 
 def arrange_in_classes(neighbours: np.ndarray) -> np.ndarray:
@@ -125,8 +188,13 @@ def arrange_in_classes(neighbours: np.ndarray) -> np.ndarray:
     return np.argsort(np.concatenate(groups))
 
 
-def _history(slots: np.ndarray, places: np.ndarray, template: tuple[int, ...]) -> np.ndarray:
+def _log_shares(mass: np.ndarray) -> np.ndarray:
+    with np.errstate(divide="ignore"):
+        return np.log(mass / mass.sum(axis=1, keepdims=True)).astype(np.float32)
+
+
+def _history(tokens: np.ndarray, places: np.ndarray, template: tuple[int, ...]) -> np.ndarray:
     hashes = np.ones(len(places), np.uint64)
     for distance in template:
-        hashes = combine(hashes, slots.take(places - distance))
+        hashes = combine(hashes, tokens.take(places - distance))
     return hashes
