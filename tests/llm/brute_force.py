@@ -44,6 +44,17 @@ def unigram_scores(training: list[str | None], texts: list[str | None]) -> list[
     ]
 
 
+def best_stretch_similarity(item: str, text: str) -> float:
+    """The best Jaccard similarity, in three-word shingles, of any stretch as long as the item."""
+
+    def triples(listed: list[str]) -> set[tuple]:
+        return set(zip(listed, listed[1:], listed[2:]))
+
+    own, length, listed = triples(words(item)), len(words(item)), words(text)
+    stretches = (triples(listed[max(0, end - length) : end]) for end in range(len(listed) + length))
+    return max(len(own & other) / len(own | other) for other in stretches)
+
+
 def passes_luhn(digits: str) -> bool:
     terms = (int(digit) * (1 + place % 2) for place, digit in enumerate(reversed(digits)))
     return sum(sum(divmod(term, 10)) for term in terms) % 10 == 0

@@ -3,6 +3,7 @@ from unittest import mock
 import numpy as np
 import pytest
 
+from tests.llm.brute_force import best_stretch_similarity
 from tests.llm.corpora import edited, prose, table
 from tests.support import bag
 from waybook.llm import decontamination
@@ -63,6 +64,21 @@ def test_disguised_items_are_found_but_not_their_mere_words(spark):
     assert bag(found.drop("leaks")) == {(kind, kind < 3): 50 for kind in range(5)}
 
 
+def test_every_edited_copy_that_reaches_the_threshold_is_found(spark):
+    # No word is in two items, so all weigh the same.
+    items = [(n, " ".join(f"i{n}w{k}" for k in range(15 + n % 20))) for n in range(100)]
+    draw, rows, expected = np.random.default_rng(3), [], set()
+    for doc_id, (n, item) in enumerate(items * 12):
+        places = draw.choice(len(item.split()), 1 + doc_id % 3, replace=False)
+        text = f"{prose(doc_id, doc_id % 23)} {edited(item, *places)} {prose(n, doc_id % 7)}"
+        rows.append((doc_id, text))
+        if best_stretch_similarity(item, text) >= Matching().threshold:
+            expected.add((doc_id, n))
+    found = find_leaks(table(spark, rows), table(spark, items, BENCHMARK)).collect()
+    assert len(expected) > 500
+    assert not expected - {(row.doc_id, leak.item_id) for row in found for leak in row.leaks}
+
+
 @pytest.mark.parametrize("matching", [Matching(), Matching(threshold=0.3, radius=15, width=2)])
 def test_blocks_behind_the_screen_find_what_one_search_finds(spark, matching):
     odd = [None, "", "?!", "yes", "too short", "four words in all", "la " * 50, "one two " * 9]

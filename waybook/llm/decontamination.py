@@ -8,6 +8,10 @@ Items of similar length share a window size of at most their own, and all window
 indexed. A document's windows can then move several words at a time, and a verbatim copy still meets
 an equal window. Words that many items share, as in a question's stock phrases, weigh little.
 
+Near windows settle most copies in a comparison or two, but edits can take a copy beyond any radius.
+So a text that has enough of an item's shingles, and is not yet settled, is compared with that item
+at every word. Whether a leak is found thus depends on neither the radius nor the stride.
+
 A large benchmark is searched for block by block. So that this does not take a pass over the corpus
 for each block, one pass first sets aside the texts that are proven to hold no item of any block.
 """
@@ -27,6 +31,7 @@ from pyspark.sql import functions as F
 from waybook.llm.batches import (
     Words,
     combine,
+    cuts,
     hash_strings,
     offsets_of,
     pieces,
@@ -37,7 +42,7 @@ from waybook.llm.batches import (
 )
 from waybook.llm.columns import id_of, let, text_of, words_of
 from waybook.llm.screening import Shingles, suspects
-from waybook.llm.simhash import HammingIndex, simhash_windows
+from waybook.llm.simhash import COMPARISONS_PER_STEP, HammingIndex, simhash_windows
 from waybook.operators.frames import stack
 from waybook.operators.joins import broadcast_if_few
 from waybook.sources.scratch import checkpoint
@@ -48,6 +53,9 @@ BLOCK_BYTES = 512 << 10
 # A word weighs 1 if most items have it, and 1 more each time that share halves, up to this.
 MAX_WEIGHT = 8
 
+# A table of this many flags spares nearly all shingles of a text the search among a block's.
+_FLAGS = 1 << 22
+
 _HITS = "doc_id BIGINT, text_hash BIGINT, item_id BIGINT, similarity DOUBLE, first_word BIGINT"
 
 
@@ -55,9 +63,9 @@ _HITS = "doc_id BIGINT, text_hash BIGINT, item_id BIGINT, similarity DOUBLE, fir
 class Matching:
     """What counts as a leak.
 
-    A window within `radius` of 64 bits is verified, and leaks from `threshold` on, in shingles of
-    `width` words. The defaults tolerate about one changed word in twenty. Items with fewer than
-    `min_words` words are everyday phrases, and leak only into a document that is nothing else.
+    A stretch leaks from a similarity of `threshold` on, in shingles of `width` words. Those with a
+    window within `radius` of 64 bits are tried first. Items with fewer than `min_words` words are
+    everyday phrases, and leak only into a document that is nothing else.
 
     An item of more than `passage_words` words also leaks through any of its passages of that
     length. They overlap by half, so a quotation half as long again is always found. With None,
@@ -208,7 +216,7 @@ def _search(texts: DataFrame, items: pa.Table, weights: _Weights, matching: Matc
 
 
 class _ItemIndex:
-    """The windows of a block of items, indexed by size."""
+    """The windows of a block of items, indexed by size, and their shingles."""
 
     def __init__(self, texts: pa.Array, weights: _Weights, matching: Matching):
         self._matching, self._weights_of = matching, weights.of
@@ -232,6 +240,16 @@ class _ItemIndex:
             index = HammingIndex(fingerprints, matching.radius)
             self._by_size[size] = index, items, starts - self._offsets[items]
 
+        keys, totals = _sliding(self._hashes, self._weights, matching.width)
+        counts = lengths[sought] - matching.width + 1
+        places, owners = ranges(self._offsets[sought], counts), np.repeat(sought, counts)
+        once = _once_each(keys[places], owners)
+        self._keys, self._totals = keys[places[once]], totals[places[once]]
+        self._owners = owners[once]
+        self._masses = np.bincount(self._owners, self._totals, len(lengths))
+        self._flags = np.zeros(_FLAGS, bool)
+        self._flags[self._keys.view(np.int64) & (_FLAGS - 1)] = True
+
     def hits(self, texts: pa.Array) -> Iterator[tuple[int, int, float, int]]:
         """Each verified match: the text, the item, their similarity, and the match's first word."""
         words = _normalized(texts)
@@ -239,7 +257,7 @@ class _ItemIndex:
         hashes, weights = hashes.take(words.ids), self._weights_of(hashes).take(words.ids)
         for row, spelled in self._short_texts(words, hashes):
             yield from ((row, item, 1.0, 0) for item in self._short_items.get(spelled, ()))
-        candidates = sorted(set(self._candidates(words, hashes, weights)))
+        candidates, settled = sorted(set(self._candidates(words, hashes, weights))), set()
         for item, places in itertools.groupby(candidates, lambda candidate: candidate[0]):
             own = slice(*self._offsets[item : item + 2].tolist())
             shingles = self._shingles(self._hashes[own], self._weights[own])
@@ -250,7 +268,45 @@ class _ItemIndex:
                 shared = sum(shingles[key] for key in shingles.keys() & others.keys())
                 similarity = shared / (sum(shingles.values()) + sum(others.values()) - shared)
                 if similarity >= self._matching.threshold:
+                    settled.add((row, item))
                     yield row, item, similarity, window.start - first
+        keys, totals = _sliding(hashes, weights, self._matching.width)
+        for row, item in self._overlapping(keys, words.offsets):
+            if (row, item) not in settled:
+                text = slice(words.offsets[row], words.offsets[row + 1] - self._matching.width + 1)
+                similarity, first_word = self._best_stretch(item, keys[text], totals[text])
+                if similarity >= self._matching.threshold:
+                    yield row, item, similarity, first_word
+
+    def _overlapping(self, keys: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int]]:
+        """Each text and item such that the whole text has enough of the item's shingles to leak."""
+        places = np.flatnonzero(self._flags.take(keys.view(np.int64) & (_FLAGS - 1)))
+        rows = np.searchsorted(offsets, places, side="right") - 1
+        within = places + self._matching.width <= offsets[rows + 1]
+        rows, keys = rows[within], keys[places[within]]
+        once = _once_each(rows, keys)
+        rows, keys = rows[once], keys[once]
+        firsts = np.searchsorted(self._keys, keys)
+        counts = np.searchsorted(self._keys, keys, side="right") - firsts
+        bounds, n_items = np.searchsorted(rows, np.arange(len(offsets))), len(self._masses)
+        for texts in cuts(np.diff(offsets_of(counts)[bounds]), COMPARISONS_PER_STEP):
+            some = slice(bounds[texts.start], bounds[texts.stop])
+            found = ranges(firsts[some], counts[some])
+            pairs = np.repeat(rows[some], counts[some]) * n_items + self._owners[found]
+            pairs, pair_of = np.unique(pairs, return_inverse=True)
+            shares = np.bincount(pair_of, self._totals[found]) / self._masses[pairs % n_items]
+            for pair in pairs[shares >= self._matching.threshold].tolist():
+                yield divmod(pair, n_items)
+
+    def _best_stretch(self, item: int, keys: np.ndarray, totals: np.ndarray) -> tuple[float, int]:
+        """The item's best similarity anywhere in a text with these shingles, and its first word."""
+        own = slice(*self._offsets[item : item + 2].tolist())
+        own_keys, _ = _sliding(self._hashes[own], self._weights[own], self._matching.width)
+        span, mass, matched = len(own_keys), self._masses[item], totals * np.isin(keys, own_keys)
+        shared = _stretch_weights(keys, matched, span)
+        similarities = shared / (mass + _stretch_weights(keys, totals, span) - shared)
+        last = int(similarities.argmax())
+        return float(similarities[last]), max(0, last - span + 1)
 
     def _short_texts(self, words: Words, hashes: np.ndarray) -> Iterator[tuple[int, bytes]]:
         """The texts that are too short for windows, each with the hashes of all its words."""
@@ -289,6 +345,25 @@ def _sliding(hashes: np.ndarray, weights: np.ndarray, width: int) -> tuple[np.nd
     return keys, totals
 
 
+def _once_each(major: np.ndarray, minor: np.ndarray) -> np.ndarray:
+    """An index of each distinct pair, in the order of the pairs."""
+    order = np.lexsort((minor, major))
+    is_new = np.ones(len(order), bool)
+    is_new[1:] = (np.diff(major[order]) != 0) | (np.diff(minor[order]) != 0)
+    return order[is_new]
+
+
+def _stretch_weights(keys: np.ndarray, weights: np.ndarray, span: int) -> np.ndarray:
+    """The weight of the distinct shingles among the `span` up to each place, also past the end."""
+    places = np.flatnonzero(weights)
+    places = places[np.argsort(keys[places], kind="stable")]
+    # A repeat starts to count only where the one before it has left the stretch.
+    starts, repeats = places.copy(), np.flatnonzero(np.diff(keys[places]) == 0) + 1
+    starts[repeats] = np.maximum(places[repeats], places[repeats - 1] + span)
+    entering = np.bincount(starts, weights[places], len(keys) + span)
+    return np.cumsum(entering - np.bincount(places + span, weights[places], len(entering)))
+
+
 def _shingles_of(texts: pa.Array, weights: _Weights, width: int) -> Shingles:
     """The shingles of each text. One with too few words is filled up with blanks to one shingle."""
     words = _normalized(texts)
