@@ -46,6 +46,24 @@ def test_trust_spreads_from_seeds_over_patterns_to_unseen_identifiers(spark, as_
     assert sorted(discovered) == [("badge", f"B-{n:05d}") for n in range(10)] + sorted(phones)
 
 
+def test_numbers_written_in_groups_are_discovered_whole_and_once(spark):
+    numbers = ["202 555 0143", "(017) 555-7713", "(017)555-7714", "1 (202) 555-0144"]
+    numbers += ["202-555 0145"]
+    cases = {f"Please ring {number} today.": [number] for number in numbers}
+    cases |= {
+        "Please ring 555-0101 3 times": ["555-0101"],
+        "Please ring 202 555 0146 2nd floor": ["202 555 0146"],
+        "Please ring 1 2 3 today.": [],
+        "Order 202 555 0147": [],
+    }
+    texts = [*cases, *(f"Please ring +1 202 555 {n:04d} today." for n in range(60))]
+    found = sorted(find_personal_data(table(spark, list(enumerate(texts)))).collect())
+    assert [
+        [(span.kind, text[span.start : span.end]) for span in row.spans if not span.by_form]
+        for text, row in zip(texts, found)
+    ] == [[("phone", number) for number in cases.get(text, [])] for text in texts]
+
+
 def test_endless_runs_null_ids_and_repeats_do_no_harm(spark):
     endless = ["7" * 300_000, "a" * 300_000 + " @", "1 " * 200_000, "+1" + "." * 200_000]
     rows = [(None, text) for text in [*endless, "a@b" + ".c" * 100_000]] + [(1, "1.2.3.4")] * 2

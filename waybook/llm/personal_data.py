@@ -33,6 +33,14 @@ FORMS = {
 # At least six characters, with a digit or an @, from one letter or digit to another.
 IDENTIFIER = r"(?<![\w@./+-])(?=[A-Za-z_./+-]*+[0-9@])[A-Za-z0-9][\w@./+-]{4,}[A-Za-z0-9]"
 
+# Six or more digits in groups, as in "202 555 0143" or "(017) 555-7713". A group of eight or more
+# characters ends the number, so that those of a list stay apart.
+_GROUP = r"(?:\([0-9]++\)[\x20./-]?)?[0-9]++(?:[./-][0-9]++)*+(?![_@./+-]*+[A-Za-z0-9])"
+GROUPED_NUMBER = (
+    r"(?=[0-9(])(?<![\w@./+-])(?=(?:[\x20()./-]{0,2}[0-9]){6})"
+    rf"{_GROUP}(?:(?<![0-9./-]{{8}})(?:\x20|[.-]?(?=\()){_GROUP})*+"
+)
+
 # What access keys look like. So do checksums, so this form only seeds patterns, and only in quotes.
 KEY_FORM = r"^(?=.*[0-9])(?=.*[A-Za-z])[A-Za-z0-9]{32,}$"
 
@@ -77,6 +85,7 @@ def find_personal_data(
         .agg(F.max(F.struct("confidence", "kind")).alias("best"))
         .groupBy("row")
         .agg(F.collect_list(span).cast(_SPANS).alias("discovered"))
+        .withColumn("discovered", _outermost("discovered"))
     )
     spans = F.concat("found.spans", F.coalesce("discovered", F.array().cast(_SPANS)))
 
@@ -165,7 +174,11 @@ def _scan(text: Column) -> Column:
         def as_span(match: Column) -> Column:
             return F.struct(*(match[name] for name in ("start", "rank", "end", "kind")), F.lit(1.0))
 
-        others = F.filter(_matches(text, IDENTIFIER, len(FORMS), None), is_free)
+        tokens = _matches(text, IDENTIFIER, len(FORMS), None)
+        numbers = _matches(text, GROUPED_NUMBER, len(FORMS), None)
+        grouped = F.filter(numbers, lambda match: match["value"].rlike(r"[\x20(]"))
+        grouped = F.filter(grouped, lambda match: F.length(_digits(match)) >= 6)
+        others = F.filter(F.concat(tokens, grouped), is_free)
         return F.struct(
             F.transform(formed, as_span).cast(_SPANS).alias("spans"),
             F.transform(F.concat(formed, others), _mention).alias("mentions"),
@@ -234,6 +247,22 @@ def _running_ends(spans: Column | str) -> Column:
     return running(F.transform(spans, lambda span: span["end"]), F.greatest)
 
 
+def _outermost(spans: Column | str) -> Column:
+    """The spans that lie within no other, as a single group does within its whole number."""
+
+    def keep(ordered: Column, reach: Column) -> Column:
+        def is_outermost(span: Column, index: Column) -> Column:
+            has_longer = F.get(ordered, index + 1)["start"].eqNullSafe(span["start"])
+            return ~has_longer & (span["end"] > F.coalesce(F.get(reach, index - 1), F.lit(0)))
+
+        return F.filter(ordered, is_outermost)
+
+    return let(
+        F.sort_array(spans),
+        lambda ordered: let(_running_ends(ordered), lambda reach: keep(ordered, reach)),
+    )
+
+
 def _digits(match: Column) -> Column:
     return F.regexp_replace(match["value"], "[^0-9]+", "")
 
