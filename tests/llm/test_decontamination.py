@@ -79,6 +79,28 @@ def test_every_edited_copy_that_reaches_the_threshold_is_found(spark):
     assert not expected - {(row.doc_id, leak.item_id) for row in found for leak in row.leaks}
 
 
+@pytest.mark.parametrize("block_bytes", [10**6, 8000])
+def test_items_that_are_quoted_in_part_or_interrupted_are_found(spark, block_bytes):
+    items, cases = [(n, prose(n, n)) for n in range(15, 60)], []
+    for n, text in items:
+        words, quoted = text.split(), 40 if n == 59 else n * 3 // 4
+        head, tail = words[: n // 2], words[n // 2 :]
+        cases += [(words[:quoted], [n]), (words[-quoted:], [n])]
+        cases += [([*head, prose(n + 100, gap), *tail], [n]) for gap in (8, n, 2 * n)]
+        cases += [(words[: n // 3] * 4, []), ([*head, prose(n + 100, 1000), *tail], [])]
+    rows = [
+        (doc_id, " ".join([prose(1, 30), *held, prose(2, 30)]))
+        for doc_id, (held, _) in enumerate(cases)
+    ]
+    found = find_leaks(table(spark, rows), table(spark, items, BENCHMARK), block_bytes=block_bytes)
+    leaks = [row.leaks for row in sorted(found.collect())]
+    assert [[leak.item_id for leak in each] for each in leaks] == [held for _, held in cases]
+    # A stretch of the item's length may be shifted by as many words as are left out or put in.
+    for each, (held, _) in zip(leaks, cases):
+        length = len(" ".join(held).split())
+        assert all(abs(leak.first_word - 30) <= abs(length - leak.item_id) for leak in each)
+
+
 @pytest.mark.parametrize("matching", [Matching(), Matching(threshold=0.3, radius=15, width=2)])
 def test_blocks_behind_the_screen_find_what_one_search_finds(spark, matching):
     odd = [None, "", "?!", "yes", "too short", "four words in all", "la " * 50, "one two " * 9]

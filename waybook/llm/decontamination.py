@@ -1,4 +1,4 @@
-"""Finding benchmark items inside documents, even in other case, punctuation or with a few edits.
+"""Finding benchmark items inside documents, even respelled, edited, interrupted or in part.
 
 Windows about as long as the items slide over every document, and their SimHash is looked up among
 those of the items. A near one is then verified: the weighted Jaccard similarity between the item's
@@ -8,9 +8,10 @@ Items of similar length share a window size of at most their own, and all window
 indexed. A document's windows can then move several words at a time, and a verbatim copy still meets
 an equal window. Words that many items share, as in a question's stock phrases, weigh little.
 
-Near windows settle most copies in a comparison or two, but edits can take a copy beyond any radius.
+Near windows settle verbatim copies in a few steps, but edits can take a copy beyond any radius.
 So a text that has enough of an item's shingles, and is not yet settled, is compared with that item
-at every word. Whether a leak is found thus depends on neither the radius nor the stride.
+at every word. Whether a leak is found thus depends on neither the radius nor the stride. Where no
+stretch is similar enough, the item still leaks if a wider one contains enough of its shingles.
 
 A large benchmark is searched for block by block. So that this does not take a pass over the corpus
 for each block, one pass first sets aside the texts that are proven to hold no item of any block.
@@ -67,6 +68,9 @@ class Matching:
     window within `radius` of 64 bits are tried first. Items with fewer than `min_words` words are
     everyday phrases, and leak only into a document that is nothing else.
 
+    An item that is quoted in part or interrupted leaks if a stretch of `spread` times its length
+    contains `threshold` of the weight of its shingles.
+
     An item of more than `passage_words` words also leaks through any of its passages of that
     length. They overlap by half, so a quotation half as long again is always found. With None,
     only whole items are sought.
@@ -77,6 +81,11 @@ class Matching:
     width: int = 3
     min_words: int = 5
     passage_words: int | None = 64
+    spread: int = 3
+
+    def widened(self, shingles: int) -> int:
+        """How many shingles a stretch has that is `spread` times as long as one with `shingles`."""
+        return self.spread * (shingles + self.width - 1) - self.width + 1
 
 
 def find_leaks(
@@ -89,7 +98,8 @@ def find_leaks(
 
     Returns `doc_id`, `contaminated` and `leaks`: for each item in order, its `item_id`, its best
     `similarity`, and the `first_word` of that match, the earliest in a tie. A word is what stands
-    between white space, without case and without anything but letters and digits.
+    between white space, without case and without anything but letters and digits. The similarity is
+    Jaccard's where that reaches the threshold, and else the share of the item that is contained.
 
     A null or empty text leaks nothing, and such an item is not searched for. Null ids are ids like
     any other. A repeated row is judged each time, and a repeated item counts once. Either table
@@ -128,6 +138,8 @@ def _leaks_by_document(
 ) -> DataFrame:
     if not 1 <= matching.width <= matching.min_words or not 0 < matching.threshold <= 1:
         raise ValueError("the width must be from 1 to min_words, and the threshold up to 1")
+    if matching.spread < 1:
+        raise ValueError("the spread must be at least 1")
     texts = _keyed(docs).select("key.*", text_of("row.text").alias("text"))
     items = benchmark.select(id_of("item_id").alias("item_id"), text_of("text").alias("text"))
     weights = _word_weights(items.distinct())
@@ -139,7 +151,7 @@ def _leaks_by_document(
     blocks = 1 + (items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 0) // block_bytes
     if blocks > 1:
         shingle = functools.partial(_shingles_of, weights=weights, width=matching.width)
-        texts = suspects(texts, items, shingle, matching.threshold)
+        texts = suspects(texts, items, shingle, matching.threshold, matching.widened)
     block_of = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
     hits = stack(
         _search(texts, items.where(block_of == block).toArrow(), weights, matching)
@@ -267,8 +279,9 @@ class _ItemIndex:
                 others = self._shingles(hashes[window], weights[window])
                 shared = sum(shingles[key] for key in shingles.keys() & others.keys())
                 similarity = shared / (sum(shingles.values()) + sum(others.values()) - shared)
-                if similarity >= self._matching.threshold:
+                if similarity == 1:
                     settled.add((row, item))
+                if similarity >= self._matching.threshold:
                     yield row, item, similarity, window.start - first
         keys, totals = _sliding(hashes, weights, self._matching.width)
         for row, item in self._overlapping(keys, words.offsets):
@@ -306,7 +319,12 @@ class _ItemIndex:
         shared = _stretch_weights(keys, matched, span)
         similarities = shared / (mass + _stretch_weights(keys, totals, span) - shared)
         last = int(similarities.argmax())
-        return float(similarities[last]), max(0, last - span + 1)
+        if similarities[last] >= self._matching.threshold:
+            return float(similarities[last]), max(0, last - span + 1)
+        span = self._matching.widened(span)
+        contained = _stretch_weights(keys, matched, span)
+        start = max(0, int(contained.argmax()) - span + 1)
+        return float(contained.max() / mass), start + int(np.flatnonzero(matched[start:])[0])
 
     def _short_texts(self, words: Words, hashes: np.ndarray) -> Iterator[tuple[int, bytes]]:
         """The texts that are too short for windows, each with the hashes of all its words."""

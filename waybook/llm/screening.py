@@ -1,9 +1,9 @@
 """A screen of fixed size that tells which texts cannot hold any item of a large benchmark.
 
-A stretch of text whose weighted Jaccard similarity with an item reaches t has shingles of that item
-with at least t of the item's weight. Items are put into grades by their weight, and a hashed table
-marks the shingles of each grade. A text passes if, for some grade, a stretch as long as its longest
-item has enough marked weight for its lightest. Collisions only add marks, so no leak is lost.
+A stretch of text that holds an item at threshold t has shingles of that item with at least t of the
+item's weight. Items are put into grades by their weight, and a hashed table marks the shingles of
+each grade. A text passes if, for some grade, a stretch as wide as its longest item may be spread
+has enough marked weight for its lightest. Collisions only add marks, so no leak is lost.
 """
 
 from collections.abc import Callable, Iterator
@@ -41,11 +41,20 @@ class Shingles(NamedTuple):
 Shingler = Callable[[pa.Array], Shingles]
 
 
-def suspects(texts: DataFrame, items: DataFrame, shingle: Shingler, threshold: float) -> DataFrame:
-    """The rows of `texts` that may hold one of `items`. Both have a `text` that is never null."""
+def suspects(
+    texts: DataFrame,
+    items: DataFrame,
+    shingle: Shingler,
+    threshold: float,
+    widened: Callable[[int], int],
+) -> DataFrame:
+    """The rows of `texts` that may hold one of `items`. Both have a `text` that is never null.
+
+    An item of n shingles may be spread over `widened(n)` shingles of a text.
+    """
     graded = checkpoint(_graded(items, shingle))
     limits = graded.groupBy("grade").agg(F.max(F.size("slots")), F.min("weight")).collect()
-    limits = [(1 << grade, span, weight * threshold) for grade, span, weight in limits]
+    limits = [(1 << grade, widened(span), weight * threshold) for grade, span, weight in limits]
     shipped = texts.sparkSession.sparkContext.broadcast(_marks(graded))
 
     def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
