@@ -1,13 +1,14 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.brute_force import unigram_scores
 from tests.llm.corpora import prose, table
-from waybook.llm import averaging
-from waybook.llm.lm_scoring import fit_maxent, score_texts
-from waybook.llm.maxent import Architecture, Network, branch_out
+from waybook.llm import averaging, lm_scoring
+from waybook.llm.lm_scoring import WordIndex, fit_maxent, score_texts
+from waybook.llm.maxent import Architecture, Network, branch_out, draw_members
 
 SMALL = Architecture(width=8, rows=1 << 12)
 
@@ -81,6 +82,38 @@ def test_a_vocabulary_of_any_size_has_leaves_whose_probabilities_add_up_to_one(w
     assert np.allclose(probabilities(np.zeros(SMALL.table_shape)), mass / mass.sum())
 
 
+@pytest.mark.parametrize("width", [2, 8, 32, 64])
+def test_a_draw_by_groups_hits_the_member_that_all_running_sums_would(width):
+    draw = np.random.default_rng(4)
+    odds = draw.integers(1, 1000, (5000, width)).astype(np.float32)
+    darts = np.append(np.float32([0, 1]), draw.random(4998, np.float32))
+    running = odds.cumsum(axis=1)
+    expected = (running >= darts[:, None] * running[:, -1:]).argmax(axis=1)
+    assert np.array_equal(draw_members(odds, darts), expected)
+
+
+def test_a_text_scores_the_same_alone_as_among_many():
+    draw = np.random.default_rng(5)
+    slots = np.append(np.arange(SMALL.slots), draw.geometric(0.5, 500))
+    leaves, branches = branch_out(slots, np.ones(len(slots)), SMALL.width)
+    weights = draw.normal(size=SMALL.table_shape).astype(np.float32)
+    network = Network(SMALL, np.bincount(slots), weights, branches)
+    texts = draw.choice(leaves, (40, 500))
+    alone = [network.log10_probabilities(text, np.array([500])) for text in texts]
+    together = network.log10_probabilities(texts.ravel(), np.full(40, 500))
+    assert np.allclose(together, np.ravel(alone), atol=1e-5)
+
+
+def test_an_index_finds_words_by_their_spelling_even_if_hashes_collide(monkeypatch):
+    def places(listed: list[str]) -> list[int]:
+        sought = WordIndex.of(pa.array(["cd", "xy", "", "ab"]))
+        return WordIndex.of(pa.array(listed, pa.string())).places_of(sought).tolist()
+
+    assert (places(["ab", "", "cd"]), places([])) == ([2, 3, 1, 0], [0, 0, 0, 0])
+    monkeypatch.setattr(lm_scoring, "hash_strings", lambda words: np.zeros(len(words), np.uint64))
+    assert places(["ab", "", "cd"]) == [2, 3, 1, 0]
+
+
 def test_training_reads_the_texts_twice_however_many_turns_it_takes(spark):
     read = spark.sparkContext.accumulator(0)
 

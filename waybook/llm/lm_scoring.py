@@ -7,8 +7,8 @@ All others are grouped into entries by their last letters, and told apart by sof
 There, the words seen only once divide one leaf by their smoothed counts, with a share left for an
 unknown word. The counts of rare words stay in a table and are joined.
 
-Training reads the texts twice: to count their words, and to write each token's outcome and hash. All
-later passes read that table, which needs no tokenizing, and each turn only its own part.
+Training reads the texts twice: to count their words, and to write each token's outcome and hash.
+That table needs no tokenizing and is read once, since each turn reads only its own part.
 """
 
 from collections.abc import Iterator
@@ -33,7 +33,14 @@ from waybook.llm.batches import (
     split_words,
 )
 from waybook.llm.columns import id_of, text_of
-from waybook.llm.maxent import Architecture, Branches, Network, arrange_in_classes, branch_out
+from waybook.llm.maxent import (
+    Architecture,
+    Branches,
+    Network,
+    aligned_copy,
+    arrange_in_classes,
+    branch_out,
+)
 from waybook.operators.joins import splittable_join
 from waybook.sources.scratch import checkpoint, working_folder
 
@@ -54,6 +61,9 @@ PRIOR_EVIDENCE = 16
 
 _TOKEN = np.dtype([("outcome", "<u4"), ("word", "<u4")])
 
+# Beside the turns, the table of tokens has this part for each task's counts of neighbours.
+_TALLIES = -1
+
 # No word is empty, so that spelling is free.
 _END = ""
 
@@ -71,6 +81,36 @@ class Entries(NamedTuple):
         return places + (places == own) * shared[suffixes.indices.to_numpy()]
 
 
+class WordIndex(NamedTuple):
+    """Distinct `words`, their sorted `hashes`, and the `order` that sorts the words likewise.
+
+    A search in ascending order stays in the CPU's cache, and needs no table built for it.
+    """
+
+    words: pa.Array
+    hashes: np.ndarray
+    order: np.ndarray
+
+    @classmethod
+    def of(cls, words: pa.Array) -> "WordIndex":
+        hashes = hash_strings(words)
+        order = np.argsort(hashes)
+        return cls(words, hashes[order], order)
+
+    def places_of(self, others: "WordIndex") -> np.ndarray:
+        """Each other word's index in `words`, or `len(words)` if it is not there."""
+        places = np.full(len(others.words), len(self.words), np.int32)
+        if len(self.words):
+            nearest = np.searchsorted(self.hashes, others.hashes)
+            hits = np.flatnonzero(self.hashes.take(nearest, mode="clip") == others.hashes)
+            theirs, ours = others.order[hits], self.order[nearest[hits]]
+            if not others.words.take(theirs).equals(self.words.take(ours)):
+                # Two different words have one hash.
+                return places_in(others.words, self.words)
+            places[theirs] = ours
+        return places
+
+
 class Vocabulary(NamedTuple):
     """The outcomes: first one for each of the `entries`, then one for each of the sorted `hashes`.
 
@@ -82,20 +122,16 @@ class Vocabulary(NamedTuple):
     hashes: np.ndarray
     entry_of: np.ndarray
 
-    def encode(self, tokens: Words) -> np.ndarray:
-        """Each token's `outcome`, and a hash of its `word`."""
-        hashes = hash_strings(tokens.vocabulary)
-        coded = np.empty(len(hashes), _TOKEN)
-        coded["word"] = hashes >> np.uint64(32)
-        is_listed = np.zeros(len(hashes), bool)
+    def encode(self, index: WordIndex) -> np.ndarray:
+        """For each of those words, its `outcome` and a hash of the `word`."""
+        coded, is_listed = np.empty(len(index.words), _TOKEN), np.zeros(len(index.words), bool)
+        coded["word"][index.order] = index.hashes >> np.uint64(32)
         if len(self.hashes):
-            # A search in ascending order stays in the CPU's cache.
-            order = np.argsort(hashes)
-            places = np.searchsorted(self.hashes, hashes[order])
-            is_listed[order] = self.hashes.take(places, mode="clip") == hashes[order]
-            coded["outcome"][order] = self.entries.size + places
-        coded["outcome"][~is_listed] = self.entries.of(tokens.vocabulary.filter(~is_listed))
-        return coded.take(tokens.ids)
+            places = np.searchsorted(self.hashes, index.hashes)
+            is_listed[index.order] = self.hashes.take(places, mode="clip") == index.hashes
+            coded["outcome"][index.order] = self.entries.size + places
+        coded["outcome"][~is_listed] = self.entries.of(index.words.filter(~is_listed))
+        return coded
 
 
 class MaxentModel(NamedTuple):
@@ -150,8 +186,8 @@ def fit_maxent(
     with working_folder(docs.sparkSession) as folder:
         shipped = docs.sparkSession.sparkContext.broadcast(vocabulary[1:])
         packed = _stored_by_turn(texts, entries, shipped, averagings, f"{folder}/tokens")
-        neighbours = _count_neighbours(packed.drop("turn"), entries, shipped)
         shipped.unpersist()
+        neighbours = _add_neighbours(packed.where(F.col("turn") == _TALLIES).drop("turn"), entries)
         entry_mass = neighbours.sum(axis=1) + SMOOTHING * (types + unknown_words)
         entry_slots, slot_mass = arrange_in_classes(neighbours), np.empty(entries.size)
         slot_mass[entry_slots] = entry_mass
@@ -265,36 +301,42 @@ def _unpack(packed: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
 def _stored_by_turn(
     texts: DataFrame, entries: Entries, words: Broadcast, turns: int, path: str
 ) -> DataFrame:
-    """Each `text` as the bytes of its encoded tokens, in a table with a folder for each `turn`."""
+    """Each `text` as the bytes of its encoded tokens, in a table with a folder for each `turn`.
+
+    The neighbours are counted on the way, which spares a pass over all tokens.
+    """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        turn = pa.scalar(TaskContext.get().partitionId() % turns, pa.int32())
+        pairs = np.zeros(entries.size * (NEIGHBOURS + 1), np.int64)
         for piece in pieces(batches):
-            tokens = _tokens(piece["text"])
-            coded = Vocabulary(entries, *words.value).encode(tokens).view(np.uint8)
-            buffers = map(pa.py_buffer, ((tokens.offsets * _TOKEN.itemsize).astype("i4"), coded))
+            tokens, vocabulary = _tokens(piece["text"]), Vocabulary(entries, *words.value)
+            coded = vocabulary.encode(WordIndex.of(tokens.vocabulary)).take(tokens.ids)
+            listed = vocabulary.entry_of.take(coded["outcome"]).astype(np.int64)
+            before = np.minimum(np.roll(listed, 1), NEIGHBOURS)
+            pairs += np.bincount(listed * (NEIGHBOURS + 1) + before, minlength=len(pairs))
+            offsets = (tokens.offsets * _TOKEN.itemsize).astype("i4")
+            buffers = map(pa.py_buffer, (offsets, coded.view(np.uint8)))
             packed = pa.Array.from_buffers(pa.binary(), len(piece), [None, *buffers])
-            yield pa.record_batch({"text": packed})
+            yield pa.record_batch({"text": packed, "turn": pa.repeat(turn, len(piece))})
+        if pairs.any():
+            yield pa.record_batch({"text": [pairs.tobytes()], "turn": np.int32([_TALLIES])})
 
-    turn = F.spark_partition_id() % turns
-    packed = texts.mapInArrow(pack, "text BINARY").withColumn("turn", turn)
+    packed = texts.mapInArrow(pack, "text BINARY, turn INT")
     packed.write.partitionBy("turn").parquet(path)
     return texts.sparkSession.read.schema(packed.schema).parquet(path)
 
 
-def _count_neighbours(packed: DataFrame, entries: Entries, words: Broadcast) -> np.ndarray:
+def _add_neighbours(tallies: DataFrame, entries: Entries) -> np.ndarray:
     """How often each entry follows each of the first `NEIGHBOURS`, or anything else."""
     shape = entries.size, NEIGHBOURS + 1
 
-    def count(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, int]:
-        pairs = np.zeros(shape[0] * shape[1], np.int64)
-        for piece in pieces(batches):
-            coded, _ = _unpack(piece["text"])
-            listed = Vocabulary(entries, *words.value).entry_of[coded["outcome"]].astype(np.int64)
-            before = np.minimum(np.roll(listed, 1), NEIGHBOURS)
-            pairs += np.bincount(listed * shape[1] + before, minlength=len(pairs))
+    def add(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, int]:
+        stored = (tally for batch in batches for tally in as_objects(batch["text"]))
+        pairs = sum(np.frombuffer(tally, np.int64) for tally in stored)
         return pairs, int(pairs.sum())
 
-    return sum_over_tasks(packed, count, shape)
+    return sum_over_tasks(tallies, add, shape)
 
 
 def _count_types(counts: DataFrame, entries: Entries) -> np.ndarray:
@@ -317,8 +359,9 @@ def _train(packed: DataFrame, model: MaxentModel, turn: int, seed: int) -> np.nd
 
     def descend(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, int]:
         weights, outcome_leaves, *branches = start.value
-        network, seen = Network(architecture, slot_mass, weights.copy(), Branches(*branches)), 0
-        evidence = np.full_like(weights, PRIOR_EVIDENCE * (turn + 1))
+        network = Network(architecture, slot_mass, aligned_copy(weights), Branches(*branches))
+        prior = np.broadcast_to(np.float32(PRIOR_EVIDENCE * (turn + 1)), weights.shape)
+        evidence, seen = aligned_copy(prior), 0
         generator = np.random.default_rng([seed, TaskContext.get().partitionId()])
         for piece in pieces(batches):
             coded, lengths = _unpack(piece["text"])
@@ -341,21 +384,23 @@ def _score(texts: DataFrame, model: MaxentModel) -> DataFrame:
     architecture, entries, slot_mass = model.architecture, model.entries, model.slot_mass
     # Plain tuples, since executors unpickle a broadcast without this package.
     tree = model.vocabulary[1:], model.outcome_leaves, model.outcome_mass, *model.branches
-    shipped = texts.sparkSession.sparkContext.broadcast((model.common, model.weights, *tree))
+    index = tuple(WordIndex.of(model.common["word"]))
+    common_logs = np.append(np.log10(model.common["count"].to_numpy() + SMOOTHING), 0.0)
+    shipped = texts.sparkSession.sparkContext.broadcast((index, common_logs, model.weights, *tree))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        common, weights, words, outcome_leaves, outcome_mass, *branches = shipped.value
-        vocabulary = Vocabulary(entries, *words)
+        index, common_logs, weights, words, outcome_leaves, outcome_mass, *branches = shipped.value
+        common, vocabulary = WordIndex(*index), Vocabulary(entries, *words)
         network = Network(architecture, slot_mass, weights, Branches(*branches))
-        common_logs = np.append(np.log10(common["count"].to_numpy() + SMOOTHING), 0.0)
         for piece in pieces(batches):
             tokens = _tokens(piece["text"])
-            coded = vocabulary.encode(tokens)
+            own = WordIndex.of(tokens.vocabulary)
+            coded = vocabulary.encode(own).take(tokens.ids)
             leaves = outcome_leaves.take(coded["outcome"]).astype(np.int64)
             gains = network.log10_probabilities(leaves, tokens.lengths, coded["word"])
             gains -= np.log10(outcome_mass.take(coded["outcome"]))
-            places = places_in(tokens.vocabulary, common["word"]).take(tokens.ids)
-            rare = np.flatnonzero(places == len(common))
+            places = common.places_of(own).take(tokens.ids)
+            rare = np.flatnonzero(places == len(common.words))
             rare_offsets = pa.array(np.searchsorted(rare, tokens.offsets), pa.int32())
             rare_words = tokens.vocabulary.take(tokens.ids[rare])
             yield pa.record_batch(

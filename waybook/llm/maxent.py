@@ -6,6 +6,7 @@ a token's cost goes with the logarithm of the vocabulary. Each feature of the hi
 together with the softmax, to one row of a table of weights.
 """
 
+import functools
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -15,9 +16,18 @@ from waybook.llm.batches import combine, offsets_of, ranges
 
 TOKENS_PER_STEP = 4096
 
+# Scoring changes no weight, so it can take more tokens at a time.
+_TOKENS_SCORED_AT_ONCE = 4 * TOKENS_PER_STEP
+
 # Logits are held within this bound, so that their exponentials fit single precision.
 _LOGIT_BOUND = np.float32(60)
 
+# The odds of this many softmaxes stay in the CPU's cache while their rows are put together.
+_SOFTMAXES_AT_ONCE = 1024
+
+# A draw first finds a group of this many members, and then one of those.
+_GROUP = 8
+
 # Neither a slot nor the hash of a word is this large.
 _START = np.uint64(1 << 32)
 
@@ -83,11 +93,20 @@ class Network:
 
         `words` has a hash of each token's word. Without it, the leaves stand for the words.
         """
-        result, ones = np.zeros(len(leaves)), np.ones(self._width, np.float32)
-        for some, _, odds, outcomes in self._decisions(leaves, lengths, words):
-            chosen = odds.take(np.arange(0, odds.size, self._width) + outcomes)
-            result[some] += np.log(chosen) - np.log(odds @ ones)
-        return result / np.log(10)
+        # Tokens of one slot pass the same softmaxes, and so find many of their rows in the cache.
+        narrow = np.min_scalar_type(self._width**2)
+        order = np.argsort(self._slots_of(leaves).astype(narrow), kind="stable")
+        decisions = self._decisions(leaves, lengths, words, order, _TOKENS_SCORED_AT_ONCE)
+        logs, ones = np.zeros(len(leaves)), np.ones(self._width, np.float32)
+        for some, softmax, rows, outcomes in decisions:
+            chosen, totals = np.empty((2, len(some)), np.float32)
+            for part in _parts(len(some)):
+                odds = self._odds(softmax[part], rows[:, part])
+                chosen[part] = odds.take(np.arange(0, odds.size, self._width) + outcomes[part])
+                totals[part] = odds @ ones
+            logs[some] += np.log(chosen) - np.log(totals)
+        logs[order] = logs / np.log(10)
+        return logs
 
     def learn(
         self,
@@ -105,22 +124,41 @@ class Network:
         """
         # An unpickled array has a copy of its dtype, with which `np.add.at` is many times slower.
         weights, evidence = (array.ravel().view(np.float32) for array in (self.weights, evidence))
-        adding_up = np.triu(np.ones((self._width, self._width), np.float32))
-        for _, rows, odds, outcomes in self._decisions(leaves, lengths, words):
-            running = odds @ adding_up
-            darts = generator.random((len(odds), 1), np.float32) * running[:, -1:]
-            drawn = (running >= darts).argmax(axis=1)
-            touched = (rows * self._width + np.stack([outcomes, drawn])[:, None]).ravel()
-            steps = np.ones(len(touched), np.float32)
-            np.add.at(evidence, touched, steps)
-            steps[len(steps) // 2 :] = -1
-            np.add.at(weights, touched, steps / evidence.take(touched))
+        signs = np.float32([[1], [-1]])
+        decisions = self._decisions(leaves, lengths, words, np.arange(len(leaves)), TOKENS_PER_STEP)
+        for _, softmax, rows, outcomes in decisions:
+            darts = generator.random(len(outcomes), np.float32)
+            members = np.stack([outcomes, draw_members(self._odds(softmax, rows), darts)])
+            ones = np.ones(members.size, np.float32)
+            # One template's evidence is still in the CPU's cache when it is read back.
+            for starts in rows * self._width:
+                touched = starts + members
+                np.add.at(evidence, touched.ravel(), ones)
+                np.add.at(weights, touched.ravel(), (signs / evidence.take(touched)).ravel())
+
+    def _odds(self, softmax: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """Of the members of each softmax, given its features' rows."""
+        odds = np.empty((len(softmax), self._width), np.float32)
+        for part in _parts(len(softmax)):
+            logits = self._biases.take(softmax[part], axis=0)
+            for template_rows in rows[:, part]:
+                logits += self.weights.take(template_rows, axis=0)
+            np.exp(logits.clip(-_LOGIT_BOUND, _LOGIT_BOUND, out=logits), out=odds[part])
+        return odds
+
+    def _slots_of(self, leaves: np.ndarray) -> np.ndarray:
+        return np.where(leaves < self._width**2, leaves, self._slots.take(leaves // self._width))
 
     def _decisions(
-        self, leaves: np.ndarray, lengths: np.ndarray, words: np.ndarray | None
+        self,
+        leaves: np.ndarray,
+        lengths: np.ndarray,
+        words: np.ndarray | None,
+        order: np.ndarray,
+        step: int,
     ) -> Iterator[tuple]:
-        """For each step and level: its tokens, their features' rows, odds and outcomes."""
-        slots = np.where(leaves < self._width**2, leaves, self._slots.take(leaves // self._width))
+        """For each step and level: its places in `order`, softmaxes, features' rows, outcomes."""
+        slots = self._slots_of(leaves)
         # Before each text stand tokens of a kind of their own, so no history reaches into another.
         reach = max(map(max, self._templates + self._backoffs))
         places = ranges(np.cumsum(lengths + reach) - lengths, lengths)
@@ -129,23 +167,46 @@ class Network:
         features = [(as_words, t) for t in self._templates]
         features += [(as_slots, t) for t in self._backoffs]
         first_rows = np.arange(len(features))[:, None] * self._rows
-        for start in range(0, len(leaves), TOKENS_PER_STEP):
-            some = np.arange(start, min(start + TOKENS_PER_STEP, len(leaves)))
-            nodes, own_places = leaves[some], places[some]
+        leaves, places = leaves.take(order), places.take(order)
+        for start in range(0, len(leaves), step):
+            some = np.arange(start, min(start + step, len(leaves)))
+            nodes, own_places = leaves[start : start + step], places[start : start + step]
             histories = np.stack([_history(tokens, own_places, t) for tokens, t in features])
             while len(some):
                 softmax, outcomes = nodes // self._width, nodes & (self._width - 1)
-                rows = first_rows + (combine(histories, softmax).view(np.int64) & (self._rows - 1))
-                logits = self._biases.take(softmax, axis=0)
-                for template_rows in rows:
-                    logits += self.weights.take(template_rows, axis=0)
-                np.clip(logits, -_LOGIT_BOUND, _LOGIT_BOUND, out=logits)
-                yield some, rows, np.exp(logits, out=logits), outcomes
+                rows = combine(histories, softmax).view(np.int64)
+                rows &= self._rows - 1
+                rows += first_rows
+                yield some, softmax, rows, outcomes
                 nodes = self._parents.take(softmax)
                 if len(left := np.flatnonzero(nodes >= 0)) < len(nodes):
                     some, nodes, histories = some[left], nodes[left], histories.take(left, axis=1)
 
 
+def draw_members(odds: np.ndarray, darts: np.ndarray) -> np.ndarray:
+    """In each row of `odds`, the first member where the running sum reaches its dart's share.
+
+    Only the sums at the ends of the groups are taken, and those within the group that is hit.
+    """
+    count, width = odds.shape
+    size, everyone = min(width, _GROUP), np.arange(count)
+    running = _adding_up(width, size) @ odds.T
+    targets = darts * running[-1]
+    groups = (running[1:-1] < targets).sum(axis=0, dtype=np.uint16).astype(np.int64)
+    within = odds.reshape(-1, size).take(everyone * (width // size) + groups, axis=0)
+    within[:, 0] += running.take(groups * count + everyone)
+    running = _adding_up(size, 1)[1:] @ within.T
+    return groups * size + (running[:-1] < targets).sum(axis=0, dtype=np.uint8)
+
+
+def aligned_copy(table: np.ndarray) -> np.ndarray:
+    """A copy that starts with a pair of cache lines, so that a row takes as few as it can."""
+    spacious = np.empty(table.size + 32, np.float32)
+    copy = spacious[-spacious.ctypes.data % 128 // 4 :][: table.size].reshape(table.shape)
+    copy[:] = table
+    return copy
+
+
 def branch_out(slots: np.ndarray, mass: np.ndarray, width: int) -> tuple[np.ndarray, Branches]:
     """A leaf of its own for each outcome with the given slot and mass, and the way to it.
 
@@ -188,6 +249,16 @@ def arrange_in_classes(neighbours: np.ndarray) -> np.ndarray:
     return np.argsort(np.concatenate(groups))
 
 
+@functools.cache
+def _adding_up(width: int, every: int) -> np.ndarray:
+    """A matrix that sums the first 0, `every`, 2 * `every` and so on of `width` numbers."""
+    return np.tri(width + 1, width, -1, np.float32)[::every].copy()
+
+
+def _parts(count: int) -> Iterator[slice]:
+    return (slice(at, at + _SOFTMAXES_AT_ONCE) for at in range(0, count, _SOFTMAXES_AT_ONCE))
+
+
 def _log_shares(mass: np.ndarray) -> np.ndarray:
     with np.errstate(divide="ignore"):
         return np.log(mass / mass.sum(axis=1, keepdims=True)).astype(np.float32)
