@@ -5,12 +5,24 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, bag, deliver, frame, run_sql
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    bag,
+    deliver,
+    frame,
+    largest_share,
+    run_sql,
+    settings,
+)
 from waybook import estimates
 from waybook.estimates.summaries import customer_estimates
+from waybook.operators import frames
 from waybook.operators.sampling import sample_per_group
+from waybook.plans.listing import LISTING_INPUTS, shipments_of
+from waybook.plans.weights import listed_orders, order_weights, shipped_orders
 from waybook.sources.stored import StoredTable
-from waybook.sources.tables import SCHEMAS
+from waybook.sources.tables import SCHEMAS, open_tables
 
 GEO_ROWS = """
     SELECT p.id AS province_id, c.id AS customer_id, s.order_id, c.given_names, c.surnames, o.cost,
@@ -118,3 +130,19 @@ def test_each_copy_of_a_row_has_the_same_chance_as_any_other_row(spark):
     # These are the moments of the hypergeometric distribution for 9 draws from 30 and 60.
     assert mean == pytest.approx(3, abs=0.2)
     assert variance == pytest.approx(2 * 81 / 89, abs=0.35)
+
+
+def test_the_joins_that_count_listing_rows_get_tasks_by_their_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(frames, "ROWS_PER_TASK", 200, raising=False)
+    deliver(
+        tmp_path,
+        customers=[(n % 900,) for n in range(1000)],
+        sales_orders=[(n % 1900, n % 1000 if n % 3 else 7) for n in range(2000)],
+        shipments=[(n % 2100 or None, n % 50 or None) for n in range(3000)],
+    )
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        tables, job = open_tables(spark, tmp_path, *LISTING_INPUTS), estimates.approx_dominant_keys
+        weighted = shipments_of(order_weights(tables), tables, grouped=True)
+        for joined in (listed_orders(tables), shipped_orders(tables), weighted):
+            assert largest_share(joined) < 0.25
+        assert_matches_sql(job, job(spark, tmp_path), tmp_path)

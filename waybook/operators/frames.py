@@ -7,6 +7,9 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+# A task sorts and groups this many narrow rows in a few hundred MB.
+ROWS_PER_TASK = 1_000_000
+
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all frames, matched by column name, with nulls where a frame lacks a column."""
@@ -23,6 +26,21 @@ def spread_out(rows: DataFrame) -> DataFrame:
     return rows.repartition(shuffle_partitions(rows.sparkSession), *rows.columns)
 
 
+def bounded_tasks(*tables: DataFrame) -> int | None:
+    """How many tasks the rows of `tables` need, or None if the session would use that many anyway.
+
+    Adaptive execution merges partitions by their compressed size. Rows of a few ids take tens of
+    times that in memory, so it would give a task gigabytes of them.
+    """
+    spark = tables[0].sparkSession
+    fitting = ROWS_PER_TASK * min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+    # Tables with fewer bytes than that are not worth counting.
+    if sum(map(size_in_bytes, tables)) <= fitting:
+        return None
+    rows = stack(table.select() for table in tables).count()
+    return -(-rows // ROWS_PER_TASK) if rows > fitting else None
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """The results of independent steps whose Spark jobs overlap, in the caller's job group."""
     with ThreadPoolExecutor(len(steps)) as pool:

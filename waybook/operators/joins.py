@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waybook.functions.names import quoted
-from waybook.operators.frames import broadcast_limit, size_in_bytes
+from waybook.operators.frames import bounded_tasks, broadcast_limit, size_in_bytes
 from waybook.operators.salting import HotKeys, find_hot_keys, with_salts
 from waybook.sources.scratch import checkpoint
 
@@ -30,12 +30,16 @@ def salted_join(
     left_like: DataFrame | None = None,
     right_like: DataFrame | None = None,
     hot: HotKeys | None = None,
+    sized_by: tuple[DataFrame, ...] = (),
 ) -> DataFrame:
     """Join with each hot key spread over many tasks, or plainly if no key is hot.
 
     Finding the hot keys takes a pass over the key columns, which is skipped if a side is small. It
     reads `left`, or `left_like` if that has the same keys and is cheaper. An inner join also counts
     the keys of `right_like`, if given. A caller that knows the `hot` keys already spares that pass.
+
+    Narrow sides should be `sized_by` the tables whose rows bound theirs. The number of tasks then
+    grows with those rows, and a task's memory does not.
     """
     if how != "inner" and (how not in ("left", "semi", "anti") or right_like is not None):
         raise ValueError(f"this {how} join would show the rows that salting copies")
@@ -48,10 +52,12 @@ def salted_join(
         return left.join(F.broadcast(right), keys, how)
     if hot is None:
         hot = find_hot_keys(keys, left_like, right_like, count_nulls=how in ("left", "anti"))
-    if not (hot.left or hot.right):
-        return left.join(right, keys, how)
-    left, right = with_salts(left, right, keys, hot)
-    return left.join(right, [*keys, "salt"], how).drop("salt")
+    salt = ["salt"] if hot.left or hot.right else []
+    if salt:
+        left, right = with_salts(left, right, keys, hot)
+    if sized_by and (tasks := bounded_tasks(*sized_by)):
+        left, right = (side.repartition(tasks, *keys, *salt) for side in (left, right))
+    return left.join(right, [*keys, *salt], how).drop(*salt)
 
 
 def hot_keys_of(key: str, left: DataFrame, right: DataFrame) -> HotKeys:

@@ -101,10 +101,14 @@ def shipments_of(
     """One row per shipment and row with its order_id, where `order_rows` come from the orders.
 
     Unless they are `grouped`, an id that the orders repeat very often is hot among them too.
+    Grouped ones are narrow, so their join gets its tasks by the number of rows.
     """
     larger = as_larger_side(shipments(tables), tables.shipments, tables.sales_orders)
     right_like = None if grouped else orders(tables)
-    return salted_join(larger, order_rows, "order_id", right_like=right_like, hot=hot)
+    bounds = (tables.shipments, tables.sales_orders) if grouped else ()
+    return salted_join(
+        larger, order_rows, "order_id", right_like=right_like, hot=hot, sized_by=bounds
+    )
 
 
 def with_geography(rows: DataFrame, tables: Tables) -> DataFrame:

@@ -26,13 +26,15 @@ def listed_orders(tables: Tables, *further: str) -> DataFrame:
     """The order rows with a known customer. Each gives `weight` listing rows per shipment."""
     copies = customers(tables).groupBy("customer_id").agg(F.count("*").alias("weight"))
     identified = orders(tables, *further).where("order_id IS NOT NULL")
-    return salted_join(identified, copies, "customer_id")
+    sized_by = tables.sales_orders, tables.customers
+    return salted_join(identified, copies, "customer_id", sized_by=sized_by)
 
 
 def shipped_orders(tables: Tables) -> DataFrame:
     """The order rows that appear in the listing, with `weight` as their number of rows there."""
     counts = shipments(tables).groupBy("order_id").count()
-    shipped = salted_join(listed_orders(tables), counts, "order_id", left_like=orders(tables))
+    listed, sized_by = listed_orders(tables), (tables.sales_orders, tables.shipments)
+    shipped = salted_join(listed, counts, "order_id", left_like=orders(tables), sized_by=sized_by)
     return shipped.selectExpr("order_id", "customer_id", "cost", "weight * count AS weight")
 
 
