@@ -1,3 +1,5 @@
+import re
+
 import pytest
 
 from tests.support import assert_same_rows, executed_plan, largest_share, rows_scanned, settings
@@ -111,3 +113,22 @@ def test_narrowing_reads_little_of_a_table_in_key_order_even_for_far_apart_keys(
         narrowed = narrowed_for_join(spark.read.parquet(f"{tmp_path}/large"), keys)
     assert narrowed.count() == 499
     assert rows_scanned(narrowed) < 100_000
+
+
+@pytest.mark.parametrize("many", [500, 300_000])
+def test_the_code_of_a_narrowed_scan_is_short_enough_to_be_compiled(spark, skewed, capsys, many):
+    keys = spark.range(many).selectExpr("id + id DIV 100 * 512 + id % 2 * 1000 AS key")
+    keys = keys.union(spark.range(100).selectExpr("-id * 10000"))
+    fixed = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    with settings(spark, fixed):
+        narrowed_for_join(skewed, keys).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert 0 < max(map(int, sizes)) < 4000
+
+
+def test_neighbouring_keys_share_a_range_even_beside_the_extreme_ones(spark, as_if_large):
+    wanted = [-(2**63), *range(100, 200), 2**63 - 1]
+    keys = spark.createDataFrame([(key,) for key in wanted], "id BIGINT")
+    narrowed = narrowed_for_join(keys.union(spark.range(100)), keys)
+    assert narrowed._jdf.queryExecution().analyzed().toString().lower().count("between") == 3
+    assert_same_rows(narrowed, keys)

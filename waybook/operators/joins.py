@@ -18,7 +18,9 @@ TINY_TABLE_BYTES = 1 << 20
 MAX_BROADCAST_ROWS = 200_000
 
 # A scan gets the keys that it should look for as this many ranges, chosen from this many values.
-KEY_RANGES = 64
+# Spark puts a whole filter into one method, and the JVM compiles none above 8,000 bytes. With
+# several dozen ranges it interprets the scan, which takes microseconds for each row.
+KEY_RANGES = 16
 KEY_CELLS = 200_000
 
 
@@ -99,7 +101,9 @@ def narrowed_for_join(large: DataFrame, keys: DataFrame) -> DataFrame:
     if not listed:
         return large.limit(0)
     values = np.sort(listed[key].to_numpy())
-    widest_gaps = np.argsort(-np.diff(values.astype(float)))[: KEY_RANGES - 1]
+    # A cut between neighbouring values would cost a range and exclude nothing.
+    gaps = np.diff(values).view(np.uint64) - np.uint64(1)
+    widest_gaps = np.argsort(gaps)[::-1][: min(KEY_RANGES - 1, np.count_nonzero(gaps))]
     in_range = " OR ".join(
         f"{quoted(key)} BETWEEN {int(run[0]) << bits} AND {(int(run[-1]) + 1 << bits) - 1}"
         for run in np.split(values, np.sort(widest_gaps) + 1)
