@@ -2,6 +2,7 @@
 
 import re
 import threading
+from contextlib import contextmanager
 from unittest import mock
 
 import pyarrow.parquet as pq
@@ -13,11 +14,13 @@ from tests.support import (
     executed_plan,
     largest_share,
     planning_as_if_large,
+    plans_of_all_steps,
     settings,
 )
-from waybook import loads, reports, views
+from waybook import loads, quality, reports, views
 from waybook.operators import joins
 from waybook.operators.salting import find_hot_keys
+from waybook.sources.stored import StoredTable
 
 ROWS = 9000
 COSTLY = "25000"
@@ -95,3 +98,59 @@ def test_creating_and_altering_search_both_joins_once_and_at_the_same_time(spark
 
 def test_the_rollup_scans_no_table_again_for_its_second_branch(spark, odd):
     assert not re.search("Scan parquet", executed_plan(reports.geography_rollup(spark, odd)))
+
+
+@contextmanager
+def searches_for_hot_keys():
+    """Collect the key of every search within the block, once for each table that it scans."""
+    scanned = []
+
+    def noted(keys, left, right=None, count_nulls=False):
+        scanned.extend(keys * (1 if right is None else 2))
+        return find_hot_keys(keys, left, right, count_nulls)
+
+    with mock.patch.object(joins, "find_hot_keys", noted):
+        yield scanned
+
+
+def quiet_night(folder, **changed):
+    return deliver(shop_with(folder, **changed), order_changes=[], shipment_extract=[])
+
+
+def test_the_nightly_run_scans_each_key_column_once_for_hot_keys(spark, tmp_path):
+    with searches_for_hot_keys() as scanned:
+        loads.nightly_listing_publication(spark, quiet_night(tmp_path))
+    assert sorted(scanned) == ["customer_id", "customer_id", "id", "order_id"]
+
+
+@pytest.mark.parametrize(
+    "changed",
+    [
+        HOT_TABLES["hot customer"],
+        HOT_TABLES["much repeated order"],
+        {"shipments": lambda n: n % 3 == 0 and (7, 1, f"Sol {n}")},
+    ],
+    ids=["hot customer", "much repeated order", "much shipped order"],
+)
+def test_the_nightly_view_splits_a_hot_key(spark, tmp_path, changed):
+    job, source = loads.nightly_listing_publication, quiet_night(tmp_path, **changed)
+    published = job(spark, source)
+    assert "salt" in executed_plan(published)
+    assert_matches_sql(job, published, source)
+
+
+def test_null_keys_are_split_for_the_quarantine_but_not_in_the_view(spark, tmp_path):
+    source = quiet_night(
+        tmp_path / "in",
+        sales_orders=lambda n: n % 3 == 1 and (n, None, COSTLY),
+        shipments=lambda n: n % 3 == 0 and (None, 1, f"Sol {n}"),
+    )
+    with plans_of_all_steps() as plans:
+        published = loads.nightly_listing_publication(spark, source, tmp_path)
+    (quarantining,) = (plan for plan in plans if "no_customer" in plan)
+    for key in ("customer_id", "order_id"):
+        assert re.search(rf"hashpartitioning\({key}#\w+, salt", quarantining)
+    assert "salt" not in executed_plan(published)
+    assert_matches_sql(loads.nightly_listing_publication, published, source)
+    quarantine = StoredTable(spark, f"{tmp_path}/nightly/unlisted_shipments").read()
+    assert_matches_sql(quality.unlisted_shipments, quarantine, source)

@@ -79,7 +79,9 @@ def build_parser(jobs: dict[str, Job] = JOBS) -> argparse.ArgumentParser:
 
 
 def _options(job: Job) -> list[inspect.Parameter]:
-    return list(inspect.signature(job).parameters.values())[2:]
+    """Keyword-only parameters are for other jobs to pass, and not for the command line."""
+    parameters = list(inspect.signature(job).parameters.values())[2:]
+    return [parameter for parameter in parameters if parameter.kind != parameter.KEYWORD_ONLY]
 
 
 def _parsing(option: inspect.Parameter) -> dict:

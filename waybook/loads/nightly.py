@@ -4,8 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from waybook.functions.money import HIGH_COST, Amount
 from waybook.loads.extract import EXTRACT_INPUTS, LINE_KEY, parse_lines
+from waybook.operators.joins import hot_keys_of
 from waybook.plans.changes import CHANGE_INPUTS, changed_orders
-from waybook.plans.listing import GEO_LISTING_INPUTS, SHIPMENT_IDENTITY, SHIPMENT_INPUTS
+from waybook.plans.listing import (
+    GEO_LISTING_INPUTS,
+    SHIPMENT_IDENTITY,
+    SHIPMENT_INPUTS,
+    find_listing_hot_keys,
+)
 from waybook.quality.gaps import unlisted_shipments
 from waybook.sources.scratch import Output, checkpoint, output_path
 from waybook.sources.stored import StoredTable
@@ -54,15 +60,24 @@ def nightly_listing_publication(
     reported = lines.where("status = 'ok'").select(*SHIPMENT_IDENTITY)
     pooled = tables.shipments.select(*SHIPMENT_IDENTITY).union(reported).distinct()
     orders = tables.sales_orders.select("id", "customer_id", "cost", "ordered_at")
+    hot_ids = hot_keys_of("id", orders, count_nulls=True)
+    changed = changed_orders(orders, tables.order_changes, hot_ids)
     paths = {
         "shipments": stored("shipments", pooled),
-        "sales_orders": stored("sales_orders", changed_orders(orders, tables.order_changes)),
+        "sales_orders": stored("sales_orders", changed),
     }
 
+    # The view and the quarantine join the same tables, so one search for hot keys serves both.
+    # Changes repeat no order id, so if none was hot before them, none is now.
+    written = {name: StoredTable(spark, f"{folder}/{name}").read() for name in paths}
+    hot = find_listing_hot_keys(
+        tables.using(**written), count_nulls=True, check_order_ids=bool(hot_ids.left)
+    )
+
     tonight = Overlay(as_source(source), paths)
-    view = ShipmentView(spark, tonight, view_name, store or f"{folder}/views")
+    view = ShipmentView(spark, tonight, view_name, store or f"{folder}/views", hot=hot)
     publish = view.alter if view.exists() else view.create
     publish(GEO_LISTING)
-    unlisted_shipments(spark, tonight, folder)
+    unlisted_shipments(spark, tonight, folder, hot=hot)
     stored("high_cost_report", view.high_cost(threshold))
     return view.read()

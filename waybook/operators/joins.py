@@ -62,9 +62,11 @@ def salted_join(
     return left.join(right, [*keys, *salt], how).drop(*salt)
 
 
-def hot_keys_of(key: str, left: DataFrame, right: DataFrame) -> HotKeys:
-    """The hot keys on both sides of an inner join. None need splitting if `left` is small."""
-    return HotKeys({}, {}) if is_small(left) else find_hot_keys([key], left, right)
+def hot_keys_of(
+    key: str, left: DataFrame, right: DataFrame | None = None, count_nulls: bool = False
+) -> HotKeys:
+    """The hot keys on both sides of a join. None need splitting if `left` is small."""
+    return HotKeys({}, {}) if is_small(left) else find_hot_keys([key], left, right, count_nulls)
 
 
 def splittable_join(

@@ -24,6 +24,9 @@ MIN_SAMPLE_SHARE = 1e-3
 # A column of this name carries `row_origin` past joins, where Spark no longer knows a row's file.
 ORIGIN = "row_origin"
 
+# What `xxhash64` makes of a null key: its seed.
+NULL_HASH = 42
+
 
 class HotKeys(NamedTuple):
     """How many salts each hot key gets, by its hash, under the side that has most of its rows."""
@@ -31,6 +34,14 @@ class HotKeys(NamedTuple):
     left: dict[int, int]
     right: dict[int, int]
 
+    def for_inner_join(self) -> "HotKeys":
+        """Without the null key, whose rows such a join drops before the shuffle."""
+        return HotKeys(*({key: n for key, n in side.items() if key != NULL_HASH} for side in self))
+
+    def for_lookup(self) -> "HotKeys":
+        """For a right side that is reduced to one row per key, so that only the left is split."""
+        return HotKeys(self.left | self.right, {})
+
 
 def find_hot_keys(
     keys: list[str], left: DataFrame, right: DataFrame | None = None, count_nulls: bool = False

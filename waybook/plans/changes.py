@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waybook.operators.joins import narrowed_for_join, salted_join
+from waybook.operators.salting import HotKeys
 from waybook.plans.listing import LISTING_COLUMNS, customers, shipments_of
 from waybook.sources.tables import Tables
 
@@ -35,10 +36,13 @@ def surviving_orders(deciding: DataFrame) -> DataFrame:
     return deciding.where(F.col("op") != DELETE).drop("op")
 
 
-def changed_orders(orders: DataFrame, changes: DataFrame) -> DataFrame:
-    """The `orders` after all `changes`: one row for each changed id, or none if it was deleted."""
+def changed_orders(orders: DataFrame, changes: DataFrame, hot: HotKeys | None = None) -> DataFrame:
+    """The `orders` after all `changes`: one row for each changed id, or none if it was deleted.
+
+    A caller that knows the `hot` ids of the orders, null included, spares the search for them.
+    """
     deciding = deciding_changes(changes).withColumnRenamed("order_id", "id")
-    untouched = salted_join(orders, deciding.select("id"), "id", "anti")
+    untouched = salted_join(orders, deciding.select("id"), "id", "anti", hot=hot)
     return untouched.unionByName(surviving_orders(deciding).select(orders.columns))
 
 

@@ -6,6 +6,8 @@ Every link is an inner join on plain equality. No key is trusted to be unique or
 unmatched keys drop rows, and repeated ones multiply them.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 
 from waybook.operators.frames import side_by_side
@@ -38,6 +40,13 @@ SHIPMENT_IDENTITY = ("order_id", "locality_id", "address", "shipped_at")
 SHIPMENT_INPUTS = tuple(f"shipments.{column}" for column in SHIPMENT_IDENTITY)
 
 
+class ListingHotKeys(NamedTuple):
+    """The hot keys of the listing's two large joins."""
+
+    customer_id: HotKeys
+    order_id: HotKeys
+
+
 def customers(tables: Tables) -> DataFrame:
     return tables.customers.selectExpr("id AS customer_id", "given_names", "surnames")
 
@@ -61,6 +70,23 @@ def provinces(tables: Tables) -> DataFrame:
     return tables.provinces.selectExpr("id AS province_id", "name AS province")
 
 
+def find_listing_hot_keys(
+    tables: Tables, count_nulls: bool = False, check_order_ids: bool = True
+) -> ListingHotKeys:
+    """Search both joins at once, for steps that join the same tables and share the answer.
+
+    A step that keeps unmatched rows needs `count_nulls`. A caller that knows that the orders repeat
+    no id very often need not `check_order_ids`, which spares a pass over them.
+    """
+    order_ids = orders(tables) if check_order_ids else None
+    found = side_by_side(
+        tables.shipments.sparkSession,
+        lambda: hot_keys_of("customer_id", orders(tables), customers(tables), count_nulls),
+        lambda: hot_keys_of("order_id", shipments(tables), order_ids, count_nulls),
+    )
+    return ListingHotKeys(*found)
+
+
 def customer_orders(tables: Tables) -> DataFrame:
     """One row per matching customer and order, with the `ORIGIN` that a later salt may need."""
     people = customers(tables)

@@ -4,24 +4,18 @@ It has the joins of `listing`. Keys that are hot when the text is made are salte
 becomes hot later still gives the right rows, and is salted from the view's next alter on.
 """
 
-from waybook.operators.frames import side_by_side
-from waybook.operators.joins import hot_keys_of
 from waybook.operators.salting import ORIGIN, HotKeys, file_origin, salt_sql
-from waybook.plans.listing import customers, orders, shipments
+from waybook.plans.listing import ListingHotKeys, find_listing_hot_keys, shipments
 from waybook.sources.tables import Tables
 
 
-def listing_sql(tables: Tables, names: dict[str, str]) -> str:
+def listing_sql(tables: Tables, names: dict[str, str], hot: ListingHotKeys | None = None) -> str:
     """A subquery with the listing's columns, and `locality_id` if the shipments have one.
 
-    `names` says what SQL calls each of the `tables`.
+    `names` says what SQL calls each of the `tables`. Their `hot` keys are looked up if not given.
     """
     spark = tables.shipments.sparkSession
-    hot_customers, hot_orders = side_by_side(
-        spark,
-        lambda: hot_keys_of("customer_id", orders(tables), customers(tables)),
-        lambda: hot_keys_of("order_id", shipments(tables), orders(tables)),
-    )
+    hot = hot or find_listing_hot_keys(tables)
 
     def scan(table: str, columns: str) -> str:
         rows = spark.sql(f"SELECT * FROM {names[table]}")
@@ -35,14 +29,14 @@ def listing_sql(tables: Tables, names: dict[str, str]) -> str:
         scan("sales_orders", "id AS order_id, customer_id, cost"),
         scan("customers", "id AS customer_id, given_names, surnames"),
         "customer_id",
-        hot_customers,
+        hot.customer_id.for_inner_join(),
         f"order_id, given_names, surnames, cost, child.{ORIGIN}",
     )
     return _join(
         scan("shipments", f"order_id, {destination}"),
         named_orders,
         "order_id",
-        hot_orders,
+        hot.order_id.for_inner_join(),
         f"given_names, surnames, cost, {destination}",
     )
 

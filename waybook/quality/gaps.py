@@ -12,6 +12,7 @@ from waybook.plans.listing import (
     ORDER_INPUTS,
     SHIPMENT_IDENTITY,
     SHIPMENT_INPUTS,
+    ListingHotKeys,
     customers,
     listing,
     orders,
@@ -23,15 +24,19 @@ from waybook.sources.stored import StoredTable
 from waybook.sources.tables import Source, open_tables
 
 
-def unlisted_shipments(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
+def unlisted_shipments(
+    spark: SparkSession, source: Source, output: Output = None, *, hot: ListingHotKeys | None = None
+) -> DataFrame:
     """Quarantine every shipment that the altered view fails to show, with its first broken link.
 
     The rows replace those of the table `unlisted_shipments` in `output`.
     """
     tables = open_tables(spark, source, *GEO_LISTING_INPUTS, *SHIPMENT_INPUTS)
+    # A calling job may have found the `hot` keys already, with nulls counted.
+    hot_customers, hot_orders = (keys.for_lookup() for keys in hot) if hot else (None, None)
     known = _present(customers(tables), "customer_id")
     order_links = (
-        salted_join(orders(tables), known, "customer_id", "left")
+        salted_join(orders(tables), known, "customer_id", "left", hot=hot_customers)
         .groupBy("order_id")
         .agg(F.count("present").alias("known_customers"))
     )
@@ -41,7 +46,7 @@ def unlisted_shipments(spark: SparkSession, source: Source, output: Output = Non
         .when(F.isnull("places"), "no_locality")
         .when(F.col("places") == 0, "no_province")
     )
-    linked = salted_join(shipments(tables), order_links, "order_id", "left")
+    linked = salted_join(shipments(tables), order_links, "order_id", "left", hot=hot_orders)
     linked = splittable_join(linked, locality_weights(tables), "locality_id", "left")
     unlisted = linked.select(*SHIPMENT_IDENTITY, reason.alias("reason")).where("reason IS NOT NULL")
 

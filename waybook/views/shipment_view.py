@@ -14,6 +14,7 @@ from waybook.plans.listing import (
     GEO_LISTING_INPUTS,
     LISTING_COLUMNS,
     LISTING_INPUTS,
+    ListingHotKeys,
     listing,
     with_geography,
 )
@@ -60,6 +61,7 @@ class ShipmentView:
     A view with a name or a store, or a `live` one, is SQL text that names its tables. Spark lists
     folders anew for every query on it, so plain SQL sees the files that were added since. It caches
     the files of DataFrames and of catalog tables; for those, `REFRESH TABLE <view>` comes first.
+    A caller that knows the tables' `hot` keys spares such a view the search for them.
     """
 
     def __init__(
@@ -70,6 +72,7 @@ class ShipmentView:
         store: Store = None,
         needed: tuple[str, ...] = GEO_LISTING_INPUTS,
         live: bool = False,
+        hot: ListingHotKeys | None = None,
     ):
         self.spark = spark
         self.views = views_in(spark, store)
@@ -79,6 +82,7 @@ class ShipmentView:
         self._live = live or not (self._throwaway and self._temporary)
         self.tables = open_tables(spark, source, *needed)
         self._source = as_source(source)
+        self._hot = hot
         self._table_views: dict[str, str] = {}
 
     def table_view(self, table: str) -> str:
@@ -120,7 +124,7 @@ class ShipmentView:
 
     @cached_property
     def _listing_sql(self) -> str:
-        return listing_sql(self.tables, self._table_names)
+        return listing_sql(self.tables, self._table_names, self._hot)
 
     @cached_property
     def _table_names(self) -> dict[str, str]:
