@@ -149,6 +149,18 @@ def test_an_incremental_load_resumes_in_the_middle_of_a_batch(spark, odd, tmp_pa
     assert StoredTable(spark, path).folders() == folders
 
 
+def test_a_full_load_of_large_tables_keeps_the_batches_before_a_stop(
+    spark, odd, tmp_path, as_if_large
+):
+    job = loads.listing_incremental_load
+    with stopping_at_commit(3):
+        job(spark, odd, tmp_path)
+    kept = StoredTable(spark, f"{tmp_path}/incremental_listing").read()
+    loaded = job(spark, odd, tmp_path)
+    assert_matches_sql(job, loaded, odd)
+    assert_same_rows(kept, loaded.where("batch_no < 3"))
+
+
 def test_an_incremental_load_refuses_batches_that_could_overlap(spark, odd, tmp_path):
     loads.listing_incremental_load(spark, odd, tmp_path, BATCH_ENDS[:1], final=False)
     with pytest.raises(StorageError):

@@ -20,6 +20,7 @@ from tests.support import (
 from waybook import loads, quality, reports, views
 from waybook.operators import joins
 from waybook.operators.salting import find_hot_keys
+from waybook.plans import listing
 from waybook.sources.stored import StoredTable
 
 ROWS = 9000
@@ -154,3 +155,42 @@ def test_null_keys_are_split_for_the_quarantine_but_not_in_the_view(spark, tmp_p
     assert_matches_sql(loads.nightly_listing_publication, published, source)
     quarantine = StoredTable(spark, f"{tmp_path}/nightly/unlisted_shipments").read()
     assert_matches_sql(quality.unlisted_shipments, quarantine, source)
+
+
+def recorded(n):
+    """A time in each of the incremental load's four batches in turn, and now and then none."""
+    return ("2024-06-01", "2025-03-01", "2025-09-01", "2025-12-01", None)[n % 5]
+
+
+def test_a_full_load_searches_once_and_still_splits_hot_keys_in_every_batch(spark, tmp_path):
+    source = shop_with(
+        tmp_path,
+        sales_orders=HOT_TABLES["hot customer"]["sales_orders"],
+        shipments=lambda n: (n if n % 3 else 7, 1, f"Sol {n}", None, recorded(n)),
+    )
+    with searches_for_hot_keys() as scanned, plans_of_all_steps() as plans:
+        loaded = loads.listing_incremental_load(spark, source)
+    assert sorted(scanned) == ["customer_id", "customer_id", "order_id", "order_id"]
+    batches = [plan for plan in plans if "batch_no" in plan]
+    assert len(batches) == 4
+    for key in ("customer_id", "order_id"):
+        assert all(re.search(rf"hashpartitioning\({key}#\w+, salt", plan) for plan in batches)
+    assert_matches_sql(loads.listing_incremental_load, loaded, source)
+
+
+def test_only_batches_with_fewer_orders_than_customers_look_for_their_customers(spark, tmp_path):
+    source = deliver(
+        tmp_path,
+        customers=[(n, "Ana", f"Ruiz {n}") for n in (None, 1, *range(50))],
+        sales_orders=[(n or None, n % 60 or None, COSTLY) for n in (1, *range(500))],
+        shipments=[
+            (n or None, 1, "Sol 1", None, recorded(0 if n > 20 else 3)) for n in (1, *range(600))
+        ],
+    )
+    narrowing = mock.Mock(wraps=joins.narrowed_for_join)
+    with mock.patch.multiple(listing, KEY_CELLS=10, narrowed_for_join=narrowing):
+        loaded = loads.listing_incremental_load(spark, source)
+    narrowed = [call.args[0].columns[1] for call in narrowing.call_args_list]
+    # The first batch is large, the next two are empty, and the last is small.
+    assert narrowed == ["customer_id", *["customer_id", "given_names"] * 3]
+    assert_matches_sql(loads.listing_incremental_load, loaded, source)

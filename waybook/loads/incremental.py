@@ -14,7 +14,8 @@ from waybook.plans.listing import (
     LISTING_COLUMNS,
     LISTING_INPUTS,
     ORDER_INPUTS,
-    for_shipments,
+    find_listing_hot_keys,
+    for_batches,
     listing,
 )
 from waybook.sources.revised import RevisedTable
@@ -49,14 +50,20 @@ def listing_incremental_load(
     if any(was != now for was, now in zip(done, planned)):
         raise StorageError(f"{stored.path} was loaded in other batches: {done}")
 
-    for index in range(len(done), len(ends)):
-        recorded = _recorded_between(ends[index - 1] if index else None, ends[index])
-        rows = listing(for_shipments(tables, tables.shipments.where(recorded))).select(
-            F.lit(index + 1).alias("batch_no"),
+    periods = list(zip([None, *ends], ends))[len(done) :]
+    if not periods:
+        return stored.read()
+    pending = tables.shipments.where(_recorded_between(periods[0][0], ends[-1]))
+    batches = for_batches(tables.using(shipments=pending), [_recorded_between(*p) for p in periods])
+    # A load of all shipments looks for hot keys once. Any other looks in its batches' own rows.
+    hot = find_listing_hot_keys(tables) if final and not done else None
+    for batch_no, batch in enumerate(batches, start=len(done) + 1):
+        rows = listing(batch, hot).select(
+            F.lit(batch_no).alias("batch_no"),
             utc_month("shipped_at").alias("ship_month"),
             *LISTING_COLUMNS,
         )
-        stored.append(rows, batches=planned[: index + 1])
+        stored.append(rows, batches=planned[:batch_no])
     return stored.read()
 
 

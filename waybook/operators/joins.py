@@ -4,7 +4,7 @@ The joins here return just what `left.join(right, on, how)` does. The side with
 """
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waybook.functions.names import quoted
@@ -23,6 +23,9 @@ MAX_BROADCAST_ROWS = 200_000
 KEY_RANGES = 16
 KEY_CELLS = 200_000
 
+# Many keys are listed without some of their low bits, as the cells that they fall in.
+CELL_BITS = range(0, 64, 8)
+
 
 def salted_join(
     left: DataFrame,
@@ -86,20 +89,21 @@ def splittable_join(
     return left.join(right, [*keys, "key_copy"], how).drop("key_copy")
 
 
-def narrowed_for_join(large: DataFrame, keys: DataFrame) -> DataFrame:
+def narrowed_for_join(
+    large: DataFrame, keys: DataFrame, counts: list[int] | None = None
+) -> DataFrame:
     """Drop rows of `large` that match none of `keys`, one integer column, without a shuffle.
 
     Ranges that cover the keys reach the scan, which skips most of a table that is stored in key
-    order. If the keys are few, a broadcast drops all other rows too.
+    order. If the keys are few, a broadcast drops all other rows too. A caller that has their
+    `cell_counts` already spares one of the two passes over them.
     """
     if is_small(large):
         return large
     (key,) = keys.columns
-    # Many keys are listed without their low bits, as the cells that they fall in.
-    cells = {bits: F.shiftright(F.col(key).cast("bigint"), bits) for bits in range(0, 64, 8)}
-    counts = keys.agg(*map(F.approx_count_distinct, cells.values())).first()
-    bits = next(bits for bits, count in zip(cells, counts) if count <= KEY_CELLS)
-    listed = keys.dropna().select(cells[bits].alias(key)).distinct().toArrow()
+    counts = counts or keys.agg(cell_counts(key)).first()[0]
+    bits = next(bits for bits, count in zip(CELL_BITS, counts) if count <= KEY_CELLS)
+    listed = keys.dropna().select(_cell(key, bits).alias(key)).distinct().toArrow()
     if not listed:
         return large.limit(0)
     values = np.sort(listed[key].to_numpy())
@@ -116,6 +120,15 @@ def narrowed_for_join(large: DataFrame, keys: DataFrame) -> DataFrame:
     return large.where(in_range).join(wanted, key, "semi")
 
 
+def cell_counts(key: str) -> Column:
+    """About how many cells `key` fills at each of `CELL_BITS`, so first how many values it has."""
+    return F.array(*(F.approx_count_distinct(_cell(key, bits)) for bits in CELL_BITS))
+
+
+def _cell(key: str, bits: int) -> Column:
+    return F.shiftright(F.col(key).cast("bigint"), bits)
+
+
 def broadcast_if_small(
     frame: DataFrame, no_larger_than: DataFrame | None = None, times: int = 1
 ) -> DataFrame:

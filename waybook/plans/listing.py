@@ -6,14 +6,19 @@ Every link is an inner join on plain equality. No key is trusted to be unique or
 unmatched keys drop rows, and repeated ones multiply them.
 """
 
+import functools
+from collections.abc import Iterator
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from waybook.operators.frames import side_by_side
 from waybook.operators.joins import (
+    KEY_CELLS,
     as_larger_side,
     broadcast_if_small,
+    cell_counts,
     hot_keys_of,
     is_small,
     narrowed_for_join,
@@ -87,40 +92,66 @@ def find_listing_hot_keys(
     return ListingHotKeys(*found)
 
 
-def customer_orders(tables: Tables) -> DataFrame:
+def customer_orders(tables: Tables, hot: HotKeys | None = None) -> DataFrame:
     """One row per matching customer and order, with the `ORIGIN` that a later salt may need."""
-    people = customers(tables)
-    return salted_join(with_origin(orders(tables)), people, "customer_id", right_like=people)
+    placed, people = with_origin(orders(tables)), customers(tables)
+    return salted_join(placed, people, "customer_id", right_like=people, hot=hot)
 
 
-def listing(tables: Tables) -> DataFrame:
+def listing(tables: Tables, hot: ListingHotKeys | None = None) -> DataFrame:
     """One row per matching customer, order and shipment.
 
     Shipments, the largest table, are shuffled once. Customers join the orders before that, unless
     they are small enough to be broadcast afterwards, which keeps their names out of the shuffle.
+    A caller that knows the `hot` keys spares the search for them.
     """
+    hot_customers, hot_orders = hot or (None, None)
     if is_small(customers(tables)):
-        return shipments_of(orders(tables), tables).join(customers(tables), "customer_id")
-    named_orders, hot = side_by_side(
+        rows = shipments_of(orders(tables), tables, hot=hot_orders)
+        return rows.join(customers(tables), "customer_id")
+    named_orders, hot_orders = side_by_side(
         tables.shipments.sparkSession,
-        lambda: customer_orders(tables),
-        lambda: hot_keys_of("order_id", shipments(tables), orders(tables)),
+        lambda: customer_orders(tables, hot_customers),
+        lambda: hot_orders or hot_keys_of("order_id", shipments(tables), orders(tables)),
     )
-    return shipments_of(named_orders, tables, hot=hot).drop(ORIGIN)
+    return shipments_of(named_orders, tables, hot=hot_orders).drop(ORIGIN)
 
 
-def for_shipments(tables: Tables, batch: DataFrame) -> Tables:
+def for_shipments(
+    tables: Tables, batch: DataFrame, counts: list[int] | None = None, all_customers: bool = False
+) -> Tables:
     """The tables with `batch` as the shipments, and only the orders and customers that it names.
 
     That makes a small batch cost in proportion to its size rather than to that of the tables.
+    `counts` are the `cell_counts` of its order ids, if the caller has them.
     """
-    its_orders = narrowed_for_join(tables.sales_orders, batch.selectExpr("order_id AS id"))
-    if is_small(batch) and not is_small(tables.sales_orders):
+    its_orders = narrowed_for_join(tables.sales_orders, batch.selectExpr("order_id AS id"), counts)
+    if all_customers:
+        return tables.using(shipments=batch, sales_orders=its_orders)
+    few_orders = is_small(batch) or (counts is not None and counts[0] <= KEY_CELLS)
+    if few_orders and not is_small(tables.sales_orders):
         its_orders = checkpoint(its_orders.select("id", "customer_id", "cost"))
     its_customers = narrowed_for_join(tables.customers, its_orders.selectExpr("customer_id AS id"))
     return tables.using(shipments=batch, sales_orders=its_orders, customers=its_customers)
 
 
+def for_batches(tables: Tables, batches: list[Column]) -> Iterator[Tables]:
+    """`for_shipments` of each of `batches`, which are conditions on the shipments and disjoint.
+
+    One pass counts the orders of them all. A batch with more orders than there are customers keeps
+    all customers, since finding its own would read more rows than it could drop.
+    """
+    counts = {}
+    if batches and not is_small(tables.sales_orders):
+        position = F.coalesce(*(F.when(batch, n) for n, batch in enumerate(batches)))
+        counts = dict(tables.shipments.groupBy(position).agg(cell_counts("order_id")).collect())
+    customer_rows = functools.cache(tables.customers.count)
+    for n, batch in enumerate(batches):
+        named = counts[n][0] if n in counts else 0
+        all_customers = named > KEY_CELLS and named > customer_rows()
+        yield for_shipments(tables, tables.shipments.where(batch), counts.get(n), all_customers)
+
+
 def shipments_of(
     order_rows: DataFrame, tables: Tables, grouped: bool = False, hot: HotKeys | None = None
 ) -> DataFrame:
