@@ -101,6 +101,32 @@ def test_the_rollup_scans_no_table_again_for_its_second_branch(spark, odd):
     assert not re.search("Scan parquet", executed_plan(reports.geography_rollup(spark, odd)))
 
 
+@pytest.mark.parametrize("kind", HOT_TABLES)
+def test_the_rollup_groups_orders_and_customers_by_ids_and_not_by_names(spark, tmp_path, kind):
+    source = shop_with(tmp_path, **HOT_TABLES[kind])
+    with plans_of_all_steps() as plans:
+        rollup = reports.geography_rollup(spark, source)
+    shuffles = re.findall(r"hashpartitioning\(.*", "\n".join([*plans, executed_plan(rollup)]))
+    large = [keys for keys in shuffles if re.search("order_id#|customer_id#", keys)]
+    assert large and not any(re.search("province#|locality#", keys) for keys in large)
+    assert_matches_sql(reports.geography_rollup, rollup, source)
+
+
+def test_the_rollup_counts_once_where_several_ids_name_one_place(spark, tmp_path):
+    places = [(1, "Centro", 1), (2, "Centro", 2), (3, None, 1), (3, None, 1), (4, None, 3)]
+    source = deliver(
+        tmp_path,
+        customers=[(1, "Ana", "Ruiz"), (1, "Ana", "Ruiz"), (2, None, None), (None, "Eva", "Paz")],
+        sales_orders=[(1, 1, COSTLY), (1, 1, COSTLY), (1, 2, "5"), (2, 1, None), (None, 2, "7")],
+        shipments=[(order, n) for order in (1, 1, 2, 3, None) for n in (1, 2, 3, 4, 5, 6, None)],
+        localities=[*places, (4, "", 3), (5, "Lago", None), (None, "Nada", 1)],
+        provinces=[(1, "Sur"), (2, "Sur"), (2, "Sur"), (3, None), (None, "Sur")],
+    )
+    rollup = reports.geography_rollup(spark, source)
+    assert_matches_sql(reports.geography_rollup, rollup, source)
+    assert {(row.order_count, row.customer_count) for row in rollup.collect()} == {(2, 2)}
+
+
 @contextmanager
 def searches_for_hot_keys():
     """Collect the key of every search within the block, once for each table that it scans."""

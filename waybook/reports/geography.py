geography_rollup: shuffle locality ids instead of place names

Symptom: The rollup wrote and read 393 MB of shuffle for 0.13 GB of input.
Evidence: About 240 MB of it were rows that carried province and locality names: three shuffles of the orders' places, and one of every customer copied to all three levels.
Fix: Group and join on the locality id, and look up the names after the large shuffles. Customers are counted once per group as orders already were, so they are no longer copied per level. The list of places is broadcast only if a count shows that it is short. Results are unchanged.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 829 -> 670 s, shuffle 3.98 -> 2.55 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 570 -> 436 MB; at 6 GB of input CPU 3134 -> 2581 s, shuffle 25.13 -> 15.29 GB, spill 0.00 -> 0.00 GB, read 2.88 -> 2.88 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 744 -> 682 s, shuffle 3.92 -> 2.59 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 604 -> 436 MB.

@@ -1,16 +1,22 @@
 """Reports on the geographic listing, by province and locality."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from waybook.functions.money import COST_SUM_TYPE, HIGH_COST, Amount, is_high_cost
 from waybook.functions.times import hours_after, utc_month
-from waybook.operators.frames import stack
-from waybook.operators.joins import broadcast_if_small, splittable_join
-from waybook.plans.listing import GEO_LISTING_INPUTS, shipments, shipments_of, with_geography
+from waybook.operators.frames import shuffle_partitions, stack
+from waybook.operators.joins import broadcast_if_few, broadcast_if_small, splittable_join
+from waybook.plans.listing import (
+    GEO_LISTING_INPUTS,
+    localities,
+    shipments,
+    shipments_of,
+    with_geography,
+)
 from waybook.plans.weights import listed_orders, order_weights, weighted_geo_shipments
 from waybook.sources.scratch import checkpoint
-from waybook.sources.tables import Source, open_tables
+from waybook.sources.tables import Source, Tables, open_tables
 
 PLACE = ("province", "locality")
 LEVELS = ["locality", "province", "total"]
@@ -25,59 +31,88 @@ def geography_rollup(
     reaches, so only the two row counts add up from one level to the next.
     """
     tables = open_tables(spark, source, *GEO_LISTING_INPUTS)
-    reached = with_geography(shipments(tables), tables).groupBy("order_id", *PLACE).count()
+    # The large shuffles carry a locality's id, and its names are looked up after them.
+    places = _places(tables)
+    sent = shipments(tables).where("order_id IS NOT NULL").join(places, "locality_id", "semi")
+    reached = sent.groupBy("order_id", "locality_id").count()
     # Both branches need these two. Kept, they spare a second scan of every table.
     reached, order_rows = checkpoint(reached), checkpoint(listed_orders(tables))
-    order_totals = _order_totals(reached, order_rows, threshold)
+    order_totals = _order_totals(reached, order_rows, places, threshold)
+    per_place = stack([order_totals, _customers_served(reached, order_rows, places)])
+
+    def once_per_group(name: str) -> Column:
+        return F.sum(F.when(F.col("level") <= F.col("first_up_to"), F.col(name)))
+
     return (
-        stack([order_totals, _customers_served(reached, order_rows)])
+        _at_each_level(per_place)
         .groupBy("level", *PLACE)
         .agg(
             F.sum("listing_rows").alias("listing_rows"),
             F.sum("high_cost_rows").alias("high_cost_rows"),
-            F.sum("order_count").alias("order_count"),
-            F.count("customer_id").alias("customer_count"),
-            F.sum("order_cost").cast(COST_SUM_TYPE).alias("order_cost"),
+            once_per_group("order_count").alias("order_count"),
+            once_per_group("customer_count").alias("customer_count"),
+            once_per_group("order_cost").cast(COST_SUM_TYPE).alias("order_cost"),
         )
         .withColumn("level", F.get(F.lit(LEVELS), "level"))
     )
 
 
-def _order_totals(reached: DataFrame, order_rows: DataFrame, threshold: Amount) -> DataFrame:
-    """Sums per group, in which each order is represented by the first place it reaches there."""
+def _places(tables: Tables) -> DataFrame:
+    """One row per locality id and place that it leads to, with the number of such `matches`."""
+    named = with_geography(localities(tables).select("locality_id").distinct(), tables)
+    return broadcast_if_few(named.groupBy("locality_id", *PLACE).agg(F.count("*").alias("matches")))
+
+
+def _order_totals(
+    reached: DataFrame, order_rows: DataFrame, places: DataFrame, threshold: Amount
+) -> DataFrame:
+    """The sums of the orders per place and `first_up_to`."""
     high_cost_weight = F.when(is_high_cost(threshold), F.col("weight")).otherwise(0)
     per_order = order_rows.groupBy("order_id").agg(
         F.sum("weight").alias("weight"),
         F.sum(high_cost_weight).alias("high_cost_weight"),
         F.sum_distinct("cost").alias("cost"),
     )
-    # An order has at most one row per locality here, so the window is small.
-    by_province = Window.partitionBy("order_id").orderBy("province")
-    place_no, first_of_province = F.row_number().over(by_province), F.rank().over(by_province)
-    # The highest of `LEVELS` at which this row is the order's first in its group.
-    first_up_to = F.when(place_no == 1, 2).when(place_no == first_of_province, 1).otherwise(0)
-    per_place = (
-        reached.withColumn("first_up_to", first_up_to)
+    return (
+        _with_places(reached, "order_id", places)
         .join(per_order, "order_id")
         .groupBy(*PLACE, "first_up_to")
         .agg(
-            F.expr("sum(count * weight) AS listing_rows"),
-            F.expr("sum(count * high_cost_weight) AS high_cost_rows"),
+            F.expr("sum(count * matches * weight) AS listing_rows"),
+            F.expr("sum(count * matches * high_cost_weight) AS high_cost_rows"),
             F.count("*").alias("order_count"),
             F.sum("cost").alias("order_cost"),
         )
     )
-    counts_here = F.col("level") <= F.col("first_up_to")
-    return _at_each_level(per_place).withColumns(
-        {name: F.when(counts_here, F.col(name)) for name in ("order_count", "order_cost")}
-    )
 
 
-def _customers_served(reached: DataFrame, order_rows: DataFrame) -> DataFrame:
-    """One row per group and customer."""
+def _customers_served(reached: DataFrame, order_rows: DataFrame, places: DataFrame) -> DataFrame:
+    """The number of customers per place and `first_up_to`."""
     buyers = order_rows.select("order_id", "customer_id").distinct()
-    served = splittable_join(reached, buyers, "order_id").select(*PLACE, "customer_id")
-    return _at_each_level(served).distinct()
+    served = splittable_join(reached, buyers, "order_id").select("customer_id", "locality_id")
+    return (
+        _with_places(served.distinct(), "customer_id", places)
+        .groupBy(*PLACE, "first_up_to")
+        .agg(F.count("*").alias("customer_count"))
+    )
+
+
+def _with_places(rows: DataFrame, key: str, places: DataFrame) -> DataFrame:
+    """Name the places of `rows`, which are distinct in `key` and locality_id.
+
+    `first_up_to` is the highest of `LEVELS` at which a row is its key's first in its group, or null
+    if it is first nowhere. A key has no more rows than `places` has, so its window is small.
+    """
+    by_place = Window.partitionBy(key).orderBy(*PLACE)
+    same = {name: F.lag(name).over(by_place).eqNullSafe(F.col(name)) for name in PLACE}
+    first_up_to = (
+        F.when(F.row_number().over(by_place) == 1, 2)
+        .when(~same["province"], 1)
+        .when(~same["locality"], 0)
+    )
+    # Adaptive execution would merge these narrow rows into tasks too large once they have names.
+    by_key = rows.repartition(shuffle_partitions(rows.sparkSession), key)
+    return by_key.join(places, "locality_id").withColumn("first_up_to", first_up_to)
 
 
 def _at_each_level(rows: DataFrame) -> DataFrame:
